@@ -9,6 +9,7 @@ from spendlake.errors import MissingColumns
 from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
 from spendlake.operators import exports
 from spendlake.operators.metrics import summary
+from spendlake.operators.validation import validate
 from spendlake.sources.csv_files import write_csv
 from spendlake.sources.event_table import read_events
 from spendlake.sources.export_files import read_records
@@ -39,13 +40,25 @@ def ingest_records(records: DataFrame, paths: IngestPaths, strict_headers: bool
     go on. With ``strict_headers`` it raises ``MissingColumns`` instead, before anything is published.
     """
     headers = materialize(exports.read_headers(records), "export-headers")
-    refused = headers.where(~F.col("accepted"))
-    if strict_headers and (first_refused := refused.orderBy("export_id").first()):
-        raise MissingColumns(first_refused.missing)
-    write_csv(exports.header_verdicts(refused).drop("accepted"), refusals_path(paths))
+    if strict_headers:
+        _require_complete(headers)
+    write_csv(exports.header_verdicts(headers).where(~F.col("accepted")).drop("accepted"), refusals_path(paths))
     return ingest(export_batch(records, headers), paths)
 
 
+def _require_complete(headers: DataFrame) -> None:
+    if refused := headers.where(~F.col("accepted")).orderBy("export_id").first():
+        raise MissingColumns(refused.missing)
+
+
+def validate_csv(spark: SparkSession, source: str) -> None:
+    """Raise ``ValidationError`` for the first check that any header or row of the exports fails."""
+    records = read_records(spark, source)
+    headers = materialize(exports.read_headers(records), "export-headers")
+    _require_complete(headers)
+    validate(exports.split_rows(records, headers, extras={}))
+
+
 def ingest_csv(spark: SparkSession, source: str, paths: IngestPaths, strict_headers: bool = False) -> QualityReport:
     """Ingest one CSV file, or all files below a folder in the order of their paths."""
     return ingest_records(read_records(spark, source), paths, strict_headers)

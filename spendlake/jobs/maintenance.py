@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +86,9 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FIL
 
 
 def _spread_over_files(events: DataFrame, wanted_files: dict[date, int]) -> DataFrame:
-    days = constant_array([day.isoformat() for day in wanted_files], "date")
-    files = constant_array(list(wanted_files.values()), "int")
-    files_of_date = F.get(files, F.array_position(days, F.col(PARTITION_COLUMN)).cast("int") - 1)
-    crowded = events.where(F.array_contains(days, F.col(PARTITION_COLUMN)))
-    return crowded.repartition(F.col(PARTITION_COLUMN), F.pmod(F.xxhash64("event_id"), files_of_date))
+    """The events of the given dates, in one task for each file that is to be written."""
+    first_tasks = list(accumulate(wanted_files.values(), initial=0))
+    days, starts = constant_array(map(str, wanted_files), "date"), constant_array(first_tasks, "int")
+    position = F.array_position(days, F.col(PARTITION_COLUMN)).cast("int")
+    task = starts[position - 1] + F.pmod(F.hash("event_id"), starts[position] - starts[position - 1])
+    return events.where(F.array_contains(days, F.col(PARTITION_COLUMN))).repartitionById(first_tasks[-1], task)

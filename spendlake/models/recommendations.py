@@ -18,9 +18,10 @@ _PRIOR_CONVERSIONS = 10
 def recommend_channels(events: DataFrame, count: int = 3, min_peers: int = 2) -> DataFrame:
     """Up to ``count`` untried channels per campaign, with the rates that its peers get on them.
 
-    A campaign's peers have the same main channel by spend. ``adoption`` is the share of them that use the
-    recommended channel, and ``efficiency`` their conversions per cost there over that on all channels.
-    ``score`` is adoption times the square root of efficiency. Stray spellings count as their channel.
+    A campaign's peers have the same main channel by spend. ``budget_share`` is how much of its spend the
+    average peer puts on the recommended channel, and ``efficiency`` the peers' conversions per cost there
+    over that on all channels. ``score`` is the share times the square root of the efficiency. Stray
+    spellings count as their channel.
     """
     by_spend = Window.partitionBy("entity_id").orderBy(F.desc("cost"), "source")
     tried = checkpoint(
@@ -29,23 +30,24 @@ def recommend_channels(events: DataFrame, count: int = 3, min_peers: int = 2) ->
         .groupBy("entity_id", fold_spelling(F.col("source")).alias("source"))
         .agg(*metric_sums(), F.count_if(F.col("event_type") == CONVERSION).alias("conversions"))
         .withColumn("main_source", F.first("source").over(by_spend))
+        .withColumn("share", ratio("cost", F.sum("cost").over(Window.partitionBy("entity_id"))))
     )
     all_channels = Window.partitionBy("main_source")
     at_usual_cost = F.col("cost") * ratio(F.sum("conversions").over(all_channels), F.sum("cost").over(all_channels))
     experience = (
         tried.groupBy("main_source", "source")
-        .agg(row_count("peers"), *sums(*METRICS, "conversions"))
+        .agg(row_count("peers"), *sums(*METRICS, "conversions", "share"))
         .select(
             "main_source",
             "source",
             "peers",
-            (F.col("peers") / F.max("peers").over(all_channels)).alias("adoption"),
+            (F.col("share") / F.max("peers").over(all_channels)).alias("budget_share"),
             ((F.col("conversions") + _PRIOR_CONVERSIONS) / (at_usual_cost + _PRIOR_CONVERSIONS)).alias("efficiency"),
             ratio("clicks", "impressions").alias("peer_ctr"),
             ratio("cost", "clicks").alias("peer_cpc"),
         )
         .where(F.col("peers") >= min_peers)
-        .withColumn("score", F.col("adoption") * F.sqrt("efficiency"))
+        .withColumn("score", F.col("budget_share") * F.sqrt("efficiency"))
     )
     campaigns = tried.where(F.col("source") == F.col("main_source")).select("entity_id", "main_source")
     untried = lookup(campaigns, experience, ["main_source"]).join(tried, list(PLACEMENT), "left_anti")

@@ -173,3 +173,13 @@ def date_profile(events: DataFrame) -> DataFrame:
             F.max("event_timestamp").alias("max_event_timestamp"),
         )
     )
+
+
+def date_checksums(events: DataFrame, optional_column: str) -> DataFrame:
+    """Figures per date that any rewrite must preserve, with how many rows have the ``optional_column``."""
+    return events.groupBy("event_date").agg(
+        row_count("events"),
+        F.count_distinct("event_id").alias("distinct_ids"),
+        F.count(optional_column).alias(f"{optional_column}_rows"),
+        *metric_sums(),
+    )

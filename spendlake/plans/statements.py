@@ -4,6 +4,7 @@ A statement that starts with ``-- uses: a, b`` builds on the common table expres
 of the ``shared`` folder.
 """
 
+from collections.abc import Sequence
 from pathlib import Path
 
 _PLANS = Path(__file__).parent
@@ -23,5 +24,10 @@ def statement(plan_name: str) -> str:
     if not text.startswith(_USES):
         return text
     uses, _, query = text.removeprefix(_USES).partition("\n")
-    shared = [(_SHARED / f"{name.strip()}.sql").read_text(encoding="utf-8").strip() for name in uses.split(",")]
+    return with_shared_tables([name.strip() for name in uses.split(",")], query)
+
+
+def with_shared_tables(file_names: Sequence[str], query: str) -> str:
+    """The query, preceded by the common table expressions of the named shared files."""
+    shared = [(_SHARED / f"{name}.sql").read_text(encoding="utf-8").strip() for name in file_names]
     return "WITH " + ",\n".join(shared) + f"\nSELECT * FROM (\n{query})"

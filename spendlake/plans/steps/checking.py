@@ -7,9 +7,15 @@ from spendlake.functions.measures import row_count
 from spendlake.functions.numbers import parse_number
 from spendlake.functions.text import is_blank
 from spendlake.functions.timestamps import parse_timestamp
+from spendlake.operators.exports import read_headers
 from spendlake.operators.validation import REASON_SEPARATOR, checked_rows, rejected_rows, tag_rejections
 from spendlake.schema import METRICS
-from spendlake.sources.dataset import raw_events
+from spendlake.sources.dataset import export_lines, raw_events
+
+
+def absent_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each required column that an export's header lacks."""
+    return read_headers(export_lines(spark, data_dir)).select("export_id", F.explode("missing").alias("column_name"))
 
 
 def metric_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,18 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from spendlake.jobs.ingest import IngestPaths
 from spendlake.scaling.groups import MIN_HOT_ROWS_SETTING
 from spendlake.session import build_session
 from tests.support import settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--tables", default="sf0.001", help="folder below TEST_DATA_DIR on which plans are checked")
+    parser.addoption("--tables", help="folder below TEST_DATA_DIR on which plans are checked")
 
 
 @pytest.fixture(scope="session")
@@ -31,7 +33,13 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_dir(pytestconfig: pytest.Config) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--tables"))
+    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--tables") or "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def training_dir(pytestconfig: pytest.Config) -> str:
+    """Tables with enough events for a model to learn from."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--tables") or "sf0.01")
 
 
 @pytest.fixture
@@ -44,3 +52,8 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, overrides):
         yield
+
+
+@pytest.fixture
+def paths(tmp_path: Path) -> IngestPaths:
+    return IngestPaths.under(str(tmp_path / "lake"))
