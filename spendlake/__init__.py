@@ -1 +1,35 @@
-"""Cleaning, storing and analysing advertising events with Spark."""
+"""Cleaning, storing and analysing advertising events with Spark.
+
+The names here cover the everyday path from exports to reports; the subpackages hold the rest.
+"""
+
+from spendlake.errors import DatasetNotReady, MissingColumns, NoValidEvents, ValidationError
+from spendlake.jobs.csv_ingest import ingest_csv, validate_csv
+from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
+from spendlake.operators.metrics import between_dates, entity_lookup, entity_metrics, summary
+from spendlake.operators.validation import validate
+from spendlake.session import build_session
+from spendlake.sources.event_table import read_events
+from spendlake.sources.reports import QualityReport
+from spendlake.sources.sample_events import sample_events
+
+__all__ = [
+    "DatasetNotReady",
+    "IngestPaths",
+    "MissingColumns",
+    "NoValidEvents",
+    "QualityReport",
+    "RawBatch",
+    "ValidationError",
+    "between_dates",
+    "build_session",
+    "entity_lookup",
+    "entity_metrics",
+    "ingest",
+    "ingest_csv",
+    "read_events",
+    "sample_events",
+    "summary",
+    "validate",
+    "validate_csv",
+]

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from spendlake.errors import DatasetNotReady
 from spendlake.jobs.csv_ingest import ingest_csv, ingest_sample, print_summary, validate_csv
 from spendlake.jobs.ingest import IngestPaths
-from spendlake.jobs.maintenance import compact
+from spendlake.jobs.maintenance import adopt, compact
 from spendlake.operators.metrics import DEFAULT_LOOKUP_LIMIT, between_dates, entity_lookup
 from spendlake.plans.catalog import all_plans
 from spendlake.session import build_session
@@ -93,6 +93,11 @@ def _entities(spark: SparkSession, options: Namespace) -> None:
     print(json.dumps([row.asDict() for row in found.collect()], indent=2))
 
 
+def _adopt(spark: SparkSession, options: Namespace) -> None:
+    """Convert an event table that pandas or another tool wrote, so that ingest can add to it."""
+    adopt(spark, options.table)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Merge the table's small files."""
     compact(spark, options.table).groupBy().sum("files_before", "files_after").show()
@@ -116,6 +121,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[str,
     "watch": (_watch, ("--input", "--table", "--state", "--every")),
     "summary": (_summary, ("--table",)),
     "entities": (_entities, ("--table", "--source", "--entity-id", "--limit", "--dates")),
+    "adopt": (_adopt, ("--table",)),
     "compact": (_compact, ("--table",)),
     "run": (_run, ("plan", "data_dir", "--output")),
 }

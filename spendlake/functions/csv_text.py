@@ -23,6 +23,11 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.regexp_replace(text, "\\A\ufeff", "")
 
 
+def without_carriage_return(record: Column) -> Column:
+    """The record without what is left of a CRLF ending."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
 def split_records(file_text: Column) -> Column:
     """The records of a file, each without its line feed."""
     record = rf'(?!\z)([^"\n]*+|{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)(?:\n|\z)'
@@ -30,15 +35,15 @@ def split_records(file_text: Column) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of a record as written, quotes included. An empty last field counts."""
-    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD_IN_RECORD}),"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The values of a record's fields. An empty last field counts."""
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"({_FIELD_IN_RECORD}),"), 1)
+    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value of a field as written."""
-    inner = F.regexp_replace(field, r'\A"|"\z', "")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unquote(field: Column) -> Column:
+    is_quoted = field.startswith('"') & field.endswith('"')
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def ends_inside_quotes(text: Column) -> Column:

@@ -53,18 +53,23 @@ def split_date_and_time(raw: Column) -> dict[str, Column]:
     date_tokens = F.regexp_replace(text, _CLOCK, " ")
     for pattern, replacement in _DATE_REWRITES:
         date_tokens = F.regexp_replace(date_tokens, pattern, replacement)
+    clocks = F.regexp_extract_all(text, F.lit(_CLOCK), 0)
+    times = F.transform(F.array_append(clocks, "0:00"), _iso_time)
+    return {"date_tokens": F.trim(date_tokens), "time_text": F.when(F.size(clocks) <= 1, times[0])}
 
+
+def _iso_time(clock: Column) -> Column:
     def part(group: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.regexp_extract(text, _CLOCK, group), F.lit("")), F.lit(default))
+        found = F.regexp_extract(clock, _CLOCK, group)
+        return F.when(found == "", default).otherwise(found)
 
     hour, half_of_day = part(1, "0").cast("int"), part(5, "")
     hour_of_day = F.when(half_of_day == "", hour).when(
         hour.between(1, 12), hour % 12 + F.when(half_of_day == "p", 12).otherwise(0)
     )
-    time_text = F.format_string(
+    return F.format_string(
         "%d:%s:%s.%s%s:%s", hour_of_day, part(2, "00"), part(3, "00"), part(4, "0"), part(6, "+00"), part(7, "00")
     )
-    return {"date_tokens": F.trim(date_tokens), "time_text": time_text}
 
 
 def join_date_and_time(date_tokens: Column, time_text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from spendlake.operators.merge import keep_first, unseen_events
+from spendlake.operators.merge import keep_first, possible_matches, unseen_events
 from spendlake.operators.validation import valid_rows
 from spendlake.schema import METRICS, PLACEMENT
 from spendlake.sources.result_tables import IncrementLog
@@ -24,4 +24,4 @@ def accept_new_events(raw: DataFrame, increment: int, journal_path: str, stored:
     if stored is not None:
         known = known.unionByName(stored.select("event_id"))
     valid = valid_rows(raw).select("event_id", "arrival_id", *PLACEMENT, *METRICS, "event_timestamp")
-    return journal.append_once(increment, unseen_events(keep_first(valid), known))
+    return journal.append_once(increment, unseen_events(keep_first(valid), possible_matches(known, raw)))

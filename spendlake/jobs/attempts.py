@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Iterable
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,6 @@ from spendlake.sources.event_table import current_events
 
 _LOG = logging.getLogger(__name__)
 
-_SCHEMA = """
-    attempt int, outcome string, records_inserted bigint,
-    table_rows bigint, distinct_ids bigint, event_dates bigint, cost double
-"""
-
 
 def audited_attempts(spark: SparkSession, batches: Iterable[RawBatch], paths: IngestPaths) -> DataFrame:
     """Ingest each batch in turn and describe the table as a reader finds it afterwards.
@@ -35,16 +31,18 @@ def audited_attempts(spark: SparkSession, batches: Iterable[RawBatch], paths: In
         except (Py4JJavaError, PySparkException, OSError) as error:
             _LOG.error("Ingest attempt %d failed: %s", attempt, error)
             outcome = "failed"
-        table = _describe(current_events(spark, paths.table)).first()
-        lines.append((attempt, outcome, table.rows - rows_before, *table))
-        rows_before = table.rows
-    return spark.createDataFrame(lines, _SCHEMA)
+        lines.append(_describe(current_events(spark, paths.table), attempt, outcome, rows_before).toArrow())
+        rows_before = lines[-1]["table_rows"][0].as_py()
+    return spark.createDataFrame(pa.concat_tables(lines))
 
 
-def _describe(events: DataFrame) -> DataFrame:
+def _describe(events: DataFrame, attempt: int, outcome: str, rows_before: int) -> DataFrame:
     return events.agg(
-        row_count("rows"),
-        F.count_distinct("event_id"),
-        F.count_distinct("event_date"),
-        F.coalesce(F.sum("cost"), F.lit(0.0)),
+        F.lit(attempt).alias("attempt"),
+        F.lit(outcome).alias("outcome"),
+        (F.count("*") - rows_before).alias("records_inserted"),
+        row_count("table_rows"),
+        F.count_distinct("event_id").alias("distinct_ids"),
+        F.count_distinct("event_date").alias("event_dates"),
+        F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"),
     )

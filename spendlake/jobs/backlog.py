@@ -21,12 +21,15 @@ def ingest_backlog(raw: DataFrame, table: str, runs_folder: str, max_runs: int |
     """
     runs = {number: _paths_of_run(table, runs_folder, number) for number in batch_numbers(raw)}
     unfinished = [number for number, paths in runs.items() if not Location.of(raw.sparkSession, paths.report).exists()]
-    return [ingest(RawBatch(raw.where(F.col("batch_no") == number)), runs[number]) for number in unfinished[:max_runs]]
+    return [
+        ingest(RawBatch(raw.where(F.col("batch_no") == number)), runs[number], allow_empty_table=True)
+        for number in unfinished[:max_runs]
+    ]
 
 
 def backlog_reports(spark: SparkSession, runs_folder: str) -> DataFrame:
     """The quality report of every finished run, with its ``batch_no``."""
-    return read_reports(spark, f"{runs_folder}/reports")
+    return read_reports(spark, f"{runs_folder}/reports", "batch_no int")
 
 
 def _paths_of_run(table: str, runs_folder: str, number: int) -> IngestPaths:

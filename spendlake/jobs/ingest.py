@@ -18,18 +18,16 @@ from pyspark.sql import functions as F
 
 from spendlake.errors import NoValidEvents
 from spendlake.functions.measures import row_count
-from spendlake.operators.merge import IS_STORED, enrich, flag_stored, keep_first
-from spendlake.operators.validation import is_rejected, raw_ids, require_columns, tag_rejections, valid_rows
+from spendlake.operators.merge import IS_STORED, enrich, flag_stored, keep_first, possible_matches
+from spendlake.operators.validation import is_rejected, require_columns, tag_rejections, valid_rows
+from spendlake.scaling.concurrency import side_by_side
 from spendlake.schema import METRICS
 from spendlake.sources.csv_files import write_csv
 from spendlake.sources.event_table import current_events, spread_by_date, write_date_folders
+from spendlake.sources.location import Location
 from spendlake.sources.publish import appending
 from spendlake.sources.reports import QualityReport, write_report
 
-# A batch of up to this many rows is broadcast as 8-byte ID hashes, if the table is so many times larger.
-MAX_BROADCAST_IDS = 5_000_000
-MIN_TABLE_TO_BATCH_RATIO = 50
-
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -122,83 +120,83 @@ class Totals:
 
 
 @dataclass(frozen=True)
-class Outcome:
-    """What happened to a batch, and what the table held before it."""
+class Merge:
+    """How many distinct valid IDs a batch has, what the table held before it and what it adds."""
 
-    screening: Screening
     distinct_ids: int
     existing: Totals
     inserted: Totals
 
 
-def ingest(batch: RawBatch, paths: IngestPaths) -> QualityReport:
+def ingest(batch: RawBatch, paths: IngestPaths, allow_empty_table: bool = False) -> QualityReport:
     """Run one ingest. The quarantine, the table and the report are published in that order.
 
-    Raises ``NoValidEvents`` if the table would be empty. If the table cannot be written, it stays as
-    it was and no report is written.
+    Raises ``NoValidEvents`` if the table would be empty, unless that is allowed. If the table cannot be
+    written, it stays as it was and no report is written.
     """
-    with staged_ingest(batch, paths.table, paths.quarantine) as outcome:
-        if outcome.existing.events + outcome.inserted.events == 0:
+    with staged_ingest(batch, paths.table, paths.quarantine) as (screening, merge):
+        if merge.existing.events + merge.inserted.events == 0 and not allow_empty_table:
             raise NoValidEvents()
-        report = _quality_report(outcome)
+        report = _quality_report(screening, merge)
     write_report(batch.rows.sparkSession, report, paths.report)
     return report
 
 
 @contextmanager
-def staged_ingest(batch: RawBatch, table: str, quarantine: str) -> Iterator[Outcome]:
+def staged_ingest(batch: RawBatch, table: str, quarantine: str) -> Iterator[tuple[Screening, Merge]]:
     """Quarantine and stage a batch. Its new events join the table when the block ends without error."""
     spark = batch.rows.sparkSession
-    screening = write_quarantine(batch, quarantine)
-    stored = current_events(spark, table)
-    existing = Totals.of(stored)
-    if screening.read <= min(MAX_BROADCAST_IDS, existing.events / MIN_TABLE_TO_BATCH_RATIO):
-        stored = _possible_resends(stored, batch)
-
-    distinct, inserted = Observation(), Observation()
-    unseen = (
-        spread_by_date(flag_stored(batch.first_copies(), stored))
-        .observe(distinct, row_count("ids"))
-        .where(~F.col(IS_STORED))
-        .drop(IS_STORED)
-        .observe(inserted, *Totals.aggregates())
-    )
     with appending(spark, table) as staged:
-        write_date_folders(unseen, staged)
-        yield Outcome(screening, distinct.get["ids"], existing, Totals(**inserted.get))
+        screening, merge = side_by_side(
+            spark, lambda: write_quarantine(batch, quarantine), lambda: _stage_unseen(batch, table, staged)
+        )
+        yield screening, merge
 
 
 def write_quarantine(batch: RawBatch, path: str) -> Screening:
     """Replace the CSV quarantine with the batch's invalid rows: their original text and all reasons."""
     counts = Observation()
     tagged = tag_rejections(batch.rows, batch.malformed)
-    write_csv(tagged.observe(counts, row_count("read"), F.count_if(is_rejected()).alias("invalid")).where(is_rejected()), path)
+    counted = tagged.observe(counts, row_count("read"), F.count_if(is_rejected()).alias("invalid"))
+    write_csv(counted.where(is_rejected()), path)
     return Screening(**counts.get)
 
 
-def _possible_resends(stored: DataFrame, batch: RawBatch) -> DataFrame:
-    """The stored events whose ID hash occurs in a small batch, so that the table's IDs need no shuffle."""
-    hashes = F.broadcast(raw_ids(batch.rows).select(F.xxhash64("event_id").alias("_id_hash")))
-    return stored.join(hashes, F.xxhash64("event_id") == F.col("_id_hash"), "left_semi")
+def _stage_unseen(batch: RawBatch, table: str, staged: Location) -> Merge:
+    stored = current_events(batch.rows.sparkSession, table)
+    existing = Totals.of(stored)
+    distinct, inserted = Observation(), Observation()
+    unseen = (
+        spread_by_date(flag_stored(batch.first_copies(), possible_matches(stored, batch.rows, existing.events)))
+        .observe(distinct, row_count("ids"))
+        .where(~F.col(IS_STORED))
+        .drop(IS_STORED)
+        .observe(inserted, *Totals.aggregates())
+    )
+    write_date_folders(unseen, staged)
+    return Merge(distinct.get["ids"], existing, Totals(**inserted.get))
 
 
-def _quality_report(outcome: Outcome) -> QualityReport:
-    valid = outcome.screening.read - outcome.screening.invalid
-    merged = outcome.existing + outcome.inserted
-    epoch = datetime.fromtimestamp(0, UTC)
+def _quality_report(screening: Screening, merge: Merge) -> QualityReport:
+    valid = screening.read - screening.invalid
+    merged = merge.existing + merge.inserted
     return QualityReport(
-        records_read=outcome.screening.read,
+        records_read=screening.read,
         records_valid=valid,
-        records_invalid=outcome.screening.invalid,
-        records_after_deduplication=outcome.distinct_ids,
-        duplicates_removed=valid - outcome.distinct_ids,
-        records_existing=outcome.existing.events,
-        records_inserted=outcome.inserted.events,
+        records_invalid=screening.invalid,
+        records_after_deduplication=merge.distinct_ids,
+        duplicates_removed=valid - merge.distinct_ids,
+        records_existing=merge.existing.events,
+        records_inserted=merge.inserted.events,
         records_written=merged.events,
         total_impressions=int(merged.impressions),
         total_clicks=int(merged.clicks),
         total_cost=round(merged.cost, 2),
-        min_event_timestamp=(epoch + timedelta(microseconds=merged.earliest)).isoformat(),
-        max_event_timestamp=(epoch + timedelta(microseconds=merged.latest)).isoformat(),
+        min_event_timestamp=_iso_text(merged.earliest),
+        max_event_timestamp=_iso_text(merged.latest),
         generated_at=datetime.now(UTC).isoformat(),
     )
+
+
+def _iso_text(micros: int | None) -> str | None:
+    return None if micros is None else (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)).isoformat()

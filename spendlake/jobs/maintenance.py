@@ -1,4 +1,4 @@
-"""Upkeep of the event table: late events, corrections and compaction. Each touches only the dates it must."""
+"""Upkeep of the event table. Late events, corrections and compaction touch only the dates they must."""
 
 import math
 from datetime import date
@@ -7,16 +7,19 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.errors import DatasetNotReady
 from spendlake.functions.measures import row_count, sums
 from spendlake.functions.numbers import constant_array
 from spendlake.jobs.ingest import RawBatch
-from spendlake.operators.merge import unseen_events
+from spendlake.operators.merge import enrich, possible_matches, unseen_events
+from spendlake.operators.validation import require_columns
 from spendlake.operators.versions import PREVIOUS_DATE, corrections
 from spendlake.sources.event_table import (
     PARTITION_COLUMN,
     current_events,
     files_per_date,
     read_events,
+    replace_table,
     spread_by_date,
     write_date_folders,
 )
@@ -26,12 +29,18 @@ from spendlake.workspace import checkpoint, materialize
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
+def adopt(spark: SparkSession, table: str) -> None:
+    """Rewrite an event table that another tool wrote in this library's types, so that ingest can add to it."""
+    replace_table(enrich(require_columns(read_events(spark, table, all_columns=True))), table)
+
+
 def refresh_dates(batch: RawBatch, table: str) -> DataFrame:
     """Add the batch's unseen events to their dates, and tell how each of those dates changed."""
     spark = batch.rows.sparkSession
     stored = current_events(spark, table)
+    unseen = unseen_events(batch.first_copies(), possible_matches(stored, batch.rows))
     with appending(spark, table) as staged:
-        write_date_folders(spread_by_date(unseen_events(batch.first_copies(), stored)), staged)
+        write_date_folders(spread_by_date(unseen), staged)
         # Worked out while the new files still stand apart from the table.
         return checkpoint(_restatements(stored, spark.read.schema(stored.schema).parquet(str(staged))))
 
@@ -58,8 +67,11 @@ def apply_corrections(batch: RawBatch, table: str) -> None:
     """
     spark = batch.rows.sparkSession
     finish_interrupted(spark, table)
-    stored = read_events(spark, table, all_columns=True)
-    changes = materialize(corrections(batch.last_copies(), stored), "corrections")
+    try:
+        stored = read_events(spark, table, all_columns=True)
+    except DatasetNotReady:
+        stored = current_events(spark, table)
+    changes = materialize(corrections(batch.last_copies(), possible_matches(stored, batch.rows)), "corrections")
     both_dates = F.explode(F.array_compact(F.array(PARTITION_COLUMN, PREVIOUS_DATE)))
     dates = [day for (day,) in changes.select(both_dates).distinct().collect()]
     untouched = stored.where(F.col(PARTITION_COLUMN).isin(dates)).join(changes, "event_id", "left_anti")

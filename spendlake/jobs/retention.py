@@ -36,7 +36,8 @@ def expire(spark: SparkSession, table: str, date_column: str, first_kept: date)
     finish_interrupted(spark, table)
     prefix = f"{date_column}="
     days = [name.removeprefix(prefix) for name in Location.of(spark, table).entries() if name.startswith(prefix)]
-    retire_partitions(spark, table, [prefix + day for day in days if day != _UNDATED and date.fromisoformat(day) < first_kept])
+    expired = [day for day in days if day != _UNDATED and date.fromisoformat(day) < first_kept]
+    retire_partitions(spark, table, [prefix + day for day in expired])
 
 
 def enforce_retention(spark: SparkSession, paths: IngestPaths, policy: RetentionPolicy, as_of: date) -> DataFrame:
@@ -50,7 +51,12 @@ def enforce_retention(spark: SparkSession, paths: IngestPaths, policy: Retention
         events = current_events(spark, paths.table).select(F.lit("events"), PARTITION_COLUMN)
         # Counting needs no field, so one stands in for all that the quarantine has.
         rejected = read_csv(spark, paths.quarantine, f"first_field string, {RECEIVED_DATE} date")
-        return events.union(rejected.select(F.lit("quarantine"), RECEIVED_DATE)).toDF(*keys).groupBy(keys).agg(row_count(name))
+        return (
+            events.union(rejected.select(F.lit("quarantine"), RECEIVED_DATE))
+            .toDF(*keys)
+            .groupBy(keys)
+            .agg(row_count(name))
+        )
 
     before = checkpoint(census("rows_before"))
     expire(spark, paths.table, PARTITION_COLUMN, as_of - timedelta(policy.event_days))

@@ -7,7 +7,6 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.functions.measures import row_count
 from spendlake.scaling.joins import lookup
 from spendlake.workspace import materialize
 
@@ -33,6 +32,16 @@ def _clues() -> list[Column]:
     return [F.xxhash64(F.lit(kind), *parts) for kind, parts in kinds.items()]
 
 
+def _channel_shares(labelled: DataFrame) -> dict[str, float]:
+    """The share of each source that is common enough, or of the commonest if none is."""
+    most = round(1 / MIN_CHANNEL_SHARE)
+    # The rollup's grand total sorts first.
+    counts = labelled.rollup("source").count().orderBy(F.desc("count"), "source").take(most + 1)
+    shares = {source: count / counts[0]["count"] for source, count in counts[1:]}
+    least = min(MIN_CHANNEL_SHARE, max(shares.values(), default=0))
+    return {source: share for source, share in shares.items() if share >= least}
+
+
 @dataclass(frozen=True)
 class ChannelClassifier:
     """The channels' shares of all events, and per ``clue`` the log ``lift`` that it gives each channel."""
@@ -44,14 +53,11 @@ class ChannelClassifier:
     def train(cls, events: DataFrame) -> Self:
         """Learn from the events that have a source."""
         labelled = events.where(F.col("source").isNotNull())
-        counts = labelled.rollup("source").count().orderBy(F.desc("count"), "source").take(round(1 / MIN_CHANNEL_SHARE) + 1)
-        shares = {source: count / counts[0]["count"] for source, count in counts[1:]}
-        least = min(MIN_CHANNEL_SHARE, max(shares.values(), default=0))
-        shares = {source: share for source, share in shares.items() if share >= least}
+        shares = _channel_shares(labelled)
 
         def lift(source: str, share: float) -> Column:
             seen = F.count_if(F.col("source") == source) + _PRIOR_EVENTS * share
-            return F.log(seen / (row_count("events") + _PRIOR_EVENTS) / share)
+            return F.log(seen / (F.count("source") + _PRIOR_EVENTS) / share)
 
         lifts = (
             labelled.select("source", F.explode(F.array(*_clues())).alias("clue"))
@@ -65,7 +71,8 @@ class ChannelClassifier:
         clued, found = events, []
         for number, clue in enumerate(_clues()):
             found.append(f"_lift_{number}")
-            clued = lookup(clued.withColumn("clue", clue), self.lifts.withColumnRenamed("lift", found[-1]), ["clue"], "left")
+            lifts = self.lifts.withColumnRenamed("lift", found[-1])
+            clued = lookup(clued.withColumn("clue", clue), lifts, ["clue"], "left")
 
         def standing(index: int, source: str) -> Column:
             evidence = sum(F.coalesce(F.col(lift)[index], F.lit(0.0)) for lift in found)

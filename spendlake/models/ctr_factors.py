@@ -49,7 +49,9 @@ def _factor(dimension: str) -> str:
 
 def _rescaled(cells: DataFrame, dimension: str) -> DataFrame:
     """Scale one dimension's factors so that each of its values fits exactly."""
-    corrections = cells.groupBy(dimension).agg(safe_divide(F.sum("clicks"), F.sum(_fitted_clicks())).alias("correction"))
+    corrections = cells.groupBy(dimension).agg(
+        safe_divide(F.sum("clicks"), F.sum(_fitted_clicks())).alias("correction")
+    )
     corrected = F.col(_factor(dimension)) * F.col("correction")
     return lookup(cells, corrections, [dimension]).withColumn(_factor(dimension), corrected).drop("correction")
 
@@ -109,7 +111,9 @@ def _fit_with_markets_in_memory(cells: DataFrame, markets: pa.Table) -> DataFram
 
 def _market_exposure(campaigns: DataFrame, market_rates: np.ndarray) -> np.ndarray:
     rates = constant_array(market_rates.tolist(), "double")
-    expected = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell["impressions"] * rates[cell["market_no"]])
+    expected = F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell["impressions"] * rates[cell["market_no"]]
+    )
     weighted = (
         campaigns.withColumn("factor", safe_divide("clicks", expected))
         .select("factor", F.inline("cells"))

@@ -40,7 +40,9 @@ def forecast_spend(events: DataFrame, start: date, days: int = 7) -> DataFrame:
         return F.when(is_weekend(day), F.col("weekend_ratio")).otherwise(1.0)
 
     def day_of(days_ago: Column) -> Column:
-        return F.struct(F.date_sub(F.lit(start), days_ago).alias("date"), F.coalesce(spend[days_ago], F.lit(0.0)).alias("cost"))
+        return F.struct(
+            F.date_sub(F.lit(start), days_ago).alias("date"), F.coalesce(spend[days_ago], F.lit(0.0)).alias("cost")
+        )
 
     # Latest day first, back to the campaign's first active day in the history.
     series = (
@@ -67,7 +69,9 @@ def forecast_spend(events: DataFrame, start: date, days: int = 7) -> DataFrame:
         series.withColumn("levelled", levelled)
         .withColumn("level", F.when(is_paused, 0.0).otherwise(level))
         .withColumn("forecast_date", F.explode(dates))
-        .select("entity_id", "forecast_date", (F.col("level") * habit_on(F.col("forecast_date"))).alias("forecast_cost"))
+        .select(
+            "entity_id", "forecast_date", (F.col("level") * habit_on(F.col("forecast_date"))).alias("forecast_cost")
+        )
     )
 
 
@@ -76,4 +80,8 @@ def backtest_spend(events: DataFrame, start: date, days: int = 7) -> DataFrame:
     actuals = campaign_days(between_dates(events, start, start + timedelta(days - 1))).select(
         "entity_id", F.col("event_date").alias("forecast_date"), F.col("cost").alias("actual_cost")
     )
-    return forecast_spend(events, start, days).join(actuals, ["entity_id", "forecast_date"], "left").fillna({"actual_cost": 0.0})
+    return (
+        forecast_spend(events, start, days)
+        .join(actuals, ["entity_id", "forecast_date"], "left")
+        .fillna({"actual_cost": 0.0})
+    )

@@ -31,7 +31,9 @@ _PROFILE = "entity_id string, markets array<bigint>, weights array<double>"
 _MATCHES = "peers array<string>, similarities array<double>"
 
 
-def closest_peers(events: DataFrame, count: int = 5, tolerance: float = 0.01, shard_size: int = SHARD_SIZE) -> DataFrame:
+def closest_peers(
+    events: DataFrame, count: int = 5, tolerance: float = 0.01, shard_size: int = SHARD_SIZE
+) -> DataFrame:
     """``count`` peers for each paying campaign, with their exact ``similarity`` and their ``peer_rank``."""
     profiles = checkpoint(_profiles(events))
     pivots = _pivots(profiles)
@@ -44,7 +46,9 @@ def closest_peers(events: DataFrame, count: int = 5, tolerance: float = 0.01, sh
     candidates = top_per_group(placed, ["markets", "weights"], ["entity_id"], count + 1, "copy_no").drop("copy_no")
     matches = at_home.unionByName(_search_elsewhere(at_home, candidates, shards, count), allowMissingColumns=True)
     pairs = (
-        matches.select("entity_id", F.inline(F.arrays_zip("peers", "similarities")).alias("peer_entity_id", "similarity"))
+        matches.select(
+            "entity_id", F.inline(F.arrays_zip("peers", "similarities")).alias("peer_entity_id", "similarity")
+        )
         .where(F.col("peer_entity_id") != F.col("entity_id"))
         .groupBy("entity_id", "peer_entity_id")
         .agg(F.max("similarity").alias("similarity"))
@@ -61,7 +65,10 @@ def _profiles(events: DataFrame) -> DataFrame:
         .groupBy("entity_id", *MARKET)
         .agg(*sums("cost"))
         .groupBy("entity_id")
-        .agg(F.sort_array(F.collect_list(F.struct(market, "cost"))).alias("spend"), F.sqrt(F.sum(F.col("cost") ** 2)).alias("length"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct(market, "cost"))).alias("spend"),
+            F.sqrt(F.sum(F.col("cost") ** 2)).alias("length"),
+        )
         .select(
             "entity_id",
             F.col("spend.market").alias("markets"),
@@ -95,7 +102,9 @@ def _describe_cells(placed: DataFrame, pivots: np.ndarray) -> tuple[Cells, np.nd
             np.maximum.at(high, cell, points)
             np.add.at(sizes, cell, 1)
         cell, axis = np.nonzero(high)
-        yield pd.DataFrame({"cell": cell, "axis": axis, "low": low[cell, axis], "high": high[cell, axis], "seen": sizes[cell]})
+        yield pd.DataFrame(
+            {"cell": cell, "axis": axis, "low": low[cell, axis], "high": high[cell, axis], "seen": sizes[cell]}
+        )
 
     sizes = np.zeros(len(pivots), "int64")
     for cell, size in placed.groupBy("cell").count().collect():

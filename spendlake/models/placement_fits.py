@@ -26,7 +26,9 @@ def smoothed_ctr(events: DataFrame) -> DataFrame:
     )
     mean, variance = F.avg("ctr"), F.var_pop("ctr")
     matched = F.when(variance >= _MIN_CTR_VARIANCE, F.try_divide(mean * (1 - mean), variance) - 1)
-    priors = shown.groupBy("source").agg(mean.alias("prior_ctr"), F.greatest(matched, F.lit(1.0)).alias("prior_strength"))
+    priors = shown.groupBy("source").agg(
+        mean.alias("prior_ctr"), F.greatest(matched, F.lit(1.0)).alias("prior_strength")
+    )
     strength = F.col("prior_strength")
     smoothed = (F.col("clicks") + F.col("prior_ctr") * strength) / (F.col("impressions") + strength)
     return lookup(shown, priors, ["source"]).withColumn("smoothed_ctr", smoothed)
@@ -47,5 +49,10 @@ def response_curves(events: DataFrame, min_days: int = 7) -> DataFrame:
             F.exp(F.regr_intercept(log_clicks, log_cost)).alias("scale"),
         )
         .where((F.col("fitted_days") >= min_days) & (F.col("variance") > _MIN_SPEND_VARIANCE))
-        .select(*PLACEMENT, "fitted_days", F.when(F.abs(slope) < _MIN_ELASTICITY, 0.0).otherwise(slope).alias("elasticity"), "scale")
+        .select(
+            *PLACEMENT,
+            "fitted_days",
+            F.when(F.abs(slope) < _MIN_ELASTICITY, 0.0).otherwise(slope).alias("elasticity"),
+            "scale",
+        )
     )

@@ -1,6 +1,6 @@
 """Scoring valid events for signs of automated or fraudulent clicks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.models.event_rates import predict_ctr
@@ -23,7 +23,8 @@ def score_traffic(events: DataFrame, ctr_model_path: str) -> DataFrame:
     values within seconds. A repeat alone is not suspicious, but it lowers the bar.
     """
     expected = F.col("expected_clicks")
-    excess = 2 * (F.sqrt(F.col("clicks") + 3 / 8) - F.sqrt(expected + 3 / 8)) / F.sqrt(1 + _NATURAL_SPREAD**2 * expected)
+    surplus = _stabilized(F.col("clicks")) - _stabilized(expected)
+    excess = surplus / F.sqrt(1 + _NATURAL_SPREAD**2 * expected)
     evidence = F.col("click_excess") + F.when(F.col("is_repeat"), _REPEAT_EXCESS).otherwise(0.0) - _EVEN_ODDS_EXCESS
     clicked = events.where(F.col("clicks") > 0)
     return (
@@ -39,3 +40,8 @@ def score_traffic(events: DataFrame, ctr_model_path: str) -> DataFrame:
         .withColumn("click_excess", excess)
         .withColumns({"score": 1 / (1 + F.exp(-evidence)), "is_suspicious": evidence >= 0})
     )
+
+
+def _stabilized(count: Column) -> Column:
+    """The Anscombe transform, after which a Poisson count has a variance of about 1."""
+    return 2 * F.sqrt(count + 3 / 8)

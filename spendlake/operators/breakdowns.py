@@ -52,7 +52,9 @@ def top_campaigns_per_market(events: DataFrame, count: int = 3) -> DataFrame:
 def spend_concentration(events: DataFrame) -> DataFrame:
     """All campaigns by spend, with the share of the total that each and all before it hold."""
     cost = F.col("cost")
-    campaigns = with_campaign(events).groupBy("entity_id").agg(*sums("cost")).withColumn("dearest_first", -round_money(cost))
+    campaigns = (
+        with_campaign(events).groupBy("entity_id").agg(*sums("cost")).withColumn("dearest_first", -round_money(cost))
+    )
     return (
         OrderedGroups.of(campaigns, [], ["dearest_first", "entity_id"])
         .with_running_sums(spend_rank=F.lit(1), cost_so_far=cost)
@@ -115,7 +117,9 @@ def hour_of_week_metrics(events: DataFrame) -> DataFrame:
     whole_week = Window.partitionBy("source")
     return (
         with_event_date(events)
-        .groupBy("source", (F.weekday("event_date") + 1).alias("weekday"), utc_hour("event_timestamp").alias("hour_of_day"))
+        .groupBy(
+            "source", (F.weekday("event_date") + 1).alias("weekday"), utc_hour("event_timestamp").alias("hour_of_day")
+        )
         .agg(row_count("events"), *metric_sums())
         .withColumns(rates())
         .withColumn("source_ctr", ratio(F.sum("clicks").over(whole_week), F.sum("impressions").over(whole_week)))

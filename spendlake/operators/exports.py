@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.errors import ValidationError
-from spendlake.functions.csv_text import split_fields, unquote, without_byte_order_mark
+from spendlake.functions.csv_text import split_fields, without_byte_order_mark
 from spendlake.functions.text import named, null_if_missing
 from spendlake.scaling.joins import lookup
 from spendlake.schema import DERIVED_FIELDS, EVENT_FIELDS
@@ -37,7 +37,7 @@ def read_headers(records: DataFrame) -> DataFrame:
     required = F.lit(list(EVENT_FIELDS))
     return (
         header_records(records)
-        .withColumn("names", F.transform(split_fields(without_byte_order_mark(F.col("header"))), unquote))
+        .withColumn("names", split_fields(without_byte_order_mark(F.col("header"))))
         .withColumn("missing", F.sort_array(F.array_except(required, "names")))
         .withColumn("extra", F.sort_array(F.array_remove(F.array_except("names", required), "")))
         .withColumn("accepted", F.size("missing") == 0)
@@ -100,7 +100,7 @@ def split_rows(records: DataFrame, headers: DataFrame, extras: Mapping[str, str]
         .select(
             F.col("export_id").alias(EXPORT),
             F.col("line_no").alias(LINE_NO),
-            *(unquote(F.get("fields", F.col("indexes")[n])).alias(column) for n, column in enumerate(columns.values())),
+            *(F.get("fields", F.get("indexes", n)).alias(column) for n, column in enumerate(columns.values())),
             shape.alias(SHAPE),
         )
     )

@@ -6,10 +6,10 @@ Rows are counted per file before they meet the arrival notices, so a huge file c
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendlake.functions.measures import row_count, sums
+from spendlake.functions.measures import ratio, row_count, sums
 from spendlake.functions.timestamps import SECONDS_PER_DAY, SECONDS_PER_HOUR, seconds_between, utc_date
-from spendlake.operators.merge import keep_first, unseen_events
-from spendlake.operators.validation import REASON_SEPARATOR, tag_rejections, valid_rows
+from spendlake.operators.merge import append_by_name, keep_first, unseen_events, with_event_date
+from spendlake.operators.validation import REASON_SEPARATOR, checked_rows, tag_rejections, valid_rows
 from spendlake.scaling.joins import lookup
 
 LATE_AFTER_DAYS = 1
@@ -91,5 +91,39 @@ def feed_silences(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
         )
         .withColumn("silent_from", F.lag("last_received_at").over(Window.partitionBy("feed").orderBy("day")))
         .where(silence > SECONDS_PER_DAY)
-        .select("feed", "silent_from", "silent_until", (silence / SECONDS_PER_HOUR).alias("silent_hours"), "backlog_rows")
+        .select(
+            "feed", "silent_from", "silent_until", (silence / SECONDS_PER_HOUR).alias("silent_hours"), "backlog_rows"
+        )
+    )
+
+
+def unmatched_deliveries(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Files that are 'unannounced', announced but 'empty', or 'unusable' because no row is valid."""
+    per_file = checked_rows(raw).groupBy("file_id").agg(row_count("raw_rows"), F.bool_or("is_valid").alias("usable"))
+    notices = deliveries.select("file_id", "feed", "file_name", "received_at").distinct()
+    finding = (
+        F.when(F.col("received_at").isNull(), "unannounced")
+        .when(F.col("raw_rows").isNull(), "empty")
+        .when(~F.col("usable"), "unusable")
+    )
+    return (
+        notices.join(per_file, "file_id", "full")
+        .select(*notices.columns, finding.alias("finding"), F.coalesce("raw_rows", F.lit(0)).alias("raw_rows"))
+        .where(F.col("finding").isNotNull())
+    )
+
+
+def spend_development(raw: DataFrame, stored: DataFrame) -> DataFrame:
+    """How each date's spend grew from batch to batch, as a share of where it stands after all of them.
+
+    The stored events come first, under a null ``batch_no``. A date has a row for each batch that adds to it.
+    """
+    added = unseen_events(keep_first(valid_rows(raw), ["batch_no", "arrival_id"]), stored)
+    whole_date = Window.partitionBy("event_date")
+    return (
+        with_event_date(append_by_name(stored, added).drop("event_date"))
+        .groupBy("event_date", "batch_no")
+        .agg(row_count("added_events"), F.sum("cost").alias("added_cost"))
+        .withColumn("known_cost", F.sum("added_cost").over(whole_date.orderBy("batch_no")))
+        .withColumn("known_share", ratio("known_cost", F.max("known_cost").over(whole_date)))
     )

@@ -15,6 +15,13 @@ from spendlake.scaling.ranking import sorted_with_position, top_per_group
 
 IS_STORED = "_is_stored"
 
+# At 8 bytes for each, however long the IDs are, this is 40 MB of hashes.
+MAX_BROADCAST_IDS = 5_000_000
+
+# Thinning a table out pays once it is this large, and only for a batch of at most this share of its size.
+LARGE_TABLE_ROWS = 500_000
+_MAX_BATCH_SHARE = 0.5
+
 
 def keep_first(valid: DataFrame, order: Sequence[Column | str] = ("arrival_id",)) -> DataFrame:
     """The first row of each event ID. Copies are thinned out in every task before the shuffle."""
@@ -41,6 +48,19 @@ def enrich(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_date": utc_date("event_timestamp"), **row_rates()})
 
 
+def possible_matches(stored: DataFrame, batch: DataFrame, stored_rows: int | None = None) -> DataFrame:
+    """The stored events, without most of those whose ID is not in the batch if that is cheap to tell.
+
+    In daily use a batch is tiny beside the table. The hashes of its IDs are then broadcast to the table's
+    scan, which spares a shuffle of every stored ID. A larger batch is simply joined with all of them.
+    """
+    stored_rows = stored.count() if stored_rows is None else stored_rows
+    if stored_rows < LARGE_TABLE_ROWS or batch.count() > min(MAX_BROADCAST_IDS, stored_rows * _MAX_BATCH_SHARE):
+        return stored
+    hashes = F.broadcast(batch.select(F.xxhash64(F.col("event_id").cast("string")).alias("_id_hash")))
+    return stored.join(hashes, F.xxhash64("event_id") == F.col("_id_hash"), "left_semi")
+
+
 def flag_stored(unique_ids: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``IS_STORED`` to a frame that has one row per event ID."""
     marks = stored.select("event_id", F.lit(True).alias(IS_STORED))

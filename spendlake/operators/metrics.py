@@ -56,7 +56,8 @@ def between_dates(events: DataFrame, first: date, last: date) -> DataFrame:
     if has_event_date(events):
         return events.where(F.col("event_date").between(first, last))
     instant = F.col("event_timestamp")
-    return with_event_date(events.where((instant >= utc_midnight(first)) & (instant < utc_midnight(last + timedelta(1)))))
+    start, end = utc_midnight(first), utc_midnight(last + timedelta(days=1))
+    return with_event_date(events.where((instant >= start) & (instant < end)))
 
 
 def entity_metrics(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.operators.merge import append_by_name
+from spendlake.operators.merge import append_by_name, possible_matches
 from spendlake.operators.validation import checked_rows, raw_ids
 from spendlake.scaling.groups import OrderedGroups
 
@@ -32,11 +32,13 @@ def row_outcomes(raw: DataFrame, stored: DataFrame, *carried: str) -> DataFrame:
         .otherwise("insert")
     )
     return (
-        copies_by_id(rows, stored.select("event_id"), raw)
+        copies_by_id(rows, possible_matches(stored, raw).select("event_id"), raw)
         .with_first(first_valid=F.when(valid, arrival), is_stored=arrival.isNull())
         .rows()
         .where(arrival.isNotNull())
-        .select(arrival, outcome.alias("outcome"), F.when(valid, F.col("first_valid")).alias("first_arrival_id"), *carried)
+        .select(
+            arrival, outcome.alias("outcome"), F.when(valid, F.col("first_valid")).alias("first_arrival_id"), *carried
+        )
     )
 
 

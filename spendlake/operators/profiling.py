@@ -21,7 +21,9 @@ def _commonest(value: str, count: str) -> Column:
 def profile_raw_columns(raw: DataFrame) -> DataFrame:
     """Completeness, variety, length and commonest value of each of the nine raw fields, per batch."""
     value, rows = F.col("value"), F.col("rows")
-    fields = require_columns(raw).select("batch_no", *(null_if_missing(F.col(name)).alias(name) for name in EVENT_FIELDS))
+    fields = require_columns(raw).select(
+        "batch_no", *(null_if_missing(F.col(name)).alias(name) for name in EVENT_FIELDS)
+    )
     return (
         fields.unpivot("batch_no", list(EVENT_FIELDS), "field_name", "value")
         .groupBy("batch_no", "field_name", "value")
@@ -46,7 +48,10 @@ def batch_drift(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """
     value_keys, batch_keys = ["dimension", "value"], ["batch_no", "dimension"]
     in_batch = checkpoint(
-        valid_rows(raw).unpivot("batch_no", list(DIMENSIONS), *value_keys).groupBy("batch_no", *value_keys).agg(row_count("rows"))
+        valid_rows(raw)
+        .unpivot("batch_no", list(DIMENSIONS), *value_keys)
+        .groupBy("batch_no", *value_keys)
+        .agg(row_count("rows"))
     )
     in_history = stored.unpivot([], list(DIMENSIONS), *value_keys).groupBy(value_keys).agg(row_count("stored_rows"))
     batch_sizes = in_batch.groupBy(batch_keys).agg(F.sum("rows").alias("batch_size"))

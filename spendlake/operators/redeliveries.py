@@ -71,7 +71,9 @@ def _bundles(members: DataFrame) -> DataFrame:
         .groupBy("files", "first_file_id", "fingerprint")
         .agg(F.min("event_id").alias("event_id"), row_count("weight"))
     )
-    return checkpoint(lookup(members, bundles.drop("fingerprint"), ["event_id"]).withColumnRenamed("event_id", "bundle"))
+    return checkpoint(
+        lookup(members, bundles.drop("fingerprint"), ["event_id"]).withColumnRenamed("event_id", "bundle")
+    )
 
 
 def _with_root(rows: DataFrame, components: DataFrame, name: str) -> DataFrame:
@@ -110,7 +112,8 @@ def _match_across_teams(rare: DataFrame) -> DataFrame:
     """Per bundle, its holders from different teams. A bundle of many files is matched tile by tile."""
     tiles = F.ceil(F.col("files") / _FILES_PER_TILE)
     others = rare.select("bundle", "files", F.col("team").alias("other_team"), F.col("file_id").alias("other_file_id"))
-    other_teams = others.select("bundle", "other_team", F.pmod(F.xxhash64("other_team"), tiles).alias("tile")).distinct()
+    own_tile = F.pmod(F.xxhash64("other_team"), tiles).alias("tile")
+    other_teams = others.select("bundle", "other_team", own_tile).distinct()
     return (
         rare.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
         .join(other_teams, ["bundle", "tile"])

@@ -46,9 +46,8 @@ def recover_timestamps(raw: DataFrame) -> DataFrame:
     'unreadable' if the text names no instant. Recovered rows are typed and can be ingested as they are.
     """
     text = F.col("timestamp_text")
-    unread = raw.withColumn("timestamp_text", F.col("event_timestamp")).where(
-        is_present(text) & parse_timestamp(text).isNull()
-    )
+    given = raw.withColumnRenamed("event_timestamp", "timestamp_text").where(is_present(text))
+    unread = with_columns_once(given, {"_accepted": parse_timestamp(text)}).where(F.col("_accepted").isNull())
     instant = F.coalesce(parse_epoch(text), join_date_and_time(F.col("date_tokens"), F.col("time_text")))
     reread = with_columns_once(unread, split_date_and_time(text)).withColumn("event_timestamp", instant)
     status = (

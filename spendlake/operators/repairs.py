@@ -7,7 +7,7 @@ keys instead, so the work stays near linear even when delivery times do not foll
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import row_count
@@ -29,19 +29,20 @@ def first_repairs(rows: DataFrame, window: timedelta = REPAIR_WINDOW) -> DataFra
     times. The result has ``repair_arrival_id`` and ``hours_to_repair``, null without a repair.
     """
     valid = F.col("is_valid")
-    meeting = ["event_id", "split", "period"]
+    meeting = ["event_id", "bit", "upper_bits", "period", "part"]
     spot = [*meeting, "place"]
-    entries = checkpoint(_by_period(_by_arrival_split(rows), window // timedelta(microseconds=1)))
+    entries = _by_period(_by_arrival_split(checkpoint(_numbered(rows))), window // timedelta(microseconds=1))
     # A meeting has one row per distinct delivery time in its period, however many copies there are.
+    offer = F.when(F.col("arrival_id").isNotNull(), F.struct("arrival_id", "received_at"))
     best_offers = (
         entries.groupBy(spot)
-        .agg(F.min(F.when(valid, F.struct("arrival_id", "received_at"))).alias("offer"))
-        .withColumn("offer", F.min("offer").over(Window.partitionBy(meeting).orderBy("place")))
+        .agg(*(F.min(F.when(valid, F.col(name))).alias(name) for name in ("arrival_id", "received_at")))
+        .select(*spot, F.min(offer).over(Window.partitionBy(meeting).orderBy("place")).alias("offer"))
     )
     repair = F.min("offer")
     return (
         lookup(entries.where(~valid), best_offers, spot)
-        .groupBy(_REJECTED_ROW)
+        .groupBy("arrival_id", "event_id", "received_at")
         .agg(
             repair["arrival_id"].alias("repair_arrival_id"),
             (seconds_between("received_at", repair["received_at"]) / SECONDS_PER_HOUR).alias("hours_to_repair"),
@@ -49,39 +50,46 @@ def first_repairs(rows: DataFrame, window: timedelta = REPAIR_WINDOW) -> DataFra
     )
 
 
-def _by_arrival_split(rows: DataFrame) -> DataFrame:
-    """Repeat rows under ``split`` keys that a rejected and a valid row share only if the valid one is later.
+def _numbered(rows: DataFrame) -> DataFrame:
+    """The rows of IDs with ``rejections``, each with the ``number`` of those that came before it.
 
-    Each row is numbered by the rejected rows of its ID before it, so "later" means a higher number. Of
-    two different numbers, the higher has a 1 and the lower a 0 at the first bit where they part. The
-    key is that bit with the bits above it. An ID that was rejected once needs one key.
+    Of valid rows with the same number and time only the first can be a repair, so it alone goes on.
     """
     valid = F.col("is_valid")
     is_rejected = (~valid).cast("bigint")
     rejections = rows.where(~valid).groupBy("event_id").agg(row_count("rejections"))
-    relevant = OrderedGroups.of(lookup(rows, rejections, ["event_id"]), ["event_id"], ["arrival_id"], key_source=rows)
-    number, bit = F.col("rejected_so_far") - is_rejected, F.col("bit")
     return (
-        relevant.with_running_sums(rejected_so_far=is_rejected)
+        OrderedGroups.of(lookup(rows, rejections, ["event_id"]), ["event_id"], ["arrival_id"], key_source=rows)
+        .with_running_sums(rejected_so_far=is_rejected)
         .rows()
-        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("rejections")) - 1)))
-        .where((F.bit_get(number, bit) == 1) == valid)
-        .select(*_REJECTED_ROW, valid, F.struct(bit, F.call_function("shiftright", number, bit + 1)).alias("split"))
+        .withColumn("number", F.col("rejected_so_far") - is_rejected)
+        .groupBy("event_id", "rejections", "number", "received_at", valid)
+        .agg(F.min("arrival_id").alias("arrival_id"))
+    )
+
+
+def _by_arrival_split(rows: DataFrame) -> DataFrame:
+    """Repeat rows under keys that a rejected and a valid row share, once, only if the valid one is later.
+
+    "Later" means a higher number. Of two different numbers, the higher has a 1 and the lower a 0 at the
+    first ``bit`` where they part, and their ``upper_bits`` agree. An ID rejected once needs one key.
+    """
+    bit = F.col("bit")
+    return (
+        rows.withColumn("bit", F.explode(F.sequence(F.lit(0), F.length(F.bin("rejections")) - 1)))
+        .where((F.bit_get("number", bit) == 1) == F.col("is_valid"))
+        .withColumn("upper_bits", F.call_function("shiftright", F.col("number"), bit + 1))
     )
 
 
 def _by_period(rows: DataFrame, length: int) -> DataFrame:
-    """Repeat rows under two ``period`` keys, in which a valid row is in time if its ``place`` is no higher.
+    """Repeat rows under two keys, within which a valid row is in time if its ``place`` is no higher.
 
-    With time cut into periods as long as the window, a rejected row's window is the rest of its own
-    period and the start of the next. The first is counted backwards from the period's end.
+    With time cut into periods as long as the window, a rejected row's window has two parts: the rest of
+    its own ``period``, counted backwards from the end, and the start of the next.
     """
     micros = F.unix_micros("received_at")
     period, offset = floor_divide(micros, length), F.pmod(micros, F.lit(length))
-
-    def entry(part: str, rejected_in: Column, place: Column) -> Column:
-        return F.struct(F.struct(F.lit(part).alias("part"), rejected_in.alias("number")).alias("period"), place.alias("place"))
-
-    same = entry("same", period, -offset)
-    following = entry("next", period - F.col("is_valid").cast("bigint"), offset)
-    return rows.select("*", F.inline(F.array(same, following)))
+    rest_of_own = F.lit("rest"), period, -offset
+    start_of_next = F.lit("start"), period - F.col("is_valid").cast("bigint"), offset
+    return rows.select("*", F.stack(F.lit(2), *rest_of_own, *start_of_next).alias("part", "period", "place"))

@@ -32,5 +32,8 @@ def merge_spells(spells: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Join each campaign's spells that overlap or lie at most ``gap`` apart into sessions."""
     by_start = Window.partitionBy("entity_id").orderBy("session_start")
     active_until = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    after_silence = spells.withColumn("after_silence", seconds_between(active_until, "session_start") > gap.total_seconds())
-    return _combine(after_silence.withColumn("session_no", F.count_if("after_silence").over(by_start)), F.col("session_no"))
+    return (
+        spells.withColumn("silence", seconds_between(active_until, "session_start"))
+        .withColumn("session_no", F.count_if(F.col("silence") > gap.total_seconds()).over(by_start))
+        .transform(_combine, F.col("session_no"))
+    )

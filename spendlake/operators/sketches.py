@@ -63,9 +63,7 @@ def duplicate_rates(raw: DataFrame) -> DataFrame:
 
 def metric_quantiles(events: DataFrame, percentiles: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
     """Estimated percentiles of the events' cost, CTR and CPC in each channel. Each is a value that occurs."""
-    values = events.select(
-        "source", "cost", F.try_divide("clicks", "impressions").alias("ctr"), F.try_divide("cost", "clicks").alias("cpc")
-    )
+    values = events.withColumns({"ctr": F.try_divide("clicks", "impressions"), "cpc": F.try_divide("cost", "clicks")})
     metrics = ["cost", "ctr", "cpc"]
     shares = [percent / 100 for percent in percentiles]
 

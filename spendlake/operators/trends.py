@@ -124,10 +124,11 @@ def price_and_mix_effects(events: DataFrame, before: DateRange, after: DateRange
     def during(period: DateRange, metric: str) -> Column:
         return F.sum(F.when(F.col("event_date").between(*period), F.col(metric)))
 
-    clicked = between_dates(with_campaign(events), min(*before, *after), max(*before, *after)).where(F.col("clicks") > 0)
+    both_periods = between_dates(with_campaign(events), min(*before, *after), max(*before, *after))
     repriced = F.col("clicks_before") * F.try_divide("cost_after", "clicks_after")
     return (
-        clicked.groupBy(*PLACEMENT)
+        both_periods.where(F.col("clicks") > 0)
+        .groupBy(*PLACEMENT)
         .agg(
             *(during(before, metric).alias(f"{metric}_before") for metric in ("clicks", "cost")),
             *(during(after, metric).alias(f"{metric}_after") for metric in ("clicks", "cost")),

@@ -71,7 +71,9 @@ def _with_parsed_values(raw: DataFrame) -> DataFrame:
     parsers = _parsers()
     if dict(require_columns(raw).dtypes)["event_timestamp"] == "timestamp":
         parsers = {**parsers, "event_timestamp": F.col("event_timestamp")}
-    return with_columns_once(raw, {column: parsers[name] for name, column in _PARSED.items()})
+    # The ID stays a plain column, so that a filter on it runs before any parsing.
+    with_id = raw.withColumn(_PARSED["event_id"], parsers["event_id"])
+    return with_columns_once(with_id, {_PARSED[name]: parsers[name] for name in (*METRICS, "event_timestamp")})
 
 
 def tag_rejections(raw: DataFrame, malformed: Column | None = None) -> DataFrame:

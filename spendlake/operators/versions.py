@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.text import join_labels, named
+from spendlake.operators.merge import possible_matches
 from spendlake.operators.outcomes import copies_by_id
 from spendlake.operators.validation import valid_rows
 from spendlake.scaling.groups import OrderedGroups
@@ -31,9 +32,8 @@ def version_history(raw: DataFrame, stored: DataFrame) -> DataFrame:
         .with_running_sums(version_no=F.lit(1))
         .with_next(to_arrival_id=F.col("arrival_id"))
         .rows()
-        .select(
-            *EVENT_FIELDS, F.col("version_no").cast("int"), F.col("arrival_id").alias("from_arrival_id"), "to_arrival_id"
-        )
+        .withColumnRenamed("arrival_id", "from_arrival_id")
+        .select(*EVENT_FIELDS, F.col("version_no").cast("int"), "from_arrival_id", "to_arrival_id")
     )
 
 
@@ -42,7 +42,7 @@ def conflicting_resends(raw: DataFrame, stored: DataFrame) -> DataFrame:
     accepted = F.col("accepted")
     differences = {name: ~F.col(name).eqNullSafe(accepted[name]) for name in _VALUE_FIELDS}
     return (
-        _all_copies(raw, stored)
+        _all_copies(raw, possible_matches(stored, raw))
         .with_first(accepted=F.struct("arrival_id", *_VALUE_FIELDS))
         .rows()
         .where(~F.col("arrival_id").eqNullSafe(accepted["arrival_id"]))

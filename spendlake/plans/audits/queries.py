@@ -33,7 +33,9 @@ def rejection_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each feed's new events come, which tells when a day's figures have settled."""
-    return feeds.lateness_by_feed(raw_events(spark, data_dir), stored_events(spark, data_dir), deliveries(spark, data_dir))
+    return feeds.lateness_by_feed(
+        raw_events(spark, data_dir), stored_events(spark, data_dir), deliveries(spark, data_dir)
+    )
 
 
 def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +43,16 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_silences(raw_events(spark, data_dir), deliveries(spark, data_dir))
 
 
+def unmatched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files to chase: rows without an arrival notice, notices without rows, and files with no valid row."""
+    return feeds.unmatched_deliveries(raw_events(spark, data_dir), deliveries(spark, data_dir))
+
+
+def spend_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each date's final spend was known after each batch, to judge how early a figure can be trusted."""
+    return feeds.spend_development(raw_events(spark, data_dir), stored_events(spark, data_dir))
+
+
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which rejected events reached the table by another copy, and which have to be asked for again."""
     return rejections.recovery_status(raw_events(spark, data_dir), stored_events(spark, data_dir))

@@ -13,6 +13,7 @@ from spendlake.operators.merge import enrich, in_id_order, merge_events, row_rat
 from spendlake.operators.outcomes import row_outcomes
 from spendlake.operators.validation import strict_verdicts
 from spendlake.plans.working_copies import empty_lake, lake_with_history, records_from_files
+from spendlake.scaling.concurrency import side_by_side
 from spendlake.schema import METRICS
 from spendlake.sources.csv_files import read_csv
 from spendlake.sources.dataset import export_lines, raw_events, stored_events
@@ -23,8 +24,10 @@ from spendlake.workspace import new_work_folder
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports, as CSV files, into the stored events and return the published table."""
-    paths = lake_with_history(spark, data_dir)
-    ingest_records(records_from_files(spark, data_dir), paths)
+    paths, records = side_by_side(
+        spark, lambda: lake_with_history(spark, data_dir), lambda: records_from_files(spark, data_dir)
+    )
+    ingest_records(records, paths)
     return current_events(spark, paths.table)
 
 
@@ -110,7 +113,10 @@ def sample_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_in_id_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and the unseen events together, sorted and numbered by ID as text."""
     merged = merge_events(enrich(stored_events(spark, data_dir)), RawBatch(raw_events(spark, data_dir)).first_copies())
-    return in_id_order(merged.select("event_id", "event_date", "cost")).select("event_id", "sort_position", "event_date", "cost")
+    return (
+        in_id_order(merged.select("event_id", "event_date", "cost"))
+        .select("event_id", "sort_position", "event_date", "cost")
+    )
 
 
 def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

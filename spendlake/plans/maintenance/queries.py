@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.timestamps import utc_date
 from spendlake.jobs.backlog import batch_numbers
-from spendlake.jobs.ingest import RawBatch
+from spendlake.jobs.ingest import RawBatch, ingest
 from spendlake.jobs.maintenance import apply_corrections, refresh_dates
 from spendlake.jobs.retention import RECEIVED_DATE, RetentionPolicy, enforce_retention
 from spendlake.jobs.rollup import DailyRollup
 from spendlake.operators.feeds import with_notices
+from spendlake.operators.integrity import integrity_findings
 from spendlake.operators.validation import rejected_rows
 from spendlake.plans.working_copies import lake_with_history
 from spendlake.sources.csv_files import write_csv
@@ -50,3 +51,11 @@ def retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     rejected = with_notices(rejected_rows(raw_events(spark, data_dir)), deliveries(spark, data_dir), "left")
     write_csv(rejected.withColumn(RECEIVED_DATE, utc_date("received_at")), paths.quarantine, RECEIVED_DATE)
     return enforce_retention(spark, paths, RetentionPolicy(event_days=90, quarantine_days=30), date(2026, 5, 25))
+
+
+def table_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the raw rows into the stored events, then check every promise of the published table."""
+    batch = RawBatch(raw_events(spark, data_dir))
+    paths = lake_with_history(spark, data_dir)
+    ingest(batch, paths)
+    return integrity_findings(current_events(spark, paths.table))

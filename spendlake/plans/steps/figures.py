@@ -45,7 +45,9 @@ def campaign_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_events(spark, data_dir).groupBy("entity_id").agg(*counts)
 
 
-def one_placement(spark: SparkSession, data_dir: str, source: str = "search", entity_id: str = "cmp-evergreen") -> DataFrame:
+def one_placement(
+    spark: SparkSession, data_dir: str, source: str = "search", entity_id: str = "cmp-evergreen"
+) -> DataFrame:
     """The metrics of one campaign on one channel. Both filters reach the Parquet scan."""
     return metrics.entity_metrics(stored_events(spark, data_dir), source=source, entity_id=entity_id)
 

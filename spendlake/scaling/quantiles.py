@@ -52,7 +52,9 @@ def _deciding_bins(points: DataFrame, keys: Sequence[str], shares: Mapping[str,
     """The bins in which a share is reached, with the weight below them and one flag per share."""
     bins = Window.partitionBy(*keys).orderBy("bin")
     total = F.col("total_weight")
-    flags = {name: (F.col("below") < share * total) & (F.col("through") >= share * total) for name, share in shares.items()}
+    flags = {
+        name: (F.col("below") < share * total) & (F.col("through") >= share * total) for name, share in shares.items()
+    }
     whole_group = bins.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         points.groupBy(*keys, "bin")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from spendlake.errors import DatasetNotReady
 from spendlake.functions.measures import row_count
-from spendlake.schema import TABLE_COLUMNS, TABLE_SCHEMA
+from spendlake.functions.numbers import floor_divide
+from spendlake.functions.timestamps import parse_timestamp
+from spendlake.schema import DIMENSIONS, METRICS, TABLE_COLUMNS, TABLE_SCHEMA
 from spendlake.sources.location import Location
 from spendlake.sources.publish import finish_interrupted, replacing
 
@@ -14,25 +16,44 @@ PARTITION_COLUMN = "event_date"
 DATA_FILES = "*.parquet"
 
 _NO_FILES_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+_NANOS_PER_MICRO = 1_000
 
 
 def read_events(spark: SparkSession, path: str, all_columns: bool = False) -> DataFrame:
     """Read one Parquet file, or all Parquet files below a folder. Other files are ignored.
 
-    With ``all_columns``, every file's footer is read, to find extra columns that only some have.
+    Files of other tools are accepted too: the event fields that they have get the table's own types. With
+    ``all_columns``, every file's footer is read, to find extra columns that only some files have.
     Raises ``DatasetNotReady`` when there are no data files; any other failure is passed on as it is.
     """
-    reader = spark.read.options(
-        pathGlobFilter=DATA_FILES,
-        mergeSchema=all_columns,
-        recursiveFileLookup=not _has_only_date_folders(Location.of(spark, path)),
-    )
+    options = {
+        "pathGlobFilter": DATA_FILES,
+        "mergeSchema": all_columns,
+        "recursiveFileLookup": not _has_only_date_folders(Location.of(spark, path)),
+    }
     try:
-        return reader.parquet(path)
+        return _with_table_types(spark.read.options(**options).parquet(path))
     except AnalysisException as error:
         if error.getCondition() in _NO_FILES_CONDITIONS:
             raise DatasetNotReady(path) from error
-        raise
+        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
+            raise
+    # pandas writes nanoseconds, which Spark reads only as integers and infers only under a session setting.
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    schema = lenient.read.options(**options).parquet(path).schema
+    return _with_table_types(spark.read.options(**options).schema(schema).parquet(path))
+
+
+def _with_table_types(events: DataFrame) -> DataFrame:
+    found = dict(events.dtypes)
+    wanted = dict.fromkeys(("event_id", *DIMENSIONS), "string") | dict.fromkeys(METRICS, "double")
+    changes = {name: F.col(name).cast(kind) for name, kind in wanted.items() if found.get(name, kind) != kind}
+    if found.get("event_timestamp") == "bigint":
+        changes["event_timestamp"] = F.timestamp_micros(floor_divide(F.col("event_timestamp"), _NANOS_PER_MICRO))
+    elif found.get("event_timestamp") in ("timestamp_ntz", "string"):
+        changes["event_timestamp"] = parse_timestamp(F.col("event_timestamp").cast("string"))
+    return events.withColumns(changes) if changes else events
 
 
 def _has_only_date_folders(table: Location) -> bool:

@@ -1,19 +1,29 @@
 """Reading CSV export files as numbered records, however large a file is.
 
-A small file is cut into records by the task that reads it, without a shuffle. A large file is read
-in blocks by many tasks. Since a line break may lie inside a quoted field, the blocks first agree on
-where quotes are open, in the two passes of Ge et al., "Speculative Distributed CSV Data Parsing for
-Big Data Analytics" (2019).
+A small file is cut into records by the task that reads it. A large file is read in blocks by many tasks,
+and its lines are numbered from the sizes of the blocks. Neither shuffles the text. Only a large file
+with line breaks inside quoted fields does: its blocks first agree on where quotes are open, in the two
+passes of Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spendlake.functions.csv_text import ends_inside_quotes, split_records, without_byte_order_mark
-from spendlake.workspace import checkpoint
+from spendlake.functions.csv_text import (
+    ends_inside_quotes,
+    split_records,
+    without_byte_order_mark,
+    without_carriage_return,
+)
+from spendlake.functions.measures import row_count
+from spendlake.workspace import materialize
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
+_COMPRESSED_NAME = r"\.(?:gz|bz2|zstd?|lz4|snappy|deflate)\z"
+_GROWTH_WHEN_UNPACKED = 16
+_BLOCK = ["export_id", "block"]
+
 
 def read_records(
     spark: SparkSession, path: str, file_filter: Column | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
@@ -24,15 +34,15 @@ def read_records(
     or CRLF. ``file_filter`` is a condition on Spark's ``_metadata`` column; other files stay unread.
     """
     wanted = F.lit(True) if file_filter is None else file_filter
-    is_small = F.col("_metadata.file_size") <= whole_file_bytes
-    small_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(wanted & is_small)
-    large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted & ~is_small)
-
-    records = _records_of_whole_files(small_files)
-    if not large_files.isEmpty():
-        records = records.unionByName(checkpoint(_records_of_split_files(large_files)))
-    text = F.col("line_text")
-    return records.withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_NAME), _GROWTH_WHEN_UNPACKED).otherwise(1)
+    is_small = F.col("_metadata.file_size") * growth <= whole_file_bytes
+    whole_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(wanted)
+    records = _records_of_whole_files(whole_files.where(is_small))
+    # Spark applies these conditions to the file listing, so counting the planned tasks reads nothing.
+    if whole_files.where(~is_small).rdd.getNumPartitions():
+        large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted & ~is_small)
+        records = records.unionByName(_records_of_split_files(large_files))
+    return records.withColumn("line_text", without_carriage_return(F.col("line_text")))
 
 
 def _records_of_whole_files(files: DataFrame) -> DataFrame:
@@ -42,26 +52,60 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
     ).select("export_id", (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text")
 
 
-def _records_of_split_files(lines: DataFrame) -> DataFrame:
-    text = F.col("value")
-    lines_of_block = Window.partitionBy("export_id", "block").orderBy("position")
-    tracked = lines.select(
-        F.col("_metadata.file_path").alias("export_id"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        text,
-        ends_inside_quotes(text).alias("opens"),
-        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("stays_open"),
-    ).withColumns(_quote_state_so_far(lines_of_block))
-
-    ends_record = (~_is_open_at_end()).cast("bigint")
+def _records_of_split_files(files: DataFrame) -> DataFrame:
+    # Positions depend on how Spark packs blocks into tasks, so they are fixed before they are used.
+    lines = materialize(
+        files.select(
+            F.col("_metadata.file_path").alias("export_id"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.col("value").alias("line_text"),
+        ),
+        "export-lines",
+    )
+    blocks = materialize(_describe_blocks(lines), "export-blocks")
+    plain = lines.join(blocks.where("lines_are_records"), _BLOCK).select(
+        "export_id", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
+    )
+    tangled = blocks.where("NOT lines_are_records")
+    if tangled.isEmpty():
+        return plain
+    return plain.unionByName(materialize(_join_lines(lines.join(tangled, _BLOCK, "left_semi")), "export-records"))
+
+
+def _describe_blocks(lines: DataFrame) -> DataFrame:
+    """Per block: what turns a position into a line number, and whether no line of its file leaves a quote open."""
+    whole_file = Window.partitionBy("export_id")
+    return (
+        lines.groupBy(_BLOCK)
+        .agg(
+            row_count("lines"),
+            F.max("position").alias("last_position"),
+            F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("opens"),
+        )
+        .select(
+            *_BLOCK,
+            (F.sum("lines").over(whole_file.orderBy("block")) - F.col("last_position")).alias("shift"),
+            (~F.bool_or("opens").over(whole_file)).alias("lines_are_records"),
+        )
+    )
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put together the lines that belong to one record, across blocks if need be."""
+    text = F.col("line_text")
+    lines_of_block = Window.partitionBy(_BLOCK).orderBy("position")
+    on_its_own = {"opens": ends_inside_quotes(text), "stays_open": ends_inside_quotes(F.concat(F.lit('"'), text))}
+    tracked = lines.withColumns(on_its_own).withColumns(_quote_state_so_far(lines_of_block))
+
+    ends_record = (~F.when(F.col("starts_open"), F.col("stays_open")).otherwise(F.col("opens"))).cast("bigint")
     ended_in_block = F.sum(ends_record).over(lines_of_block) - ends_record
-    pieces = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
+    pieces = F.sort_array(F.collect_list(F.struct("block", "position", text)))
     return (
-        tracked.join(_block_starts(tracked), ["export_id", "block"])
+        tracked.join(_block_starts(tracked), _BLOCK)
         .withColumn("line_no", F.col("records_before") + ended_in_block + 1)
         .groupBy("export_id", "line_no")
-        .agg(F.array_join(pieces["value"], "\n").alias("line_text"))
+        .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
     )
 
 
@@ -81,16 +125,12 @@ def _quote_state_so_far(pieces: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _is_open_at_end() -> Column:
-    return F.when(F.col("starts_open"), F.col("stays_open")).otherwise(F.col("opens"))
-
-
 def _block_starts(tracked: DataFrame) -> DataFrame:
     """For each block, whether it starts inside quotes and how many records of its file end before it."""
     blocks_of_file = Window.partitionBy("export_id").orderBy("block")
     ended = F.when(F.col("starts_open"), F.col("ended_if_open")).otherwise(F.col("ended_if_closed"))
     return (
-        tracked.groupBy("export_id", "block")
+        tracked.groupBy(_BLOCK)
         .agg(
             F.count_if(~F.col("opens")).alias("ended_if_closed"),
             F.count_if(~F.col("stays_open")).alias("ended_if_open"),
@@ -99,5 +139,7 @@ def _block_starts(tracked: DataFrame) -> DataFrame:
         )
         .withColumns(_quote_state_so_far(blocks_of_file))
         .withColumn("starts_open", F.lag("opens", default=False).over(blocks_of_file))
-        .select("export_id", "block", "starts_open", (F.sum(ended).over(blocks_of_file) - ended).alias("records_before"))
+        .select(
+            "export_id", "block", "starts_open", (F.sum(ended).over(blocks_of_file) - ended).alias("records_before")
+        )
     )

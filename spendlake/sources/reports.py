@@ -5,9 +5,10 @@ from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.sources.location import Location
 from spendlake.sources.publish import replacing
 
-_SPARK_TYPES = {int: "bigint", float: "double", str: "string"}
+_SPARK_TYPES = {int: "bigint", float: "double", str: "string", str | None: "string"}
 
 
 @dataclass(frozen=True)
@@ -25,8 +26,8 @@ class QualityReport:
     total_impressions: int
     total_clicks: int
     total_cost: float
-    min_event_timestamp: str
-    max_event_timestamp: str
+    min_event_timestamp: str | None
+    max_event_timestamp: str | None
     generated_at: str
 
     def to_json(self) -> str:
@@ -39,7 +40,9 @@ def write_report(spark: SparkSession, report: QualityReport, path: str) -> None:
         staged.write_text(report.to_json() + "\n")
 
 
-def read_reports(spark: SparkSession, path: str) -> DataFrame:
-    """One row per report in the file or folder."""
-    schema = ", ".join(f"{field.name} {_SPARK_TYPES[field.type]}" for field in fields(QualityReport))
-    return spark.read.schema(schema).json(path, multiLine=True)
+def read_reports(spark: SparkSession, path: str, *folder_columns: str) -> DataFrame:
+    """One row per report in the file or folder; none if nothing has been reported there."""
+    columns = [f"{field.name} {_SPARK_TYPES[field.type]}" for field in fields(QualityReport)]
+    schema = ", ".join([*columns, *folder_columns])
+    paths = [path] if Location.of(spark, path).exists() else []
+    return spark.read.schema(schema).json(paths, multiLine=True)

@@ -72,7 +72,9 @@ class ResultTable:
         """The partition values that occur in ``rows``."""
         return [value for (value,) in rows.select(self.partition).distinct().collect()]
 
-    def revise(self, increment: int | str, touched: Collection[date | int], rebuild: Callable[[DataFrame], DataFrame]) -> None:
+    def revise(
+        self, increment: int | str, touched: Collection[date | int], rebuild: Callable[[DataFrame], DataFrame]
+    ) -> None:
         """Replace the rows of the ``touched`` partitions by ``rebuild`` of them, once per increment."""
         if self.has_applied(increment):
             return

@@ -2,20 +2,21 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import row_count
 from spendlake.jobs.csv_ingest import export_batch
-from spendlake.jobs.ingest import write_quarantine
+from spendlake.jobs.ingest import RawBatch, write_quarantine
 from spendlake.operators.exports import EXPORT, read_headers
-from spendlake.operators.merge import keep_first, unseen_events
+from spendlake.operators.merge import keep_first, possible_matches, unseen_events
+from spendlake.scaling.concurrency import side_by_side
 from spendlake.sources.event_table import current_events, spread_by_date, write_date_folders
 from spendlake.sources.export_files import read_records
 from spendlake.sources.publish import appending
 from spendlake.sources.result_tables import IncrementLog
 from spendlake.streaming.job import StreamJob
-from spendlake.workspace import cached
+from spendlake.workspace import checkpoint, materialize
 
 _COUNTS = ("records_read", "records_invalid", "duplicates_removed", "records_inserted")
 _LEDGER_SCHEMA = ", ".join(["export_id string", "status string", *(f"{name} bigint" for name in _COUNTS)])
@@ -25,7 +26,15 @@ def watch_folder(spark: SparkSession, landing: str) -> DataFrame:
     """A stream with one row for each file that appears below the folder. It reads no content."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(landing)
-    return files.select(F.col("_metadata.file_path").alias("export_id"), F.unix_micros("modificationTime").alias("written"))
+    return files.select(_file_path().alias("export_id"), _file_time().alias("written"))
+
+
+def _file_path() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _file_time() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
 
 
 class ExportFolderIngest(StreamJob):
@@ -51,34 +60,43 @@ class ExportFolderIngest(StreamJob):
         self._ledger = IncrementLog(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        records = self._identify(self._records_of(rows))
-        with cached(read_headers(records)) as headers:
-            batch = export_batch(records, headers)
-            write_quarantine(batch, f"{self.quarantine}/increment={increment}")
-            with (
-                cached(batch.valid_rows()) as valid,
-                cached(unseen_events(keep_first(valid, batch.order), current_events(self.spark, self.table))) as unseen,
-                appending(self.spark, self.table) as staged,
-            ):
-                write_date_folders(spread_by_date(batch.to_events(unseen)), staged)
-                # Before the events join the table, so that a repeated increment keeps its first counts.
-                self._ledger.append_once(increment, _ledger_entries(headers, valid, unseen))
+        records = materialize(self._identify(self._records_of(rows)), "export-records")
+        headers = materialize(read_headers(records), "export-headers")
+        batch = export_batch(records, headers)
+        side_by_side(
+            self.spark,
+            lambda: write_quarantine(batch, f"{self.quarantine}/increment={increment}"),
+            lambda: self._insert(batch, headers, increment),
+        )
 
     def result(self) -> DataFrame:
         return self._ledger.read().drop("increment")
 
     def _records_of(self, files: DataFrame) -> DataFrame:
-        """The records of the given files. Files written outside their time span are not opened."""
-        first, last = files.agg(F.min("written"), F.max("written")).first()
-        in_span = F.unix_micros("_metadata.file_modification_time").between(first, last)
-        return read_records(self.spark, self.landing, in_span).join(files, "export_id", "left_semi")
+        """The records of the given files. Files outside their range of paths or of times are not opened."""
+        ranges = files.agg(*(F.array(F.min(name), F.max(name)) for name in ("export_id", "written"))).first()
+        in_range = _file_path().between(*ranges[0]) & _file_time().between(*ranges[1])
+        return read_records(self.spark, self.landing, in_range).join(files, "export_id", "left_semi")
+
+    def _insert(self, batch: RawBatch, headers: DataFrame, increment: int) -> None:
+        valid = batch.valid_rows()
+        stored = possible_matches(current_events(self.spark, self.table), batch.rows)
+        unseen = checkpoint(unseen_events(keep_first(valid, batch.order), stored))
+        # The ledger is saved before the events join the table, so a repeated increment keeps its first counts.
+        with appending(self.spark, self.table) as staged:
+            side_by_side(
+                self.spark,
+                lambda: write_date_folders(spread_by_date(batch.to_events(unseen)), staged),
+                lambda: self._ledger.append_once(increment, _ledger_entries(headers, valid, unseen)),
+            )
 
 
 def _ledger_entries(headers: DataFrame, valid: DataFrame, unseen: DataFrame) -> DataFrame:
     export = F.col(EXPORT).alias("export_id")
     read = F.when(F.col("accepted"), F.col("data_records")).otherwise(0)
+    valid_counts = valid.groupBy(export).agg(row_count("valid"), F.count_distinct("event_id").alias("ids"))
     return (
-        headers.join(valid.groupBy(export).agg(row_count("valid"), F.count_distinct("event_id").alias("ids")), "export_id", "left")
+        headers.join(valid_counts, "export_id", "left")
         .join(unseen.groupBy(export).agg(row_count("records_inserted")), "export_id", "left")
         .fillna(0, ["valid", "ids", "records_inserted"])
         .select(

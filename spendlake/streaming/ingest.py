@@ -25,13 +25,14 @@ class StreamIngest(StreamJob):
         )
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        quarantine = f"{self.quarantine}/increment={increment}"
         # The ledger is written before the events join the table. A repeated increment then keeps the
         # counts of its first attempt, and inserts only what that attempt did not get to.
-        with staged_ingest(RawBatch(rows), self.table, f"{self.quarantine}/increment={increment}") as outcome:
+        with staged_ingest(RawBatch(rows), self.table, quarantine) as (screening, merge):
             counts = {
-                "records_read": outcome.screening.read,
-                "records_invalid": outcome.screening.invalid,
-                "records_inserted": outcome.inserted.events,
+                "records_read": screening.read,
+                "records_invalid": screening.invalid,
+                "records_inserted": merge.inserted.events,
             }
             entry = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
             self.ledger.append_once(increment, self.spark.range(1, numPartitions=1).select(entry))

@@ -15,7 +15,6 @@ from spendlake.sources.result_tables import ResultTable, key_bucket
 from spendlake.streaming.job import StreamJob
 from spendlake.workspace import cached
 
-_NOTICE_COPIES = 16
 _STILL_OPEN = -1
 
 
@@ -29,10 +28,17 @@ class StreamQualityAlerts(StreamJob):
     output_mode = "update"
 
     def __init__(
-        self, spark: SparkSession, folder: str, deliveries: DataFrame, min_rows: int = 20, max_invalid_share: float = 0.1
+        self,
+        spark: SparkSession,
+        folder: str,
+        deliveries: DataFrame,
+        min_rows: int = 20,
+        max_invalid_share: float = 0.1,
+        tasks_per_file: int = 16,
     ):
         super().__init__(spark, folder)
         self._deliveries = deliveries
+        self._tasks_per_file = tasks_per_file
         self._is_alarming = (F.col("records_read") >= min_rows) & (F.col("invalid_share") > max_invalid_share)
         schema = """
             feed string, window_start timestamp,
@@ -42,11 +48,11 @@ class StreamQualityAlerts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Spark does not split skewed joins in a stateful query, so a huge file is salted by hand.
-        salts = F.explode(F.sequence(F.lit(0), F.lit(_NOTICE_COPIES - 1)))
+        salts = F.explode(F.sequence(F.lit(0), F.lit(self._tasks_per_file - 1)))
         notices = self._deliveries.select("file_id", "feed", "received_at").distinct().withColumn("salt", salts)
         return (
             checked_rows(stream)
-            .withColumn("salt", key_bucket("arrival_id", _NOTICE_COPIES))
+            .withColumn("salt", key_bucket("arrival_id", self._tasks_per_file))
             .join(notices, ["file_id", "salt"])
             .groupBy("feed", F.window("received_at", "24 hours", "6 hours"))
             .agg(row_count("records_read"), F.count_if(~F.col("is_valid")).alias("records_invalid"))

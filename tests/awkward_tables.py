@@ -24,8 +24,29 @@ _COUNTRIES = ["NO", "NO", "NO", "no", "NA", None]
 _ODD_IDS = ["1", "01", " 1", "0", "000", "Ev-1", "ev-1 ", "1\n", "01\n", "～", "😀", "Z", " ", "\t", "NA", "", None]
 _BAD_NUMBERS = ["-1", "1d", "NaN", "inf", "1,204", "1e999", "0x1F", "7\n", "", None]
 _BAD_TIMES = ["2026-02-30", "soon", "1776074400", "12:30:00", "2026-04-13T25:00:00", "31/04/2026", "", None]
-_NOTES = [None, None, "", "NA", " padded ", 'said "no"', "a,b", "two\nlines", "cr\r\nlf", "back\\", '"', "#hash", '\n"\n']
-_TIME_FORMS = ["%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%d %H:%M:%S.%f", "%Y-%m-%dT%H:%M-05:30", "%Y%m%d", "%d/%m/%Y %H:%M", "%b %d, %Y"]
+_NOTES = [
+    None,
+    None,
+    "",
+    "NA",
+    " padded ",
+    'said "no"',
+    "a,b",
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\",
+    '"',
+    "#hash",
+    '\n"\n',
+]
+_TIME_FORMS = [
+    "%Y-%m-%dT%H:%M:%SZ",
+    "%Y-%m-%d %H:%M:%S.%f",
+    "%Y-%m-%dT%H:%M-05:30",
+    "%Y%m%d",
+    "%d/%m/%Y %H:%M",
+    "%b %d, %Y",
+]
 _INSTANT = pa.timestamp("us", "UTC")
 
 
@@ -53,9 +74,13 @@ def _values(draw: random.Random) -> dict:
         moment = utc("2026-03-15T23:50") + timedelta(seconds=5 * draw.randrange(400))
         return dict(zip(EVENT_FIELDS[1:], ("cmp-evergreen", "search", "view", "NO", 8, 2, 50, moment)))
     day = draw.choice([-9_000, 0, 1, 2, 3, 5, 6, 7, 8, 9, 12, 13, 20, 21, 28, 29, 36, 37, 43])
-    moment = utc("2026-02-23") + timedelta(days=day, minutes=30 * draw.randrange(8), microseconds=draw.choice([0, 0, 1]))
+    moment = utc("2026-02-23") + timedelta(
+        days=day, minutes=30 * draw.randrange(8), microseconds=draw.choice([0, 0, 1])
+    )
     impressions = draw.choice([0, 0.5, 4, 16, 1_000])
-    metrics = impressions, min(impressions, draw.choice([0, 0.25, 1, 2, 4])), draw.choice([0, 0.25, 1, 2.5, 3, 7, 900, 20_000])
+    metrics = impressions, min(impressions, draw.choice([0, 0.25, 1, 2, 4])), draw.choice(
+        [0, 0.25, 1, 2.5, 3, 7, 900, 20_000]
+    )
     dimensions = (draw.choice(options) for options in (_CAMPAIGNS, _SOURCES, _TYPES, _COUNTRIES))
     return dict(zip(EVENT_FIELDS[1:], (*dimensions, *metrics, moment)))
 
@@ -100,7 +125,9 @@ def _deliveries(draw: random.Random, raw: list[dict]) -> list[dict]:
             "file_id": file_id,
             "feed": draw.choice(["oak", "Oak", None]),
             "file_name": "export.csv",
-            "received_at": utc("2026-04-13") + timedelta(hours=12 * draw.randrange(50), microseconds=draw.choice([0, 0, 1])),
+            "received_at": utc("2026-04-13") + timedelta(
+                hours=12 * draw.randrange(50), microseconds=draw.choice([0, 0, 1])
+            ),
         }
         for file_id in [*sorted({row["file_id"] for row in raw})[3:], 999]
     ]
@@ -114,11 +141,22 @@ def _record(fields: list[str | None]) -> str:
 
 
 def _export_lines(draw: random.Random) -> list[dict]:
-    extras = [[], ["note"], ["note", "cpc", "cost"], ["Cost", "Note", "a.b `c`", ""], ["rejection_reason", "_shape", "event_date"]]
-    exports = [[";".join(EVENT_FIELDS), "1;2"], [",".join(EVENT_FIELDS)], [""], [",".join(EVENT_FIELDS[1:]) + ",Event_ID", "x"]]
+    extras = [
+        [],
+        ["note"],
+        ["note", "cpc", "cost"],
+        ["Cost", "Note", "a.b `c`", ""],
+        ["rejection_reason", "_shape", "event_date"],
+    ]
+    exports = [
+        [";".join(EVENT_FIELDS), "1;2"],
+        [",".join(EVENT_FIELDS)],
+        [""],
+        [",".join(EVENT_FIELDS[1:]) + ",Event_ID", "x"],
+    ]
     for more in extras * 2:
         names = draw.sample([*EVENT_FIELDS, *more], len(EVENT_FIELDS) + len(more))
-        lines = [draw.choice(["", "﻿"]) + ",".join(draw.choice(["{}", '"{}"']).format(name) for name in names)]
+        lines = [draw.choice(["", "\ufeff"]) + ",".join(draw.choice(["{}", '"{}"']).format(name) for name in names)]
         for _ in range(40):
             row = _raw_fields(draw, _any_id(draw))
             fields = [row[name] if name in row else draw.choice(_NOTES) for name in names]

@@ -27,7 +27,7 @@ def landing(tmp_path, **files: str) -> str:
 def test_each_file_is_read_by_its_own_header(spark, tmp_path, paths):
     source = landing(
         tmp_path,
-        a=f'﻿{HEADER},note\r\n001,{REST},"two\r\nlines"\r\n\r\nlong,{REST},x,\r\nshort,{REST}',
+        a=f'\ufeff{HEADER},note\r\n001,{REST},"two\r\nlines"\r\n\r\nlong,{REST},x,\r\nshort,{REST}',
         b='"cost","Cost",event_timestamp,clicks,impressions,country,event_type,source,entity_id,event_id\n'
         '7,dear,2026-03-02,1,1,NA,view,search,"say ""hi"", then go",1\n9,,2026-03-02,1,1,NO,view,search,late,001\n',
         c=HEADER.replace("cost", "spend").replace(",country", "") + "\nrefused\n",
@@ -41,7 +41,9 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, paths):
         ("1", 'say "hi", then go', None, 7, None, "dear"),
         ("short", "spring", "NO", 20, None, None),
     ]
-    assert values(read_csv(spark, paths.quarantine), "event_id", "_line_no", "rejection_reason") == [("long", "4", "malformed row")]
+    assert values(
+        read_csv(spark, paths.quarantine), "event_id", "_line_no", "rejection_reason"
+    ) == [("long", "4", "malformed row")]
     ((file, missing),) = values(read_csv(spark, refusals_path(paths)), "export_id", "missing_columns")
     assert file.endswith("/c.csv") and missing == "cost,country"
 
@@ -69,10 +71,23 @@ def test_files_can_be_validated_strictly(spark, tmp_path):
 @pytest.mark.parametrize("block_bytes", [61, 1_000])
 def test_a_file_read_in_blocks_gives_the_same_records(spark, tmp_path, block_bytes):
     draw = random.Random(block_bytes)
-    fields = ["a", "", '5" disk', '"x"', '""', '"\n"', '"a\n\nb"', '",\n,"', '"""\n"""', '"\n""\n"', '"é' + "\nlong" * 40 + '"']
+    fields = [
+        "a",
+        "",
+        '5" disk',
+        '"x"',
+        '""',
+        '"\n"',
+        '"a\n\nb"',
+        '",\n,"',
+        '"""\n"""',
+        '"\n""\n"',
+        '"é' + "\nlong" * 40 + '"',
+    ]
     lines = [",".join(draw.choices(fields, k=draw.randint(1, 4))) for _ in range(150)]
-    source = landing(tmp_path, big="﻿" + "".join(f"{line}\n" for line in lines))
-    expected = list(enumerate(lines, start=1))
+    unbroken = [line for line in lines if "\n" not in line] * 3
+    source = landing(tmp_path, tangled="\ufeff" + "\n".join([*lines, ""]), plain="\r\n".join([*unbroken, ""]))
+    expected = sorted([*enumerate(lines, start=1), *enumerate(unbroken, start=1)])
     assert values(read_records(spark, source), "line_no", "line_text") == expected
     with settings(spark, {"spark.sql.files.maxPartitionBytes": str(block_bytes)}):
         assert values(read_records(spark, source, whole_file_bytes=0), "line_no", "line_text") == expected
@@ -81,7 +96,9 @@ def test_a_file_read_in_blocks_gives_the_same_records(spark, tmp_path, block_byt
 def test_a_huge_export_is_restored_in_volumes_and_read_back_as_one(spark, tmp_path):
     lines = [(-4, 10 + number, f"line {number}") for number in range(25)] + [(3, 1, "only a header")]
     folder = tmp_path / "restored"
-    restore_exports(frame(spark, lines, "export_id bigint, line_no bigint, line_text string"), str(folder), records_per_volume=2)
+    restore_exports(
+        frame(spark, lines, "export_id bigint, line_no bigint, line_text string"), str(folder), records_per_volume=2
+    )
     assert len(list(folder.glob("export_id=-4/volume=*"))) == 13
     restored = values(rejoin_volumes(read_records(spark, str(folder))), "export_id", "line_no", "line_text")
     assert [(export, text) for export, _, text in restored] == [(export, text) for export, _, text in lines]
@@ -89,8 +106,10 @@ def test_a_huge_export_is_restored_in_volumes_and_read_back_as_one(spark, tmp_pa
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
     draw = random.Random(0)
-    pieces = [*' ,"\\\n\r\t#;\x00\x1f﻿ ', "NA", "é", "😀", "a", '""']
-    rows = [(number, *("".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(2))) for number in range(5_000)]
+    pieces = [*' ,"\\\n\r\t#;\x00\x1f\ufeff\u2028', "NA", "é", "😀", "a", '""']
+    rows = [
+        (number, *("".join(draw.choices(pieces, k=draw.randint(1, 4))) for _ in range(2))) for number in range(5_000)
+    ]
     rows += [(5_000, None, "x" * 2_000_000)]
     written = frame(spark, rows, "number int, middle string, last string")
     write_csv(written, str(tmp_path / "out"))

@@ -36,7 +36,9 @@ def test_active_campaigns_are_within_five_percent(spark, data_dir):
 
 def test_a_campaign_counts_once_per_period_even_if_its_name_is_empty(spark):
     days = ("2026-03-02", "2026-03-03", "2026-03-09")
-    events = event_frame(spark, *({"entity_id": name, "event_timestamp": day} for name in ("", "a", None) for day in days))
+    events = event_frame(
+        spark, *({"entity_id": name, "event_timestamp": day} for name in ("", "a", None) for day in days)
+    )
     periods = sketches.active_campaigns(sketches.daily_campaign_sketches(events))
     assert values(periods.where("grain <> 'day'"), "grain", "events", "estimated_entities") == [
         ("all", 6, 2),
@@ -64,11 +66,12 @@ def test_distinct_ids_are_within_two_percent(spark, data_dir):
 
 def test_quantile_estimates_are_values_of_nearly_the_right_rank(spark, data_dir):
     found = estimates.approx_metric_quantiles(spark, data_dir).toArrow()
-    metrics = """SELECT * FROM (SELECT source, cost, clicks / nullif(impressions, 0) AS ctr, cost / nullif(clicks, 0) AS cpc
-                 FROM stored_events) UNPIVOT (x FOR metric IN (cost, ctr, cpc))"""
+    metrics = """SELECT * FROM (SELECT source, cost, clicks / nullif(impressions, 0) AS ctr,
+                     cost / nullif(clicks, 0) AS cpc FROM stored_events) UNPIVOT (x FOR metric IN (cost, ctr, cpc))"""
     ranks = exact(
         data_dir,
-        f"""SELECT found.*, count(*) AS n, count(*) FILTER (x < estimate) + 1 AS low, count(*) FILTER (x <= estimate) AS high
+        f"""SELECT found.*, count(*) AS n,
+                count(*) FILTER (x < estimate) + 1 AS low, count(*) FILTER (x <= estimate) AS high
             FROM found JOIN ({metrics}) m ON m.source IS NOT DISTINCT FROM found.source AND m.metric = found.metric
             GROUP BY ALL""",
         found=found,
@@ -95,7 +98,9 @@ def test_heavy_hitters_of_the_tables(spark, data_dir):
 def test_heavy_hitters_stand_out_among_far_more_campaigns_than_counters(spark):
     number = F.col("id")
     campaign = F.when(number % 3 == 0, "third").when(number % 300 < 5, "one percent").when(number % 300 < 8, "less")
-    raw = spark.range(300_000).select(F.lit(1).alias("batch_no"), campaign.otherwise(number.cast("string")).alias("entity_id"))
+    raw = spark.range(300_000).select(
+        F.lit(1).alias("batch_no"), campaign.otherwise(number.cast("string")).alias("entity_id")
+    )
     found = dict(values(sketches.heavy_hitters(raw), "entity_id", "estimated_rows"))
     assert found.keys() == {"third", "one percent"}
     assert abs(found["third"] - 100_000) <= 600 and abs(found["one percent"] - 3_000) <= 600
@@ -139,7 +144,9 @@ def test_review_sample_is_full_even_and_repeatable(spark, data_dir):
     assert drawn.arrival_id.is_unique and len(drawn) == sample.count() == (truth.place <= 10).sum()
     assert np.isclose(drawn.weight.sum(), len(truth))
     assert abs(((drawn.place - 0.5) / drawn.stratum_rows).mean() - 0.5) <= 1.5 / len(drawn) ** 0.5
-    assert values(review_sample(raw_events(spark, data_dir).repartition(5)), "arrival_id") == values(sample, "arrival_id")
+    assert values(
+        review_sample(raw_events(spark, data_dir).repartition(5)), "arrival_id"
+    ) == values(sample, "arrival_id")
 
 
 def test_review_sample_takes_small_strata_whole(spark):

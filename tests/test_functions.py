@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from spendlake.functions.csv_text import split_fields, split_records, unquote
+from spendlake.functions.csv_text import split_fields, split_records
 from spendlake.functions.numbers import array_median, floor_divide, parse_number, safe_divide, whole_count
 from spendlake.functions.text import MISSING_TOKENS, fold_id, is_present
 from spendlake.functions.timestamps import iso_text, parse_timestamp, utc_date, utc_hour, week_start
@@ -22,7 +22,25 @@ def assert_maps(spark, function, cases: dict, input_type: str = "string") -> Non
 
 def test_numbers(spark):
     numbers = {"10.0": 10, " 7 ": 7, "+5": 5, ".5": 0.5, "5.": 5, "1E3": 1000, "-3": -3, "2e-2": 0.02, "007": 7}
-    others = [None, "", " ", ".", "-", "1,204", "1 2", "1d", "1f", "0x1F", "0x1p3", "inf", "NaN", "1e999", "\t1", "1\n", "١"]
+    others = [
+        None,
+        "",
+        " ",
+        ".",
+        "-",
+        "1,204",
+        "1 2",
+        "1d",
+        "1f",
+        "0x1F",
+        "0x1p3",
+        "inf",
+        "NaN",
+        "1e999",
+        "\t1",
+        "1\n",
+        "١",
+    ]
     assert_maps(spark, parse_number, numbers | dict.fromkeys(others))
 
 
@@ -42,12 +60,25 @@ def test_accepted_timestamp_forms(spark):
         "1969-12-31T23:59:59.5": "1969-12-31T23:59:59.500000",
         "0001-01-01": "0001-01-01T00:00:00",
     }
-    assert_maps(spark, lambda text: iso_text(parse_timestamp(text)), {text: f"{iso}+00:00" for text, iso in cases.items()})
+    assert_maps(
+        spark, lambda text: iso_text(parse_timestamp(text)), {text: f"{iso}+00:00" for text, iso in cases.items()}
+    )
 
 
 def test_other_text_is_no_timestamp(spark):
     impossible = ["2026-02-29", "31/04/2026", "2026-04-13T24:00:00", "2026-04-13 23:59:60", "9999-12-31T23:00:00-05:00"]
-    unagreed = [None, "", "12:30:00", "123456", "1776074400", "2026-4-3", "2026-04-13Z", "4/13/26", "20260413T10:00", "today"]
+    unagreed = [
+        None,
+        "",
+        "12:30:00",
+        "123456",
+        "1776074400",
+        "2026-4-3",
+        "2026-04-13Z",
+        "4/13/26",
+        "20260413T10:00",
+        "today",
+    ]
     assert_maps(spark, parse_timestamp, dict.fromkeys([*impossible, *unagreed, "0000-01-01", "2026-04-13\n"]))
 
 
@@ -56,7 +87,10 @@ def test_calendar_buckets_are_in_utc(spark):
         instant = parse_timestamp(text)
         return F.concat_ws(" ", utc_date(instant), utc_hour(instant), week_start(utc_date(instant)))
 
-    cases = {"2026-04-13T01:59:59+02:00": "2026-04-12 23 2026-04-06", "1969-12-31T23:59:59.9": "1969-12-31 23 1969-12-29"}
+    cases = {
+        "2026-04-13T01:59:59+02:00": "2026-04-12 23 2026-04-06",
+        "1969-12-31T23:59:59.9": "1969-12-31 23 1969-12-29",
+    }
     assert_maps(spark, buckets, cases)
 
 
@@ -78,7 +112,15 @@ def test_freeform_timestamps(spark):
         "20260413090500": "2026-04-13T09:05:00",
         "2026-04-13t09:05:00,25 GMT+2": "2026-04-13T07:05:00.250000",
     }
-    unreadable = ["pending", "2026-02-30", "4/13/26", "2026-04-13 25:00", "Apr 13 2026 13:00 pm", "2026-04-13 09:05 EST", "12:30"]
+    unreadable = [
+        "pending",
+        "2026-02-30",
+        "4/13/26",
+        "2026-04-13 25:00",
+        "Apr 13 2026 13:00 pm",
+        "2026-04-13 09:05 EST",
+        "12:30",
+    ]
     raw = raw_frame(spark, *({"event_timestamp": text} for text in [*readable, *unreadable, "2026-04-13", "NA", None]))
     found = recover_timestamps(raw).withColumn("iso", iso_text("event_timestamp"))
     assert {text: (status, iso) for text, status, iso in values(found, "timestamp_text", "status", "iso")} == {
@@ -93,13 +135,15 @@ def test_a_recovered_timestamp_does_not_excuse_other_faults(spark):
 
 
 def test_epoch_seconds_in_the_tables_are_read_exactly(spark, training_dir):
-    epochs = [row for row in records(freeform_timestamp_recovery(spark, training_dir)) if row["timestamp_text"].isdigit()]
+    epochs = [
+        row for row in records(freeform_timestamp_recovery(spark, training_dir)) if row["timestamp_text"].isdigit()
+    ]
     assert epochs and all(row["event_timestamp"].timestamp() == int(row["timestamp_text"]) for row in epochs)
 
 
 def test_missing_and_blank_text(spark):
-    absent = [None, *MISSING_TOKENS, " ", "\t\n", " ", "　 ", "\x1c\x1f", "\x85"]
-    assert_maps(spark, is_present, dict.fromkeys(absent, False) | dict.fromkeys([" NA", "na", "0", "​"], True))
+    absent = [None, *MISSING_TOKENS, " ", "\t\n", "\u00a0", "\u3000 ", "\x1c\x1f", "\x85"]
+    assert_maps(spark, is_present, dict.fromkeys(absent, False) | dict.fromkeys([" NA", "na", "0", "\u200b"], True))
 
 
 def test_folded_ids(spark):
@@ -110,12 +154,26 @@ def test_division_and_rounding(spark):
     assert_maps(spark, lambda divisor: safe_divide(F.lit(3.0), divisor), {2.0: 1.5, 0.0: 0.0, None: 0.0}, "double")
     assert_maps(spark, whole_count, {0.5: 0, 1.5: 2, 2.5: 2, 2.75: 3, 1e300: None}, "double")
     assert_maps(spark, lambda number: floor_divide(number, 10), {-1: -1, 19: 1, 2**62 + 5: (2**62 + 5) // 10}, "bigint")
-    assert_maps(spark, lambda text: array_median(F.from_json(text, "array<int>")), {"[9,1,2]": 2, "[4,1,9,2]": 3, "[]": None})
+    assert_maps(
+        spark, lambda text: array_median(F.from_json(text, "array<int>")), {"[9,1,2]": 2, "[4,1,9,2]": 3, "[]": None}
+    )
 
 
 def test_csv_fields_agree_with_the_standard_library(spark):
-    lines = ["a,b", "a,,", ",", '"a,b",c', '"say ""hi""",x', '5" disk,"x"', '""', '"a\nb", c ', "back\\,slash", '"\\",y', '""""']
-    assert_maps(spark, lambda line: F.transform(split_fields(line), unquote), {line: next(csv.reader([line])) for line in lines})
+    lines = [
+        "a,b",
+        "a,,",
+        ",",
+        '"a,b",c',
+        '"say ""hi""",x',
+        '5" disk,"x"',
+        '""',
+        '"a\nb", c ',
+        "back\\,slash",
+        '"\\",y',
+        '""""',
+    ]
+    assert_maps(spark, split_fields, {line: next(csv.reader([line])) for line in lines})
 
 
 def test_very_long_fields_and_records_are_split(spark):

@@ -11,6 +11,7 @@ from spendlake.errors import MissingColumns, NoValidEvents
 from spendlake.jobs import ingest as ingest_module
 from spendlake.jobs.backlog import backlog_reports, ingest_backlog
 from spendlake.jobs.ingest import RawBatch, ingest
+from spendlake.operators import merge
 from spendlake.sources.csv_files import read_csv
 from spendlake.sources.event_table import read_events
 from tests.support import files_below, raw_frame, values
@@ -58,7 +59,10 @@ def test_first_load_publishes_table_quarantine_and_report(spark, paths):
 def test_stored_events_win_late_ones_are_added_and_a_rerun_changes_nothing(spark, paths):
     run(spark, paths, {"event_id": "007"})
     first_files = files_below(paths.table)
-    later = [{"event_id": "007", "cost": 1, "event_timestamp": "2026-05-01"}, {"event_id": "7", "event_timestamp": "2000-01-01"}]
+    later = [
+        {"event_id": "007", "cost": 1, "event_timestamp": "2026-05-01"},
+        {"event_id": "7", "event_timestamp": "2000-01-01"},
+    ]
     report = run(spark, paths, *later)
     second_files = files_below(paths.table)
     assert (report.records_existing, report.records_inserted, report.records_written) == (1, 1, 2)
@@ -69,18 +73,28 @@ def test_stored_events_win_late_ones_are_added_and_a_rerun_changes_nothing(spark
     assert files_below(paths.table) == second_files
 
 
-def test_a_small_batch_against_a_large_table(spark, paths):
+def test_a_small_batch_meets_only_the_matching_part_of_a_large_table(spark, paths, monkeypatch):
+    monkeypatch.setattr(merge, "LARGE_TABLE_ROWS", 100)
     run(spark, paths, *[{}] * 300)
-    report = run(spark, paths, {"event_id": "r250", "cost": 1}, {"event_id": "new"}, {"event_id": None})
+    small = [{"event_id": "r250", "cost": 1}, {"event_id": "new"}, {"event_id": None}]
+    table = read_events(spark, paths.table)
+    assert values(merge.possible_matches(table, raw_frame(spark, *small)), "event_id") == [("r250",)]
+    assert merge.possible_matches(table, raw_frame(spark, *small * 20)) is table
+    report = run(spark, paths, *small)
     assert (report.records_after_deduplication, report.records_inserted, report.total_cost) == (2, 1, 301 * 20)
 
 
 def test_extra_columns_align_by_name_and_derived_ones_are_overwritten(spark, paths):
     run(spark, paths, {"event_id": "a", "landing_path": "/shop"})
     other = raw_frame(spark, {"event_id": "b", "landing_path": "blue"}).withColumnRenamed("landing_path", "creative")
-    ingest(RawBatch(other.selectExpr("*", "'high' AS ctr", "'never' AS event_date", "'old' AS rejection_reason")), paths)
+    ingest(
+        RawBatch(other.selectExpr("*", "'high' AS ctr", "'never' AS event_date", "'old' AS rejection_reason")), paths
+    )
     table = read_events(spark, paths.table, all_columns=True)
-    assert values(table, "event_id", "landing_path", "creative", "ctr") == [("a", "/shop", None, 0.1), ("b", None, "blue", 0.1)]
+    assert values(table, "event_id", "landing_path", "creative", "ctr") == [
+        ("a", "/shop", None, 0.1),
+        ("b", None, "blue", 0.1),
+    ]
     assert not {"arrival_id", "batch_no", "file_id", "rejection_reason"} & set(table.columns)
 
 
@@ -125,7 +139,13 @@ def test_a_failed_table_write_leaves_table_and_report_as_they_were(spark, paths,
 
 
 def test_a_backlog_resumes_with_the_first_unfinished_batch(spark, paths, tmp_path):
-    raw = raw_frame(spark, {"batch_no": 10, "event_id": "a", "cost": 1}, {"batch_no": 9, "event_id": "a"}, {"batch_no": 11})
+    raw = raw_frame(
+        spark, {"batch_no": 10, "event_id": "a", "cost": 1}, {"batch_no": 9, "event_id": "a"}, {"batch_no": 11}
+    )
     runs = str(tmp_path / "runs")
     assert [len(ingest_backlog(raw, paths.table, runs, limit)) for limit in (1, None, None)] == [1, 2, 0]
-    assert values(backlog_reports(spark, runs), "batch_no", "records_inserted", "total_cost") == [(9, 1, 20), (10, 0, 20), (11, 1, 40)]
+    assert values(backlog_reports(spark, runs), "batch_no", "records_inserted", "total_cost") == [
+        (9, 1, 20),
+        (10, 0, 20),
+        (11, 1, 40),
+    ]

@@ -3,14 +3,19 @@
 from datetime import date
 from pathlib import Path
 
+import pandas as pd
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.jobs.ingest import RawBatch
-from spendlake.jobs.maintenance import apply_corrections, compact, refresh_dates
+from spendlake.jobs.ingest import RawBatch, ingest
+from spendlake.jobs.maintenance import adopt, apply_corrections, compact, refresh_dates
 from spendlake.jobs.retention import RECEIVED_DATE, RetentionPolicy, enforce_retention
 from spendlake.jobs.rollup import DailyRollup
+from spendlake.operators.integrity import integrity_findings
 from spendlake.operators.merge import enrich
+from spendlake.operators.metrics import entity_lookup
+from spendlake.plans.maintenance.queries import table_integrity_audit
 from spendlake.sources.csv_files import write_csv
 from spendlake.sources.event_table import read_events, replace_table
 from tests.support import event_frame, files_below, frame, raw_frame, records, values
@@ -33,9 +38,26 @@ def test_a_table_can_be_replaced_by_something_derived_from_it(spark, table):
     assert values(read_events(spark, table), "event_id") == [("day1",), ("day3",)]
 
 
+@pytest.mark.parametrize("time_type", ["datetime64[ns, UTC]", "datetime64[ns]", "datetime64[us]"])
+def test_a_table_written_by_pandas_can_be_queried_adopted_and_extended(spark, paths, time_type):
+    foreign = event_frame(spark, {"event_id": "old"}).toArrow().to_pandas().drop(columns="creative")
+    foreign = foreign.assign(entity_id=7, impressions=100, clicks=10, event_date="2026-03-02")
+    foreign["event_timestamp"] = pd.Series(["2026-03-02 23:30:00.5"], dtype=time_type)
+    foreign.to_parquet(paths.table, index=False, partition_cols=["event_date"])
+    assert values(entity_lookup(read_events(spark, paths.table), entity_id="7"), "total_clicks") == [(10,)]
+    adopt(spark, paths.table)
+    report = ingest(RawBatch(raw_frame(spark, {"event_id": "old"}, {})), paths)
+    assert (report.records_written, report.max_event_timestamp) == (2, "2026-03-02T23:30:00.500000+00:00")
+    assert SparkSession.active().conf.get("spark.sql.legacy.parquet.nanosAsLong") == "false"
+
+
 def test_a_refresh_leaves_all_existing_files_alone(spark, table):
     before = files_below(table)
-    late = [{"event_timestamp": march(2)}, {"event_timestamp": march(9)}, {"event_id": "day1", "event_timestamp": march(3)}]
+    late = [
+        {"event_timestamp": march(2)},
+        {"event_timestamp": march(9)},
+        {"event_id": "day1", "event_timestamp": march(3)},
+    ]
     batch = RawBatch(raw_frame(spark, *late))
     changes = refresh_dates(batch, table)
     assert values(changes, *changes.columns) == [(march(2), True, 1, 1, 2, 20, 40), (march(9), False, 0, 1, 1, 0, 20)]
@@ -63,6 +85,11 @@ def test_a_correction_moves_an_event_out_of_its_old_date(spark, table):
     assert files_below(f"{table}/event_date=2026-03-03") == untouched
 
 
+def test_corrections_without_a_table_are_all_inserts(spark, paths):
+    apply_corrections(RawBatch(raw_frame(spark, {"event_id": "a"}, {"event_id": "a", "cost": 2})), paths.table)
+    assert values(read_events(spark, paths.table), "cost", "change_kind") == [(2, "inserted")]
+
+
 def test_compaction_keeps_every_row_and_column(spark, table):
     more = enrich(event_frame(spark, *[{}] * 40)).drop("creative").withColumn("note", F.col("event_id"))
     more.repartition(4).write.mode("append").partitionBy("event_date").parquet(table)
@@ -77,7 +104,9 @@ def test_compaction_keeps_every_row_and_column(spark, table):
 def test_compaction_spreads_a_heavy_date_over_several_files(spark, paths):
     enrich(event_frame(spark, *[{}] * 300)).repartition(12).write.partitionBy("event_date").parquet(paths.table)
     size = sum(file.stat().st_size for file in Path(paths.table).rglob("*.parquet"))
-    assert values(compact(spark, paths.table, target_file_bytes=size // 3 + 1), "files_before", "files_after") == [(12, 3)]
+    assert values(
+        compact(spark, paths.table, target_file_bytes=size // 3 + 1), "files_before", "files_after"
+    ) == [(12, 3)]
     assert read_events(spark, paths.table).count() == 300
 
 
@@ -85,7 +114,8 @@ def test_retention_keeps_undated_rows_and_a_second_expiry_removes_nothing(spark,
     rejected = frame(spark, [("a\nb", march(1)), ("c", march(9)), (None, None)], f"note string, {RECEIVED_DATE} date")
     write_csv(rejected.withColumn("rejection_reason", F.lit("invalid cost")), paths.quarantine, RECEIVED_DATE)
     policy = RetentionPolicy(event_days=8, quarantine_days=1)
-    assert values(enforce_retention(spark, paths, policy, march(10)), "dataset", "record_date", "rows_removed", "rows_after") == [
+    account = enforce_retention(spark, paths, policy, march(10))
+    assert values(account, "dataset", "record_date", "rows_removed", "rows_after") == [
         ("events", march(1), 1, 0),
         ("events", march(2), 0, 1),
         ("events", march(3), 0, 1),
@@ -97,7 +127,9 @@ def test_retention_keeps_undated_rows_and_a_second_expiry_removes_nothing(spark,
 
 
 def test_applying_a_batch_to_the_rollup_twice_changes_nothing(spark, tmp_path):
-    batch = raw_frame(spark, {"event_id": "s1", "cost": 999}, {"cost": 5}, {"source": None, "event_timestamp": "2000-01-01"})
+    batch = raw_frame(
+        spark, {"event_id": "s1", "cost": 999}, {"cost": 5}, {"source": None, "event_timestamp": "2000-01-01"}
+    )
     for _ in range(2):
         rollup = DailyRollup(event_frame(spark, {}), str(tmp_path))
         rollup.start()
@@ -107,3 +139,21 @@ def test_applying_a_batch_to_the_rollup_twice_changes_nothing(spark, tmp_path):
             (date(2000, 1, 1), None, 1, 20, 2),
             (march(2), "search", 2, 25, 1.25),
         ]
+
+
+def test_ingest_keeps_all_promises_of_the_table(spark, data_dir):
+    assert values(table_integrity_audit(spark, data_dir), "breaking_rows") == [(0,)] * 6
+
+
+def test_the_audit_finds_each_kind_of_damage(spark):
+    # Damaged on purpose for the test.
+    events = enrich(event_frame(spark, {}, {"event_id": "s1"}, {"event_id": None}, {"clicks": 101}, {"cost": -1}))
+    damaged = events.withColumns({"event_date": F.when(F.col("cost") > 0, F.col("event_date")), "cpc": F.lit(2.0)})
+    assert dict(values(integrity_findings(damaged), "promise", "breaking_rows")) == {
+        "has_id": 1,
+        "id_is_unique": 1,
+        "metrics_in_range": 2,
+        "in_own_date_folder": 1,
+        "ctr_follows_from_metrics": 0,
+        "cpc_follows_from_metrics": 2,
+    }

@@ -72,7 +72,9 @@ def test_no_events_give_zeros(spark):
 def write_foreign_file(path) -> None:
     """A file as other tools write it: integer counts, and only the columns that the reports need."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table({"entity_id": ["a"], "source": ["s"], "impressions": [8], "clicks": [2], "cost": [1.0]}), path)
+    pq.write_table(
+        pa.table({"entity_id": ["a"], "source": ["s"], "impressions": [8], "clicks": [2], "cost": [1.0]}), path
+    )
 
 
 @pytest.mark.parametrize(
@@ -89,7 +91,9 @@ def test_all_parquet_files_below_a_folder_are_read(spark, tmp_path, files):
         write_foreign_file(tmp_path / name)
         (tmp_path / name).with_name("notes.txt").write_text("not data")
     (tmp_path / "README.md").write_text("not data")
-    assert values(entity_metrics(read_events(spark, str(tmp_path))), "total_impressions", "ctr") == [(8 * len(files), 0.25)]
+    assert values(
+        entity_metrics(read_events(spark, str(tmp_path))), "total_impressions", "ctr"
+    ) == [(8 * len(files), 0.25)]
     assert summary(read_events(spark, str(tmp_path / files[0]))).first().total_impressions == 8
 
 

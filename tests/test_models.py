@@ -45,7 +45,9 @@ def assert_peers_are_near_the_best(events: pd.DataFrame, peers: pd.DataFrame, to
     cosines = unit @ unit.T
     np.fill_diagonal(cosines, -1)
     own, peer = spend.index.get_indexer(peers.entity_id), spend.index.get_indexer(peers.peer_entity_id)
-    assert len(peers) == len(peers.drop_duplicates(["entity_id", "peer_entity_id"])) == len(spend) * min(5, len(spend) - 1)
+    assert len(peers) == len(
+        peers.drop_duplicates(["entity_id", "peer_entity_id"])
+    ) == len(spend) * min(5, len(spend) - 1)
     np.testing.assert_allclose(peers.similarity, cosines[own, peer], atol=1e-9)
     assert (peers.similarity >= -np.sort(-cosines)[own, peers.peer_rank - 1] - tolerance - 1e-9).all()
 
@@ -57,7 +59,12 @@ def test_peers_of_the_tables(spark, training_dir, history):
 def test_peers_are_exact_across_shards_when_a_third_of_the_profiles_are_equal(spark, as_on_a_cluster):
     draw = random.Random(1)
     varied = [
-        {"entity_id": f"c{number}", "source": draw.choice(["a", "b", None]), "country": draw.choice(["a", None]), "cost": draw.random()}
+        {
+            "entity_id": f"c{number}",
+            "source": draw.choice(["a", "b", None]),
+            "country": draw.choice(["a", None]),
+            "cost": draw.random(),
+        }
         for number in range(120)
         for _ in range(3)
     ]
@@ -76,7 +83,10 @@ def test_few_campaigns_are_all_each_others_peers(spark, campaigns):
 def assert_factors_reproduce_all_clicks(events: pd.DataFrame, factors: pd.DataFrame) -> None:
     dimensions = ("entity_id", "source", "country")
     shown = events[events.impressions > 0].fillna(dict.fromkeys(dimensions, NULL))
-    of = {name: part.fillna({"dimension_value": NULL}).set_index("dimension_value") for name, part in factors.groupby("dimension")}
+    of = {
+        name: part.fillna({"dimension_value": NULL}).set_index("dimension_value")
+        for name, part in factors.groupby("dimension")
+    }
     shown["fitted"] = shown.impressions * np.prod([shown[name].map(of[name].factor) for name in dimensions], axis=0)
     for name in dimensions:
         totals = shown.groupby(name)[["impressions", "clicks", "fitted"]].sum()
@@ -96,7 +106,12 @@ def test_ctr_factors_of_the_tables(spark, training_dir, history):
 def test_ctr_factors_with_nulls_and_clickless_values(spark, markets_in_memory):
     draw = random.Random(2)
     rows = [
-        {"entity_id": campaign, "source": source, "country": country, "clicks": 0 if "mute" in (campaign, source) else draw.randint(1, 30)}
+        {
+            "entity_id": campaign,
+            "source": source,
+            "country": country,
+            "clicks": 0 if "mute" in (campaign, source) else draw.randint(1, 30),
+        }
         for campaign in ("a", "b", None, "mute")
         for source in ("x", None, "mute")
         for country in ("NO", None)
@@ -126,7 +141,9 @@ def test_segments_are_tight_and_their_distances_true(spark, training_dir, histor
 def test_rare_profiles_get_segments_of_their_own(spark):
     crowd = [{"entity_id": f"c{number}", "cost": number + 1} for number in range(200)]
     loners = [{"entity_id": f"only {source}", "source": source} for source in ("a", "b", "c", None)]
-    found = segment_campaigns(event_frame(spark, *crowd, *loners, {"entity_id": None}, {"entity_id": "free", "cost": 0}))
+    found = segment_campaigns(
+        event_frame(spark, *crowd, *loners, {"entity_id": None}, {"entity_id": "free", "cost": 0})
+    )
     assert values(found.groupBy("segment", "distance").count(), "count", "distance") == [(1, 0.0)] * 4 + [(200, 0.0)]
     assert segment_campaigns(event_frame(spark)).isEmpty()
 
@@ -145,7 +162,9 @@ def test_conversion_model_ranks_and_is_calibrated_on_later_events(spark, trainin
     scored = table_of(modelling.conversion_propensity(spark, training_dir))
     labelled = scored.dropna(subset="is_conversion").astype({"is_conversion": bool})
     hits, misses = labelled.is_conversion.sum(), (~labelled.is_conversion).sum()
-    area_under_curve = (labelled.probability.rank()[labelled.is_conversion].sum() - hits * (hits + 1) / 2) / (hits * misses)
+    area_under_curve = (
+        labelled.probability.rank()[labelled.is_conversion].sum() - hits * (hits + 1) / 2
+    ) / (hits * misses)
     assert len(scored) == (history.event_timestamp >= SPLIT).sum() and scored.probability.between(0, 1).all()
     assert area_under_curve >= 0.65
     assert abs(labelled.probability.mean() - labelled.is_conversion.mean()) <= 0.03
@@ -159,7 +178,9 @@ def test_cost_model_beats_the_overall_price_on_raw_rows(spark, training_dir, his
     both = found.merge(truth)
     at_overall_price = both.clicks * history.cost.sum() / history.clicks.sum()
     assert len(both) == len(found) == len(truth) and (both.estimated_cost >= 0).all()
-    assert (both.reported_cost - both.estimated_cost).abs().sum() <= 0.8 * (both.reported_cost - at_overall_price).abs().sum()
+    assert (
+        both.reported_cost - both.estimated_cost
+    ).abs().sum() <= 0.8 * (both.reported_cost - at_overall_price).abs().sum()
 
 
 def test_unseen_and_null_values_fall_back_to_the_base_rate(spark, tmp_path):
@@ -177,11 +198,15 @@ def test_channel_guesses_beat_the_commonest_channel_on_later_events(spark, train
     known = guessed.dropna(subset="source")
     assert sorted(guessed.event_id) == sorted(history.event_id[~is_training])
     assert guessed.predicted_source.isin(history.source[is_training]).all()
-    assert (known.predicted_source == known.source).mean() >= (known.source == history.source[is_training].mode()[0]).mean() + 0.2
+    assert (known.predicted_source == known.source).mean() >= (
+        known.source == history.source[is_training].mode()[0]
+    ).mean() + 0.2
 
 
 def test_channel_guess_without_clues_or_training(spark):
-    blank = event_frame(spark, {"entity_id": None, "event_type": None, "country": None, "impressions": 0, "clicks": 0, "cost": 0})
+    blank = event_frame(
+        spark, {"entity_id": None, "event_type": None, "country": None, "impressions": 0, "clicks": 0, "cost": 0}
+    )
     classifier = ChannelClassifier.train(event_frame(spark, {"source": "video"}, {}, {}, {"source": None}))
     assert values(classifier.predict(blank), "predicted_source") == [("search",)]
     assert values(ChannelClassifier.train(event_frame(spark)).predict(blank), "predicted_source") == [(None,)]
@@ -194,9 +219,13 @@ def test_forecast_beats_repeating_last_week(spark, training_dir, history):
     active = {campaign for campaign, day in daily.index if start - timedelta(28) <= day < start}
 
     def spent(days_earlier: int) -> np.ndarray:
-        return daily.reindex(zip(forecast.entity_id, forecast.forecast_date - timedelta(days_earlier)), fill_value=0).to_numpy()
+        return daily.reindex(
+            zip(forecast.entity_id, forecast.forecast_date - timedelta(days_earlier)), fill_value=0
+        ).to_numpy()
 
-    assert set(forecast.entity_id) == active and len(forecast) == 7 * len(active) and (forecast.forecast_cost >= 0).all()
+    assert set(forecast.entity_id) == active and len(forecast) == 7 * len(active) and (
+        forecast.forecast_cost >= 0
+    ).all()
     np.testing.assert_allclose(forecast.actual_cost, spent(0))
     assert (forecast.forecast_cost - spent(0)).abs().sum() <= 0.95 * np.abs(spent(7) - spent(0)).sum()
 
@@ -209,15 +238,23 @@ def test_forecast_ignores_spikes_and_the_future_and_notices_pauses(spark):
 
     steady = days("steady", range(1, 29)) + days("steady", [3, 0, -1], cost=5_000)
     events = event_frame(spark, *steady, *days("paused", range(4, 29)), *days("ended", [29]), *days(None, [1]))
-    assert values(forecast_spend(events, start), "entity_id", "forecast_cost") == [("paused", 0.0)] * 7 + [("steady", 20.0)] * 7
+    assert values(
+        forecast_spend(events, start), "entity_id", "forecast_cost"
+    ) == [("paused", 0.0)] * 7 + [("steady", 20.0)] * 7
 
 
 def test_recommendations_find_channels_that_were_hidden(spark, training_dir, history):
-    spend = spend_matrix(history.assign(source=history.source.str.strip().str.lower()).dropna(subset="source"), "source")
-    second_channels = {campaign: row.nlargest(2).index[1] for campaign, row in spend[(spend > 0).sum(axis=1) >= 2].iterrows()}
+    spend = spend_matrix(
+        history.assign(source=history.source.str.strip().str.lower()).dropna(subset="source"), "source"
+    )
+    second_channels = {
+        campaign: row.nlargest(2).index[1] for campaign, row in spend[(spend > 0).sum(axis=1) >= 2].iterrows()
+    }
     hidden = dict(list(second_channels.items())[::3])
     pair = F.concat_ws("|", "entity_id", F.lower(F.trim("source")))
-    visible = stored_events(spark, training_dir).where(~pair.isin([f"{campaign}|{source}" for campaign, source in hidden.items()]))
+    visible = stored_events(spark, training_dir).where(
+        ~pair.isin([f"{campaign}|{source}" for campaign, source in hidden.items()])
+    )
     first_choices = dict(values(recommend_channels(visible, count=1), "entity_id", "source"))
     hit_rate = np.mean([first_choices.get(campaign) == source for campaign, source in hidden.items()])
     by_chance = np.mean([1 / ((spend.loc[campaign] == 0).sum() + 1) for campaign in hidden])
@@ -230,7 +267,11 @@ def test_recommendations_skip_tried_channels_however_spelled(spark):
         for number in range(3)
         for source, cost in (("search", 90), ("video", 5), ("email", 4))
     ]
-    newcomer = [{"entity_id": "new", "cost": 50}, {"entity_id": "new", "source": " Video", "cost": 1}, {"entity_id": "new", "source": None}]
+    newcomer = [
+        {"entity_id": "new", "cost": 50},
+        {"entity_id": "new", "source": " Video", "cost": 1},
+        {"entity_id": "new", "source": None},
+    ]
     found = recommend_channels(event_frame(spark, *peers, *newcomer, {"entity_id": None}))
     assert values(found, "entity_id", "source", "peers", "peer_cpc") == [("new", "email", 3, 0.4)]
     assert values(found, "budget_share") == [(pytest.approx(3 / 4 * 4 / 99),)]

@@ -19,7 +19,9 @@ def test_values_follow_their_distributions(spark):
     shares = events.event_type.value_counts(normalize=True).to_dict()
     assert shares == pytest.approx({"view": 0.7, "click": 0.25, "conversion": 0.05}, abs=0.01)
     assert (events.impressions.min(), events.impressions.max()) == (0, 999)
-    assert events.clicks.between(0, events.impressions).all() and events.cost.between(0, 25 * events.clicks.clip(1)).all()
+    assert events.clicks.between(0, events.impressions).all() and events.cost.between(
+        0, 25 * events.clicks.clip(1)
+    ).all()
     assert events.event_timestamp.str[:10].agg(["min", "max"]).tolist() == ["2025-01-01", "2025-01-30"]
 
 
@@ -47,7 +49,9 @@ def test_a_rehearsal_is_as_large_as_the_backlog(spark, data_dir):
 
 
 def test_stand_ins_make_a_valid_event_of_every_raw_row(spark, data_dir):
-    ids, drawn, times = (plan(spark, data_dir) for plan in (reading.stand_in_ids, reading.stand_in_values, reading.stand_in_timestamps))
+    ids, drawn, times = (
+        plan(spark, data_dir) for plan in (reading.stand_in_ids, reading.stand_in_values, reading.stand_in_timestamps)
+    )
     events = ids.join(drawn, ["arrival_id", "entity_id"]).join(times, "arrival_id")
     validate(events)
     assert events.select("event_id").distinct().count() == raw_events(spark, data_dir).count()

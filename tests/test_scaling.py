@@ -95,9 +95,13 @@ def test_weighted_quantiles_equal_brute_force(spark, as_on_a_cluster):
         weights = list(accumulate(weight for _, weight in sorted(points)))
         return next(value for (value, _), below in zip(sorted(points), weights) if below >= share * weights[-1])
 
-    rows = frame(spark, [(key, *point) for key, points in groups.items() for point in points], "key string, x double, w double")
+    rows = frame(
+        spark, [(key, *point) for key, points in groups.items() for point in points], "key string, x double, w double"
+    )
     found = values(weighted_quantiles(rows, ["key"], F.col("x"), F.col("w"), shares), "key", *shares)
-    assert set(found) == {(key, *(quantile(points, share) for share in shares.values())) for key, points in groups.items()}
+    assert set(found) == {
+        (key, *(quantile(points, share) for share in shares.values())) for key, points in groups.items()
+    }
 
 
 def test_components_of_long_chains_and_a_hub(spark, as_on_a_cluster):

@@ -74,7 +74,11 @@ def test_a_watched_folder_ingests_each_file_once(spark, tmp_path, paths):
     landing.mkdir()
     row = "{},spring,search,view,NO,100,10,20,2026-03-02\n".format
     job = ExportFolderIngest(spark, str(tmp_path / "job"), str(landing), paths.table)
-    for name, text in {"c.csv": "not,an,export\n", "b.csv": f"{HEADER}\n{row(1)}{row(1)}", "a b.csv": f"{HEADER}\n{row(1)}{row(2)}"}.items():
+    for name, text in {
+        "c.csv": "not,an,export\n",
+        "b.csv": f"{HEADER}\n{row(1)}{row(1)}",
+        "a b.csv": f"{HEADER}\n{row(1)}{row(2)}",
+    }.items():
         (landing / name).write_text(text)
         job.catch_up(watch_folder(spark, str(landing)))
     ledger = job.result().withColumn("export_id", F.substring_index("export_id", "/", -1))
@@ -91,11 +95,15 @@ def test_a_late_event_joins_two_sessions_across_a_week_boundary(spark, tmp_path)
     for times, sessions in ((["03-01T23:20", "03-02T00:20"], 2), (["03-01T23:50"], 1), (["03-02T00:50:00.000001"], 2)):
         feed(job, tmp_path / "landing", event_frame(spark, *({"event_timestamp": f"2026-{time}"} for time in times)))
         assert job.result().count() == sessions
-    assert values(job.result(), "session_start", "session_end", "events")[0] == (utc("2026-03-01T23:20"), utc("2026-03-02T00:20"), 3)
+    assert values(job.result(), "session_start", "session_end", "events")[0] == (
+        utc("2026-03-01T23:20"), utc("2026-03-02T00:20"), 3
+    )
 
 
 def test_an_alert_is_withdrawn_when_good_rows_follow(spark, tmp_path):
-    notices = frame(spark, [(1, None, utc("2026-04-13T07:00"))] * 2, "file_id bigint, feed string, received_at timestamp")
+    notices = frame(
+        spark, [(1, None, utc("2026-04-13T07:00"))] * 2, "file_id bigint, feed string, received_at timestamp"
+    )
     job = StreamQualityAlerts(spark, str(tmp_path / "job"), notices)
     feed(job, tmp_path / "landing", raw_frame(spark, *[{"cost": -1}] * 3, *[{}] * 17))
     assert values(job.result(), "feed", "records_read", "invalid_share") == [(None, 20, 0.15)] * 4
