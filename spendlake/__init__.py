@@ -6,6 +6,7 @@ The names here cover the everyday path from exports to reports; the subpackages
 from spendlake.errors import DatasetNotReady, MissingColumns, NoValidEvents, ValidationError
 from spendlake.jobs.csv_ingest import ingest_csv, validate_csv
 from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
+from spendlake.jobs.serving import MetricsSnapshot
 from spendlake.operators.metrics import between_dates, entity_lookup, entity_metrics, summary
 from spendlake.operators.validation import validate
 from spendlake.session import build_session
@@ -16,6 +17,7 @@ from spendlake.sources.sample_events import sample_events
 __all__ = [
     "DatasetNotReady",
     "IngestPaths",
+    "MetricsSnapshot",
     "MissingColumns",
     "NoValidEvents",
     "QualityReport",

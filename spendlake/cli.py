@@ -36,7 +36,7 @@ _OPTIONS = {
     "--state": {"required": True, "help": "folder for the stream's progress, quarantine and ledger"},
     "--every": {"help": 'keep running and look this often, such as "1 minute"'},
     "--output": {"help": "save the result as Parquet here instead of showing its first rows"},
-    "plan": {"choices": all_plans(), "metavar": "plan", "help": "one of: %(choices)s"},
+    "plan": {"choices": all_plans(), "metavar": "plan", "help": "a name from the list of plans"},
     "data_dir": {"help": "the folder with the input tables"},
 }
 _OUTPUTS = ("--table", "--quarantine", "--report")
@@ -129,7 +129,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[str,
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="spendlake", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    commands.add_parser("plans", help="List the ready-made plans.")
     for name, (handler, option_names) in _COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
@@ -142,6 +143,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. Bad input and missing data end with their message and status 1."""
     given = sys.argv[1:] if arguments is None else arguments
     options = _parser().parse_args(given or ["demo"])
+    if options.command == "plans":
+        print("\n".join(f"{name}: {plan.__doc__}" for name, plan in all_plans().items()))
+        return 0
     try:
         options.handler(SparkSession.getActiveSession() or build_session(), options)
     except (ValueError, DatasetNotReady) as error:

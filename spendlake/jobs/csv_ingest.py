@@ -15,7 +15,7 @@ from spendlake.sources.event_table import read_events
 from spendlake.sources.export_files import read_records
 from spendlake.sources.reports import QualityReport
 from spendlake.sources.sample_events import DEFAULT_ROWS, DEFAULT_SEED, sample_events
-from spendlake.workspace import materialize
+from spendlake.workspace import temporary_copy
 
 
 def refusals_path(paths: IngestPaths) -> str:
@@ -39,11 +39,11 @@ def ingest_records(records: DataFrame, paths: IngestPaths, strict_headers: bool
     An export that lacks a required column is refused and listed at ``refusals_path`` while the others
     go on. With ``strict_headers`` it raises ``MissingColumns`` instead, before anything is published.
     """
-    headers = materialize(exports.read_headers(records), "export-headers")
-    if strict_headers:
-        _require_complete(headers)
-    write_csv(exports.header_verdicts(headers).where(~F.col("accepted")).drop("accepted"), refusals_path(paths))
-    return ingest(export_batch(records, headers), paths)
+    with temporary_copy(exports.read_headers(records), "export-headers") as headers:
+        if strict_headers:
+            _require_complete(headers)
+        write_csv(exports.header_verdicts(headers).where(~F.col("accepted")).drop("accepted"), refusals_path(paths))
+        return ingest(export_batch(records, headers), paths)
 
 
 def _require_complete(headers: DataFrame) -> None:
@@ -54,9 +54,9 @@ def _require_complete(headers: DataFrame) -> None:
 def validate_csv(spark: SparkSession, source: str) -> None:
     """Raise ``ValidationError`` for the first check that any header or row of the exports fails."""
     records = read_records(spark, source)
-    headers = materialize(exports.read_headers(records), "export-headers")
-    _require_complete(headers)
-    validate(exports.split_rows(records, headers, extras={}))
+    with temporary_copy(exports.read_headers(records), "export-headers") as headers:
+        _require_complete(headers)
+        validate(exports.split_rows(records, headers, extras={}))
 
 
 def ingest_csv(spark: SparkSession, source: str, paths: IngestPaths, strict_headers: bool = False) -> QualityReport:

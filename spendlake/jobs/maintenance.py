@@ -11,7 +11,7 @@ from spendlake.errors import DatasetNotReady
 from spendlake.functions.measures import row_count, sums
 from spendlake.functions.numbers import constant_array
 from spendlake.jobs.ingest import RawBatch
-from spendlake.operators.merge import enrich, possible_matches, unseen_events
+from spendlake.operators.merge import append_by_name, enrich, possible_matches, unseen_events
 from spendlake.operators.validation import require_columns
 from spendlake.operators.versions import PREVIOUS_DATE, corrections
 from spendlake.sources.event_table import (
@@ -24,7 +24,7 @@ from spendlake.sources.event_table import (
     write_date_folders,
 )
 from spendlake.sources.publish import appending, finish_interrupted, replacing_partitions
-from spendlake.workspace import checkpoint, materialize
+from spendlake.workspace import checkpoint, temporary_copy
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -71,12 +71,17 @@ def apply_corrections(batch: RawBatch, table: str) -> None:
         stored = read_events(spark, table, all_columns=True)
     except DatasetNotReady:
         stored = current_events(spark, table)
-    changes = materialize(corrections(batch.last_copies(), possible_matches(stored, batch.rows)), "corrections")
+    corrected = corrections(batch.last_copies(), possible_matches(stored, batch.rows))
+    with temporary_copy(corrected, "corrections") as changes:
+        _rewrite_changed_dates(stored, changes, table)
+
+
+def _rewrite_changed_dates(stored: DataFrame, changes: DataFrame, table: str) -> None:
     both_dates = F.explode(F.array_compact(F.array(PARTITION_COLUMN, PREVIOUS_DATE)))
     dates = [day for (day,) in changes.select(both_dates).distinct().collect()]
     untouched = stored.where(F.col(PARTITION_COLUMN).isin(dates)).join(changes, "event_id", "left_anti")
-    revised = untouched.unionByName(changes.drop(PREVIOUS_DATE), allowMissingColumns=True)
-    with replacing_partitions(spark, table, [f"{PARTITION_COLUMN}={day}" for day in dates]) as staged:
+    revised = append_by_name(untouched, changes.drop(PREVIOUS_DATE))
+    with replacing_partitions(stored.sparkSession, table, [f"{PARTITION_COLUMN}={day}" for day in dates]) as staged:
         write_date_folders(spread_by_date(revised), staged)
 
 

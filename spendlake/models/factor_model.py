@@ -5,8 +5,9 @@ expect, pulled toward 1 by a prior, so rare values stay close to their channel a
 exactly 1. Each term is a table, which lets the model grow with the number of campaigns.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from spendlake.functions.numbers import safe_divide
 from spendlake.scaling.joins import lookup
 from spendlake.sources.location import Location
 from spendlake.sources.publish import replacing
-from spendlake.workspace import materialize
+from spendlake.workspace import temporary_copy, written_to
 
 
 @dataclass(frozen=True)
@@ -38,18 +39,18 @@ class FactorModel:
     @classmethod
     def train(cls, examples: DataFrame, terms: Sequence[Term], path: str) -> None:
         """Fit to rows with ``outcome``, ``exposure`` and the terms' columns, and save the model at ``path``."""
-        spark = examples.sparkSession
         features = list(dict.fromkeys(key for term in terms for key in term.keys))
-        cells = materialize(examples.groupBy(features).agg(*sums("outcome", "exposure")), "model-cells")
-        model = cls(cells.agg(safe_divide(F.sum("outcome"), F.sum("exposure"))).first()[0])
-        with replacing(spark, path) as staged:
-            (staged / "base-rate.json").write_text(f'{{"rate": {model.base_rate!r}}}\n')
+        summed = examples.groupBy(features).agg(*sums("outcome", "exposure"))
+        with temporary_copy(summed, "model-cells") as cells, replacing(examples.sparkSession, path) as staged:
+            model = cls(cells.agg(safe_divide(F.sum("outcome"), F.sum("exposure"))).first()[0])
+            (staged / "base-rate.json").write_text(json.dumps({"rate": model.base_rate}))
             for number, term in enumerate(terms):
-                factor = (F.sum("outcome") + term.prior) / (F.sum(F.col("rate") * F.col("exposure")) + term.prior)
-                factors = model.with_rate(cells).groupBy(*term.keys).agg(factor.alias("factor"))
-                folder = str(staged / f"term-{number}")
-                factors.write.parquet(folder)
-                model = cls(model.base_rate, (*model.factors, spark.read.schema(factors.schema).parquet(folder)))
+                model = model._with_term(term, cells, str(staged / f"term-{number}"))
+
+    def _with_term(self, term: Term, cells: DataFrame, folder: str) -> Self:
+        factor = (F.sum("outcome") + term.prior) / (F.sum(F.col("rate") * F.col("exposure")) + term.prior)
+        factors = self.with_rate(cells).groupBy(*term.keys).agg(factor.alias("factor"))
+        return replace(self, factors=(*self.factors, written_to(factors, folder)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:

@@ -64,17 +64,27 @@ def entity_metrics(
     events: DataFrame, *, source: str | None = None, entity_id: str | None = None, limit: int | None = None
 ) -> DataFrame:
     """Totals and rates per campaign and channel, highest spend first and ties by name."""
-    ranked = present_totals(placement_sums(filter_events(events, source, entity_id))).orderBy(*_spend_order())
-    return ranked if limit is None else ranked.limit(limit)
+    return by_spend(present_totals(placement_sums(filter_events(events, source, entity_id))), limit)
 
 
 def entity_lookup(
     events: DataFrame, *, source: str | None = None, entity_id: str | None = None, limit: int = DEFAULT_LOOKUP_LIMIT
 ) -> DataFrame:
     """``entity_metrics`` for interactive use: the limit is checked, so the answer is always small."""
+    return entity_metrics(events, source=source, entity_id=entity_id, limit=checked_limit(limit))
+
+
+def by_spend(totals: DataFrame, limit: int | None = None) -> DataFrame:
+    """The rows of ``present_totals``, or the first ``limit``, by spend and then by name with nulls last."""
+    ranked = totals.orderBy(*_spend_order())
+    return ranked if limit is None else ranked.limit(limit)
+
+
+def checked_limit(limit: int) -> int:
+    """The limit of a lookup, if it is allowed."""
     if not 1 <= limit <= MAX_LOOKUP_LIMIT:
         raise ValueError(f"limit must be between 1 and {MAX_LOOKUP_LIMIT}, not {limit}")
-    return entity_metrics(events, source=source, entity_id=entity_id, limit=limit)
+    return limit
 
 
 def answer_lookups(events: DataFrame, requests: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from spendlake.operators.exports import header_verdicts, read_headers, scan_reco
 from spendlake.operators.merge import enrich, in_id_order, merge_events, row_rates
 from spendlake.operators.outcomes import row_outcomes
 from spendlake.operators.validation import strict_verdicts
-from spendlake.plans.working_copies import empty_lake, lake_with_history, records_from_files
+from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_batch, records_from_files
 from spendlake.scaling.concurrency import side_by_side
 from spendlake.schema import METRICS
 from spendlake.sources.csv_files import read_csv
@@ -34,13 +34,13 @@ def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the event table from the raw rows alone and return it."""
     paths = empty_lake(spark)
-    ingest(RawBatch(raw_events(spark, data_dir)), paths)
+    ingest(raw_batch(spark, data_dir), paths)
     return current_events(spark, paths.table, "landing_path")
 
 
 def ingest_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unseen events of the raw rows to the stored ones and return the table, extra columns included."""
-    batch = RawBatch(raw_events(spark, data_dir))
+    batch = raw_batch(spark, data_dir)
     paths = lake_with_history(spark, data_dir)
     ingest(batch, paths)
     return current_events(spark, paths.table, "creative", "landing_path")
@@ -56,7 +56,7 @@ def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw rows into the stored events and read back the run's JSON quality report."""
-    batch = RawBatch(raw_events(spark, data_dir))
+    batch = raw_batch(spark, data_dir)
     paths = lake_with_history(spark, data_dir)
     ingest(batch, paths)
     return read_reports(spark, paths.report)
@@ -64,7 +64,7 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest batch after batch, stopping after the first and resuming, and return each run's counts."""
-    raw = raw_events(spark, data_dir)
+    raw = raw_batch(spark, data_dir).rows
     table, runs = lake_with_history(spark, data_dir).table, new_work_folder(spark, "runs")
     ingest_backlog(raw, table, runs, max_runs=1)
     ingest_backlog(raw, table, runs)
@@ -112,7 +112,7 @@ def sample_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_in_id_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored and the unseen events together, sorted and numbered by ID as text."""
-    merged = merge_events(enrich(stored_events(spark, data_dir)), RawBatch(raw_events(spark, data_dir)).first_copies())
+    merged = merge_events(enrich(stored_events(spark, data_dir)), raw_batch(spark, data_dir).first_copies())
     return (
         in_id_order(merged.select("event_id", "event_date", "cost"))
         .select("event_id", "sort_position", "event_date", "cost")

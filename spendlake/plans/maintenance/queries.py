@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.timestamps import utc_date
 from spendlake.jobs.backlog import batch_numbers
-from spendlake.jobs.ingest import RawBatch, ingest
+from spendlake.jobs.ingest import ingest
 from spendlake.jobs.maintenance import apply_corrections, refresh_dates
 from spendlake.jobs.retention import RECEIVED_DATE, RetentionPolicy, enforce_retention
 from spendlake.jobs.rollup import DailyRollup
 from spendlake.operators.feeds import with_notices
 from spendlake.operators.integrity import integrity_findings
 from spendlake.operators.validation import rejected_rows
-from spendlake.plans.working_copies import lake_with_history
+from spendlake.plans.working_copies import lake_with_history, raw_batch
 from spendlake.sources.csv_files import write_csv
 from spendlake.sources.dataset import deliveries, raw_events, stored_events
 from spendlake.sources.event_table import current_events
@@ -23,13 +23,13 @@ from spendlake.workspace import new_work_folder
 
 def late_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add new and late events to just their own dates, and show each such date before and after."""
-    batch = RawBatch(raw_events(spark, data_dir))
+    batch = raw_batch(spark, data_dir)
     return refresh_dates(batch, lake_with_history(spark, data_dir).table)
 
 
 def event_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat re-sent events as corrections and return the table, with what happened to each event."""
-    batch = RawBatch(raw_events(spark, data_dir))
+    batch = raw_batch(spark, data_dir)
     table = lake_with_history(spark, data_dir).table
     apply_corrections(batch, table)
     return current_events(spark, table, "change_kind").fillna({"change_kind": "unchanged"})
@@ -37,7 +37,7 @@ def event_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a daily rollup from the stored events, upsert each batch into it and return it."""
-    raw = raw_events(spark, data_dir)
+    raw = raw_batch(spark, data_dir).rows
     rollup = DailyRollup(stored_events(spark, data_dir), new_work_folder(spark, "rollup"))
     rollup.start()
     for number in batch_numbers(raw):
@@ -55,7 +55,7 @@ def retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the raw rows into the stored events, then check every promise of the published table."""
-    batch = RawBatch(raw_events(spark, data_dir))
+    batch = raw_batch(spark, data_dir)
     paths = lake_with_history(spark, data_dir)
     ingest(batch, paths)
     return integrity_findings(current_events(spark, paths.table))

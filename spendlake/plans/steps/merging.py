@@ -7,18 +7,18 @@ from spendlake.functions.measures import row_count
 from spendlake.functions.numbers import round_money
 from spendlake.functions.timestamps import iso_text
 from spendlake.jobs.csv_ingest import ingest_sample, print_summary
-from spendlake.jobs.ingest import RawBatch, ingest
+from spendlake.jobs.ingest import ingest
 from spendlake.operators.merge import append_by_name, enrich, keep_first, merge_events, unseen_events
 from spendlake.operators.outcomes import row_outcomes
 from spendlake.operators.validation import valid_rows
-from spendlake.plans.working_copies import empty_lake, lake_with_history
+from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_batch
 from spendlake.sources.dataset import raw_events, stored_events
 from spendlake.sources.event_table import read_events
 from spendlake.workspace import new_work_folder
 
 
 def _first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RawBatch(raw_events(spark, data_dir)).first_copies()
+    return raw_batch(spark, data_dir).first_copies()
 
 
 def _table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def quality_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole ingest and hand back the published table with all its columns, in order of ID."""
     paths = lake_with_history(spark, data_dir)
-    ingest(RawBatch(raw_events(spark, data_dir)), paths)
+    ingest(raw_batch(spark, data_dir), paths)
     return read_events(spark, paths.table, all_columns=True).orderBy("event_id")
 
 

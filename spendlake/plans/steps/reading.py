@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.jobs.ingest import RawBatch, ingest, write_quarantine
+from spendlake.jobs.ingest import ingest, write_quarantine
 from spendlake.operators.exports import scan_records
-from spendlake.plans.working_copies import empty_lake, lake_with_history, records_from_files
+from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_batch, records_from_files
 from spendlake.schema import DIMENSIONS, METRICS
 from spendlake.sources.csv_files import read_csv, write_csv
 from spendlake.sources.dataset import raw_events, stored_events, table_path
@@ -39,7 +39,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine of the raw rows as any CSV reader sees it: all text, with batch and file."""
     quarantine = empty_lake(spark).quarantine
-    write_quarantine(RawBatch(raw_events(spark, data_dir)), quarantine)
+    write_quarantine(raw_batch(spark, data_dir), quarantine)
     return read_csv(spark, quarantine)
 
 
@@ -51,7 +51,7 @@ def partitioned_parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON report of a first load, read back without its clock time."""
     paths = empty_lake(spark)
-    ingest(RawBatch(raw_events(spark, data_dir)), paths)
+    ingest(raw_batch(spark, data_dir), paths)
     return read_reports(spark, paths.report).drop("generated_at")
 
 

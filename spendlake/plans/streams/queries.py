@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.plans.working_copies import empty_lake, lake_with_history
-from spendlake.sources.dataset import deliveries, export_lines, raw_events, stored_events
+from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_batch
+from spendlake.sources.dataset import deliveries, export_lines, stored_events
 from spendlake.sources.export_archive import rejoin_volumes
 from spendlake.streaming.export_folder import ExportFolderIngest
 from spendlake.streaming.ingest import StreamIngest
@@ -21,7 +21,7 @@ def _job_folder(spark: SparkSession) -> str:
 
 
 def _replay_raw_rows(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay_rows(job, raw_events(job.spark, data_dir), F.col("arrival_id"))
+    return replay_rows(job, raw_batch(job.spark, data_dir).rows, F.col("arrival_id"))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

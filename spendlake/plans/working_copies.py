@@ -1,16 +1,22 @@
-"""Private copies of a data folder's tables, in the form in which the publishing jobs expect them."""
+"""A data folder's tables in the forms that the publishing jobs expect, copied wherever a job would change them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.jobs.ingest import IngestPaths
+from spendlake.jobs.ingest import IngestPaths, RawBatch
 from spendlake.operators.merge import enrich
-from spendlake.sources.dataset import export_lines, stored_events
+from spendlake.scaling.concurrency import spread_if_narrow
+from spendlake.sources.dataset import export_lines, raw_events, stored_events
 from spendlake.sources.event_table import replace_table
 from spendlake.sources.export_archive import rejoin_volumes, restore_exports
 from spendlake.sources.export_files import read_records
 from spendlake.workspace import new_work_folder
 
 
+def raw_batch(spark: SparkSession, data_dir: str) -> RawBatch:
+    """All raw rows as one batch, spread over the cores for parsing. Fails if a required column is absent."""
+    return RawBatch(spread_if_narrow(raw_events(spark, data_dir), "arrival_id"))
+
+
 def empty_lake(spark: SparkSession) -> IngestPaths:
     """New paths at which nothing has been published yet."""
     return IngestPaths.under(new_work_folder(spark, "lake"))

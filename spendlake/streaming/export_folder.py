@@ -16,7 +16,7 @@ from spendlake.sources.export_files import read_records
 from spendlake.sources.publish import appending
 from spendlake.sources.result_tables import IncrementLog
 from spendlake.streaming.job import StreamJob
-from spendlake.workspace import checkpoint, materialize
+from spendlake.workspace import checkpoint, temporary_copy
 
 _COUNTS = ("records_read", "records_invalid", "duplicates_removed", "records_inserted")
 _LEDGER_SCHEMA = ", ".join(["export_id string", "status string", *(f"{name} bigint" for name in _COUNTS)])
@@ -60,14 +60,16 @@ class ExportFolderIngest(StreamJob):
         self._ledger = IncrementLog(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        records = materialize(self._identify(self._records_of(rows)), "export-records")
-        headers = materialize(read_headers(records), "export-headers")
-        batch = export_batch(records, headers)
-        side_by_side(
-            self.spark,
-            lambda: write_quarantine(batch, f"{self.quarantine}/increment={increment}"),
-            lambda: self._insert(batch, headers, increment),
-        )
+        with (
+            temporary_copy(self._identify(self._records_of(rows)), "export-records") as records,
+            temporary_copy(read_headers(records), "export-headers") as headers,
+        ):
+            batch = export_batch(records, headers)
+            side_by_side(
+                self.spark,
+                lambda: write_quarantine(batch, f"{self.quarantine}/increment={increment}"),
+                lambda: self._insert(batch, headers, increment),
+            )
 
     def result(self) -> DataFrame:
         return self._ledger.read().drop("increment")

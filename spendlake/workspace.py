@@ -10,6 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.sources.location import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -39,10 +41,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: later steps can prune columns and Spark knows the true size."""
-    spark = rows.sparkSession
-    folder = new_work_folder(spark, label)
+    return written_to(rows, new_work_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a block. The folder made for it is removed afterwards."""
+    own_folder = new_work_folder(rows.sparkSession, label)
+    try:
+        yield written_to(rows, own_folder)
+    finally:
+        Location.of(rows.sparkSession, own_folder).delete()
+
+
+def written_to(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` as Parquet to a new folder, and return them as read from there."""
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

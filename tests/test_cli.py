@@ -28,3 +28,9 @@ def test_a_missing_table_ends_with_advice(spark, paths, capsys):
 def test_a_plan_can_be_saved(spark, data_dir, tmp_path):
     assert main(["run", "summary_metrics", data_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 1
+
+
+def test_every_plan_is_listed_with_its_purpose(capsys):
+    assert main(["plans"]) == 0
+    lines = capsys.readouterr().out.splitlines()
+    assert len(lines) > 100 and all(line.endswith(".") for line in lines)

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from spendlake.errors import DatasetNotReady
+from spendlake.jobs.serving import MetricsSnapshot
 from spendlake.operators.metrics import entity_lookup, entity_metrics, summary
 from spendlake.sources.event_table import read_events
 from tests.support import event_frame, records, values
@@ -64,6 +65,15 @@ def test_top_source(spark, costs, top):
     assert summary(events).first().top_source_by_cost == top
 
 
+def test_a_snapshot_answers_like_the_table(events):
+    snapshot = MetricsSnapshot(events)
+    for request in ({}, {"source": ""}, {"entity_id": "spring", "limit": 1}, {"source": "unknown"}):
+        assert snapshot.lookup(**request) == records(entity_lookup(events, **request))
+    assert [snapshot.summary()] == records(summary(events))
+    with pytest.raises(ValueError, match="between 1 and 1000"):
+        snapshot.lookup(limit=0)
+
+
 def test_no_events_give_zeros(spark):
     assert tuple(summary(event_frame(spark)).first()) == (0, 0, 0, 0, 0.0, 0.0, 0.0, None)
     assert entity_metrics(event_frame(spark)).isEmpty()
