@@ -6,6 +6,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from spendlake.errors import DatasetNotReady
@@ -148,7 +149,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         options.handler(SparkSession.getActiveSession() or build_session(), options)
-    except (ValueError, DatasetNotReady) as error:
+    except (ValueError, DatasetNotReady, AnalysisException) as error:
         print(error, file=sys.stderr)
         return 1
     return 0

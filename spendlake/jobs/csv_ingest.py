@@ -1,11 +1,13 @@
 """Ingest straight from CSV exports, and the two end-to-end runs that finish with the summary."""
 
 import json
+import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.errors import MissingColumns
+from spendlake.functions.measures import row_count
 from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
 from spendlake.operators import exports
 from spendlake.operators.metrics import summary
@@ -13,10 +15,13 @@ from spendlake.operators.validation import validate
 from spendlake.sources.csv_files import write_csv
 from spendlake.sources.event_table import read_events
 from spendlake.sources.export_files import read_records
+from spendlake.sources.location import Location
 from spendlake.sources.reports import QualityReport
 from spendlake.sources.sample_events import DEFAULT_ROWS, DEFAULT_SEED, sample_events
 from spendlake.workspace import temporary_copy
 
+_LOG = logging.getLogger(__name__)
+
 
 def refusals_path(paths: IngestPaths) -> str:
     """Where the exports that were refused whole are listed, with the columns that they lack."""
@@ -42,10 +47,18 @@ def ingest_records(records: DataFrame, paths: IngestPaths, strict_headers: bool
     with temporary_copy(exports.read_headers(records), "export-headers") as headers:
         if strict_headers:
             _require_complete(headers)
-        write_csv(exports.header_verdicts(headers).where(~F.col("accepted")).drop("accepted"), refusals_path(paths))
+        _report_refusals(headers, refusals_path(paths))
         return ingest(export_batch(records, headers), paths)
 
 
+def _report_refusals(headers: DataFrame, path: str) -> None:
+    count = Observation()
+    refused = exports.header_verdicts(headers).where(~F.col("accepted")).drop("accepted")
+    write_csv(refused.observe(count, row_count("files")), path)
+    if count.get["files"]:
+        _LOG.warning("%d exports lack required columns and were refused; see %s", count.get["files"], path)
+
+
 def _require_complete(headers: DataFrame) -> None:
     if refused := headers.where(~F.col("accepted")).orderBy("export_id").first():
         raise MissingColumns(refused.missing)
@@ -60,8 +73,8 @@ def validate_csv(spark: SparkSession, source: str) -> None:
 
 
 def ingest_csv(spark: SparkSession, source: str, paths: IngestPaths, strict_headers: bool = False) -> QualityReport:
-    """Ingest one CSV file, or all files below a folder in the order of their paths."""
-    return ingest_records(read_records(spark, source), paths, strict_headers)
+    """Ingest all files below a folder in the order of their paths, or one file, whose header must be complete."""
+    return ingest_records(read_records(spark, source), paths, strict_headers or Location.of(spark, source).is_file())
 
 
 def ingest_sample(

@@ -124,7 +124,7 @@ class Merge:
     """How many distinct valid IDs a batch has, what the table held before it and what it adds."""
 
     distinct_ids: int
-    existing: Totals
+    existing: DataFrame
     inserted: Totals
 
 
@@ -135,9 +135,9 @@ def ingest(batch: RawBatch, paths: IngestPaths, allow_empty_table: bool = False)
     written, it stays as it was and no report is written.
     """
     with staged_ingest(batch, paths.table, paths.quarantine) as (screening, merge):
-        if merge.existing.events + merge.inserted.events == 0 and not allow_empty_table:
-            raise NoValidEvents()
         report = _quality_report(screening, merge)
+        if report.records_written == 0 and not allow_empty_table:
+            raise NoValidEvents()
     write_report(batch.rows.sparkSession, report, paths.report)
     return report
 
@@ -164,29 +164,29 @@ def write_quarantine(batch: RawBatch, path: str) -> Screening:
 
 def _stage_unseen(batch: RawBatch, table: str, staged: Location) -> Merge:
     stored = current_events(batch.rows.sparkSession, table)
-    existing = Totals.of(stored)
     distinct, inserted = Observation(), Observation()
     unseen = (
-        spread_by_date(flag_stored(batch.first_copies(), possible_matches(stored, batch.rows, existing.events)))
+        spread_by_date(flag_stored(batch.first_copies(), possible_matches(stored, batch.rows)))
         .observe(distinct, row_count("ids"))
         .where(~F.col(IS_STORED))
         .drop(IS_STORED)
         .observe(inserted, *Totals.aggregates())
     )
     write_date_folders(unseen, staged)
-    return Merge(distinct.get["ids"], existing, Totals(**inserted.get))
+    return Merge(distinct.get["ids"], stored, Totals(**inserted.get))
 
 
 def _quality_report(screening: Screening, merge: Merge) -> QualityReport:
     valid = screening.read - screening.invalid
-    merged = merge.existing + merge.inserted
+    existing = Totals.of(merge.existing)
+    merged = existing + merge.inserted
     return QualityReport(
         records_read=screening.read,
         records_valid=valid,
         records_invalid=screening.invalid,
         records_after_deduplication=merge.distinct_ids,
         duplicates_removed=valid - merge.distinct_ids,
-        records_existing=merge.existing.events,
+        records_existing=existing.events,
         records_inserted=merge.inserted.events,
         records_written=merged.events,
         total_impressions=int(merged.impressions),

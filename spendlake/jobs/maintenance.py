@@ -47,7 +47,9 @@ def refresh_dates(batch: RawBatch, table: str) -> DataFrame:
 
 def _restatements(stored: DataFrame, inserted: DataFrame) -> DataFrame:
     gains = inserted.groupBy(PARTITION_COLUMN).agg(row_count("rows_inserted"), F.sum("cost").alias("cost_inserted"))
-    before = stored.groupBy(PARTITION_COLUMN).agg(row_count("rows"), *sums("cost"))
+    dates = [day for (day,) in gains.select(PARTITION_COLUMN).collect()]
+    restated = stored.where(F.col(PARTITION_COLUMN).isin(dates))
+    before = restated.groupBy(PARTITION_COLUMN).agg(row_count("rows"), *sums("cost"))
     rows_before, cost_before = F.coalesce("rows", F.lit(0)), F.coalesce("cost", F.lit(0.0))
     return gains.join(before, PARTITION_COLUMN, "left").select(
         PARTITION_COLUMN,

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import row_count
+from spendlake.functions.timestamps import utc_date
 from spendlake.jobs.ingest import IngestPaths
+from spendlake.operators.feeds import with_notices
+from spendlake.operators.validation import rejected_rows
 from spendlake.scaling.joins import lookup
-from spendlake.sources.csv_files import read_csv
+from spendlake.sources.csv_files import read_csv, write_csv
 from spendlake.sources.event_table import PARTITION_COLUMN, current_events
 from spendlake.sources.location import Location
 from spendlake.sources.publish import finish_interrupted, retire_partitions
@@ -28,6 +31,12 @@ class RetentionPolicy:
     quarantine_days: int
 
 
+def write_dated_quarantine(raw: DataFrame, deliveries: DataFrame, path: str) -> None:
+    """Replace the quarantine with the invalid rows in one folder per date of receipt, so that they can expire."""
+    rejected = with_notices(rejected_rows(raw), deliveries, "left")
+    write_csv(rejected.withColumn(RECEIVED_DATE, utc_date("received_at")), path, RECEIVED_DATE)
+
+
 def expire(spark: SparkSession, table: str, date_column: str, first_kept: date) -> None:
     """Take the dates before ``first_kept`` out of a table that is partitioned by ``date_column``.
 
@@ -41,7 +50,7 @@ def expire(spark: SparkSession, table: str, date_column: str, first_kept: date)
 
 
 def enforce_retention(spark: SparkSession, paths: IngestPaths, policy: RetentionPolicy, as_of: date) -> DataFrame:
-    """Expire the event table and a quarantine partitioned by ``RECEIVED_DATE``.
+    """Expire the event table and a quarantine that ``write_dated_quarantine`` wrote.
 
     Returns each date's rows before and after, the latter counted from what is really left.
     """

@@ -15,6 +15,7 @@ from spendlake.scaling.joins import lookup
 from spendlake.scaling.quantiles import weighted_quantiles
 from spendlake.scaling.ranking import top_per_group
 from spendlake.schema import CONVERSION, MARKET, METRICS, PLACEMENT
+from spendlake.workspace import checkpoint
 
 _CUBE_DIMENSIONS = ("source", "country", "event_type")
 _QUARTILES = {"p25_cpc": 0.25, "p50_cpc": 0.5, "p75_cpc": 0.75}
@@ -39,11 +40,10 @@ def metrics_cube(events: DataFrame) -> DataFrame:
 
 def top_campaigns_per_market(events: DataFrame, count: int = 3) -> DataFrame:
     """The campaigns that spend most in each channel and country, with their share of that market."""
-    campaigns = with_campaign(events)
-    spenders = campaigns.groupBy(*MARKET, "entity_id").agg(*metric_sums())
+    spenders = checkpoint(with_campaign(events).groupBy(*MARKET, "entity_id").agg(*metric_sums()))
     leaders = top_per_group(spenders, MARKET, [round_money("cost").desc(), "entity_id"], count, "spend_rank")
     return (
-        lookup(leaders, campaigns.groupBy(*MARKET).agg(F.sum("cost").alias("market_cost")), MARKET)
+        lookup(leaders, spenders.groupBy(*MARKET).agg(F.sum("cost").alias("market_cost")), MARKET)
         .withColumns({**rates(), "cost_share": ratio("cost", "market_cost")})
         .select(*MARKET, "spend_rank", "entity_id", *METRICS, "ctr", "cpc", "cost_share")
     )

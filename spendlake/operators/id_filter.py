@@ -12,34 +12,36 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WORDS = tuple(f"word_{index}" for index in range(8))
-_BITS_TO_PICK_A_BIT = 6
 _IDS_PER_BLOCK = 32
+_WORDS = tuple(f"_word_{index}" for index in range(8))
+_BITS_TO_PICK_A_BIT = 6
 
 
-def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("event_id"), blocks)
+def _hashes(blocks: Column) -> dict[str, Column]:
+    event_id = F.col("event_id").cast("string")
+    return {"_block": F.pmod(F.xxhash64(event_id), blocks), "_picks": F.xxhash64(F.lit("bits"), event_id)}
 
 
 def _bits() -> dict[str, Column]:
-    picks = F.xxhash64("event_id", F.lit("bits"))
-    places = (F.shiftrightunsigned(picks, index * _BITS_TO_PICK_A_BIT).bitwiseAND(63) for index in range(len(_WORDS)))
-    one = F.lit(1).cast("bigint")
-    return {word: F.call_function("shiftleft", one, place.cast("int")) for word, place in zip(_WORDS, places)}
+    shifts = range(0, len(_WORDS) * _BITS_TO_PICK_A_BIT, _BITS_TO_PICK_A_BIT)
+    return {word: F.expr(f"1L << int((_picks >>> {shift}) & 63)") for word, shift in zip(_WORDS, shifts)}
 
 
-def build_id_filter(stored: DataFrame) -> DataFrame:
-    """The filter's blocks. Each row also states the number of ``blocks``, which a probe needs."""
-    blocks = F.lit(max(1, math.ceil(stored.count() / _IDS_PER_BLOCK))).cast("bigint")
+def build_id_filter(unique_ids: DataFrame, capacity: int | None = None) -> DataFrame:
+    """The filter, sized for ``capacity`` IDs or for as many as there are. Only hashes are shuffled."""
+    ids = unique_ids.count() if capacity is None else capacity
+    blocks = F.lit(max(1, math.ceil(ids / _IDS_PER_BLOCK))).cast("bigint")
     words = [F.bit_or(bit).alias(word) for word, bit in _bits().items()]
-    return stored.groupBy(_block(blocks).alias("block")).agg(*words).withColumn("blocks", blocks)
+    hashed = unique_ids.withColumns(_hashes(blocks)).repartition("_block")
+    return hashed.groupBy("_block").agg(*words).withColumn("_blocks", blocks)
 
 
-def screen_ids(unique_ids: DataFrame, id_filter: DataFrame) -> DataFrame:
-    """Add ``maybe_stored``. False always means that the ID is new; true calls for the exact check."""
+def screen_ids(rows: DataFrame, id_filter: DataFrame) -> DataFrame:
+    """Add ``maybe_stored``. False always means that the filter lacks the ID; true calls for an exact check."""
     all_bits_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
     return (
-        unique_ids.withColumn("block", _block(id_filter.agg(F.max("blocks")).scalar()))
-        .join(id_filter, "block", "left")
-        .select(*unique_ids.columns, F.coalesce(all_bits_set, F.lit(False)).alias("maybe_stored"))
+        rows.withColumns(_hashes(id_filter.agg(F.max("_blocks")).scalar()))
+        .join(id_filter, "_block", "left")
+        .withColumn("maybe_stored", F.coalesce(all_bits_set, F.lit(False)))
+        .drop("_picks", *id_filter.columns)
     )

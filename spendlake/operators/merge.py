@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.numbers import safe_divide
 from spendlake.functions.timestamps import utc_date
+from spendlake.operators.id_filter import build_id_filter, screen_ids
 from spendlake.scaling.ranking import sorted_with_position, top_per_group
+from spendlake.workspace import checkpoint
 
 IS_STORED = "_is_stored"
 
-# At 8 bytes for each, however long the IDs are, this is 40 MB of hashes.
-MAX_BROADCAST_IDS = 5_000_000
+# However long the IDs are, a broadcast filter takes about 3 bytes for each: 300 MB at this bound.
+MAX_BROADCAST_IDS = 100_000_000
 
 # Thinning a table out pays once it is this large, and only for a batch of at most this share of its size.
 LARGE_TABLE_ROWS = 500_000
-_MAX_BATCH_SHARE = 0.5
+_MAX_BATCH_SHARE = 0.1
 
 
 def keep_first(valid: DataFrame, order: Sequence[Column | str] = ("arrival_id",)) -> DataFrame:
@@ -48,28 +50,37 @@ def enrich(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_date": utc_date("event_timestamp"), **row_rates()})
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame, stored_rows: int | None = None) -> DataFrame:
+def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored events, without most of those whose ID is not in the batch if that is cheap to tell.
 
-    In daily use a batch is tiny beside the table. The hashes of its IDs are then broadcast to the table's
-    scan, which spares a shuffle of every stored ID. A larger batch is simply joined with all of them.
+    In daily use a batch is tiny beside the table. A Bloom filter of its IDs is then broadcast to the
+    table's scan, which spares a shuffle of every stored ID. A larger batch is joined with all of them.
     """
-    stored_rows = stored.count() if stored_rows is None else stored_rows
-    if stored_rows < LARGE_TABLE_ROWS or batch.count() > min(MAX_BROADCAST_IDS, stored_rows * _MAX_BATCH_SHARE):
+    stored_rows = stored.count()
+    if stored_rows < LARGE_TABLE_ROWS:
         return stored
-    hashes = F.broadcast(batch.select(F.xxhash64(F.col("event_id").cast("string")).alias("_id_hash")))
-    return stored.join(hashes, F.xxhash64("event_id") == F.col("_id_hash"), "left_semi")
+    batch_rows = batch.count()
+    if batch_rows > min(MAX_BROADCAST_IDS, stored_rows * _MAX_BATCH_SHARE):
+        return stored
+    batch_filter = checkpoint(build_id_filter(batch.select("event_id").distinct(), batch_rows))
+    return screen_ids(stored, F.broadcast(batch_filter)).where("maybe_stored").drop("maybe_stored")
+
+
+def _ids_of(stored: DataFrame) -> DataFrame:
+    # Spark underrates one column of compressed files many times over, and would broadcast millions of IDs.
+    # A merge join costs the batch nothing, as deduplication has already partitioned and sorted it.
+    return stored.select("event_id").hint("merge")
 
 
 def flag_stored(unique_ids: DataFrame, stored: DataFrame) -> DataFrame:
     """Add ``IS_STORED`` to a frame that has one row per event ID."""
-    marks = stored.select("event_id", F.lit(True).alias(IS_STORED))
+    marks = _ids_of(stored).withColumn(IS_STORED, F.lit(True))
     return unique_ids.join(marks, "event_id", "left").withColumn(IS_STORED, F.col(IS_STORED).isNotNull())
 
 
 def unseen_events(first_copies: DataFrame, stored: DataFrame) -> DataFrame:
     """The events whose ID is not stored under any date. Only the table's ID column is read."""
-    return first_copies.join(stored.select("event_id"), "event_id", "left_anti")
+    return first_copies.join(_ids_of(stored), "event_id", "left_anti")
 
 
 def append_by_name(stored: DataFrame, additions: DataFrame) -> DataFrame:

@@ -46,6 +46,7 @@ def active_campaigns(daily_sketches: DataFrame) -> DataFrame:
 
 def duplicate_rates(raw: DataFrame) -> DataFrame:
     """Estimated distinct IDs per batch and up to each batch. Only sketches are shuffled, never IDs."""
+    # The window sees one sketch per ingest run, however many rows the runs have.
     so_far = Window.orderBy("batch_no")
     return (
         raw.where(is_present(F.col("event_id")))

@@ -11,6 +11,7 @@ SELECT valid.arrival_id, event_id, if(accepted.arrival_id IS NULL, 'stored', 'ra
         CASE WHEN valid.impressions IS DISTINCT FROM accepted.impressions THEN 'impressions' END,
         CASE WHEN valid.clicks IS DISTINCT FROM accepted.clicks THEN 'clicks' END,
         CASE WHEN valid.cost IS DISTINCT FROM accepted.cost THEN 'cost' END,
-        CASE WHEN valid.event_timestamp IS DISTINCT FROM accepted.event_timestamp THEN 'event_timestamp' END) AS changed_fields,
+        CASE WHEN valid.event_timestamp IS DISTINCT FROM accepted.event_timestamp
+            THEN 'event_timestamp' END) AS changed_fields,
     accepted.cost AS accepted_cost, valid.cost AS resent_cost
 FROM valid JOIN accepted USING (event_id) WHERE changed_fields <> ''

@@ -4,7 +4,8 @@ WITH gaps AS (
     FROM stored_events WINDOW alike AS (PARTITION BY content ORDER BY event_timestamp, event_id)
 ),
 chains AS (
-    SELECT *, sum(starts_chain::INT) OVER (PARTITION BY content ORDER BY event_timestamp, event_id) AS chain_no FROM gaps
+    SELECT *, sum(starts_chain::INT) OVER (PARTITION BY content ORDER BY event_timestamp, event_id) AS chain_no
+    FROM gaps
 )
 SELECT event_id, first(event_id) OVER in_chain AS first_event_id,
     (epoch_us(event_timestamp) - first(epoch_us(event_timestamp)) OVER in_chain) / 1e6 AS delay_seconds, cost

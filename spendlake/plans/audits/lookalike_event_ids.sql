@@ -1,6 +1,7 @@
 -- uses: raw_input, checking
 WITH ids AS (
-    SELECT event_id, translate(trim(event_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lowered
+    SELECT event_id, translate(trim(event_id, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        AS lowered
     FROM (SELECT event_id FROM stored_events UNION SELECT event_id FROM valid)
 )
 SELECT event_id,

@@ -11,5 +11,6 @@ grouped AS (
     SELECT file_id, min(reached) AS group_file_id, count(*) AS group_files FROM reachable GROUP BY file_id
 )
 SELECT grouped.*, group_events FROM grouped JOIN (
-    SELECT group_file_id, count(DISTINCT event_id) AS group_events FROM grouped LEFT JOIN members USING (file_id) GROUP BY ALL
+    SELECT group_file_id, count(DISTINCT event_id) AS group_events FROM grouped LEFT JOIN members USING (file_id)
+    GROUP BY ALL
 ) USING (group_file_id)

@@ -5,17 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.timestamps import utc_date
 from spendlake.jobs.backlog import batch_numbers
 from spendlake.jobs.ingest import ingest
 from spendlake.jobs.maintenance import apply_corrections, refresh_dates
-from spendlake.jobs.retention import RECEIVED_DATE, RetentionPolicy, enforce_retention
+from spendlake.jobs.retention import RetentionPolicy, enforce_retention, write_dated_quarantine
 from spendlake.jobs.rollup import DailyRollup
-from spendlake.operators.feeds import with_notices
 from spendlake.operators.integrity import integrity_findings
-from spendlake.operators.validation import rejected_rows
 from spendlake.plans.working_copies import lake_with_history, raw_batch
-from spendlake.sources.csv_files import write_csv
 from spendlake.sources.dataset import deliveries, raw_events, stored_events
 from spendlake.sources.event_table import current_events
 from spendlake.workspace import new_work_folder
@@ -48,8 +44,7 @@ def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def retention_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expire events after 90 days and quarantined rows after 30, as of 2026-05-25, and account for it."""
     paths = lake_with_history(spark, data_dir)
-    rejected = with_notices(rejected_rows(raw_events(spark, data_dir)), deliveries(spark, data_dir), "left")
-    write_csv(rejected.withColumn(RECEIVED_DATE, utc_date("received_at")), paths.quarantine, RECEIVED_DATE)
+    write_dated_quarantine(raw_events(spark, data_dir), deliveries(spark, data_dir), paths.quarantine)
     return enforce_retention(spark, paths, RetentionPolicy(event_days=90, quarantine_days=30), date(2026, 5, 25))
 
 

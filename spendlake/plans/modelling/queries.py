@@ -76,9 +76,10 @@ def missing_cost_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_source_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely channel for events without one, and for all later events as a check."""
-    earlier, later = _earlier_and_later(spark, data_dir)
-    unseen = later.unionByName(earlier.where(F.col("source").isNull()))
-    return ChannelClassifier.train(earlier).predict(unseen).select("event_id", "source", "predicted_source")
+    events = stored_events(spark, data_dir)
+    is_training = event_rates.happened_before(FIRST_SCORED_DATE) & F.col("source").isNotNull()
+    classifier = ChannelClassifier.train(events.where(is_training))
+    return classifier.predict(events.where(~is_training)).select("event_id", "source", "predicted_source")
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT entity_id, source, sum(impressions) AS impressions, sum(clicks) AS clicks, sum(clicks) / sum(impressions) AS ctr
+    SELECT entity_id, source, sum(impressions) AS impressions, sum(clicks) AS clicks, sum(clicks) / sum(impressions)
+        AS ctr
     FROM stored_events GROUP BY entity_id, source HAVING sum(impressions) > 0
 )
 SELECT *, avg(ctr) OVER channel AS prior_ctr,

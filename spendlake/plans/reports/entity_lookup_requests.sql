@@ -5,7 +5,8 @@ WITH requests AS (
 answers AS (
     SELECT request_id,
         row_number() OVER (
-            PARTITION BY request_id ORDER BY total_cost DESC, placements.entity_id NULLS LAST, placements.source NULLS LAST
+            PARTITION BY request_id ORDER BY total_cost DESC, placements.entity_id NULLS LAST,
+                placements.source NULLS LAST
         )::INT AS spend_rank,
         'ok' AS status, placements.*
     FROM requests JOIN placements

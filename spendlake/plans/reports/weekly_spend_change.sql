@@ -6,5 +6,6 @@ WITH weeks AS (
 SELECT entity_id, week_start, coalesce(cents, 0) AS cost_cents, coalesce(earlier, 0) AS previous_cost_cents,
     cost_cents - previous_cost_cents AS change_cents,
     row_number() OVER (PARTITION BY week_start ORDER BY abs(change_cents) DESC, entity_id) AS mover_rank
-FROM weeks FULL JOIN (SELECT entity_id, week_start + 7 AS week_start, cents AS earlier FROM weeks) USING (entity_id, week_start)
+FROM weeks FULL JOIN (SELECT entity_id, week_start + 7 AS week_start, cents AS earlier FROM weeks)
+    USING (entity_id, week_start)
 WHERE week_start <= (SELECT max(week_start) FROM weeks)

@@ -1,6 +1,7 @@
 present AS (
     SELECT * EXCLUDE (event_id, entity_id, source, event_type, country, impressions, clicks, cost, event_timestamp),
-        CASE WHEN NOT list_contains(missing_tokens, COLUMNS('^(event_.*|entity_id|source|country|impressions|clicks|cost)$'))
+        CASE WHEN NOT list_contains(missing_tokens,
+            COLUMNS('^(event_.*|entity_id|source|country|impressions|clicks|cost)$'))
             THEN COLUMNS('^(event_.*|entity_id|source|country|impressions|clicks|cost)$') END AS '\1'
     FROM (
         SELECT *, ['', 'NA', 'N/A', 'n/a', '<NA>', '#NA', '#N/A', '#N/A N/A', 'NULL', 'null', 'None',
@@ -25,13 +26,15 @@ typed AS (
                 WHEN part.gap = 'T' OR part.fraction <> '' OR part.zone <> '' THEN NULL
                 WHEN regexp_full_match(part.day, '\d{8}') THEN try_strptime(part.day, '%Y%m%d')
                 WHEN regexp_full_match(part.day, '\d{4}/\d\d?/\d\d?') THEN try_strptime(part.day, '%Y/%m/%d')
-                WHEN regexp_full_match(part.day, '\d\d?/\d\d?/\d{4}') THEN try_strptime(part.day, ['%m/%d/%Y', '%d/%m/%Y'])
+                WHEN regexp_full_match(part.day, '\d\d?/\d\d?/\d{4}')
+                    THEN try_strptime(part.day, ['%m/%d/%Y', '%d/%m/%Y'])
                 WHEN regexp_full_match(part.day, '[A-Za-z]{3} \d\d?, \d{4}') THEN try_strptime(part.day, '%b %d, %Y')
                 WHEN regexp_full_match(part.day, '\d\d? [A-Za-z]{3} \d{4}') THEN try_strptime(part.day, '%d %b %Y')
             END
             + to_hours(('0' || part.hours)::INT) + to_minutes(('0' || part.minutes)::INT)
             + to_seconds(('0' || part.seconds)::INT) + to_microseconds(rpad(part.fraction, 6, '0')::INT)
-            - to_minutes(if(part.zone[1] = '-', -1, 1) * (('0' || part.zone[2:3])::INT * 60 + ('0' || part.zone[5:6])::INT))
+            - to_minutes(if(part.zone[1] = '-', -1,
+                1) * (('0' || part.zone[2:3])::INT * 60 + ('0' || part.zone[5:6])::INT))
         ) AS event_timestamp
     FROM time_parts
 ),

@@ -6,6 +6,7 @@ overview AS (
         round(coalesce(sum(cost), 0), 2) AS total_cost,
         coalesce(total_clicks / nullif(total_impressions, 0), 0) AS overall_ctr,
         coalesce(total_cost / nullif(total_clicks, 0), 0) AS overall_cpc,
-        (SELECT source FROM merged GROUP BY source ORDER BY sum(cost) DESC, source NULLS LAST LIMIT 1) AS top_source_by_cost
+        (SELECT source FROM merged GROUP BY source ORDER BY sum(cost) DESC, source NULLS LAST LIMIT 1)
+            AS top_source_by_cost
     FROM merged
 )

@@ -13,7 +13,9 @@ table_totals AS (
     SELECT trunc(sum(impressions))::BIGINT AS total_impressions,
         trunc(sum(clicks))::BIGINT AS total_clicks,
         round(sum(cost), 2) AS total_cost,
-        replace(strftime(timezone('UTC', min(event_timestamp)), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS min_event_timestamp,
-        replace(strftime(timezone('UTC', max(event_timestamp)), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '') AS max_event_timestamp
+        replace(strftime(timezone('UTC', min(event_timestamp)), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '')
+            AS min_event_timestamp,
+        replace(strftime(timezone('UTC', max(event_timestamp)), '%Y-%m-%dT%H:%M:%S.%f+00:00'), '.000000', '')
+            AS max_event_timestamp
     FROM merged
 )

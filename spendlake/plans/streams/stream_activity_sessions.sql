@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM stored_events WHERE entity_id IS NOT NULL WINDOW in_time AS (PARTITION BY entity_id ORDER BY event_timestamp)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY entity_id ORDER BY event_timestamp) AS session_no FROM gaps
+    SELECT *, count(*) FILTER (after_silence) OVER (PARTITION BY entity_id ORDER BY event_timestamp) AS session_no
+    FROM gaps
 )
 SELECT entity_id, min(event_timestamp) AS session_start, max(event_timestamp) AS session_end,
     count(*) AS events, sum(clicks) AS clicks, sum(cost) AS cost

@@ -1,5 +1,7 @@
 """Column names and types of advertising events."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 DIMENSIONS = ("entity_id", "source", "event_type", "country")
 METRICS = ("impressions", "clicks", "cost")
 
@@ -25,3 +27,8 @@ STORED_EVENTS_SCHEMA = """
     event_id string, entity_id string, source string, event_type string, country string,
     impressions double, clicks double, cost double, event_timestamp timestamp, creative string
 """
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame. The limit lets the optimizer see that, and drop the joins that use it."""
+    return spark.createDataFrame([], schema).limit(0)

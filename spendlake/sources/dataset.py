@@ -11,7 +11,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def raw_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unchecked export rows. Their schema is taken from the files, so an absent column is noticed."""
+    """Unchecked export rows: the nine event fields as text, any extra columns, and where each row came from.
+
+    ``arrival_id`` is unique and gives the order of arrival, ``batch_no`` the ingest run and ``file_id`` the
+    export. The schema is taken from the files, so an absent column is noticed.
+    """
     return spark.read.parquet(table_path(data_dir, "raw_events"))
 
 

@@ -8,14 +8,13 @@ from spendlake.errors import DatasetNotReady
 from spendlake.functions.measures import row_count
 from spendlake.functions.numbers import floor_divide
 from spendlake.functions.timestamps import parse_timestamp
-from spendlake.schema import DIMENSIONS, METRICS, TABLE_COLUMNS, TABLE_SCHEMA
+from spendlake.schema import DIMENSIONS, METRICS, TABLE_COLUMNS, TABLE_SCHEMA, no_rows
 from spendlake.sources.location import Location
 from spendlake.sources.publish import finish_interrupted, replacing
 
 PARTITION_COLUMN = "event_date"
 DATA_FILES = "*.parquet"
 
-_NO_FILES_CONDITIONS = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 _NANOS_PER_MICRO = 1_000
 
 
@@ -26,15 +25,18 @@ def read_events(spark: SparkSession, path: str, all_columns: bool = False) -> Da
     ``all_columns``, every file's footer is read, to find extra columns that only some files have.
     Raises ``DatasetNotReady`` when there are no data files; any other failure is passed on as it is.
     """
+    location = Location.of(spark, path)
+    if not location.exists():
+        raise DatasetNotReady(path)
     options = {
         "pathGlobFilter": DATA_FILES,
         "mergeSchema": all_columns,
-        "recursiveFileLookup": not _has_only_date_folders(Location.of(spark, path)),
+        "recursiveFileLookup": not _has_only_date_folders(location),
     }
     try:
         return _with_table_types(spark.read.options(**options).parquet(path))
     except AnalysisException as error:
-        if error.getCondition() in _NO_FILES_CONDITIONS:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise DatasetNotReady(path) from error
         if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
             raise
@@ -71,8 +73,9 @@ def current_events(spark: SparkSession, path: str, *extra_text_columns: str) ->
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path`` with a known schema; no rows if it has not been written yet."""
-    paths = [path] if Location.of(spark, path).exists() else []
-    return spark.read.schema(schema).option("pathGlobFilter", DATA_FILES).parquet(*paths)
+    if not Location.of(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).option("pathGlobFilter", DATA_FILES).parquet(path)
 
 
 def spread_by_date(events: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._path)
 

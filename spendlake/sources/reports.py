@@ -5,6 +5,7 @@ from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.schema import no_rows
 from spendlake.sources.location import Location
 from spendlake.sources.publish import replacing
 
@@ -41,8 +42,12 @@ def write_report(spark: SparkSession, report: QualityReport, path: str) -> None:
 
 
 def read_reports(spark: SparkSession, path: str, *folder_columns: str) -> DataFrame:
-    """One row per report in the file or folder; none if nothing has been reported there."""
+    """One row per report in the file or folder; none if nothing has been reported there.
+
+    ``folder_columns`` declares the columns that subfolder names hold, such as "batch_no int".
+    """
     columns = [f"{field.name} {_SPARK_TYPES[field.type]}" for field in fields(QualityReport)]
     schema = ", ".join([*columns, *folder_columns])
-    paths = [path] if Location.of(spark, path).exists() else []
-    return spark.read.schema(schema).json(paths, multiLine=True)
+    if not Location.of(spark, path).exists():
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).json(path, multiLine=True)

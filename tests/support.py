@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlake.schema import EVENT_FIELDS, METRICS, STORED_EVENTS_SCHEMA
+from spendlake.schema import EVENT_FIELDS, METRICS, STORED_EVENTS_SCHEMA, no_rows
 
 HEADER = ",".join(EVENT_FIELDS)
 TABLES = ("raw_events", "stored_events", "export_lines", "deliveries", "lookup_requests")
@@ -61,7 +61,7 @@ def event_frame(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
 
 def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
     """Rows, given as tuples or dictionaries, handed to Spark through Arrow so that no Python task runs."""
-    fields = spark.createDataFrame([], schema).limit(0).toArrow().schema
+    fields = no_rows(spark, schema).toArrow().schema
     records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, fields))
 

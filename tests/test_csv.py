@@ -24,7 +24,7 @@ def landing(tmp_path, **files: str) -> str:
     return str(folder)
 
 
-def test_each_file_is_read_by_its_own_header(spark, tmp_path, paths):
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, paths, caplog):
     source = landing(
         tmp_path,
         a=f'\ufeff{HEADER},note\r\n001,{REST},"two\r\nlines"\r\n\r\nlong,{REST},x,\r\nshort,{REST}',
@@ -46,6 +46,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, paths):
     ) == [("long", "4", "malformed row")]
     ((file, missing),) = values(read_csv(spark, refusals_path(paths)), "export_id", "missing_columns")
     assert file.endswith("/c.csv") and missing == "cost,country"
+    assert "1 exports lack required columns" in caplog.text
 
 
 def test_compressed_exports_are_read(spark, tmp_path, paths):
@@ -58,6 +59,8 @@ def test_strict_headers_fail_the_batch_before_anything_is_written(spark, tmp_pat
     source = landing(tmp_path, good=f"{HEADER}\na,{REST}\n", lacking=HEADER.replace(",cost", ""))
     with pytest.raises(MissingColumns, match=r"\['cost'\]"):
         ingest_csv(spark, source, paths, strict_headers=True)
+    with pytest.raises(MissingColumns):
+        ingest_csv(spark, f"{source}/lacking.csv", paths)
     assert not files_below(tmp_path / "lake")
 
 
