@@ -9,8 +9,10 @@ where Spark counts every task once even if executors are lost and earlier stages
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime, timedelta
+from itertools import permutations
+from pathlib import PurePosixPath
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -37,8 +39,14 @@ class IngestPaths:
     quarantine: str
     report: str
 
+    def __post_init__(self):
+        for one, other in permutations(astuple(self), 2):
+            if PurePosixPath(one).is_relative_to(other):
+                raise ValueError(f"{one} must not lie within {other}, since each is replaced or read as a whole")
+
     @classmethod
     def under(cls, folder: str) -> Self:
+        """The three outputs side by side in one folder."""
         return cls(f"{folder}/events", f"{folder}/quarantine", f"{folder}/quality-report.json")
 
 
@@ -59,6 +67,7 @@ class RawBatch:
         require_columns(self.rows)
 
     def valid_rows(self) -> DataFrame:
+        """The well-formed rows that break no rule, typed, with their repeats."""
         well_formed = self.rows if self.malformed is None else self.rows.where(~self.malformed)
         return valid_rows(well_formed.drop("rejection_reason"))
 

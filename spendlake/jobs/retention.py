@@ -67,6 +67,8 @@ def enforce_retention(spark: SparkSession, paths: IngestPaths, policy: Retention
             .agg(row_count(name))
         )
 
+    for path in (paths.table, paths.quarantine):
+        finish_interrupted(spark, path)
     before = checkpoint(census("rows_before"))
     expire(spark, paths.table, PARTITION_COLUMN, as_of - timedelta(policy.event_days))
     expire(spark, paths.quarantine, RECEIVED_DATE, as_of - timedelta(policy.quarantine_days))

@@ -16,7 +16,7 @@ from spendlake.functions.measures import sums
 from spendlake.functions.numbers import constant_array, safe_divide
 from spendlake.scaling.joins import lookup
 from spendlake.schema import MARKET
-from spendlake.workspace import checkpoint
+from spendlake.workspace import checkpoint, materialize
 
 MAX_MARKETS_IN_MEMORY = 50_000
 
@@ -75,7 +75,7 @@ def _fit_with_joins(cells: DataFrame) -> DataFrame:
     allowed = F.greatest(F.col("clicks") * RELATIVE_TOLERANCE, F.lit(ABSOLUTE_TOLERANCE))
     for _ in range(_MAX_PASSES):
         for dimension in _DIMENSIONS:
-            cells = checkpoint(_rescaled(cells, dimension))
+            cells = materialize(_rescaled(cells, dimension), "factor-cells")
         if _per_value(cells).where(F.abs(F.col("fitted") - F.col("clicks")) > allowed).isEmpty():
             return cells
     raise ArithmeticError(f"The factors did not settle in {_MAX_PASSES} passes")

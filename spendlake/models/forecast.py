@@ -4,6 +4,7 @@ A forecast is the campaign's recent level times its weekend or weekday habit. Bo
 which one-day cost spikes do not move. A campaign that has gone unusually quiet is taken to be paused.
 """
 
+import calendar
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -29,49 +30,14 @@ _HABIT_RANGE = 2.0
 
 def forecast_spend(events: DataFrame, start: date, days: int = 7) -> DataFrame:
     """``forecast_cost`` for each date from ``start`` and each campaign active in the four weeks before."""
-    history = campaign_days(between_dates(events, start - timedelta(HISTORY_DAYS), start - timedelta(1)))
-    age = F.datediff(F.lit(start), "event_date")
-    spend = F.col("spend")
-
-    def is_weekend(day: Column) -> Column:
-        return F.weekday(day) >= 5
-
-    def habit_on(day: Column) -> Column:
-        return F.when(is_weekend(day), F.col("weekend_ratio")).otherwise(1.0)
-
-    def day_of(days_ago: Column) -> Column:
-        return F.struct(
-            F.date_sub(F.lit(start), days_ago).alias("date"), F.coalesce(spend[days_ago], F.lit(0.0)).alias("cost")
-        )
-
-    # Latest day first, back to the campaign's first active day in the history.
-    series = (
-        history.groupBy("entity_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct(age, "cost"))).alias("spend"),
-            (F.min(age) - 1).alias("quiet_days"),
-            F.max(age).alias("span"),
-        )
-        .withColumn("days", F.transform(F.sequence(F.lit(1), "span"), day_of))
-    )
-    weekends = array_median(F.filter("days", lambda day: is_weekend(day["date"]) & (day["cost"] > 0))["cost"])
-    weekdays = array_median(F.filter("days", lambda day: ~is_weekend(day["date"]) & (day["cost"] > 0))["cost"])
-    own_ratio = F.coalesce(weekends / weekdays, F.lit(1.0))
-    ratio = F.least(F.greatest(own_ratio, F.lit(1 / _HABIT_RANGE)), F.lit(_HABIT_RANGE)) ** _HABIT_TRUST
-    series = with_columns_once(series, {"weekend_ratio": ratio})
-
-    levelled = F.transform("days", lambda day: day["cost"] / habit_on(day["date"]))
-    level = sum(array_median(F.slice("levelled", 1, span)) for span in _LEVEL_SPANS) / len(_LEVEL_SPANS)
-    activity = F.size(spend) / (F.col("span") - F.col("quiet_days") + 1)
-    is_paused = (1 - activity) ** F.col("quiet_days") < _PAUSE_CHANCE
     dates = F.sequence(F.lit(start), F.lit(start + timedelta(days - 1)))
     return (
-        series.withColumn("levelled", levelled)
-        .withColumn("level", F.when(is_paused, 0.0).otherwise(level))
+        with_columns_once(_recent_days(events, start), {"weekend_ratio": _weekend_ratio()})
+        .withColumn("levelled", F.transform("days", lambda day: day["cost"] / _habit_on(day["date"])))
+        .withColumn("level", F.when(_is_paused(), 0.0).otherwise(_level()))
         .withColumn("forecast_date", F.explode(dates))
-        .select(
-            "entity_id", "forecast_date", (F.col("level") * habit_on(F.col("forecast_date"))).alias("forecast_cost")
-        )
+        .withColumn("forecast_cost", F.col("level") * _habit_on(F.col("forecast_date")))
+        .select("entity_id", "forecast_date", "forecast_cost")
     )
 
 
@@ -85,3 +51,48 @@ def backtest_spend(events: DataFrame, start: date, days: int = 7) -> DataFrame:
         .join(actuals, ["entity_id", "forecast_date"], "left")
         .fillna({"actual_cost": 0.0})
     )
+
+
+def _recent_days(events: DataFrame, start: date) -> DataFrame:
+    """Per campaign, the cost of all ``days`` from the latest back to its first active one in the history."""
+    age = F.datediff(F.lit(start), "event_date")
+
+    def day_of(days_ago: Column) -> Column:
+        cost = F.coalesce(F.col("cost_by_age")[days_ago], F.lit(0.0))
+        return F.struct(F.date_sub(F.lit(start), days_ago).alias("date"), cost.alias("cost"))
+
+    return (
+        campaign_days(between_dates(events, start - timedelta(HISTORY_DAYS), start - timedelta(1)))
+        .groupBy("entity_id")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct(age, "cost"))).alias("cost_by_age"),
+            (F.min(age) - 1).alias("quiet_days"),
+            F.max(age).alias("span"),
+        )
+        .withColumn("days", F.transform(F.sequence(F.lit(1), "span"), day_of))
+    )
+
+
+def _is_weekend(day: Column) -> Column:
+    return F.weekday(day) >= calendar.SATURDAY
+
+
+def _weekend_ratio() -> Column:
+    active = F.filter("days", lambda day: day["cost"] > 0)
+    weekends = array_median(F.filter(active, lambda day: _is_weekend(day["date"]))["cost"])
+    weekdays = array_median(F.filter(active, lambda day: ~_is_weekend(day["date"]))["cost"])
+    observed = F.coalesce(weekends / weekdays, F.lit(1.0))
+    return F.least(F.greatest(observed, F.lit(1 / _HABIT_RANGE)), F.lit(_HABIT_RANGE)) ** _HABIT_TRUST
+
+
+def _habit_on(day: Column) -> Column:
+    return F.when(_is_weekend(day), F.col("weekend_ratio")).otherwise(1.0)
+
+
+def _level() -> Column:
+    return sum(array_median(F.slice("levelled", 1, span)) for span in _LEVEL_SPANS) / len(_LEVEL_SPANS)
+
+
+def _is_paused() -> Column:
+    activity = F.size("cost_by_age") / (F.col("span") - F.col("quiet_days") + 1)
+    return (1 - activity) ** F.col("quiet_days") < _PAUSE_CHANCE

@@ -159,13 +159,17 @@ def _search_elsewhere(at_home: DataFrame, candidates: DataFrame, shards: np.ndar
                     held = pd.concat([held, part]) if held_place == (cell, shard) else part
                     held_place = (cell, shard)
                 elif held_place == (cell, shard):
-                    yield best_matches(part, held, count)[["entity_id", "peers", "similarities"]]
+                    found = best_matches(part, held, count)
+                    gains = np.stack(found["similarities"]).max(axis=1) > found["worst_at_home"]
+                    yield found.loc[gains, ["entity_id", "peers", "similarities"]]
 
     residents = candidates.withColumns({"shard": _own_shard(shards), "is_visitor": F.lit(False)})
     visitors = (
-        at_home.select("entity_id", "markets", "weights", F.explode("visits").alias("cell"))
+        at_home.withColumn("worst_at_home", F.array_min("similarities"))
+        .select("entity_id", "markets", "weights", "worst_at_home", F.explode("visits").alias("cell"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), _shard_count(shards) - 1)))
         .withColumn("is_visitor", F.lit(True))
     )
-    lined_up = residents.unionByName(visitors).repartition("cell", "shard").sortWithinPartitions(place)
+    everyone = residents.unionByName(visitors, allowMissingColumns=True)
+    lined_up = everyone.repartition("cell", "shard").sortWithinPartitions(place)
     return lined_up.mapInPandas(search, f"entity_id string, {_MATCHES}")

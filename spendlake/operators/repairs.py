@@ -19,8 +19,6 @@ from spendlake.workspace import checkpoint
 
 REPAIR_WINDOW = timedelta(weeks=1)
 
-_REJECTED_ROW = ["arrival_id", "event_id", "received_at"]
-
 
 def first_repairs(rows: DataFrame, window: timedelta = REPAIR_WINDOW) -> DataFrame:
     """For each invalid row, the first later valid row of its ID that was received within ``window``.

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.scaling.joins import lookup
-from spendlake.workspace import checkpoint
+from spendlake.workspace import materialize
+
+_MAX_NODES_IN_MEMORY = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,14 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = checkpoint(_shortcut_within_batches(links))
+    links = materialize(_shortcut_within_tasks(links), "links")
     while not _is_forest_of_stars(links):
-        links = checkpoint(_shortcut_within_batches(_small_star(_large_star(links))))
+        links = materialize(_shortcut_within_tasks(_small_star(_large_star(links))), "links")
     return links
 
 
-def _shortcut_within_batches(links: DataFrame) -> DataFrame:
-    """Point each node at the lowest one it reaches within its Arrow batch, which saves whole passes."""
+def _shortcut_within_tasks(links: DataFrame) -> DataFrame:
+    """Point each node at the lowest one it reaches through one task's links, which saves whole passes."""
 
     def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parents: dict[int, int] = {}
@@ -39,16 +41,21 @@ def _shortcut_within_batches(links: DataFrame) -> DataFrame:
                 node = parents[node]
             return node
 
-        for batch in batches:
+        def flush() -> pa.RecordBatch:
+            ends = list(parents), [root_of(node) for node in parents]
             parents.clear()
-            for ends in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(root_of, ends))
+            return pa.record_batch([pa.array(end, pa.int64()) for end in ends], ["node", "root"])
+
+        for batch in batches:
+            for link in zip(*batch.to_pydict().values()):
+                low, high = sorted(map(root_of, link))
                 if low != high:
                     parents[high] = low
-            nodes = list(parents)
-            yield pa.record_batch([nodes, [root_of(node) for node in nodes]], schema=batch.schema)
+            if len(parents) >= _MAX_NODES_IN_MEMORY:
+                yield flush()
+        yield flush()
 
-    return links.mapInArrow(shortcut, links.schema)
+    return links.hint("rebalance", "root").mapInArrow(shortcut, "node bigint, root bigint")
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from spendlake.functions.numbers import floor_divide
 from spendlake.functions.timestamps import parse_timestamp
 from spendlake.schema import DIMENSIONS, METRICS, TABLE_COLUMNS, TABLE_SCHEMA, no_rows
 from spendlake.sources.location import Location
-from spendlake.sources.publish import finish_interrupted, replacing
+from spendlake.sources.publish import replacing
 
 PARTITION_COLUMN = "event_date"
 DATA_FILES = "*.parquet"
@@ -65,8 +65,7 @@ def _has_only_date_folders(table: Location) -> bool:
 
 
 def current_events(spark: SparkSession, path: str, *extra_text_columns: str) -> DataFrame:
-    """The table as its writer sees it: no footer is read for the schema, and no table means no rows."""
-    finish_interrupted(spark, path)
+    """A table that this library wrote. No footer is read for the schema, and no table means no rows."""
     schema = ", ".join([TABLE_SCHEMA, *(f"{name} string" for name in extra_text_columns)])
     return read_or_empty(spark, path, schema).select(*TABLE_COLUMNS, *extra_text_columns)
 

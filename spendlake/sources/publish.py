@@ -72,7 +72,11 @@ def appending(spark: SparkSession, path: str) -> Iterator[Location]:
 
 
 def finish_interrupted(spark: SparkSession, path: str) -> None:
-    """Complete a swap that a dead process began. Writers call this before they read ``path``."""
+    """Complete a swap that a dead process began.
+
+    Entering any of the blocks above does this too. A writer that reads ``path`` earlier must call it itself.
+    A reader must not: it would get in the way of a swap that is still going on.
+    """
     _finish_interrupted(Location.of(spark, path))
 
 

@@ -61,10 +61,11 @@ class ResultTable:
     partition: str
 
     def read(self) -> DataFrame:
-        finish_interrupted(self.spark, self.path)
+        """The rows as of the last increment."""
         return read_or_empty(self.spark, self.path, self.schema)
 
     def has_applied(self, increment: int | str) -> bool:
+        """Whether the increment is in. Only for the writer: it first completes a swap that was cut off."""
         finish_interrupted(self.spark, self.path)
         return (Location.of(self.spark, self.path) / self._marker(increment)).exists()
 

@@ -62,6 +62,7 @@ class StreamQualityAlerts(StreamJob):
         )
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        # Even a repeated increment is read in full, because reading it is what commits Spark's state.
         with cached(rows) as changed:
 
             def with_changes(alerts: DataFrame) -> DataFrame:
@@ -92,6 +93,8 @@ class StreamRepairTracking(StreamJob):
         self._rejections = ResultTable(spark, f"{folder}/rejections", schema, "matched_in")
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        if self._rejections.has_applied(increment):
+            return
         columns = ["arrival_id", "event_id", "received_at", "is_valid"]
         arrived = with_notices(checked_rows(rows).where(F.col("event_id").isNotNull()), self._deliveries)
         waiting = self._rejections.read().where(F.col("matched_in") == _STILL_OPEN).withColumn("is_valid", F.lit(False))

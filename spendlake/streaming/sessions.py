@@ -30,6 +30,8 @@ class StreamSessions(StreamJob):
         self._sessions = ResultTable(spark, f"{folder}/sessions", _SCHEMA, "closing_week")
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        if self._sessions.has_applied(increment):
+            return
         (first_week,) = rows.agg(week_start(utc_date(F.min("event_timestamp")))).first()
         reopened = self._sessions.partitions_of(self._sessions.read().where(F.col("closing_week") >= first_week))
         closes_at = F.timestamp_micros(F.unix_micros("session_end") + self._gap // timedelta(microseconds=1))

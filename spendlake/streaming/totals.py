@@ -76,6 +76,8 @@ class StreamSpendMilestones(StreamJob):
         )
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        if self._spend.has_applied(increment):
+            return
         events = with_campaign(accept_new_events(rows, increment, f"{self.folder}/accepted"))
         # Notifications go first, while the spend table still holds the figures from before this increment.
         reached = reached_milestones(events, self._spend.read())

@@ -40,7 +40,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: later steps can prune columns and Spark knows the true size."""
+    """Like ``checkpoint``, but as Parquet: later steps can prune columns and Spark knows the true size.
+
+    Loops must use this. A checkpoint inherits its plan's size estimate, which every join multiplies, until
+    planning does little but arithmetic on numbers with millions of digits.
+    """
     return written_to(rows, new_work_folder(rows.sparkSession, label))
 
 

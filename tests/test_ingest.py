@@ -10,7 +10,7 @@ import pytest
 from spendlake.errors import MissingColumns, NoValidEvents
 from spendlake.jobs import ingest as ingest_module
 from spendlake.jobs.backlog import backlog_reports, ingest_backlog
-from spendlake.jobs.ingest import RawBatch, ingest
+from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
 from spendlake.operators import merge
 from spendlake.sources.csv_files import read_csv
 from spendlake.sources.event_table import read_events
@@ -115,6 +115,11 @@ def test_absent_columns_fail_before_anything_is_written(spark, paths, tmp_path):
     assert not files_below(tmp_path)
 
 
+def test_outputs_must_not_contain_each_other():
+    with pytest.raises(ValueError, match="must not lie within"):
+        IngestPaths(table="lake/events", quarantine="lake/", report="report.json")
+
+
 def test_the_quarantine_is_replaced_by_a_bare_header_when_nothing_is_rejected(spark, paths):
     run(spark, paths, {}, {"cost": -1})
     run(spark, paths, {})

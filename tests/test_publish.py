@@ -12,6 +12,7 @@ from spendlake.sources.publish import (
     replacing,
     replacing_partitions,
 )
+from spendlake.sources.result_tables import ResultTable
 
 OLD = {"day=1/a": "old 1", "day=2/a": "old 2", "day=3/a": "old 3"}
 STAGED = {"day=2/b": "new 2", "day=4/b": "new 4"}
@@ -78,6 +79,18 @@ def test_a_swap_cut_off_at_any_move_is_completed_by_the_next_writer(spark, tmp_p
         assert texts(table) == (OUTCOMES[way] if number else OLD)
 
 
+def test_only_the_writer_of_a_result_table_completes_its_swap(spark, tmp_path, monkeypatch):
+    table = ResultTable(spark, str(tmp_path / "totals"), "amount bigint, day int", "day")
+    amounts = spark.range(1).selectExpr("1 AS day", "5L AS amount")
+    table.add_to_totals(0, amounts, [])
+    with monkeypatch.context() as patch, pytest.raises(ProcessDeath):
+        break_move(patch, 1, ProcessDeath)
+        table.add_to_totals(1, amounts, [])
+    assert table.read().first().amount == 5
+    table.add_to_totals(1, amounts, [])
+    assert table.read().first().amount == 10
+
+
 @pytest.mark.parametrize("way", OUTCOMES)
 def test_a_failed_write_publishes_nothing(spark, tmp_path, way):
     with pytest.raises(RuntimeError), way(spark, str(tmp_path / "table")) as staged:

@@ -112,3 +112,10 @@ def test_components_of_long_chains_and_a_hub(spark, as_on_a_cluster):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         found = dict(values(connected_components(rows), "node", "root"))
     assert found == {node: min(nodes) for nodes in [*groups, range(500, 1_000)] for node in nodes if node != min(nodes)}
+
+
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark, as_on_a_cluster):
+    chain = spark.range(3_000).select(F.xxhash64("id"), F.xxhash64(F.col("id") + 1))
+    components = connected_components(chain)
+    assert values(components.groupBy("root").count(), "count") == [(3_000,)]
+    assert components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**7
