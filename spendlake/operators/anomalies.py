@@ -11,6 +11,7 @@ from spendlake.scaling.groups import OrderedGroups
 from spendlake.scaling.joins import lookup
 from spendlake.scaling.quantiles import weighted_quantiles
 from spendlake.schema import DIMENSIONS, MARKET, METRICS
+from spendlake.workspace import materialize
 
 
 def double_counted(events: DataFrame, max_gap_seconds: float = 10) -> DataFrame:
@@ -64,4 +65,4 @@ def cpc_outliers(events: DataFrame, max_multiple: float = 8, min_events: int = 2
     )
     medians = weighted_quantiles(priced, MARKET, F.col("cpc"), F.lit(1), {"market_median_cpc": 0.5})
     markets = medians.where((F.col("row_count") >= min_events) & (median > 0)).select(*MARKET, median)
-    return lookup(priced, markets, MARKET).where(F.col("cpc") > max_multiple * median)
+    return lookup(priced, materialize(markets, "market-medians"), MARKET).where(F.col("cpc") > max_multiple * median)

@@ -15,6 +15,7 @@ from spendlake.functions.csv_text import split_fields, without_byte_order_mark
 from spendlake.functions.text import named, null_if_missing
 from spendlake.scaling.joins import lookup
 from spendlake.schema import DERIVED_FIELDS, EVENT_FIELDS
+from spendlake.workspace import materialize
 
 # Where a raw row came from, and whether it had fewer, as many or more fields than its header.
 EXPORT, LINE_NO, SHAPE = "_export_id", "_line_no", "_shape"
@@ -109,7 +110,8 @@ def split_rows(records: DataFrame, headers: DataFrame, extras: Mapping[str, str]
 def scan_records(records: DataFrame, extra_names: Iterable[str] = ()) -> DataFrame:
     """All exports as one table of raw text in file order, with missing-value tokens as null."""
     extras = _column_names(extra_names)
-    return split_rows(records, read_headers(records), extras).select(
+    headers = materialize(read_headers(records), "export-headers")
+    return split_rows(records, headers, extras).select(
         F.col(EXPORT).alias("export_id"),
         F.col(LINE_NO).alias("line_no"),
         *(null_if_missing(named(column)).alias(column) for column in (*EVENT_FIELDS, *extras.values())),

@@ -40,7 +40,7 @@ def recovery_status(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def recover_timestamps(raw: DataFrame) -> DataFrame:
-    """Read leniently every timestamp that is there but in no accepted form, and judge its row again.
+    """Read leniently every timestamp that is there but in no accepted form, and check its row again.
 
     ``status`` is 'recovered' if the row is now valid, 'other_faults' if it breaks further rules and
     'unreadable' if the text names no instant. Recovered rows are typed and can be ingested as they are.

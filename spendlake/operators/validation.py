@@ -22,7 +22,7 @@ from spendlake.schema import DIMENSIONS, EVENT_FIELDS, METRICS
 REASON_SEPARATOR = "; "
 MALFORMED_ROW = "malformed row"
 
-# While a row is being judged, its values as read stand beside the raw text under these names.
+# While a row is being checked, its values as read stand beside the raw text under these names.
 _PARSED = {name: f"_parsed_{name}" for name in ("event_id", *METRICS, "event_timestamp")}
 
 
@@ -126,7 +126,7 @@ def raw_ids(raw: DataFrame) -> DataFrame:
 
 
 def strict_verdicts(raw: DataFrame, *keys: str) -> DataFrame:
-    """Judge each group of rows as a whole: it fails on the first rule that any of its rows breaks."""
+    """Check each group of rows as a whole: it fails on the first rule that any of its rows breaks."""
     first_failure = F.coalesce(*(F.when(F.bool_or(rule.broken), rule.message) for rule in _rules()))
     return (
         _with_parsed_values(raw)

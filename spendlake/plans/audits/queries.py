@@ -49,7 +49,7 @@ def unmatched_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_development(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each date's final spend was known after each batch, to judge how early a figure can be trusted."""
+    """How much of each date's final spend was known after each batch, which shows how early figures settle."""
     return feeds.spend_development(raw_events(spark, data_dir), stored_events(spark, data_dir))
 
 

@@ -93,7 +93,7 @@ def channel_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_traffic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each clicked event looks automated, judged against a model of all the stored traffic."""
+    """How much each clicked event looks automated, measured against a model of all the stored traffic."""
     events, model = stored_events(spark, data_dir), new_work_folder(spark, "ctr-model")
     event_rates.train_ctr_model(events, model)
     return score_traffic(events, model)

@@ -12,6 +12,9 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "i
     No strategy is forced. Spark broadcasts the facts only after finding them small, and otherwise
     splits the partitions of hot keys. It can only split when both sides come straight from a
     shuffle, which a plain join to an aggregate on the same keys does not give; null-safe keys do.
+
+    Spark learns an aggregate's size only after it has begun to shuffle both sides. To spare large ``rows``
+    that shuffle, ``materialize`` facts that are likely to be small.
     """
     renamed = {key: f"_fact_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(fact_key)) for key, fact_key in renamed.items()]

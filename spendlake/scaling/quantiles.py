@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.measures import row_count, sums
 from spendlake.scaling.groups import OrderedGroups
 from spendlake.scaling.joins import lookup
-from spendlake.workspace import checkpoint
+from spendlake.workspace import checkpoint, materialize
 
 # Doubles span about 2,100 doublings, so a group's histogram never exceeds some 135,000 bins.
 _BINS_PER_DOUBLING = 64
@@ -27,7 +27,7 @@ def weighted_quantiles(
         "bin", F.floor(F.log2("value") * _BINS_PER_DOUBLING)
     )
     bin_keys = [*keys, "bin"]
-    deciding_bins = checkpoint(_deciding_bins(points, keys, shares))
+    deciding_bins = materialize(_deciding_bins(points, keys, shares), "quantile-bins")
     values = (
         lookup(points, deciding_bins.select(bin_keys), bin_keys, "left_semi")
         .groupBy(*bin_keys, "value")

@@ -22,10 +22,13 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# On one machine, listing a table's folders in a Spark job of its own is slower than just listing them.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("spendlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    """Get or create a session. Leave ``master`` unset under ``spark-submit``; ``settings`` win over all others."""
+    builder = SparkSession.builder.appName("spendlake").config(map=DEFAULT_SETTINGS)
     if master is not None:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from spendlake.functions.numbers import floor_divide
 from spendlake.operators.exports import header_records
 from spendlake.scaling.joins import lookup
+from spendlake.workspace import temporary_copy
 
 RECORDS_PER_VOLUME = 1_000_000
 
@@ -26,23 +27,16 @@ def restore_exports(
     ``outer_folders`` names further columns by which to sort the exports into subfolders.
     """
     file = [*outer_folders, "export_id", "volume"]
-    placed = lookup(lines, header_records(lines), ["export_id"]).withColumn(
-        "volume", floor_divide(F.col("line_no") - F.col("header_line_no"), records_per_volume)
-    )
-    repeated_headers = (
-        placed.where(F.col("volume") > 0)
-        .select(*file, F.col("header_line_no").alias("line_no"), F.col("header").alias("line_text"))
-        .distinct()
-    )
-    (
-        placed.select(repeated_headers.columns)
-        .unionByName(repeated_headers)
-        .repartition(*file)
-        .sortWithinPartitions(*file, "line_no")
-        .drop("line_no")
-        .write.partitionBy(*file)
-        .text(folder, lineSep="\n")
-    )
+    volume = floor_divide(F.col("line_no") - F.col("header_line_no"), records_per_volume)
+    with temporary_copy(header_records(lines), "export-headers") as headers:
+        placed = lookup(lines, headers, ["export_id"]).withColumn("volume", volume)
+        in_files = _with_repeated_headers(placed, file).repartition(*file).sortWithinPartitions(*file, "line_no")
+        in_files.drop("line_no").write.partitionBy(*file).text(folder, lineSep="\n")
+
+
+def _with_repeated_headers(placed: DataFrame, file: Sequence[str]) -> DataFrame:
+    repeated = placed.where(F.col("volume") > 0).select(*file, "header_line_no", "header").distinct()
+    return placed.select(*file, "line_no", "line_text").union(repeated)
 
 
 def rejoin_volumes(records: DataFrame) -> DataFrame:

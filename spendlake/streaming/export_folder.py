@@ -25,7 +25,8 @@ _LEDGER_SCHEMA = ", ".join(["export_id string", "status string", *(f"{name} bigi
 def watch_folder(spark: SparkSession, landing: str) -> DataFrame:
     """A stream with one row for each file that appears below the folder. It reads no content."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.format("binaryFile").schema(schema).option("recursiveFileLookup", True).load(landing)
+    # By default Spark would skip a file that is dated a week before the newest one, as a restored export can be.
+    files = spark.readStream.load(landing, "binaryFile", schema, recursiveFileLookup=True, maxFileAge="36500d")
     return files.select(_file_path().alias("export_id"), _file_time().alias("written"))
 
 
@@ -61,7 +62,8 @@ class ExportFolderIngest(StreamJob):
 
     def process(self, rows: DataFrame, increment: int) -> None:
         with (
-            temporary_copy(self._identify(self._records_of(rows)), "export-records") as records,
+            temporary_copy(rows, "new-files") as files,
+            temporary_copy(self._identify(self._records_of(files)), "export-records") as records,
             temporary_copy(read_headers(records), "export-headers") as headers,
         ):
             batch = export_batch(records, headers)

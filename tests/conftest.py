@@ -24,7 +24,6 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

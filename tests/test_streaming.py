@@ -1,5 +1,6 @@
 """Streaming jobs must lose and repeat nothing when they crash and Spark hands an increment over again."""
 
+import os
 from itertools import count
 from pathlib import Path
 
@@ -69,7 +70,7 @@ def test_quarantine_and_ledger_have_each_row_once_after_crashes(spark, tmp_path,
     assert values(ledger, "increment", *ledger.columns[:3]) == [(0, 3, 1, 2), (1, 3, 1, 1), (2, 3, 1, 1)]
 
 
-def test_a_watched_folder_ingests_each_file_once(spark, tmp_path, paths):
+def test_a_watched_folder_ingests_each_file_once_however_old(spark, tmp_path, paths):
     landing = tmp_path / "landing zone"
     landing.mkdir()
     row = "{},spring,search,view,NO,100,10,20,2026-03-02\n".format
@@ -80,6 +81,8 @@ def test_a_watched_folder_ingests_each_file_once(spark, tmp_path, paths):
         "a b.csv": f"{HEADER}\n{row(1)}{row(2)}",
     }.items():
         (landing / name).write_text(text)
+        if name != "c.csv":
+            os.utime(landing / name, (0, utc("2001-01-01").timestamp()))
         job.catch_up(watch_folder(spark, str(landing)))
     ledger = job.result().withColumn("export_id", F.substring_index("export_id", "/", -1))
     assert values(ledger, *ledger.columns) == [
