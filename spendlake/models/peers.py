@@ -38,17 +38,16 @@ def closest_peers(
     profiles = checkpoint(_profiles(events))
     pivots = _pivots(profiles)
     placed = checkpoint(_with_cell(profiles, pivots))
-    cells, sizes = _describe_cells(placed, pivots)
-    shards = np.maximum(1, -(-sizes // shard_size))
+    sizes = _cell_sizes(placed, len(pivots))
+    cells = _with_boxes(placed, pivots, sizes)
+    at_home = checkpoint(_search_at_home(placed, cells, 1 + sizes // shard_size, count, tolerance))
 
-    at_home = checkpoint(_search_at_home(placed, cells, shards, count, tolerance))
     # Among equal profiles any count + 1 are as good as all, one of them perhaps being the seeker.
-    candidates = top_per_group(placed, ["markets", "weights"], ["entity_id"], count + 1, "copy_no").drop("copy_no")
-    matches = at_home.unionByName(_search_elsewhere(at_home, candidates, shards, count), allowMissingColumns=True)
+    candidates = checkpoint(top_per_group(placed, ["markets", "weights"], ["entity_id"], count + 1, "copy_no"))
+    elsewhere = _search_elsewhere(at_home, candidates, 1 + _cell_sizes(candidates, len(pivots)) // shard_size, count)
     pairs = (
-        matches.select(
-            "entity_id", F.inline(F.arrays_zip("peers", "similarities")).alias("peer_entity_id", "similarity")
-        )
+        at_home.unionByName(elsewhere, allowMissingColumns=True)
+        .select("entity_id", F.inline(F.arrays_zip("peers", "similarities")).alias("peer_entity_id", "similarity"))
         .where(F.col("peer_entity_id") != F.col("entity_id"))
         .groupBy("entity_id", "peer_entity_id")
         .agg(F.max("similarity").alias("similarity"))
@@ -91,24 +90,24 @@ def _with_cell(profiles: DataFrame, pivots: np.ndarray) -> DataFrame:
     return profiles.mapInPandas(assign, f"{_PROFILE}, cell int")
 
 
-def _describe_cells(placed: DataFrame, pivots: np.ndarray) -> tuple[Cells, np.ndarray]:
-    """The cells' boxes, and how many campaigns each cell has."""
+def _cell_sizes(placed: DataFrame, cells: int) -> np.ndarray:
+    counts = dict(placed.groupBy("cell").count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(cells)], "int64")
+
 
+def _with_boxes(placed: DataFrame, pivots: np.ndarray, sizes: np.ndarray) -> Cells:
     def partial_boxes(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        low, high, sizes = np.ones_like(pivots), np.zeros_like(pivots), np.zeros(len(pivots), "int64")
+        low, high, seen = np.ones_like(pivots), np.zeros_like(pivots), np.zeros(len(pivots), "int64")
         for block in blocks:
             cell, points = block["cell"].to_numpy(), fold(block)
             np.minimum.at(low, cell, points)
             np.maximum.at(high, cell, points)
-            np.add.at(sizes, cell, 1)
+            np.add.at(seen, cell, 1)
         cell, axis = np.nonzero(high)
         yield pd.DataFrame(
-            {"cell": cell, "axis": axis, "low": low[cell, axis], "high": high[cell, axis], "seen": sizes[cell]}
+            {"cell": cell, "axis": axis, "low": low[cell, axis], "high": high[cell, axis], "seen": seen[cell]}
         )
 
-    sizes = np.zeros(len(pivots), "int64")
-    for cell, size in placed.groupBy("cell").count().collect():
-        sizes[cell] = size
     sides = (
         placed.mapInPandas(partial_boxes, "cell int, axis int, low double, high double, seen bigint")
         .groupBy("cell", "axis")
@@ -120,7 +119,7 @@ def _describe_cells(placed: DataFrame, pivots: np.ndarray) -> tuple[Cells, np.nd
     high[sides["cell"], sides["axis"]] = sides["high"]
     # A task that reported nothing for an axis had only zeros there.
     low[sides["cell"], sides["axis"]] = sides["low"].where(sides["seen"] == sizes[sides["cell"]], 0.0)
-    return Cells(pivots, low, high), sizes
+    return Cells(pivots, low, high)
 
 
 def _shard_count(shards: np.ndarray) -> Column:

@@ -6,9 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spendlake.jobs.ingest import IngestPaths
-from spendlake.scaling.groups import MIN_HOT_ROWS_SETTING
 from spendlake.session import build_session
-from tests.support import settings
+from tests.support import AS_ON_A_CLUSTER, settings
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -43,13 +42,7 @@ def training_dir(pytestconfig: pytest.Config) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: many tasks, no broadcasts, hot keys sliced."""
-    overrides = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        MIN_HOT_ROWS_SETTING: "5",
-    }
-    with settings(spark, overrides):
+    with settings(spark, AS_ON_A_CLUSTER):
         yield
 
 

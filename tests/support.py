@@ -10,11 +10,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from spendlake.scaling.groups import MIN_HOT_ROWS_SETTING
 from spendlake.schema import EVENT_FIELDS, METRICS, STORED_EVENTS_SCHEMA, no_rows
 
 HEADER = ",".join(EVENT_FIELDS)
 TABLES = ("raw_events", "stored_events", "export_lines", "deliveries", "lookup_requests")
 
+# Makes small inputs take the paths of large ones: many tasks, no automatic broadcasts, hot keys sliced.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    MIN_HOT_ROWS_SETTING: "5",
+}
+
 RAW_SCHEMA = ", ".join(
     ["arrival_id bigint, batch_no int, file_id bigint", *(f"{name} string" for name in (*EVENT_FIELDS, "landing_path"))]
 )
