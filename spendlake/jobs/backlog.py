@@ -18,6 +18,7 @@ def ingest_backlog(raw: DataFrame, table: str, runs_folder: str, max_runs: int |
 
     Every run keeps its own quarantine and report below ``runs_folder``. The report is written last and
     marks the batch as finished, so after a stop, or after ``max_runs``, the next call carries on.
+    Each run filters ``raw`` for its batch, so a large backlog should be partitioned by ``batch_no``.
     """
     runs = {number: _paths_of_run(table, runs_folder, number) for number in batch_numbers(raw)}
     unfinished = [number for number, paths in runs.items() if not Location.of(raw.sparkSession, paths.report).exists()]

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.models.event_rates import predict_ctr
-from spendlake.operators.anomalies import double_counted
-from spendlake.schema import METRICS, PLACEMENT
+from spendlake.operators.anomalies import mark_repeats
+from spendlake.schema import EVENT_FIELDS, METRICS, PLACEMENT
 
 # Honest click-through rates scatter around their expectation by about this share, beyond counting noise.
 _NATURAL_SPREAD = 0.3
@@ -26,10 +26,9 @@ def score_traffic(events: DataFrame, ctr_model_path: str) -> DataFrame:
     surplus = _stabilized(F.col("clicks")) - _stabilized(expected)
     excess = surplus / F.sqrt(1 + _NATURAL_SPREAD**2 * expected)
     evidence = F.col("click_excess") + F.when(F.col("is_repeat"), _REPEAT_EXCESS).otherwise(0.0) - _EVEN_ODDS_EXCESS
-    clicked = events.where(F.col("clicks") > 0)
+    clicked = events.where(F.col("clicks") > 0).select(*EVENT_FIELDS)
     return (
-        predict_ctr(clicked, ctr_model_path)
-        .join(double_counted(clicked).select("event_id", "first_event_id"), "event_id", "left")
+        predict_ctr(mark_repeats(clicked), ctr_model_path)
         .select(
             "event_id",
             *PLACEMENT,

@@ -10,27 +10,35 @@ from spendlake.scaling.evaluation import with_columns_once
 from spendlake.scaling.groups import OrderedGroups
 from spendlake.scaling.joins import lookup
 from spendlake.scaling.quantiles import weighted_quantiles
-from spendlake.schema import DIMENSIONS, MARKET, METRICS
+from spendlake.schema import DIMENSIONS, EVENT_FIELDS, MARKET, METRICS
 from spendlake.workspace import materialize
 
+MAX_REPEAT_GAP_SECONDS = 10
 
-def double_counted(events: DataFrame, max_gap_seconds: float = 10) -> DataFrame:
-    """Events that repeat another's values under a new ID, in chains with short gaps between the links."""
-    starts_chain = F.coalesce(seconds_between("previous_at", "event_timestamp") > max_gap_seconds, F.lit(True))
-    first = F.col("chain_start")
-    rows = events.select("event_id", "event_timestamp", *DIMENSIONS, *METRICS)
+
+def mark_repeats(events: DataFrame, max_gap_seconds: float = MAX_REPEAT_GAP_SECONDS) -> DataFrame:
+    """Add ``first_event_id`` and ``delay_seconds`` to each event that repeats another; null to the rest.
+
+    Events with equal values form a chain for as long as each follows the one before within the gap.
+    """
+    is_repeat = F.coalesce(seconds_between("_previous_at", "event_timestamp") <= max_gap_seconds, F.lit(False))
+    first = F.when(is_repeat, F.col("_chain_start"))
     return (
-        OrderedGroups.of(rows, [*DIMENSIONS, *METRICS], ["event_timestamp", "event_id"])
-        .with_previous(previous_at=F.col("event_timestamp"))
-        .with_latest(chain_start=F.when(starts_chain, F.struct("event_id", "event_timestamp")))
+        OrderedGroups.of(events, [*DIMENSIONS, *METRICS], ["event_timestamp", "event_id"])
+        .with_previous(_previous_at=F.col("event_timestamp"))
+        .with_latest(_chain_start=F.when(~is_repeat, F.struct("event_id", "event_timestamp")))
         .rows()
-        .where(~starts_chain)
-        .select(
-            "event_id",
-            first["event_id"].alias("first_event_id"),
-            seconds_between(first["event_timestamp"], "event_timestamp").alias("delay_seconds"),
-            "cost",
-        )
+        .withColumn("first_event_id", first["event_id"])
+        .withColumn("delay_seconds", seconds_between(first["event_timestamp"], "event_timestamp"))
+        .drop("_previous_at", "_chain_start")
+    )
+
+
+def double_counted(events: DataFrame, max_gap_seconds: float = MAX_REPEAT_GAP_SECONDS) -> DataFrame:
+    """The events that deduplication misses because they repeat another's values under a new ID."""
+    marked = mark_repeats(events.select(*EVENT_FIELDS), max_gap_seconds)
+    return (
+        marked.where(F.col("first_event_id").isNotNull()).select("event_id", "first_event_id", "delay_seconds", "cost")
     )
 
 

@@ -12,7 +12,7 @@ from spendlake.operators.exports import header_verdicts, read_headers, scan_reco
 from spendlake.operators.merge import enrich, in_id_order, merge_events, row_rates
 from spendlake.operators.outcomes import row_outcomes
 from spendlake.operators.validation import strict_verdicts
-from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_batch, records_from_files
+from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_backlog, raw_batch, records_from_files
 from spendlake.scaling.concurrency import side_by_side
 from spendlake.schema import METRICS
 from spendlake.sources.csv_files import read_csv
@@ -64,7 +64,7 @@ def ingest_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest batch after batch, stopping after the first and resuming, and return each run's counts."""
-    raw = raw_batch(spark, data_dir).rows
+    raw = raw_backlog(spark, data_dir)
     table, runs = lake_with_history(spark, data_dir).table, new_work_folder(spark, "runs")
     ingest_backlog(raw, table, runs, max_runs=1)
     ingest_backlog(raw, table, runs)

@@ -11,7 +11,7 @@ from spendlake.jobs.maintenance import apply_corrections, refresh_dates
 from spendlake.jobs.retention import RetentionPolicy, enforce_retention, write_dated_quarantine
 from spendlake.jobs.rollup import DailyRollup
 from spendlake.operators.integrity import integrity_findings
-from spendlake.plans.working_copies import lake_with_history, raw_batch
+from spendlake.plans.working_copies import lake_with_history, raw_backlog, raw_batch
 from spendlake.sources.dataset import deliveries, raw_events, stored_events
 from spendlake.sources.event_table import current_events
 from spendlake.workspace import new_work_folder
@@ -33,7 +33,7 @@ def event_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a daily rollup from the stored events, upsert each batch into it and return it."""
-    raw = raw_batch(spark, data_dir).rows
+    raw = raw_backlog(spark, data_dir)
     rollup = DailyRollup(stored_events(spark, data_dir), new_work_folder(spark, "rollup"))
     rollup.start()
     for number in batch_numbers(raw):

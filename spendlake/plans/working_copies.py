@@ -17,6 +17,13 @@ def raw_batch(spark: SparkSession, data_dir: str) -> RawBatch:
     return RawBatch(spread_if_narrow(raw_events(spark, data_dir), "arrival_id"))
 
 
+def raw_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows in one folder per batch, so that each run reads only its own."""
+    raw, folder = raw_batch(spark, data_dir).rows, new_work_folder(spark, "backlog")
+    raw.write.partitionBy("batch_no").parquet(folder)
+    return spark.read.schema(raw.schema).parquet(folder)
+
+
 def empty_lake(spark: SparkSession) -> IngestPaths:
     """New paths at which nothing has been published yet."""
     return IngestPaths.under(new_work_folder(spark, "lake"))
