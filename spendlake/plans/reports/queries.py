@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.operators import breakdowns, metrics, trends
 from spendlake.plans.working_copies import lake_with_history
 from spendlake.sources.dataset import lookup_requests, stored_events, table_path
-from spendlake.sources.event_table import read_events
+from spendlake.sources.event_table import current_events, read_events
 
 
 def _event_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def entity_lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_metrics_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaign metrics for March 2026, read from just that month's folders of the published table."""
-    table = read_events(spark, lake_with_history(spark, data_dir).table)
+    table = current_events(spark, lake_with_history(spark, data_dir).table)
     return metrics.entity_metrics(metrics.between_dates(table, date(2026, 3, 1), date(2026, 3, 31)))
 
 

@@ -11,7 +11,8 @@ present AS (
 time_parts AS (
     SELECT *,
         regexp_extract(trim(event_timestamp, ' '),
-            '^(.*?)(?:([T ])([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,9}))?)?(Z|[+-]\d\d:[0-5]\d)?)?$',
+            '^(.*?)(?:([T ])([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d{1,9}))?)?'
+                || '(Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))?)?$',
             ['day', 'gap', 'hours', 'minutes', 'seconds', 'fraction', 'zone']) AS part
     FROM present
 ),

@@ -26,7 +26,7 @@ def read_events(spark: SparkSession, path: str, all_columns: bool = False) -> Da
     Raises ``DatasetNotReady`` when there are no data files; any other failure is passed on as it is.
     """
     location = Location.of(spark, path)
-    if not location.exists():
+    if not location.matches_anything():
         raise DatasetNotReady(path)
     options = {
         "pathGlobFilter": DATA_FILES,

@@ -42,6 +42,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Like ``exists``, but the path may hold wildcards."""
+        return bool(self._file_system.globStatus(self._path))
+
     def is_file(self) -> bool:
         return self._file_system.isFile(self._path)
 

@@ -107,6 +107,12 @@ def test_all_parquet_files_below_a_folder_are_read(spark, tmp_path, files):
     assert summary(read_events(spark, str(tmp_path / files[0]))).first().total_impressions == 8
 
 
+def test_files_can_be_picked_by_wildcard(spark, tmp_path):
+    for name in ("a1", "a2", "b1"):
+        write_foreign_file(tmp_path / f"{name}.parquet")
+    assert read_events(spark, f"{tmp_path}/a*.parquet").count() == 2
+
+
 def test_date_folders_give_a_date_column(spark, tmp_path):
     write_foreign_file(tmp_path / "event_date=2026-03-01/a.parquet")
     assert values(read_events(spark, str(tmp_path)), "event_date") == [(date(2026, 3, 1),)]

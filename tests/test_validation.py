@@ -1,10 +1,13 @@
 """Rejection reasons and strict validation. The broken values are made up for the test."""
 
+import random
+
 import pytest
 
 from spendlake.errors import MissingColumns, ValidationError
 from spendlake.operators.validation import checked_rows, tag_rejections, valid_rows, validate
-from tests.support import event_frame, raw_frame, values
+from spendlake.plans.statements import with_shared_tables
+from tests.support import assert_same_rows, event_frame, raw_frame, run_sql, values
 
 
 def test_every_reason_is_listed_in_order(spark):
@@ -29,6 +32,24 @@ def test_every_reason_is_listed_in_order(spark):
     assert values(valid_rows(raw), "arrival_id", "source", "impressions") == [(1, "search", 100), (2, None, 1.5)]
 
 
+def test_randomly_damaged_fields_are_read_as_the_sql_reads_them(spark, data_dir):
+    draw = random.Random(0)
+    numbers = ["10", "10.25", "+5", ".5", "1E3", "-2.5e-1"]
+    times = ["2026-04-13T09:05:59.25Z", "2026-02-28 23:59-05:30", "20261231 10:00", "2026/4/13", "12/11/2026 01:02:03"]
+    times += ["Apr 30, 2026", "3 may 2026 00:00", "2026-04-13"]
+
+    def damaged(options: list[str]) -> str:
+        text = draw.choice(options)
+        cut = draw.randrange(len(text) + 1)
+        return text[:cut] + draw.choice([*"0123 -+:./,TZedx\t\n", ""]) + text[cut + draw.randrange(2) :]
+
+    raw = raw_frame(spark, *({"cost": damaged(numbers), "event_timestamp": damaged(times)} for _ in range(20_000)))
+    columns = ["arrival_id", "cost", "event_timestamp", "is_valid"]
+    sql = with_shared_tables(["checking"], f"SELECT {', '.join(columns)} FROM checked")
+    expected = run_sql(data_dir, sql, unchecked=raw.selectExpr("*", "false AS malformed").toArrow())
+    assert_same_rows(checked_rows(raw).select(columns).toArrow(), expected)
+
+
 @pytest.mark.parametrize(
     ("fault", "message"),
     [
