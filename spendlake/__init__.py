@@ -8,7 +8,7 @@ from spendlake.jobs.csv_ingest import ingest_csv, validate_csv
 from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
 from spendlake.jobs.serving import MetricsSnapshot
 from spendlake.operators.metrics import between_dates, entity_lookup, entity_metrics, summary
-from spendlake.operators.validation import validate
+from spendlake.operators.validation import Dialect, validate
 from spendlake.session import build_session
 from spendlake.sources.event_table import read_events
 from spendlake.sources.reports import QualityReport
@@ -16,6 +16,7 @@ from spendlake.sources.sample_events import sample_events
 
 __all__ = [
     "DatasetNotReady",
+    "Dialect",
     "IngestPaths",
     "MetricsSnapshot",
     "MissingColumns",

@@ -1,5 +1,7 @@
 """Missing, blank and differently spelled text."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ def named(column_name: str) -> Column:
     return F.col("`" + column_name.replace("`", "``") + "`")
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null for a missing-value token; any other text stays as it is."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(*tokens), text)
 
 
 def is_blank(text: Column) -> Column:
@@ -28,9 +30,9 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(_VISIBLE_CHARACTER)
 
 
-def is_present(text: Column) -> Column:
+def is_present(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """True when the text is neither missing nor blank. Never null."""
-    return text.isNotNull() & ~text.isin(*MISSING_TOKENS) & ~is_blank(text)
+    return text.isNotNull() & ~text.isin(*tokens) & ~is_blank(text)
 
 
 def fold_spelling(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Reading and bucketing instants in UTC, whatever the session's time zone."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column
@@ -31,7 +32,7 @@ _ISO_WITHOUT_SECONDS = r"\A\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d(?:Z|[+-]\d\d:\d\d)?\z
 _BEFORE_YEAR_1, _AFTER_YEAR_9999 = -62_135_596_800_000_001, 253_402_300_800_000_000
 
 
-def parse_timestamp(raw: Column) -> Column:
+def parse_timestamp(raw: Column, date_forms: Sequence[tuple[str, str]] = DATE_FORMS) -> Column:
     """The instant that the text names, to the microsecond; null if it is in no accepted form.
 
     ISO text may carry a fraction and an offset; no offset means UTC. Each shape is checked before
@@ -44,7 +45,7 @@ def parse_timestamp(raw: Column) -> Column:
     instant = F.when(text.rlike(_ISO_WITH_SECONDS), with_offset.try_cast("timestamp")).when(
         text.rlike(_ISO_WITHOUT_SECONDS), F.try_to_timestamp(with_offset, F.lit("yyyy-MM-dd['T'][ ]HH:mmXXX"))
     )
-    for shape, pattern in DATE_FORMS:
+    for shape, pattern in date_forms:
         instant = instant.when(
             text.rlike(rf"\A{shape}{_OPTIONAL_CLOCK}\z"),
             F.try_to_timestamp(in_utc, F.lit(f"{pattern}[ HH:mm[:ss]]X")),

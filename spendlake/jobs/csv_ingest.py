@@ -11,7 +11,7 @@ from spendlake.functions.measures import row_count
 from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
 from spendlake.operators import exports
 from spendlake.operators.metrics import summary
-from spendlake.operators.validation import validate
+from spendlake.operators.validation import USUAL_DIALECT, Dialect, validate
 from spendlake.sources.csv_files import write_csv
 from spendlake.sources.event_table import read_events
 from spendlake.sources.export_files import read_records
@@ -28,17 +28,20 @@ def refusals_path(paths: IngestPaths) -> str:
     return f"{paths.quarantine.rstrip('/')}-refused-files"
 
 
-def export_batch(records: DataFrame, headers: DataFrame) -> RawBatch:
+def export_batch(records: DataFrame, headers: DataFrame, dialect: Dialect = USUAL_DIALECT) -> RawBatch:
     """The records of the accepted exports as one batch, in order of export and line."""
     return RawBatch(
         exports.split_rows(records, headers, exports.extra_columns(headers)),
         order=(exports.EXPORT, exports.LINE_NO),
         provenance=(exports.SHAPE,),
         malformed=F.col(exports.SHAPE) == "long",
+        dialect=dialect,
     )
 
 
-def ingest_records(records: DataFrame, paths: IngestPaths, strict_headers: bool = False) -> QualityReport:
+def ingest_records(
+    records: DataFrame, paths: IngestPaths, strict_headers: bool = False, dialect: Dialect = USUAL_DIALECT
+) -> QualityReport:
     """Ingest exports given as numbered records.
 
     An export that lacks a required column is refused and listed at ``refusals_path`` while the others
@@ -48,7 +51,7 @@ def ingest_records(records: DataFrame, paths: IngestPaths, strict_headers: bool
         if strict_headers:
             _require_complete(headers)
         _report_refusals(headers, refusals_path(paths))
-        return ingest(export_batch(records, headers), paths)
+        return ingest(export_batch(records, headers, dialect), paths)
 
 
 def _report_refusals(headers: DataFrame, path: str) -> None:
@@ -64,17 +67,20 @@ def _require_complete(headers: DataFrame) -> None:
         raise MissingColumns(refused.missing)
 
 
-def validate_csv(spark: SparkSession, source: str) -> None:
+def validate_csv(spark: SparkSession, source: str, dialect: Dialect = USUAL_DIALECT) -> None:
     """Raise ``ValidationError`` for the first check that any header or row of the exports fails."""
     records = read_records(spark, source)
     with temporary_copy(exports.read_headers(records), "export-headers") as headers:
         _require_complete(headers)
-        validate(exports.split_rows(records, headers, extras={}))
+        validate(exports.split_rows(records, headers, extras={}), dialect)
 
 
-def ingest_csv(spark: SparkSession, source: str, paths: IngestPaths, strict_headers: bool = False) -> QualityReport:
+def ingest_csv(
+    spark: SparkSession, source: str, paths: IngestPaths, strict_headers: bool = False, dialect: Dialect = USUAL_DIALECT
+) -> QualityReport:
     """Ingest all files below a folder in the order of their paths, or one file, whose header must be complete."""
-    return ingest_records(read_records(spark, source), paths, strict_headers or Location.of(spark, source).is_file())
+    is_one_file = Location.of(spark, source).is_file()
+    return ingest_records(read_records(spark, source), paths, strict_headers or is_one_file, dialect)
 
 
 def ingest_sample(

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from spendlake.errors import NoValidEvents
 from spendlake.functions.measures import row_count
 from spendlake.operators.merge import IS_STORED, enrich, flag_stored, keep_first, possible_matches
-from spendlake.operators.validation import is_rejected, require_columns, tag_rejections, valid_rows
+from spendlake.operators.validation import (
+    USUAL_DIALECT,
+    Dialect,
+    is_rejected,
+    require_columns,
+    tag_rejections,
+    valid_rows,
+)
 from spendlake.scaling.concurrency import side_by_side
 from spendlake.schema import METRICS
 from spendlake.sources.csv_files import write_csv
@@ -62,6 +69,7 @@ class RawBatch:
     order: tuple[str, ...] = ("arrival_id",)
     provenance: tuple[str, ...] = ("batch_no", "file_id")
     malformed: Column | None = None
+    dialect: Dialect = USUAL_DIALECT
 
     def __post_init__(self):
         require_columns(self.rows)
@@ -69,7 +77,7 @@ class RawBatch:
     def valid_rows(self) -> DataFrame:
         """The well-formed rows that break no rule, typed, with their repeats."""
         well_formed = self.rows if self.malformed is None else self.rows.where(~self.malformed)
-        return valid_rows(well_formed.drop("rejection_reason"))
+        return valid_rows(well_formed.drop("rejection_reason"), self.dialect)
 
     def to_events(self, rows: DataFrame) -> DataFrame:
         """Turn valid rows of this batch into rows of the event table."""
@@ -165,7 +173,7 @@ def staged_ingest(batch: RawBatch, table: str, quarantine: str) -> Iterator[tupl
 def write_quarantine(batch: RawBatch, path: str) -> Screening:
     """Replace the CSV quarantine with the batch's invalid rows: their original text and all reasons."""
     counts = Observation()
-    tagged = tag_rejections(batch.rows, batch.malformed)
+    tagged = tag_rejections(batch.rows, batch.malformed, batch.dialect)
     counted = tagged.observe(counts, row_count("read"), F.count_if(is_rejected()).alias("invalid"))
     write_csv(counted.where(is_rejected()), path)
     return Screening(**counts.get)

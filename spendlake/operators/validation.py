@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from spendlake.errors import MissingColumns, ValidationError
 from spendlake.functions.measures import row_count
 from spendlake.functions.numbers import parse_number
-from spendlake.functions.text import is_present, join_labels, null_if_missing
-from spendlake.functions.timestamps import parse_timestamp
+from spendlake.functions.text import MISSING_TOKENS, is_present, join_labels, null_if_missing
+from spendlake.functions.timestamps import DATE_FORMS, parse_timestamp
 from spendlake.scaling.evaluation import with_columns_once
 from spendlake.schema import DIMENSIONS, EVENT_FIELDS, METRICS
 
@@ -26,6 +26,17 @@ MALFORMED_ROW = "malformed row"
 _PARSED = {name: f"_parsed_{name}" for name in ("event_id", *METRICS, "event_timestamp")}
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """How a feed spells missing values and dates. One that reports on Namibia, say, must leave out "NA"."""
+
+    missing_tokens: tuple[str, ...] = MISSING_TOKENS
+    date_forms: tuple[tuple[str, str], ...] = DATE_FORMS
+
+
+USUAL_DIALECT = Dialect()
+
+
 @dataclass(frozen=True)
 class Rule:
     """One way for a row to be wrong: its quarantine reason, its strict message and its test."""
@@ -50,13 +61,13 @@ def _rules() -> tuple[Rule, ...]:
 
 
 @cache
-def _parsers() -> dict[str, Column]:
+def _parsers(dialect: Dialect) -> dict[str, Column]:
     text = {name: F.col(name).cast("string") for name in EVENT_FIELDS}
     return {
-        "event_id": F.when(is_present(text["event_id"]), text["event_id"]),
-        **{name: null_if_missing(text[name]) for name in DIMENSIONS},
+        "event_id": F.when(is_present(text["event_id"], dialect.missing_tokens), text["event_id"]),
+        **{name: null_if_missing(text[name], dialect.missing_tokens) for name in DIMENSIONS},
         **{name: parse_number(text[name]) for name in METRICS},
-        "event_timestamp": parse_timestamp(text["event_timestamp"]),
+        "event_timestamp": parse_timestamp(text["event_timestamp"], dialect.date_forms),
     }
 
 
@@ -67,8 +78,8 @@ def require_columns(raw: DataFrame) -> DataFrame:
     return raw
 
 
-def _with_parsed_values(raw: DataFrame) -> DataFrame:
-    parsers = _parsers()
+def _with_parsed_values(raw: DataFrame, dialect: Dialect) -> DataFrame:
+    parsers = _parsers(dialect)
     if dict(require_columns(raw).dtypes)["event_timestamp"] == "timestamp":
         parsers = {**parsers, "event_timestamp": F.col("event_timestamp")}
     # The ID stays a plain column, so that a filter on it runs before any parsing.
@@ -76,7 +87,7 @@ def _with_parsed_values(raw: DataFrame) -> DataFrame:
     return with_columns_once(with_id, {_PARSED[name]: parsers[name] for name in (*METRICS, "event_timestamp")})
 
 
-def tag_rejections(raw: DataFrame, malformed: Column | None = None) -> DataFrame:
+def tag_rejections(raw: DataFrame, malformed: Column | None = None, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """Add ``rejection_reason`` to untouched raw rows: every reason in rule order, empty if valid.
 
     ``malformed`` marks rows that their source already knows to be broken; that reason comes last.
@@ -86,7 +97,7 @@ def tag_rejections(raw: DataFrame, malformed: Column | None = None) -> DataFrame
         reasons[rule.reason] = reasons[rule.reason] | rule.broken if rule.reason in reasons else rule.broken
     if malformed is not None:
         reasons[MALFORMED_ROW] = malformed
-    parsed = _with_parsed_values(raw.drop("rejection_reason"))
+    parsed = _with_parsed_values(raw.drop("rejection_reason"), dialect)
     return parsed.withColumn("rejection_reason", join_labels(REASON_SEPARATOR, reasons)).drop(*_PARSED.values())
 
 
@@ -95,9 +106,9 @@ def is_rejected() -> Column:
     return F.col("rejection_reason") != ""
 
 
-def rejected_rows(raw: DataFrame, malformed: Column | None = None) -> DataFrame:
+def rejected_rows(raw: DataFrame, malformed: Column | None = None, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """The invalid rows with their original text and ``rejection_reason``."""
-    return tag_rejections(raw, malformed).where(is_rejected())
+    return tag_rejections(raw, malformed, dialect).where(is_rejected())
 
 
 def _passes_rules() -> Column:
@@ -105,39 +116,39 @@ def _passes_rules() -> Column:
     return ~reduce(or_, (rule.broken for rule in _rules()))
 
 
-def _typed(parsed: DataFrame) -> DataFrame:
-    values = {name: F.col(_PARSED[name]) if name in _PARSED else _parsers()[name] for name in EVENT_FIELDS}
+def _typed(parsed: DataFrame, dialect: Dialect) -> DataFrame:
+    values = {name: F.col(_PARSED[name]) if name in _PARSED else _parsers(dialect)[name] for name in EVENT_FIELDS}
     return parsed.withColumns(values).drop(*_PARSED.values())
 
 
-def checked_rows(raw: DataFrame) -> DataFrame:
+def checked_rows(raw: DataFrame, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """Every row with ``is_valid`` and its nine fields typed, null where missing or unreadable."""
-    return _typed(_with_parsed_values(raw).withColumn("is_valid", _passes_rules()))
+    return _typed(_with_parsed_values(raw, dialect).withColumn("is_valid", _passes_rules()), dialect)
 
 
-def valid_rows(raw: DataFrame) -> DataFrame:
+def valid_rows(raw: DataFrame, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """The rows that break no rule, repeats included, with their nine fields typed."""
-    return _typed(_with_parsed_values(raw).where(_passes_rules()))
+    return _typed(_with_parsed_values(raw, dialect).where(_passes_rules()), dialect)
 
 
 def raw_ids(raw: DataFrame) -> DataFrame:
     """Just the ``event_id`` of every row, null where missing or blank. Reads no other column."""
-    return raw.select(_parsers()["event_id"].alias("event_id"))
+    return raw.select(_parsers(USUAL_DIALECT)["event_id"].alias("event_id"))
 
 
-def strict_verdicts(raw: DataFrame, *keys: str) -> DataFrame:
+def strict_verdicts(raw: DataFrame, *keys: str, dialect: Dialect = USUAL_DIALECT) -> DataFrame:
     """Check each group of rows as a whole: it fails on the first rule that any of its rows breaks."""
     first_failure = F.coalesce(*(F.when(F.bool_or(rule.broken), rule.message) for rule in _rules()))
     return (
-        _with_parsed_values(raw)
+        _with_parsed_values(raw, dialect)
         .groupBy(*keys)
         .agg(row_count("records_read"), first_failure.alias("error_message"))
         .select(*keys, "records_read", F.col("error_message").isNull().alias("passed"), "error_message")
     )
 
 
-def validate(raw: DataFrame) -> None:
+def validate(raw: DataFrame, dialect: Dialect = USUAL_DIALECT) -> None:
     """Raise ``ValidationError`` with the first rule that any row breaks. Changes no data."""
-    verdict = strict_verdicts(raw).first()
+    verdict = strict_verdicts(raw, dialect=dialect).first()
     if not verdict.passed:
         raise ValidationError(verdict.error_message)

@@ -7,6 +7,7 @@ import pytest
 
 from spendlake.errors import MissingColumns, ValidationError
 from spendlake.jobs.csv_ingest import ingest_csv, refusals_path, validate_csv
+from spendlake.operators.validation import Dialect
 from spendlake.sources.csv_files import read_csv, write_csv
 from spendlake.sources.event_table import read_events
 from spendlake.sources.export_archive import rejoin_volumes, restore_exports
@@ -49,6 +50,15 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, paths, caplog):
     assert "1 exports lack required columns" in caplog.text
 
 
+def test_a_feed_can_have_its_own_missing_tokens_and_date_forms(spark, tmp_path, paths):
+    source = landing(tmp_path, a=f"{HEADER}\na,-,search,view,NA,100,10,20,02.03.2026 23:30\n")
+    dialect = Dialect(missing_tokens=("", "-"), date_forms=((r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),))
+    validate_csv(spark, source, dialect)
+    assert ingest_csv(spark, source, paths, dialect=dialect).min_event_timestamp == "2026-03-02T23:30:00+00:00"
+    assert values(read_events(spark, paths.table), "entity_id", "country") == [(None, "NA")]
+    assert read_csv(spark, paths.quarantine).isEmpty()
+
+
 def test_compressed_exports_are_read(spark, tmp_path, paths):
     source = tmp_path / "export.csv.gz"
     source.write_bytes(gzip.compress(f"{HEADER}\na,{REST}\n".encode()))
