@@ -12,6 +12,7 @@ from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
 from spendlake.operators import exports
 from spendlake.operators.metrics import summary
 from spendlake.operators.validation import USUAL_DIALECT, Dialect, validate
+from spendlake.scaling.concurrency import side_by_side
 from spendlake.sources.csv_files import write_csv
 from spendlake.sources.event_table import read_events
 from spendlake.sources.export_files import read_records
@@ -50,8 +51,12 @@ def ingest_records(
     with temporary_copy(exports.read_headers(records), "export-headers") as headers:
         if strict_headers:
             _require_complete(headers)
-        _report_refusals(headers, refusals_path(paths))
-        return ingest(export_batch(records, headers, dialect), paths)
+        batch, _ = side_by_side(
+            records.sparkSession,
+            lambda: export_batch(records, headers, dialect),
+            lambda: _report_refusals(headers, refusals_path(paths)),
+        )
+        return ingest(batch, paths)
 
 
 def _report_refusals(headers: DataFrame, path: str) -> None:

@@ -7,7 +7,7 @@ keys instead, so the work stays near linear even when delivery times do not foll
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import row_count
@@ -30,13 +30,11 @@ def first_repairs(rows: DataFrame, window: timedelta = REPAIR_WINDOW) -> DataFra
     meeting = ["event_id", "bit", "upper_bits", "period", "part"]
     spot = [*meeting, "place"]
     entries = _by_period(_by_arrival_split(checkpoint(_numbered(rows))), window // timedelta(microseconds=1))
-    # A meeting has one row per distinct delivery time in its period, however many copies there are.
+    # A spot stands for one delivery time, and offers the first valid row that has it.
     offer = F.when(F.col("arrival_id").isNotNull(), F.struct("arrival_id", "received_at"))
-    best_offers = (
-        entries.groupBy(spot)
-        .agg(*(F.min(F.when(valid, F.col(name))).alias(name) for name in ("arrival_id", "received_at")))
-        .select(*spot, F.min(offer).over(Window.partitionBy(meeting).orderBy("place")).alias("offer"))
-    )
+    first_valid = [F.min(F.when(valid, F.col(name))).alias(name) for name in ("arrival_id", "received_at")]
+    spots = OrderedGroups.of(entries.groupBy(spot).agg(*first_valid), meeting, ["place"], key_source=entries)
+    best_offers = spots.with_lowest(offer=offer).rows().select(*spot, "offer")
     repair = F.min("offer")
     return (
         lookup(entries.where(~valid), best_offers, spot)

@@ -111,6 +111,16 @@ class OrderedGroups:
             combine=lambda local, carried: local + F.coalesce(carried, F.lit(0)),
         )
 
+    def with_lowest(self, **values: Column) -> Self:
+        """Add the minimum of each value from the group's start to this row."""
+        return self._with_windowed(
+            values,
+            within_slice=lambda value, rows: F.min(value).over(_up_to_here(rows)),
+            summarize=F.min,
+            carry=lambda summary, slices: F.min(summary).over(_before_here(slices)),
+            combine=F.least,
+        )
+
     def with_first(self, **values: Column) -> Self:
         """Add the first non-null occurrence of each value from the group's start to this row."""
         return self._with_windowed(

@@ -35,6 +35,7 @@ def test_sliced_windows_equal_plain_ones(spark, as_on_a_cluster, keys):
         OrderedGroups.of(rows, keys, ["id"])
         .with_running_sums(running=number)
         .with_totals(total=number)
+        .with_lowest(lowest=-rare)
         .with_first(first=rare)
         .with_latest(latest=rare)
         .with_previous(previous=number, previous_rare=rare)
@@ -46,6 +47,7 @@ def test_sliced_windows_equal_plain_ones(spark, as_on_a_cluster, keys):
         {
             "running": F.sum(number).over(window),
             "total": F.sum(number).over(Window.partitionBy(*keys)),
+            "lowest": F.min(-rare).over(window),
             "first": F.first(rare, True).over(window),
             "latest": F.last(rare, True).over(window),
             "previous": F.lag(number).over(window),
