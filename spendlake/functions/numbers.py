@@ -53,6 +53,6 @@ def array_median(values: Column) -> Column:
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
-def constant_array(values: Iterable[float | str], element_type: str) -> Column:
+def constant_array(values: Iterable[object], element_type: str) -> Column:
     """An array literal that costs one call into the JVM, where ``lit`` makes one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -6,54 +6,58 @@ MapReduce and Beyond" (2014), which halve long chains in each pass and never gat
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.scaling.joins import lookup
-from spendlake.workspace import materialize
+from spendlake.workspace import Keep, materialize, scratch_space
 
-_MAX_NODES_IN_MEMORY = 500_000
+_MAX_LINKS_IN_MEMORY = 1_000_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep | None = None) -> DataFrame:
     """Map every ``node`` to ``root``, the lowest node connected to it. Roots themselves get no row.
 
-    ``edges`` has two bigint columns, in any direction and with any repeats.
+    ``edges`` has two bigint columns, in any direction and with any repeats. Given the caller's scratch space as
+    ``keep``, the result lies there. Otherwise it is materialized, and the passes that led to it are removed.
     """
+    if keep is None:
+        with scratch_space(edges.sparkSession, "links") as own_scratch:
+            return materialize(connected_components(edges, own_scratch), "components")
     ends = edges.columns
-    links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(_shortcut_within_tasks(links), "links")
+    links = keep(_shortcut_within_tasks(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))))
     while not _is_forest_of_stars(links):
-        links = materialize(_shortcut_within_tasks(_small_star(_large_star(links))), "links")
+        links = keep(_shortcut_within_tasks(_small_star(_large_star(links))))
     return links
 
 
 def _shortcut_within_tasks(links: DataFrame) -> DataFrame:
     """Point each node at the lowest one it reaches through one task's links, which saves whole passes."""
 
-    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root_of(node: int) -> int:
-            while node in parents:
-                parents[node] = parents.get(parents[node], parents[node])
-                node = parents[node]
-            return node
-
-        def flush() -> pa.RecordBatch:
-            ends = list(parents), [root_of(node) for node in parents]
-            parents.clear()
-            return pa.record_batch([pa.array(end, pa.int64()) for end in ends], ["node", "root"])
+    def stars(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = np.concatenate([batch[side].to_numpy() for side in ("node", "root") for batch in held])
+        nodes, numbered = np.unique(ends, return_inverse=True)
+        pairs, parents = numbered.reshape(2, -1), np.arange(len(nodes))
+        while pairs.size:
+            np.minimum.at(parents, pairs.max(axis=0), pairs.min(axis=0))
+            while not np.array_equal(grandparents := parents[parents], parents):
+                parents = grandparents
+            pairs = parents[pairs]
+            pairs = pairs[:, pairs[0] != pairs[1]]
+        roots = nodes[parents]
+        return pa.record_batch({"node": nodes, "root": roots}).filter(nodes != roots)
 
+    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            for link in zip(*batch.to_pydict().values()):
-                low, high = sorted(map(root_of, link))
-                if low != high:
-                    parents[high] = low
-            if len(parents) >= _MAX_NODES_IN_MEMORY:
-                yield flush()
-        yield flush()
+            held.append(batch)
+            if sum(map(len, held)) >= _MAX_LINKS_IN_MEMORY:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
 
     return links.hint("rebalance", "root").mapInArrow(shortcut, "node bigint, root bigint")
 

@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """Count the rows, and mark them for broadcast if they are few. Otherwise a join shuffles as usual."""
+    return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
+
 
 def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join each row to the facts about its key, null being a key like any other.

@@ -52,6 +52,10 @@ class Location:
     def is_folder(self) -> bool:
         return self._file_system.isDirectory(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def entries(self) -> list[str]:
         """The names directly inside this folder, sorted; none if there is no such folder."""
         if not self.is_folder():

@@ -4,8 +4,9 @@ Checkpoints and working copies go below the folder named by ``spark.checkpoint.d
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from spendlake.sources.location import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -49,13 +52,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a block. The folder made for it is removed afterwards."""
-    own_folder = new_work_folder(rows.sparkSession, label)
+def scratch_space(spark: SparkSession, label: str) -> Iterator[Keep]:
+    """A ``materialize`` whose copies last for the length of a block. Their folder is removed afterwards."""
+    own_folder, numbers = new_work_folder(spark, label), count()
     try:
-        yield written_to(rows, own_folder)
+        yield lambda rows: written_to(rows, f"{own_folder}/{next(numbers)}")
     finally:
-        Location.of(rows.sparkSession, own_folder).delete()
+        Location.of(spark, own_folder).delete()
+
+
+@contextmanager
+def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """One copy in a ``scratch_space`` of its own."""
+    with scratch_space(rows.sparkSession, label) as keep:
+        yield keep(rows)
 
 
 def written_to(rows: DataFrame, folder: str) -> DataFrame:
