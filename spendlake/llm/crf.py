@@ -15,7 +15,7 @@ from spendlake.llm.network import Adam
 
 OUTSIDE = 0
 
-_STEPS = 300
+_STEPS = 400
 _BATCH_SEQUENCES = 64
 _LEARNING_RATE = 0.08
 _WEIGHT_DECAY = 1e-4
@@ -62,6 +62,7 @@ class LinearChain:
         """The best-scoring labels of sequences that lie end to end, by the Viterbi algorithm."""
         layout = _Layout.of(bounds_of(lengths)[:-1], lengths)
         best = self._emissions(features).take(layout.tokens, axis=0).T.copy()
+        best[:, : np.count_nonzero(lengths)] += self.transitions[OUTSIDE][:, None]
         for before, now in pairwise(layout.steps):
             going_on = best[:, before][:, None, : now.stop - now.start]
             best[:, now] += (going_on + self.transitions[:, :, None]).max(axis=0)

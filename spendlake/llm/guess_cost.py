@@ -94,9 +94,9 @@ def brute_force_bits(value: str) -> float:
     return math.log2(max(size + _OTHER_CHARACTERS * bool(used.difference(*_ALPHABETS)), 1))
 
 
-def pattern_matches(value: str, word_ranks: Mapping[str, int]) -> Iterator[Segment]:
+def pattern_matches(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:
     """Every part of the value that can be guessed by some pattern."""
-    return chain(_words(value, word_ranks), _dates(value), _repeats(value, word_ranks), _walks(value), _sequences(value))
+    return chain(_words(value, ranks), _dates(value), _repeats(value, ranks), _walks(value), _sequences(value))
 
 
 def _words(value: str, ranks: Mapping[str, int]) -> Iterator[Segment]:

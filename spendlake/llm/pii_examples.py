@@ -46,7 +46,8 @@ _CUES = {
 # Things that look personal and are not.
 _DECOYS = (
     *("^ ^", "^ ^ ^", "^ ^ ^ ^ ^ ^", "the * ^ ^ ^,", "by ^ ^", "is ^ ^", "at ^", "to ^ ^", "on ^", "* *-* #.#."),
-    *("*", "* * *", "*!! *!! *!!", "~ | ^ | ~", "~&&& ^$$$", "^. ^. ^", "`. ^ ^", "^, ^", "^-^", "~: ^ ^", '~ = "~##~"'),
+    *("*", "* * *", "*!! *!! *!!", "~ | ^ | ~", "~&&& ^$$$", "^. ^. ^", "`. ^ ^", "^, ^", "^-^", "~: ^ ^"),
+    *('~ = "~##~"', "~%%% ~.&&& St", "~ ~. St", "^ st", "^ ^ st", "~.~", "~.~ ~.~", "`, ~", "` ~", "^ `"),
     *("#", "##", "###", "####", "## ~", "### ^", "# ^ ^", "## ## ##", "### ### ####", "#,###.##", "$##.##", "(####)"),
     *("on ##/##/####", "####-##-##", "##.##.####", "on ## ^ ####", "^ ##, ####", "####-####", "##:##", "###-####"),
     *("version #.#.#", "###.##.###.##", "order number #########", "################", "#### #### #### ####"),
@@ -65,8 +66,8 @@ def starter_examples(spark: SparkSession, rows: int = 6000, seed: int = 0) -> Da
 def _sentence(draws: random.Random) -> tuple[str, list[Span]]:
     text, spans = _filler(draws), []
     for _ in range(draws.randint(1, 3)):
-        if draws.random() < 0.6:
-            text += _filled(draws.choice(_DECOYS), draws)
+        if draws.random() < 0.65:
+            text += _decoy(draws)
         else:
             kind = draws.choice(list(_KINDS))
             form = draws.choice(_KINDS[kind])
@@ -81,6 +82,16 @@ def _sentence(draws: random.Random) -> tuple[str, list[Span]]:
     return text[:end].rstrip(), spans
 
 
+def _decoy(draws: random.Random) -> str:
+    """One of the decoys, or one word of a personal value on its own or over and over, as in spam."""
+    word = draws.choice(draws.choice(draws.choice(list(_VALUES.values()))).split())
+    is_telling = "@" in word or "[at]~" in word or word.count("#") > 4
+    if is_telling or draws.random() < 0.7:
+        return _filled(draws.choice(_DECOYS), draws)
+    word = _filled(draws.choice([word, word.lower(), "`"]), draws) + draws.choice(["", "", ",", "."])
+    return " ".join([word] * draws.choice([1, 5, 12]))
+
+
 def _filler(draws: random.Random) -> str:
     forms = ("~", "~", "~", "~,", "~. ^", draws.choice(_SMALL_WORDS), draws.choice(_SMALL_WORDS) + ". ^")
     return "".join(f"{_filled(draws.choice(forms), draws)} " for _ in range(draws.randint(0, 3)))

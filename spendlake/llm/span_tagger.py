@@ -114,7 +114,7 @@ class SpanTagger:
             Span(span.kind, offset + span.start, offset + span.end)
             for row, offset in zip(rows, tokens.text_starts)
             for span in row.spans or ()
-            if span and None not in span
+            if span and None not in tuple(span)
         ]
         kinds = tuple(sorted({span.kind for span in spans}))
         labels = np.full(len(tokens.starts), OUTSIDE)
