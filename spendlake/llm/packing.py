@@ -11,6 +11,7 @@ partitioning and a lost task repacks only its own pools.
 import math
 from bisect import bisect_left, insort
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,16 @@ def training_costs(
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 
 
-def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
-    """Pack items in the given order. Returns each item's bin and offset, and each bin's final length."""
+class Packing(NamedTuple):
+    """Each item's bin and its offset there, and each bin's length."""
+
+    bins: list[int]
+    offsets: list[int]
+    lengths: list[int]
+
+
+def best_fit(sizes: Sequence[int], costs: Mapping[int, float], shortest_opened: int = 0) -> Packing:
+    """Pack items in the given order, then downsize the bins."""
     by_rate = sorted(costs, key=lambda length: (costs[length] / length, -length))
     by_cost = sorted(costs, key=lambda length: (costs[length], length))
     rooms: list[tuple[int, int]] = []
@@ -47,13 +56,20 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
         if tightest < len(rooms):
             room, chosen = rooms.pop(tightest)
         else:
-            room, chosen = next(length for length in by_rate if length >= size), len(loads)
+            room, chosen = next(length for length in by_rate if length >= max(size, shortest_opened)), len(loads)
             loads.append(0)
         bins.append(chosen)
         offsets.append(loads[chosen])
         loads[chosen] += size
         insort(rooms, (room - size, chosen))
-    return bins, offsets, [next(length for length in by_cost if length >= load) for load in loads]
+    return Packing(bins, offsets, [next(length for length in by_cost if length >= load) for load in loads])
+
+
+def cheapest_packing(sizes: Sequence[int], costs: Mapping[int, float]) -> Packing:
+    """``best_fit`` with each choice of the shortest length to open: items may fill a dearer length much better."""
+    best_rate = min(costs, key=lambda length: (costs[length] / length, -length))
+    packings = (best_fit(sizes, costs, length) for length in sorted(costs) if length >= best_rate)
+    return min(packings, key=lambda packing: sum(costs[length] for length in packing.lengths))
 
 
 def pack(sizes: DataFrame, costs: Mapping[int, float] | None = None, pool_pieces: int = 4096) -> DataFrame:
@@ -98,7 +114,7 @@ def _packed(lots: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     size = np.minimum(tokens[row] - piece * longest, longest)
     decreasing = np.argsort(-size, kind="stable")
     row, piece, size = row[decreasing], piece[decreasing], size[decreasing]
-    bins, offsets, lengths = map(np.array, best_fit(size.tolist(), costs))
+    bins, offsets, lengths = map(np.array, cheapest_packing(size.tolist(), costs))
     return pa.table(
         {
             "sequence_id": (lots["pool"][0].as_py() << _POOL_BITS) + bins,
