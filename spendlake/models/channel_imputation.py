@@ -1,17 +1,14 @@
 """Guessing an event's channel with a naive Bayes classifier whose counts are a table."""
 
-import math
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.functions.measures import row_count
 from spendlake.scaling.joins import lookup
-from spendlake.workspace import materialize
-
-# Rarer sources are stray spellings, not worth guessing. The share also bounds the classes at 200.
-MIN_CHANNEL_SHARE = 0.005
+from spendlake.workspace import materialize, temporary_copy
 
 # Every clue starts out as if this many events had shown it, spread like all events.
 _PRIOR_EVENTS = 2.0
@@ -21,63 +18,66 @@ def _band(value: Column | str, per_doubling: int) -> Column:
     return F.coalesce(F.floor(F.log2(value) * per_doubling).cast("string"), F.lit("none"))
 
 
-def _clues() -> list[Column]:
-    """What an event tells about its channel, each clue hashed together with its kind."""
+def _clues() -> dict[str, Column]:
+    """What an event tells about its channel, each clue hashed together with its kind. All share the first."""
     kinds = {
+        "any": [],
         "campaign": [F.col("entity_id")],
         "type": [F.col("event_type")],
         "response": [_band("impressions", 1), _band(F.try_divide("clicks", "impressions"), 2)],
         "price": [F.col("country"), _band(F.try_divide("cost", "clicks"), 2)],
     }
-    return [F.xxhash64(F.lit(kind), *parts) for kind, parts in kinds.items()]
-
-
-def _channel_shares(labelled: DataFrame) -> dict[str, float]:
-    """The share of each source that is common enough, or of the commonest if none is."""
-    most = round(1 / MIN_CHANNEL_SHARE)
-    # The rollup's grand total sorts first.
-    counts = labelled.rollup("source").count().orderBy(F.desc("count"), "source").take(most + 1)
-    shares = {source: count / counts[0]["count"] for source, count in counts[1:]}
-    least = min(MIN_CHANNEL_SHARE, max(shares.values(), default=0))
-    return {source: share for source, share in shares.items() if share >= least}
+    return {f"_{kind}_clue": F.xxhash64(F.lit(kind), *parts) for kind, parts in kinds.items()}
 
 
 @dataclass(frozen=True)
 class ChannelClassifier:
-    """The channels' shares of all events, and per ``clue`` the log ``lift`` that it gives each channel."""
+    """Per ``clue`` and channel, the log ``weight`` of evidence; and the ``candidates`` that each clue suggests.
 
-    shares: dict[str, float]
-    lifts: DataFrame
+    A campaign suggests every channel that it has used, and any other clue its commonest. So an event is weighed
+    against a few channels however many there are, and always has one to fall back on.
+    """
+
+    weights: DataFrame
+    candidates: DataFrame
 
     @classmethod
     def train(cls, events: DataFrame) -> Self:
         """Learn from the events that have a source."""
-        labelled = events.where(F.col("source").isNotNull())
-        shares = _channel_shares(labelled)
-
-        def lift(source: str, share: float) -> Column:
-            seen = F.count_if(F.col("source") == source) + _PRIOR_EVENTS * share
-            return F.log(seen / (F.count("source") + _PRIOR_EVENTS) / share)
-
-        lifts = (
-            labelled.select("source", F.explode(F.array(*_clues())).alias("clue"))
-            .groupBy("clue")
-            .agg(F.array(*(lift(*channel) for channel in shares.items())).cast("array<double>").alias("lift"))
+        clues = _clues()
+        counted = (
+            events.where(F.col("source").isNotNull())
+            .select(F.col("source").alias("channel"), F.posexplode(F.array(*clues.values())).alias("kind", "clue"))
+            .groupBy("kind", "clue", "channel")
+            .agg(row_count("events"))
         )
-        return cls(shares, materialize(lifts, "channel-clues"))
+        is_prior, is_campaign = (F.col("kind") == list(clues).index(name) for name in ("_any_clue", "_campaign_clue"))
+        with temporary_copy(counted, "channel-counts") as counts:
+            (total,) = counts.where(is_prior).agg(F.sum("events")).first()
+            shares = counts.where(is_prior).select("channel", (F.col("events") / (total or 1)).alias("share"))
+            # A clue's likelihood, over that which it has for a channel that never showed it.
+            lift = 1 + F.col("events") / (_PRIOR_EVENTS * F.col("share"))
+            weight = F.log(F.when(is_prior, F.col("share")).otherwise(lift))
+            weights = lookup(counts, shares, ["channel"]).select("clue", "channel", weight.alias("weight"))
+            commonest = counts.where(~is_campaign).groupBy("clue").agg(_best("events").alias("channel"))
+            candidates = commonest.union(counts.where(is_campaign).select("clue", "channel"))
+            return cls(materialize(weights, "channel-weights"), materialize(candidates, "channel-candidates"))
 
     def predict(self, events: DataFrame) -> DataFrame:
         """Add ``predicted_source``. It is null only if training saw no source at all."""
-        clued, found = events, []
-        for number, clue in enumerate(_clues()):
-            found.append(f"_lift_{number}")
-            lifts = self.lifts.withColumnRenamed("lift", found[-1])
-            clued = lookup(clued.withColumn("clue", clue), lifts, ["clue"], "left")
-
-        def standing(index: int, source: str) -> Column:
-            evidence = sum(F.coalesce(F.col(lift)[index], F.lit(0.0)) for lift in found)
-            return F.struct((math.log(self.shares[source]) + evidence).alias("odds"), F.lit(source).alias("source"))
-
-        standings = [standing(*channel) for channel in enumerate(self.shares)]
-        best = F.array_max(F.array(*standings))["source"] if standings else F.lit(None).cast("string")
-        return clued.select(*events.columns, best.alias("predicted_source"))
+        names, clued = list(_clues()), events.withColumns(_clues())
+        # Events with the same clues are decided once.
+        cases = clued.select(names).distinct().withColumn("clue", F.explode(F.array(*names)))
+        options = lookup(cases, self.candidates, ["clue"]).drop("clue").distinct()
+        guesses = (
+            lookup(options.withColumn("clue", F.explode(F.array(*names))), self.weights, ["clue", "channel"])
+            .groupBy(*names, "channel")
+            .agg(F.round(F.sum("weight"), 9).alias("odds"))
+            .groupBy(names)
+            .agg(_best("odds").alias("predicted_source"))
+        )
+        return lookup(clued, guesses, names, "left").drop(*names)
+
+
+def _best(measure: str) -> Column:
+    return F.max_by("channel", F.struct(measure, "channel"))

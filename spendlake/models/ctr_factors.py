@@ -2,23 +2,24 @@
 
 Iterative proportional fitting scales the factors of one dimension after another, until the fitted clicks
 of every value match its real ones. That is the maximum-likelihood fit of a Poisson model.
+
+All factors stay in tables. Given those of the markets, each campaign's follows from its own cells, so a pass carries
+only the markets forward. Passes are extrapolated by Anderson acceleration, whose few weights are all that is solved
+outside Spark.
 """
 
+from functools import reduce
 from math import prod
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from spendlake.functions.measures import sums
-from spendlake.functions.numbers import constant_array, safe_divide
+from spendlake.functions.numbers import safe_divide
 from spendlake.scaling.joins import lookup
 from spendlake.schema import MARKET
-from spendlake.workspace import checkpoint, materialize
-
-MAX_MARKETS_IN_MEMORY = 50_000
+from spendlake.workspace import Keep, checkpoint, scratch_space
 
 # A value fits when its clicks are matched within this share or this many clicks, whichever is more.
 RELATIVE_TOLERANCE = 0.0009
@@ -26,34 +27,33 @@ ABSOLUTE_TOLERANCE = 0.045
 
 _DIMENSIONS = ("entity_id", *MARKET)
 _MAX_PASSES = 2_000
-_MARKET_SWEEPS = 10
 _EXTRAPOLATION_DEPTH = 6
 _MAX_LOG_JUMP = 1.0
 
 
-def fit_ctr_factors(events: DataFrame, max_markets_in_memory: int = MAX_MARKETS_IN_MEMORY) -> DataFrame:
+def fit_ctr_factors(events: DataFrame) -> DataFrame:
     """One ``factor`` per campaign, channel and country, whose product is the fitted click-through rate.
 
     Campaign and country factors average 1 over all impressions, so channel factors read as rates.
     """
     shown = events.where(F.col("impressions") > 0)
-    cells = checkpoint(shown.groupBy(*_DIMENSIONS).agg(*sums("impressions", "clicks")))
-    markets = cells.groupBy(*MARKET).agg(*sums("impressions", "clicks")).limit(max_markets_in_memory + 1).toArrow()
-    few_markets = 0 < len(markets) <= max_markets_in_memory
-    return _normalized(_fit_with_markets_in_memory(cells, markets) if few_markets else _fit_with_joins(cells))
+    with scratch_space(events.sparkSession, "ctr-factors") as keep:
+        cells = keep(shown.groupBy(*_DIMENSIONS).agg(*sums("impressions", "clicks")))
+        return _normalized(_with_factors(cells, _settled_markets(cells, keep)))
 
 
 def _factor(dimension: str) -> str:
     return f"{dimension}_factor"
 
 
+def _total(amount: Column | str, dimension: str) -> Column:
+    return F.sum(amount).over(Window.partitionBy(dimension))
+
+
 def _rescaled(cells: DataFrame, dimension: str) -> DataFrame:
     """Scale one dimension's factors so that each of its values fits exactly."""
-    corrections = cells.groupBy(dimension).agg(
-        safe_divide(F.sum("clicks"), F.sum(_fitted_clicks())).alias("correction")
-    )
-    corrected = F.col(_factor(dimension)) * F.col("correction")
-    return lookup(cells, corrections, [dimension]).withColumn(_factor(dimension), corrected).drop("correction")
+    correction = safe_divide(_total("clicks", dimension), _total(_fitted_clicks(), dimension))
+    return cells.withColumn(_factor(dimension), F.col(_factor(dimension)) * correction)
 
 
 def _fitted_clicks() -> Column:
@@ -69,101 +69,61 @@ def _per_value(cells: DataFrame) -> DataFrame:
     )
 
 
-def _fit_with_joins(cells: DataFrame) -> DataFrame:
-    """Plain sweeps over the three dimensions. Slower, but nothing has to be small."""
-    cells = cells.withColumns({_factor(dimension): F.lit(1.0) for dimension in _DIMENSIONS})
-    allowed = F.greatest(F.col("clicks") * RELATIVE_TOLERANCE, F.lit(ABSOLUTE_TOLERANCE))
-    for _ in range(_MAX_PASSES):
-        for dimension in _DIMENSIONS:
-            cells = materialize(_rescaled(cells, dimension), "factor-cells")
-        if _per_value(cells).where(F.abs(F.col("fitted") - F.col("clicks")) > allowed).isEmpty():
-            return cells
+def _with_factors(cells: DataFrame, markets: DataFrame) -> DataFrame:
+    """The cells with their market's two factors, and the campaign factors that fit those."""
+    rated = lookup(cells, markets.select(*MARKET, *map(_factor, MARKET)), MARKET)
+    return _rescaled(rated.withColumn(_factor("entity_id"), F.lit(1.0)), "entity_id")
+
+
+def _settled_markets(cells: DataFrame, keep: Keep) -> DataFrame:
+    """Channel and country factors with which every value of all three dimensions fits."""
+    start = cells.groupBy(*MARKET).agg(*sums("impressions", "clicks"))
+    start = start.withColumns({_factor(dimension): F.lit(1.0) for dimension in _DIMENSIONS})
+    no_history = F.array().cast("array<struct<source: double, country: double, step: double>>")
+    markets = keep(reduce(_rescaled, MARKET, start).withColumn("history", no_history))
+    if markets.isEmpty():
+        return markets
+    for passes in range(1, _MAX_PASSES):
+        depth = range(min(passes, _EXTRAPOLATION_DEPTH))
+        products = ", ".join(f"sum(history[{one}].step * history[{other}].step)" for one in depth for other in depth)
+        progress = Observation()
+        measures = F.bool_and("had_fit").alias("had_fit"), F.expr(f"array({products})").alias("products")
+        swept = keep(_swept(cells, markets).observe(progress, *measures))
+        if progress.get["had_fit"]:
+            return markets
+        markets = _extrapolated(swept, np.reshape(progress.get["products"], (len(depth), -1)))
     raise ArithmeticError(f"The factors did not settle in {_MAX_PASSES} passes")
 
 
-def _fit_with_markets_in_memory(cells: DataFrame, markets: pa.Table) -> DataFrame:
-    """Hold the few channel and country factors as model coefficients, and fit the campaigns in Spark.
-
-    Given those coefficients a campaign's factor follows from its own row, so a pass needs no join. It
-    returns one number per market: its impressions, each weighted by its campaign's factor.
-    """
-    spark = cells.sparkSession
-    numbered = markets.select(MARKET).append_column("market_no", pa.array(range(len(markets)), pa.int32()))
-    campaigns = checkpoint(
-        lookup(cells, spark.createDataFrame(numbered), MARKET)
-        .groupBy("entity_id")
-        .agg(*sums("clicks"), F.collect_list(F.struct("market_no", "impressions")).alias("cells"))
-    )
-    factors = _MarketFactors(markets.to_pandas())
-    for _ in range(_MAX_PASSES):
-        exposure = _market_exposure(campaigns, factors.rates())
-        if factors.fit(exposure):
-            break
-        factors.improve(exposure)
-    else:
-        raise ArithmeticError(f"The factors did not settle in {_MAX_PASSES} passes")
-
-    for dimension, values in zip(MARKET, factors.per_market()):
-        numbered = numbered.append_column(_factor(dimension), pa.array(values))
-    rated = lookup(cells, spark.createDataFrame(numbered), MARKET).withColumn(_factor("entity_id"), F.lit(1.0))
-    return _rescaled(rated, "entity_id")
-
-
-def _market_exposure(campaigns: DataFrame, market_rates: np.ndarray) -> np.ndarray:
-    rates = constant_array(market_rates.tolist(), "double")
-    expected = F.aggregate(
-        "cells", F.lit(0.0), lambda total, cell: total + cell["impressions"] * rates[cell["market_no"]]
-    )
-    weighted = (
-        campaigns.withColumn("factor", safe_divide("clicks", expected))
-        .select("factor", F.inline("cells"))
-        .groupBy("market_no")
-        .agg(F.sum(F.col("factor") * F.col("impressions")))
-    )
-    return np.array([exposure for _, exposure in sorted(weighted.collect())])
-
-
-class _MarketFactors:
-    """The channel factors followed by the country factors, as one vector."""
-
-    def __init__(self, markets: pd.DataFrame):
-        sources, countries = (pd.factorize(markets[name], use_na_sentinel=False)[0] for name in MARKET)
-        self._slots = (sources, countries + sources.max() + 1)
-        self._values = np.ones(self._slots[1].max() + 1)
-        self._clicks = self._margins(markets["clicks"].to_numpy())
-        self._history: list[tuple[np.ndarray, np.ndarray]] = []
-        self._sweep(markets["impressions"].to_numpy())
-
-    def per_market(self) -> list[np.ndarray]:
-        return [self._values[slots] for slots in self._slots]
-
-    def rates(self) -> np.ndarray:
-        return np.multiply(*self.per_market())
-
-    def fit(self, exposure: np.ndarray) -> bool:
-        allowed = np.maximum(self._clicks * RELATIVE_TOLERANCE, ABSOLUTE_TOLERANCE)
-        return bool((np.abs(self._margins(exposure * self.rates()) - self._clicks) <= allowed).all())
-
-    def improve(self, exposure: np.ndarray) -> None:
-        """Fit to the exposure, then extrapolate along the last steps (Anderson acceleration) to save passes."""
-        clicked = self._clicks > 0
-        before = np.log(self._values[clicked])
-        self._sweep(exposure)
-        after = np.log(self._values[clicked])
-        weighted_step = (after - before) * np.sqrt(self._clicks[clicked])
-        self._history = [*self._history[-_EXTRAPOLATION_DEPTH:], (after, weighted_step)]
-        points, steps = (np.diff(series, axis=0).T for series in zip(*self._history))
-        jump = points @ np.linalg.lstsq(steps, weighted_step, rcond=1e-8)[0]
-        self._values[clicked] = np.exp(after - jump / max(1.0, np.abs(jump).max() / _MAX_LOG_JUMP))
-
-    def _margins(self, per_market: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(slots, per_market, len(self._values)) for slots in self._slots)
-
-    def _sweep(self, exposure: np.ndarray) -> None:
-        for slots in self._slots * _MARKET_SWEEPS:
-            fitted = self._margins(exposure * self.rates())
-            corrections = np.divide(self._clicks, fitted, out=np.zeros_like(fitted), where=fitted > 0)
-            self._values[slots] *= corrections[slots]
+def _swept(cells: DataFrame, markets: DataFrame) -> DataFrame:
+    """One pass. Notes whether the markets ``had_fit`` before it, and puts its outcome first in their ``history``."""
+
+    def fits(dimension: str) -> Column:
+        clicks = _total("clicks", dimension)
+        allowed = F.greatest(clicks * RELATIVE_TOLERANCE, F.lit(ABSOLUTE_TOLERANCE))
+        return F.abs(_total(_fitted_clicks(), dimension) - clicks) <= allowed
+
+    campaigns = _factor("entity_id")
+    mean_factor = (F.sum(F.col(campaigns) * F.col("impressions")) / F.sum("impressions")).alias(campaigns)
+    exposed = lookup(_with_factors(cells, markets).groupBy(*MARKET).agg(mean_factor), markets.drop(campaigns), MARKET)
+    logs = {dimension: F.log(_factor(dimension)) for dimension in MARKET}
+    before = exposed.withColumns({"had_fit": fits("country") & fits("source"), "log_rate": sum(logs.values())})
+    step = F.coalesce((sum(logs.values()) - F.col("log_rate")) * F.sqrt("clicks"), F.lit(0.0))
+    outcome = F.struct(*(log.alias(dimension) for dimension, log in logs.items()), step.alias("step"))
+    history = F.slice(F.array_prepend("history", outcome), 1, _EXTRAPOLATION_DEPTH)
+    return reduce(_rescaled, MARKET, before).withColumn("history", history)
+
+
+def _extrapolated(markets: DataFrame, step_products: np.ndarray) -> DataFrame:
+    """Move each factor toward the mix of its last values whose steps cancel best."""
+    ridge = np.eye(len(step_products)) * (1e-10 * step_products[0, 0] + 1e-30)
+    weights = np.linalg.solve(step_products + ridge, np.ones(len(step_products)))
+    for dimension in MARKET:
+        logs = F.col("history")[dimension]
+        jump = sum(logs[age] * float(weight) for age, weight in enumerate(weights / weights.sum())) - logs[0]
+        bounded = F.least(F.greatest(jump, F.lit(-_MAX_LOG_JUMP)), F.lit(_MAX_LOG_JUMP))
+        markets = markets.withColumn(_factor(dimension), F.col(_factor(dimension)) * F.exp(bounded))
+    return markets
 
 
 def _normalized(cells: DataFrame) -> DataFrame:

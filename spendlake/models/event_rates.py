@@ -13,7 +13,7 @@ from spendlake.schema import CONVERSION, PLACEMENT
 # Priors are in units of the outcome: clicks, conversions and money.
 _CTR_TERMS = (Term(("source",), 5), Term(("entity_id",), 20), Term(("hour",), 200), Term(PLACEMENT, 100))
 _CONVERSION_TERMS = (Term(("click_band",), 5), Term(("source",), 20), Term(("entity_id",), 5))
-_COST_TERMS = (Term(("source",), 20), Term(("country",), 100), Term(("entity_id",), 100))
+_COST_TERMS = (Term(("source", "has_clicks"), 20), Term(("country",), 100), Term(("entity_id",), 100))
 
 
 def happened_before(day: date) -> Column:
@@ -56,10 +56,15 @@ def predict_conversions(events: DataFrame, path: str) -> DataFrame:
     return rated.select("event_id", "is_conversion", F.least("rate", F.lit(1.0)).alias("probability"))
 
 
+def _with_billed_units(events: DataFrame) -> DataFrame:
+    """An event is billed per click or, if it has none, as a whole."""
+    has_clicks = F.col("clicks") > 0
+    return events.withColumns({"has_clicks": has_clicks, "exposure": F.when(has_clicks, F.col("clicks")).otherwise(1)})
+
+
 def train_cost_model(events: DataFrame, path: str) -> None:
-    """Learn the price of a click by channel, country and campaign, and save the model."""
-    examples = events.where(F.col("clicks") > 0).withColumns({"outcome": F.col("cost"), "exposure": F.col("clicks")})
-    FactorModel.train(examples, _COST_TERMS, path)
+    """Learn the price of a click, and of an event without one, by channel, country and campaign; save the model."""
+    FactorModel.train(_with_billed_units(events).withColumn("outcome", F.col("cost")), _COST_TERMS, path)
 
 
 def estimate_costs(raw: DataFrame, path: str) -> DataFrame:
@@ -70,9 +75,9 @@ def estimate_costs(raw: DataFrame, path: str) -> DataFrame:
         & F.col("event_timestamp").isNotNull()
         & F.col("clicks").between(0, F.col("impressions"))
     )
-    rated = FactorModel.load(raw.sparkSession, path).with_rate(checked.where(sound_but_for_cost))
+    rated = FactorModel.load(raw.sparkSession, path).with_rate(_with_billed_units(checked.where(sound_but_for_cost)))
     return rated.select(
         "arrival_id",
         F.when(F.col("is_valid"), F.col("cost")).alias("reported_cost"),
-        (F.col("rate") * F.col("clicks")).alias("estimated_cost"),
+        (F.col("rate") * F.col("exposure")).alias("estimated_cost"),
     )

@@ -1,19 +1,17 @@
 """Clustering campaigns by how they divide their spend among channels."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spendlake.functions.measures import row_count, sums
-from spendlake.functions.numbers import constant_array
 from spendlake.operators.trends import with_campaign
 from spendlake.scaling.joins import lookup
+from spendlake.scaling.ranking import sorted_with_position
 from spendlake.workspace import checkpoint
 
-# k-means sees this many of the most used channels. Distances are measured over all channels.
-_MAX_AXES = 256
-
 _SHARE_DIGITS = 9
 
 
@@ -45,17 +43,23 @@ def segment_campaigns(events: DataFrame, segments: int = 5, seed: int = 0) -> Da
 
 
 def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
-    most_used = shares.groupBy("channel").agg(*sums("share")).orderBy(F.desc("share"), "channel").take(_MAX_AXES)
-    if not most_used:
+    axes = sorted_with_position(shares.select("channel").distinct(), ["channel"], "axis")
+    width = axes.count()
+    if not width:
         return shares.select("entity_id", F.lit(0).alias("segment"))
-    axes = constant_array([row.channel for row in most_used], "bigint")
-    by_channel = F.map_from_entries(F.collect_list(F.struct("channel", F.round("share", _SHARE_DIGITS))))
-    along_axes = F.transform(axes, lambda channel: F.coalesce(F.col("by_channel")[channel], F.lit(0.0)))
+    entry = F.struct((F.col("axis") - 1).alias("index"), F.round("share", _SHARE_DIGITS).alias("value"))
     profiles = checkpoint(
-        shares.groupBy("entity_id")
-        .agg(by_channel.alias("by_channel"))
-        .select("entity_id", array_to_vector(along_axes).alias("features"))
+        lookup(shares, axes, ["channel"])
+        .groupBy("entity_id")
+        .agg(_sparse_vector(width, F.sort_array(F.collect_list(entry))).alias("features"))
     )
     # One seeding step per segment finds even a profile that a single campaign has.
     k_means = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, predictionCol="segment")
     return k_means.fit(profiles).transform(profiles).select("entity_id", "segment")
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """Spark has no function for this, but reads the JSON form of a vector without leaving the JVM."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": entries["index"], "values": entries["value"]}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]

@@ -3,13 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.functions.numbers import safe_divide
 from spendlake.models.event_rates import predict_ctr
 from spendlake.operators.anomalies import mark_repeats
+from spendlake.scaling.joins import lookup
 from spendlake.schema import EVENT_FIELDS, METRICS, PLACEMENT
+from spendlake.workspace import materialize
 
 # Honest click-through rates scatter around their expectation by about this share, beyond counting noise.
 _NATURAL_SPREAD = 0.3
 
+# A campaign is expected to beat its channel's rate by at most this factor, or one of nothing but bots would set
+# its own baseline.
+_MAX_LEAD_OVER_CHANNEL = 5.0
+
 # Standard deviations of excess that give a score of one half, and those added for a machine-like repeat.
 _EVEN_ODDS_EXCESS = 4.0
 _REPEAT_EXCESS = 2.5
@@ -27,13 +34,15 @@ def score_traffic(events: DataFrame, ctr_model_path: str) -> DataFrame:
     excess = surplus / F.sqrt(1 + _NATURAL_SPREAD**2 * expected)
     evidence = F.col("click_excess") + F.when(F.col("is_repeat"), _REPEAT_EXCESS).otherwise(0.0) - _EVEN_ODDS_EXCESS
     clicked = events.where(F.col("clicks") > 0).select(*EVENT_FIELDS)
+    channel_ctr = safe_divide(F.sum("clicks"), F.sum("impressions"))
+    ceilings = events.groupBy("source").agg((channel_ctr * _MAX_LEAD_OVER_CHANNEL).alias("ceiling"))
     return (
-        predict_ctr(mark_repeats(clicked), ctr_model_path)
+        lookup(predict_ctr(mark_repeats(clicked), ctr_model_path), materialize(ceilings, "ctr-ceilings"), ["source"])
         .select(
             "event_id",
             *PLACEMENT,
             *METRICS,
-            (F.col("impressions") * F.col("predicted_ctr")).alias("expected_clicks"),
+            (F.col("impressions") * F.least("predicted_ctr", "ceiling")).alias("expected_clicks"),
             F.col("first_event_id").isNotNull().alias("is_repeat"),
         )
         .withColumn("click_excess", excess)

@@ -19,6 +19,8 @@ from spendlake.models.traffic import score_traffic
 from spendlake.plans.modelling import queries as modelling
 from spendlake.plans.statements import with_shared_tables
 from spendlake.sources.dataset import stored_events
+from spendlake.sources.location import Location
+from spendlake.workspace import shared_folder
 from tests.support import event_frame, run_sql, values
 
 SPLIT = pd.Timestamp(modelling.FIRST_SCORED_DATE, tz="UTC")
@@ -102,8 +104,7 @@ def test_ctr_factors_of_the_tables(spark, training_dir, history):
     assert_factors_reproduce_all_clicks(history, table_of(modelling.adjusted_ctr_factors(spark, training_dir)))
 
 
-@pytest.mark.parametrize("markets_in_memory", [1, 1_000])
-def test_ctr_factors_with_nulls_and_clickless_values(spark, markets_in_memory):
+def test_ctr_factors_with_nulls_and_clickless_values(spark):
     draw = random.Random(2)
     rows = [
         {
@@ -117,7 +118,19 @@ def test_ctr_factors_with_nulls_and_clickless_values(spark, markets_in_memory):
         for country in ("NO", None)
     ]
     events = event_frame(spark, *rows[1:], {"entity_id": "unshown", "impressions": 0, "clicks": 0})
-    assert_factors_reproduce_all_clicks(table_of(events), table_of(fit_ctr_factors(events, markets_in_memory)))
+    assert_factors_reproduce_all_clicks(table_of(events), table_of(fit_ctr_factors(events)))
+
+
+def test_ctr_factors_of_many_markets_leave_no_working_copies(spark):
+    events = spark.range(52_900).selectExpr(
+        "string(pmod(hash(id), 40)) AS entity_id",
+        "string(id % 230) AS source",
+        "string(id DIV 230) AS country",
+        "1000D AS impressions",
+        "double(1 + id % 230 % 7 + pmod(hash(id), 40)) AS clicks",
+    )
+    assert_factors_reproduce_all_clicks(table_of(events), table_of(fit_ctr_factors(events)))
+    assert not [name for name in Location.of(spark, shared_folder(spark)).entries() if name.startswith("ctr-factors")]
 
 
 def test_ctr_factors_without_clicks_or_events(spark):
@@ -148,6 +161,17 @@ def test_rare_profiles_get_segments_of_their_own(spark):
     assert segment_campaigns(event_frame(spark)).isEmpty()
 
 
+def test_profiles_that_differ_only_in_rare_channels_are_told_apart(spark):
+    broad = [{"entity_id": f"broad {copy}", "source": f"s{number}"} for copy in range(4) for number in range(300)]
+    niche = [
+        {"entity_id": f"niche {number}", "source": source, "cost": cost}
+        for number in range(4)
+        for source, cost in (("s0", 999), (f"rare {number}", 1))
+    ]
+    found = segment_campaigns(event_frame(spark, *broad, *niche))
+    assert values(found.groupBy("segment").count(), "count") == [(1,)] * 4 + [(4,)]
+
+
 def test_ctr_model_beats_the_overall_rate_on_later_events(spark, training_dir, history):
     scored = table_of(modelling.ctr_prediction(spark, training_dir))
     earlier = history[history.event_timestamp < SPLIT]
@@ -203,6 +227,11 @@ def test_channel_guesses_beat_the_commonest_channel_on_later_events(spark, train
     ).mean() + 0.2
 
 
+def test_every_one_of_many_equal_channels_can_be_guessed(spark):
+    events = event_frame(spark, *({"entity_id": f"c{n % 250}", "source": f"s{n % 250}"} for n in range(2_600)))
+    assert ChannelClassifier.train(events).predict(events).where("NOT predicted_source <=> source").isEmpty()
+
+
 def test_channel_guess_without_clues_or_training(spark):
     blank = event_frame(
         spark, {"entity_id": None, "event_type": None, "country": None, "impressions": 0, "clicks": 0, "cost": 0}
