@@ -80,5 +80,13 @@ class Location:
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path)
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
     def delete(self) -> None:
         self._file_system.delete(self._path, True)

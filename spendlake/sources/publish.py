@@ -1,14 +1,16 @@
 """Making finished output visible without risking what is already there.
 
-Spark writes into a staging folder, and only complete output is moved into place. If a move fails,
-the earlier ones are undone. If the process dies between moves, the next writer completes them.
+Spark writes into a staging folder. Complete output is sealed by one rename and then moved into place, many
+files at a time. If a move fails, the others are undone. If the process dies after sealing, the next writer
+completes the moves.
 
 Nothing that was published is ever deleted here. Whatever gets replaced or expired is moved to
 ``.spendlake/retired`` beside the output, where it can be restored from or purged by the storage's
 own lifecycle rules. A run removes only its own staging folder. One writer per output is assumed.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from uuid import uuid4
@@ -20,9 +22,12 @@ from spendlake.sources.location import Location
 HOUSEKEEPING_FOLDER = ".spendlake"
 
 # A staging folder holds one subfolder, whose name tells how far the run has come.
-_WRITING, _READY_WHOLE, _READY_PARTITIONS, _CLOSED = "writing", "ready-whole", "ready-partitions", "closed"
+_WRITING, _CLOSED = "writing", "closed"
+_READY_WHOLE, _READY_PARTITIONS, _READY_ADDITIONS = "ready-whole", "ready-partitions", "ready-additions"
 _SUCCESS_MARKER = "_SUCCESS"
 
+_CALLS_AT_ONCE = 16
+
 Move = tuple[Location, Location]
 
 
@@ -62,13 +67,15 @@ def appending(spark: SparkSession, path: str) -> Iterator[Location]:
     """Yield a place to write partitions, whose files then join those in ``path``.
 
     Unlike Spark's append mode, a failed write leaves no trace in the table's folder for a later job
-    to commit by accident. A process that dies between moves leaves whole files only.
+    to commit by accident.
     """
     target = Location.of(spark, path)
     with _staging(target) as run:
-        staged = run / _WRITING
+        is_new = not target.exists()
+        staged = run / _WRITING / target.name if is_new else run / _WRITING
         yield staged
-        _move_all(list(_additions(staged, target)) if target.exists() else [(staged, target)])
+        staged.make_folder()
+        _seal_and_swap(run, _READY_WHOLE if is_new else _READY_ADDITIONS, target)
 
 
 def finish_interrupted(spark: SparkSession, path: str) -> None:
@@ -85,7 +92,8 @@ def _finish_interrupted(target: Location) -> None:
     for name in runs.entries():
         if name.rpartition("@")[0] == target.name:
             for state in _ready_states(runs / name):
-                _move_all(_swap_moves(runs / name, state, target))
+                with _undone_on_failure() as move_all:
+                    _swap(runs / name, state, target, move_all)
 
 
 def _housekeeping(target: Location, kind: str) -> Location:
@@ -93,7 +101,7 @@ def _housekeeping(target: Location, kind: str) -> Location:
 
 
 def _ready_states(run: Location) -> set[str]:
-    return {_READY_WHOLE, _READY_PARTITIONS} & set(run.entries())
+    return {_READY_WHOLE, _READY_PARTITIONS, _READY_ADDITIONS} & set(run.entries())
 
 
 @contextmanager
@@ -110,44 +118,53 @@ def _staging(target: Location) -> Iterator[Location]:
 
 def _seal_and_swap(run: Location, state: str, target: Location) -> None:
     # Sealing is the first move, so undoing the moves also withdraws the output from recovery.
-    seal = (run / _WRITING, run / state)
-    _move_all([seal, *_swap_moves(run, state, target, listed_in=_WRITING)])
-
-
-def _swap_moves(run: Location, state: str, target: Location, listed_in: str | None = None) -> list[Move]:
-    """Retire each entry that has a staged namesake, and put that in its place unless it is empty."""
-    ready, listed = run / state, run / (listed_in or state)
-    destination = target.parent if state == _READY_WHOLE else target
-    retired = _housekeeping(target, "retired") / run.name
-    moves = []
-    for name in listed.entries():
-        if name == _SUCCESS_MARKER:
-            continue
-        current, staged = destination / name, listed / name
-        if current.exists():
-            moves.append((current, retired / name))
-        if not staged.is_folder() or staged.entries():
-            moves.append((ready / name, current))
-    return [*moves, (ready, run / _CLOSED)]
-
-
-def _additions(staged: Location, target: Location) -> Iterator[Move]:
-    present = set(target.entries())
-    for name in staged.entries():
-        source, destination = staged / name, target / name
-        if name not in present:
-            yield source, destination
-        else:
-            yield from ((source / file, destination / file) for file in source.entries())
-
-
-def _move_all(moves: list[Move]) -> None:
+    with _undone_on_failure() as move_all:
+        move_all([(run / _WRITING, run / state)])
+        _swap(run, state, target, move_all)
+
+
+def _swap(run: Location, state: str, target: Location, move_all: Callable[[list[Move]], None]) -> None:
+    """Move whatever is still in the sealed folder into place, and close the run."""
+    ready, destination = run / state, target.parent if state == _READY_WHOLE else target
+    names = _without_marker(ready.entries())
+    taken = [name for name in names if (destination / name).exists()]
+    contents = dict(zip(names, _for_each(lambda name: (ready / name).entries(), names)))
+    # An empty folder only stands for a partition that is to go.
+    arriving = [name for name in names if contents[name] or (ready / name).is_file()]
+    if state == _READY_ADDITIONS:
+        files = [f"{name}/{file}" for name in taken for file in _without_marker(contents[name])]
+        arriving = sorted(set(arriving) - set(taken)) + files
+    else:
+        retired = _housekeeping(target, "retired") / run.name
+        move_all([(destination / name, retired / name) for name in taken])
+    move_all([(ready / name, destination / name) for name in arriving])
+    move_all([(ready, run / _CLOSED)])
+
+
+def _without_marker(names: list[str]) -> list[str]:
+    return [name for name in names if name != _SUCCESS_MARKER]
+
+
+@contextmanager
+def _undone_on_failure() -> Iterator[Callable[[list[Move]], None]]:
+    """Yield a function that makes independent moves side by side. If the block fails, all are taken back."""
     done: list[Move] = []
+
+    def move(ends: Move) -> None:
+        ends[0].move_to(ends[1])
+        done.append(ends)
+
     try:
-        for source, destination in moves:
-            source.move_to(destination)
-            done.append((source, destination))
+        yield lambda moves: _for_each(move, moves)
     except Exception:
         for source, destination in reversed(done):
             destination.move_to(source)
         raise
+
+
+def _for_each(call: Callable, items: Sequence) -> list:
+    """Overlap file-system calls, which mostly wait. All have ended by the time this returns or raises."""
+    if len(items) < 2:
+        return [call(item) for item in items]
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as threads:
+        return list(threads.map(call, items))

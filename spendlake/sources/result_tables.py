@@ -12,6 +12,8 @@ from spendlake.sources.event_table import read_or_empty
 from spendlake.sources.location import Location
 from spendlake.sources.publish import finish_interrupted, replacing, replacing_partitions
 
+MAX_LOG_FOLDERS = 16
+
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` with ``rows``, and return them as read from there."""
@@ -22,21 +24,31 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def key_bucket(key: str, buckets: int) -> Column:
-    """A partition value for tables that have no date: an increment rewrites only its keys' buckets."""
+    """One of so many numbers, the same for equal keys."""
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 @dataclass(frozen=True)
 class IncrementLog:
-    """An append-only Parquet table with one folder per increment."""
+    """An append-only Parquet table. Each increment adds a folder, and small folders are merged as they pile up.
+
+    A folder is left alone while it outweighs all smaller ones together, so a row is rewritten only about as often as
+    the log doubles. With ``summed_by``, merging also adds up the rows that agree in those columns.
+    """
 
     spark: SparkSession
     path: str
     schema: str
+    summed_by: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        """All rows so far, each with its ``increment``."""
-        return read_or_empty(self.spark, self.path, f"{self.schema}, increment bigint")
+        """All rows so far, each with its ``increment``; a sum has the last one that went into it."""
+        rows = read_or_empty(self.spark, self.path, f"{self.schema}, _merged_from bigint, increment bigint")
+        return rows.withColumn("increment", F.coalesce("_merged_from", "increment")).drop("_merged_from")
+
+    def before(self, increment: int) -> DataFrame:
+        """The rows of earlier increments: the same on every attempt at this one."""
+        return self.read().where(F.col("increment") < increment).drop("increment")
 
     def append_once(self, increment: int, rows: DataFrame) -> DataFrame:
         """Store the increment's rows unless an earlier attempt has, and return the stored ones."""
@@ -46,6 +58,27 @@ class IncrementLog:
                 rows.write.parquet(str(staged))
         return self.spark.read.schema(self.schema).parquet(folder)
 
+    def compact(self, before: int) -> None:
+        """Merge folders of the increments before the given one, which must be final. Call it before reading."""
+        finish_interrupted(self.spark, self.path)
+        log = Location.of(self.spark, self.path)
+        numbers = [int(name.removeprefix("increment=")) for name in log.entries() if name.startswith("increment=")]
+        folders = {number: log / f"increment={number}" for number in numbers if number < before}
+        if len(folders) < MAX_LOG_FOLDERS:
+            return
+        by_size = sorted((folder.size(), number) for number, folder in folders.items())
+        while len(by_size) > 2 and by_size[-1][0] > sum(size for size, _ in by_size[:-1]):
+            del folders[by_size.pop()[1]]
+
+        reader = self.spark.read.schema(f"{self.schema}, _merged_from bigint, increment bigint")
+        rows = reader.option("basePath", str(log)).parquet(*map(str, folders.values()))
+        rows = rows.withColumn("_merged_from", F.coalesce("_merged_from", "increment")).drop("increment")
+        if self.summed_by:
+            amounts = rows.drop(*self.summed_by, "_merged_from").columns
+            rows = rows.groupBy(*self.summed_by).agg(*sums(*amounts), F.max("_merged_from").alias("_merged_from"))
+        with replacing_partitions(self.spark, self.path, [folder.name for folder in folders.values()]) as staged:
+            rows.hint("rebalance").write.parquet(str(staged / folders[max(folders)].name))
+
 
 @dataclass(frozen=True)
 class ResultTable:

@@ -12,7 +12,8 @@ from spendlake.sources.publish import (
     replacing,
     replacing_partitions,
 )
-from spendlake.sources.result_tables import ResultTable
+from spendlake.sources.result_tables import MAX_LOG_FOLDERS, IncrementLog, ResultTable
+from tests.support import values
 
 OLD = {"day=1/a": "old 1", "day=2/a": "old 2", "day=3/a": "old 3"}
 STAGED = {"day=2/b": "new 2", "day=4/b": "new 4"}
@@ -67,7 +68,7 @@ def test_a_failure_at_any_move_restores_the_table(spark, tmp_path, monkeypatch,
     assert set(OLD.values()) <= set(texts(tmp_path).values())
 
 
-@pytest.mark.parametrize(("way", "moves"), [(replacing, 4), (replacing_days, 6)])
+@pytest.mark.parametrize(("way", "moves"), [(replacing, 4), (replacing_days, 6), (appending, 4)])
 def test_a_swap_cut_off_at_any_move_is_completed_by_the_next_writer(spark, tmp_path, monkeypatch, way, moves):
     for number in range(moves):
         table = tmp_path / f"table-{number}"
@@ -97,3 +98,17 @@ def test_a_failed_write_publishes_nothing(spark, tmp_path, way):
         (staged / "day=1/a").write_text("half")
         raise RuntimeError()
     assert not (tmp_path / "table").exists() and not texts(tmp_path)
+
+
+@pytest.mark.parametrize("summed_by", [(), ["name"]])
+def test_a_log_merges_its_small_folders_and_leaves_a_large_one(spark, tmp_path, summed_by):
+    log = IncrementLog(spark, str(tmp_path / "log"), "name bigint, amount bigint", summed_by)
+    for increment in range(MAX_LOG_FOLDERS + 1):
+        rows = spark.range(2 if increment else 20_000, numPartitions=1)
+        log.append_once(increment, rows.selectExpr("xxhash64(id) AS name", "1L AS amount"))
+    rows_before = values(log.read(), "increment", "name")
+    sums_before = log.read().groupBy("name").sum("amount").collect()
+    log.compact(before=MAX_LOG_FOLDERS)
+    assert {folder.name for folder in tmp_path.glob("log/increment=*")} == {f"increment={n}" for n in (0, 15, 16)}
+    assert sorted(log.read().groupBy("name").sum("amount").collect()) == sorted(sums_before)
+    assert log.read().count() == 20_004 if summed_by else values(log.read(), "increment", "name") == rows_before
