@@ -3,10 +3,10 @@
 The names here cover the everyday path from exports to reports; the subpackages hold the rest.
 """
 
-from spendlake.errors import DatasetNotReady, MissingColumns, NoValidEvents, ValidationError
+from spendlake.errors import BrokenExport, DatasetNotReady, ForeignTable, MissingColumns, NoValidEvents, ValidationError
 from spendlake.jobs.csv_ingest import ingest_csv, validate_csv
 from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
-from spendlake.jobs.serving import MetricsSnapshot
+from spendlake.jobs.serving import MetricsService, MetricsSnapshot
 from spendlake.operators.metrics import between_dates, entity_lookup, entity_metrics, summary
 from spendlake.operators.validation import Dialect, validate
 from spendlake.session import build_session
@@ -15,9 +15,12 @@ from spendlake.sources.reports import QualityReport
 from spendlake.sources.sample_events import sample_events
 
 __all__ = [
+    "BrokenExport",
     "DatasetNotReady",
     "Dialect",
+    "ForeignTable",
     "IngestPaths",
+    "MetricsService",
     "MetricsSnapshot",
     "MissingColumns",
     "NoValidEvents",

@@ -10,14 +10,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from spendlake.errors import DatasetNotReady
+from spendlake.functions.text import MISSING_TOKENS
 from spendlake.jobs.csv_ingest import ingest_csv, ingest_sample, print_summary, validate_csv
 from spendlake.jobs.ingest import IngestPaths
-from spendlake.jobs.maintenance import adopt, compact
+from spendlake.jobs.maintenance import adopt, compact, repair
+from spendlake.jobs.retention import expire_events
+from spendlake.jobs.serving import served_rows
 from spendlake.operators.metrics import DEFAULT_LOOKUP_LIMIT, between_dates, entity_lookup
+from spendlake.operators.validation import Dialect
 from spendlake.plans.catalog import all_plans
 from spendlake.session import build_session
 from spendlake.sources.csv_files import write_csv
-from spendlake.sources.event_table import read_events
+from spendlake.sources.reports import QualityReport
 from spendlake.sources.result_tables import save_table
 from spendlake.sources.sample_events import DEFAULT_ROWS, DEFAULT_SEED, sample_events
 from spendlake.streaming.export_folder import ExportFolderIngest, watch_folder
@@ -29,7 +33,12 @@ _OPTIONS = {
     "--report": {"default": "data/processed/data-quality-report.json", "help": "where the quality report goes"},
     "--rows": {"type": int, "default": DEFAULT_ROWS, "help": "how many sample events to make"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "which sample events to make"},
-    "--strict-headers": {"action": "store_true", "help": "fail if any file lacks a required column"},
+    "--strict-headers": {"action": "store_true", "help": "fail if any file would be refused"},
+    "--lenient-timestamps": {"action": "store_true", "help": "also take dates such as 'April 13, 2026 7:05 AM'"},
+    "--missing-tokens": {"nargs": "*", "default": MISSING_TOKENS, "help": "the texts that stand for no value"},
+    "--ledger": {"help": "save each file's status and counts here, as Parquet"},
+    "--order": {"nargs": "+", "default": ["event_timestamp"], "help": "the columns that tell which copy came first"},
+    "--before": {"type": date.fromisoformat, "required": True, "help": "the first UTC date to keep"},
     "--source": {"help": "only this channel"},
     "--entity-id": {"help": "only this campaign"},
     "--limit": {"type": int, "default": DEFAULT_LOOKUP_LIMIT, "help": "at most this many rows, 1 to 1000"},
@@ -41,12 +50,22 @@ _OPTIONS = {
     "data_dir": {"help": "the folder with the input tables"},
 }
 _OUTPUTS = ("--table", "--quarantine", "--report")
+_DIALECT = ("--lenient-timestamps", "--missing-tokens")
+_INGEST = ("--input", *_OUTPUTS, "--strict-headers", *_DIALECT, "--ledger")
 
 
 def _paths(options: Namespace) -> IngestPaths:
     return IngestPaths(options.table, options.quarantine, options.report)
 
 
+def _dialect(options: Namespace) -> Dialect:
+    return Dialect(tuple(options.missing_tokens), lenient_timestamps=options.lenient_timestamps)
+
+
+def _ingested(spark: SparkSession, options: Namespace) -> QualityReport:
+    return ingest_csv(spark, options.input, _paths(options), options.strict_headers, _dialect(options), options.ledger)
+
+
 def _demo(spark: SparkSession, options: Namespace) -> None:
     """Write sample events as CSV, ingest them and print the summary."""
     ingest_sample(spark, options.input, _paths(options), options.rows, options.seed)
@@ -60,17 +79,17 @@ def _generate(spark: SparkSession, options: Namespace) -> None:
 
 def _validate(spark: SparkSession, options: Namespace) -> None:
     """Fail on the first rule that any row of the exports breaks. Changes nothing."""
-    validate_csv(spark, options.input)
+    validate_csv(spark, options.input, _dialect(options))
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Ingest CSV exports and print the quality report."""
-    print(ingest_csv(spark, options.input, _paths(options), options.strict_headers).to_json())
+    print(_ingested(spark, options).to_json())
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
     """Ingest CSV exports and print the summary of the resulting table."""
-    ingest_csv(spark, options.input, _paths(options), options.strict_headers)
+    _ingested(spark, options)
     print_summary(spark, options.table)
 
 
@@ -87,7 +106,7 @@ def _summary(spark: SparkSession, options: Namespace) -> None:
 
 def _entities(spark: SparkSession, options: Namespace) -> None:
     """Print the top campaigns and channels by spend as JSON."""
-    events = read_events(spark, options.table)
+    events = served_rows(spark, options.table)
     if options.dates:
         events = between_dates(events, *options.dates)
     found = entity_lookup(events, source=options.source, entity_id=options.entity_id, limit=options.limit)
@@ -104,6 +123,16 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
     compact(spark, options.table).groupBy().sum("files_before", "files_after").show()
 
 
+def _repair(spark: SparkSession, options: Namespace) -> None:
+    """Quarantine the table's invalid rows, drop repeated IDs, and renew its dates, rates and saved totals."""
+    repair(spark, options.table, options.quarantine, options.order)
+
+
+def _expire(spark: SparkSession, options: Namespace) -> None:
+    """Take old dates out of the table."""
+    expire_events(spark, options.table, options.before)
+
+
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made plan over a folder of tables."""
     result = all_plans()[options.plan](spark, options.data_dir)
@@ -116,14 +145,16 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[str, ...]]] = {
     "demo": (_demo, ("--input", *_OUTPUTS, "--rows", "--seed")),
     "generate": (_generate, ("--input", "--rows", "--seed")),
-    "validate": (_validate, ("--input",)),
-    "ingest": (_ingest, ("--input", *_OUTPUTS, "--strict-headers")),
-    "load": (_load, ("--input", *_OUTPUTS, "--strict-headers")),
+    "validate": (_validate, ("--input", *_DIALECT)),
+    "ingest": (_ingest, _INGEST),
+    "load": (_load, _INGEST),
     "watch": (_watch, ("--input", "--table", "--state", "--every")),
     "summary": (_summary, ("--table",)),
     "entities": (_entities, ("--table", "--source", "--entity-id", "--limit", "--dates")),
     "adopt": (_adopt, ("--table",)),
     "compact": (_compact, ("--table",)),
+    "repair": (_repair, ("--table", "--quarantine", "--order")),
+    "expire": (_expire, ("--table", "--before")),
     "run": (_run, ("plan", "data_dir", "--output")),
 }
 

@@ -15,6 +15,20 @@ class MissingColumns(ValidationError):
         super().__init__(f"Missing required columns: {self.columns}")
 
 
+class BrokenExport(ValidationError):
+    """An export is empty or ends inside a quoted field, as an upload that was cut off does."""
+
+    def __init__(self, export: object, status: str):
+        super().__init__(f"Refused {export}: {status.replace('_', ' ')}")
+
+
+class ForeignTable(ValueError):
+    """A job was asked to change an event table whose files have other column types."""
+
+    def __init__(self, path: str, columns: Iterable[str]):
+        super().__init__(f"The table at {path} has other types for {sorted(columns)}: run adopt first")
+
+
 class NoValidEvents(ValueError):
     """An ingest would have published an empty event table."""
 

@@ -29,10 +29,11 @@ _DATE_REWRITES = (
         r"([a-z]{3})[a-z]+",
         "$1",
     ),
-    (r"\b(\d\d?)\.(\d\d?)\.(\d{4})\b", "$3 $2 $1"),
     (r"[\s,./-]+", " "),
 )
 
+_DOTTED_WITH_DAY_FIRST = (r"\b(\d\d?)\.(\d\d?)\.(\d{4})\b", "$3 $2 $1")
+
 _COMPACT = r"\A(\d{4})(\d\d)(\d\d)[t_ ]?(\d\d)(\d\d)(\d\d)(?!\d)"
 _CLOCK = (
     r"(?:\A|[\st:_])(\d\d?):(\d\d)(?::(\d\d)(?:[.,](\d{1,9}))?)?(?:\s*([ap])\.?m\b\.?)?"
@@ -47,10 +48,17 @@ def parse_epoch(text: Column) -> Column:
     return F.when(F.trim(text).rlike(r"\A[1-3]\d{9}(?:\d{3}|\d{6}|\.\d{1,9})?\z"), F.timestamp_micros(micros))
 
 
-def split_date_and_time(raw: Column) -> dict[str, Column]:
+def parse_lenient_timestamp(raw: Column) -> Column:
+    """Read mail-style, spelled-out, twelve-hour and dotted dates. The month precedes the day unless it cannot."""
+    return join_date_and_time(**split_date_and_time(raw, dotted_day_first=False))
+
+
+def split_date_and_time(raw: Column, dotted_day_first: bool = True) -> dict[str, Column]:
     """``date_tokens`` and ``time_text``, an ISO time with offset, as ``join_date_and_time`` takes them."""
     text = F.regexp_replace(F.lower(F.trim(raw)), _COMPACT, "$1-$2-$3 $4:$5:$6")
     date_tokens = F.regexp_replace(text, _CLOCK, " ")
+    if dotted_day_first:
+        date_tokens = F.regexp_replace(date_tokens, *_DOTTED_WITH_DAY_FIRST)
     for pattern, replacement in _DATE_REWRITES:
         date_tokens = F.regexp_replace(date_tokens, pattern, replacement)
     clocks = F.regexp_extract_all(text, F.lit(_CLOCK), 0)
@@ -73,7 +81,7 @@ def _iso_time(clock: Column) -> Column:
 
 
 def join_date_and_time(date_tokens: Column, time_text: Column) -> Column:
-    """The instant; null if the date or the time is impossible. A dotted date has its day first."""
+    """The instant; null if the date or the time is impossible."""
     day = F.coalesce(
         *(F.when(date_tokens.rlike(rf"\A{shape}\z"), F.try_to_date(date_tokens, form)) for shape, form in _TOKEN_FORMS)
     )

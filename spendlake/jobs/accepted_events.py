@@ -20,6 +20,7 @@ def accept_new_events(raw: DataFrame, increment: int, journal_path: str, stored:
     remembered for good, in a table rather than in streaming state, because a re-send can be of any age.
     """
     journal = IncrementLog(raw.sparkSession, journal_path, _SCHEMA)
+    journal.compact(before=increment)
     known = journal.read().select("event_id")
     if stored is not None:
         known = known.unionByName(stored.select("event_id"))

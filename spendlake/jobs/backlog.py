@@ -1,5 +1,7 @@
 """Working off a backlog of raw batches, one ingest run at a time."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +21,13 @@ def ingest_backlog(raw: DataFrame, table: str, runs_folder: str, max_runs: int |
     Every run keeps its own quarantine and report below ``runs_folder``. The report is written last and
     marks the batch as finished, so after a stop, or after ``max_runs``, the next call carries on.
     Each run filters ``raw`` for its batch, so a large backlog should be partitioned by ``batch_no``.
+    A run that would leave the table empty writes only its quarantine and raises ``NoValidEvents``.
     """
     runs = {number: _paths_of_run(table, runs_folder, number) for number in batch_numbers(raw)}
     unfinished = [number for number, paths in runs.items() if not Location.of(raw.sparkSession, paths.report).exists()]
+    backlog = sha256(runs_folder.encode()).hexdigest()[:16]
     return [
-        ingest(RawBatch(raw.where(F.col("batch_no") == number)), runs[number], allow_empty_table=True)
+        ingest(RawBatch(raw.where(F.col("batch_no") == number)), runs[number], run_name=f"{backlog}-batch-{number}")
         for number in unfinished[:max_runs]
     ]
 

@@ -6,86 +6,132 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.errors import MissingColumns
+from spendlake.errors import BrokenExport, MissingColumns
 from spendlake.functions.measures import row_count
 from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
+from spendlake.jobs.serving import served_rows
 from spendlake.operators import exports
+from spendlake.operators.merge import keep_first, possible_matches, unseen_events
 from spendlake.operators.metrics import summary
 from spendlake.operators.validation import USUAL_DIALECT, Dialect, validate
 from spendlake.scaling.concurrency import side_by_side
 from spendlake.sources.csv_files import write_csv
-from spendlake.sources.event_table import read_events
-from spendlake.sources.export_files import read_records
+from spendlake.sources.event_table import current_events, require_own_types
+from spendlake.sources.export_files import list_exports, read_records
 from spendlake.sources.location import Location
+from spendlake.sources.publish import finish_interrupted
 from spendlake.sources.reports import QualityReport
+from spendlake.sources.result_tables import save_table
 from spendlake.sources.sample_events import DEFAULT_ROWS, DEFAULT_SEED, sample_events
-from spendlake.workspace import temporary_copy
+from spendlake.workspace import Keep, scratch_space
 
 _LOG = logging.getLogger(__name__)
 
 
 def refusals_path(paths: IngestPaths) -> str:
-    """Where the exports that were refused whole are listed, with the columns that they lack."""
+    """Where the exports that were refused whole are listed, with the reason and the columns that they lack."""
     return f"{paths.quarantine.rstrip('/')}-refused-files"
 
 
 def export_batch(records: DataFrame, headers: DataFrame, dialect: Dialect = USUAL_DIALECT) -> RawBatch:
     """The records of the accepted exports as one batch, in order of export and line."""
+    names, size = (
+        headers.where("accepted")
+        .select("data_records", F.posexplode_outer("extra").alias("place", "name"))
+        .agg(F.collect_set("name"), F.sum(F.when(F.col("place") > 0, 0).otherwise(F.col("data_records"))))
+        .first()
+    )
     return RawBatch(
-        exports.split_rows(records, headers, exports.extra_columns(headers)),
+        exports.split_rows(records, headers, {name: exports.column_name(name) for name in sorted(names)}),
         order=(exports.EXPORT, exports.LINE_NO),
         provenance=(exports.SHAPE,),
         malformed=F.col(exports.SHAPE) == "long",
         dialect=dialect,
+        size=size or 0,
     )
 
 
 def ingest_records(
-    records: DataFrame, paths: IngestPaths, strict_headers: bool = False, dialect: Dialect = USUAL_DIALECT
+    records: DataFrame,
+    paths: IngestPaths,
+    strict_headers: bool = False,
+    dialect: Dialect = USUAL_DIALECT,
+    ledger: str | None = None,
+    listing: DataFrame | None = None,
 ) -> QualityReport:
-    """Ingest exports given as numbered records.
+    """Ingest exports given as numbered records, which are read once.
 
-    An export that lacks a required column is refused and listed at ``refusals_path`` while the others
-    go on. With ``strict_headers`` it raises ``MissingColumns`` instead, before anything is published.
+    An export that is empty, ends inside quotes or lacks a required column is refused whole and listed at
+    ``refusals_path`` while the others go on. With ``strict_headers`` it raises ``ValidationError`` instead, before
+    anything is published. If a ``ledger`` path is given, each export's status and counts are saved there last.
     """
-    with temporary_copy(exports.read_headers(records), "export-headers") as headers:
+    spark = records.sparkSession
+    finish_interrupted(spark, paths.table)
+    require_own_types(spark, paths.table)
+    with scratch_space(spark, "exports") as keep:
+        records, headers = _with_headers(records, listing, keep)
         if strict_headers:
-            _require_complete(headers)
+            _require_accepted(headers)
         batch, _ = side_by_side(
-            records.sparkSession,
+            spark,
             lambda: export_batch(records, headers, dialect),
             lambda: _report_refusals(headers, refusals_path(paths)),
         )
-        return ingest(batch, paths)
+        if ledger is None:
+            return ingest(batch, paths)
+        entries = keep(exports.export_ledger(headers, batch.valid_rows(), unseen_rows(batch, paths.table)))
+        report = ingest(batch, paths)
+        save_table(entries, ledger)
+        return report
+
+
+def unseen_rows(batch: RawBatch, table: str) -> DataFrame:
+    """The valid rows that would join the table, each still with the export that it came in."""
+    stored = possible_matches(current_events(batch.rows.sparkSession, table), batch.rows, batch_rows=batch.size)
+    return unseen_events(keep_first(batch.valid_rows(), batch.order), stored)
+
+
+def _with_headers(records: DataFrame, listing: DataFrame | None, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    records = keep(records)
+    return records, keep(exports.read_headers(records, listing))
 
 
 def _report_refusals(headers: DataFrame, path: str) -> None:
     count = Observation()
-    refused = exports.header_verdicts(headers).where(~F.col("accepted")).drop("accepted")
+    refused = exports.header_verdicts(headers, "status").where(~F.col("accepted")).drop("accepted")
     write_csv(refused.observe(count, row_count("files")), path)
-    if count.get["files"]:
-        _LOG.warning("%d exports lack required columns and were refused; see %s", count.get["files"], path)
+    if files := count.get["files"]:
+        _LOG.warning("%d exports lack required columns or are cut off, and were refused; see %s", files, path)
 
 
-def _require_complete(headers: DataFrame) -> None:
+def _require_accepted(headers: DataFrame) -> None:
     if refused := headers.where(~F.col("accepted")).orderBy("export_id").first():
-        raise MissingColumns(refused.missing)
+        if refused.status == exports.MISSING_COLUMNS:
+            raise MissingColumns(refused.missing)
+        raise BrokenExport(refused.export_id, refused.status)
 
 
 def validate_csv(spark: SparkSession, source: str, dialect: Dialect = USUAL_DIALECT) -> None:
-    """Raise ``ValidationError`` for the first check that any header or row of the exports fails."""
-    records = read_records(spark, source)
-    with temporary_copy(exports.read_headers(records), "export-headers") as headers:
-        _require_complete(headers)
+    """Raise ``ValidationError`` for the first check that any file, header or row of the exports fails."""
+    with scratch_space(spark, "exports") as keep:
+        records, headers = _with_headers(read_records(spark, source, keep=keep), list_exports(spark, source), keep)
+        _require_accepted(headers)
         validate(exports.split_rows(records, headers, extras={}), dialect)
 
 
 def ingest_csv(
-    spark: SparkSession, source: str, paths: IngestPaths, strict_headers: bool = False, dialect: Dialect = USUAL_DIALECT
+    spark: SparkSession,
+    source: str,
+    paths: IngestPaths,
+    strict_headers: bool = False,
+    dialect: Dialect = USUAL_DIALECT,
+    ledger: str | None = None,
 ) -> QualityReport:
-    """Ingest all files below a folder in the order of their paths, or one file, whose header must be complete."""
-    is_one_file = Location.of(spark, source).is_file()
-    return ingest_records(read_records(spark, source), paths, strict_headers or is_one_file, dialect)
+    """``ingest_records`` for all files below a folder in the order of their paths, or strictly for one file."""
+    is_strict = strict_headers or Location.of(spark, source).is_file()
+    with scratch_space(spark, "export-lines") as keep:
+        records = read_records(spark, source, keep=keep)
+        return ingest_records(records, paths, is_strict, dialect, ledger, list_exports(spark, source))
 
 
 def ingest_sample(
@@ -98,7 +144,7 @@ def ingest_sample(
 
 def print_summary(spark: SparkSession, table: str) -> DataFrame:
     """Print the table's one-row summary as JSON, and return it without computing it again."""
-    overview = summary(read_events(spark, table))
+    overview = summary(served_rows(spark, table))
     computed = overview.toArrow()
     print(json.dumps(computed.to_pylist()[0], indent=2))
     return spark.createDataFrame(computed, overview.schema)

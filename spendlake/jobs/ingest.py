@@ -1,13 +1,15 @@
 """Ingest: quarantine bad rows, keep the first copy of each event, add unseen events and report.
 
-Stored events never change, so a run only appends files to the dates that gain events. It reads the
-table's IDs and metrics but rewrites nothing, and running it again inserts whatever is still missing.
+Stored events never change, so a run only appends files to the dates that gain events. Of the table it
+reads the ID column and the saved totals. Running it again inserts whatever is still missing.
 
 Counts are observed on the rows as they are written. They are taken in the last stage of each write,
 where Spark counts every task once even if executors are lost and earlier stages run again.
 """
 
-from collections.abc import Iterator
+import json
+import math
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import astuple, dataclass
 from datetime import UTC, datetime, timedelta
@@ -15,12 +17,12 @@ from itertools import permutations
 from pathlib import PurePosixPath
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.errors import NoValidEvents
 from spendlake.functions.measures import row_count
-from spendlake.operators.merge import IS_STORED, enrich, flag_stored, keep_first, possible_matches
+from spendlake.operators.merge import IS_STORED, enrich, flag_stored, keep_first, possible_matches, unseen_events
 from spendlake.operators.validation import (
     USUAL_DIALECT,
     Dialect,
@@ -30,13 +32,22 @@ from spendlake.operators.validation import (
     valid_rows,
 )
 from spendlake.scaling.concurrency import side_by_side
-from spendlake.schema import METRICS
 from spendlake.sources.csv_files import write_csv
-from spendlake.sources.event_table import current_events, spread_by_date, write_date_folders
+from spendlake.sources.event_table import (
+    adding_events,
+    combined_totals,
+    current_events,
+    event_totals,
+    spread_by_date,
+    table_totals,
+    write_date_folders,
+)
 from spendlake.sources.location import Location
-from spendlake.sources.publish import appending
+from spendlake.sources.publish import finish_interrupted
 from spendlake.sources.reports import QualityReport, write_report
 
+_RECEIPTS_FOLDER = "_receipts"
+
 
 @dataclass(frozen=True)
 class IngestPaths:
@@ -61,8 +72,9 @@ class IngestPaths:
 class RawBatch:
     """Unchecked rows with the nine event fields, and how to tell which of two rows came first.
 
-    The ``order`` and ``provenance`` columns go to the quarantine but not to the table. All other extra
-    columns go to both. ``malformed`` marks rows that their source already knows to be broken.
+    The ``order`` and ``provenance`` columns go to the quarantine but to the table only with
+    ``keeps_origin``, which allows the batch to be withdrawn later. All other extra columns go to both.
+    ``malformed`` marks rows that their source already knows to be broken, and ``size`` spares a count of the rows.
     """
 
     rows: DataFrame
@@ -70,6 +82,8 @@ class RawBatch:
     provenance: tuple[str, ...] = ("batch_no", "file_id")
     malformed: Column | None = None
     dialect: Dialect = USUAL_DIALECT
+    keeps_origin: bool = False
+    size: int | None = None
 
     def __post_init__(self):
         require_columns(self.rows)
@@ -81,7 +95,7 @@ class RawBatch:
 
     def to_events(self, rows: DataFrame) -> DataFrame:
         """Turn valid rows of this batch into rows of the event table."""
-        return enrich(rows.drop(*self.order, *self.provenance))
+        return enrich(rows if self.keeps_origin else rows.drop(*self.order, *self.provenance))
 
     def first_copies(self) -> DataFrame:
         """The first valid copy of each event, as rows of the event table."""
@@ -99,30 +113,31 @@ class Screening:
     read: int
     invalid: int
 
+    @staticmethod
+    def aggregates() -> list[Column]:
+        return [row_count("read"), F.count_if(is_rejected()).alias("invalid")]
+
 
 @dataclass(frozen=True)
 class Totals:
-    """The count, metric sums and time range of some events; the range is in microseconds since 1970."""
+    """One row of ``event_totals``."""
 
-    events: int
-    impressions: float
-    clicks: float
-    cost: float
-    earliest: int | None
-    latest: int | None
+    events: int = 0
+    impressions: float = 0.0
+    clicks: float = 0.0
+    cost: float = 0.0
+    earliest: int | None = None
+    latest: int | None = None
 
-    @staticmethod
-    def aggregates() -> list[Column]:
-        return [
-            row_count("events"),
-            *(F.coalesce(F.sum(metric), F.lit(0.0)).alias(metric) for metric in METRICS),
-            F.min(F.unix_micros("event_timestamp")).alias("earliest"),
-            F.max(F.unix_micros("event_timestamp")).alias("latest"),
-        ]
+    @classmethod
+    def of(cls, figures: Mapping[str, float | None]) -> Self:
+        return cls(**{name: figure for name, figure in figures.items() if figure is not None})
 
     @classmethod
-    def of(cls, events: DataFrame) -> Self:
-        return cls(*events.agg(*cls.aggregates()).first())
+    def of_table(cls, spark: SparkSession, table: str) -> Self:
+        if not Location.of(spark, table).exists():
+            return cls()
+        return cls.of(table_totals(spark, table).agg(*combined_totals()).first().asDict())
 
     def __add__(self, other: Self) -> Self:
         filled = [totals for totals in (self, other) if totals.events]
@@ -141,79 +156,103 @@ class Merge:
     """How many distinct valid IDs a batch has, what the table held before it and what it adds."""
 
     distinct_ids: int
-    existing: DataFrame
+    existing: Totals
     inserted: Totals
 
 
-def ingest(batch: RawBatch, paths: IngestPaths, allow_empty_table: bool = False) -> QualityReport:
+def ingest(batch: RawBatch, paths: IngestPaths, run_name: str | None = None) -> QualityReport:
     """Run one ingest. The quarantine, the table and the report are published in that order.
 
-    Raises ``NoValidEvents`` if the table would be empty, unless that is allowed. If the table cannot be
-    written, it stays as it was and no report is written.
+    Raises ``NoValidEvents`` if the table would be empty. If the table cannot be written, it stays as it was and
+    no report is written. A run with a ``run_name`` leaves its report in the table too, together with its events.
+    If it is stopped after that, repeating it only publishes that report, with the true counts.
     """
-    with staged_ingest(batch, paths.table, paths.quarantine) as (screening, merge):
-        report = _quality_report(screening, merge)
-        if report.records_written == 0 and not allow_empty_table:
-            raise NoValidEvents()
-    write_report(batch.rows.sparkSession, report, paths.report)
+    spark, receipt = batch.rows.sparkSession, f"{_RECEIPTS_FOLDER}/{run_name}.json"
+    finish_interrupted(spark, paths.table)
+    if run_name and (earlier := Location.of(spark, paths.table) / receipt).exists():
+        report = QualityReport(**json.loads(earlier.read_text()))
+    else:
+        with staged_ingest(batch, paths.table, paths.quarantine) as (report, staged):
+            if report.records_written == 0:
+                raise NoValidEvents()
+            if run_name:
+                (staged / receipt).write_text(report.to_json())
+    write_report(spark, report, paths.report)
     return report
 
 
+def preview(batch: RawBatch, stored: DataFrame) -> QualityReport:
+    """The report that an ingest into the ``stored`` events would give. Writes nothing."""
+    tagged, first_copies = tag_rejections(batch.rows, batch.malformed, batch.dialect), batch.first_copies()
+    screening, *merge = side_by_side(
+        stored.sparkSession,
+        lambda: Screening(*tagged.agg(*Screening.aggregates()).first()),
+        first_copies.count,
+        lambda: Totals.of(stored.agg(*event_totals()).first().asDict()),
+        lambda: Totals.of(unseen_events(first_copies, stored).agg(*event_totals()).first().asDict()),
+    )
+    return _quality_report(screening, Merge(*merge))
+
+
 @contextmanager
-def staged_ingest(batch: RawBatch, table: str, quarantine: str) -> Iterator[tuple[Screening, Merge]]:
+def staged_ingest(batch: RawBatch, table: str, quarantine: str) -> Iterator[tuple[QualityReport, Location]]:
     """Quarantine and stage a batch. Its new events join the table when the block ends without error."""
     spark = batch.rows.sparkSession
-    with appending(spark, table) as staged:
+    with adding_events(spark, table) as staged:
         screening, merge = side_by_side(
             spark, lambda: write_quarantine(batch, quarantine), lambda: _stage_unseen(batch, table, staged)
         )
-        yield screening, merge
+        yield _quality_report(screening, merge), staged
 
 
 def write_quarantine(batch: RawBatch, path: str) -> Screening:
     """Replace the CSV quarantine with the batch's invalid rows: their original text and all reasons."""
     counts = Observation()
     tagged = tag_rejections(batch.rows, batch.malformed, batch.dialect)
-    counted = tagged.observe(counts, row_count("read"), F.count_if(is_rejected()).alias("invalid"))
-    write_csv(counted.where(is_rejected()), path)
+    write_csv(tagged.observe(counts, *Screening.aggregates()).where(is_rejected()), path)
     return Screening(**counts.get)
 
 
 def _stage_unseen(batch: RawBatch, table: str, staged: Location) -> Merge:
-    stored = current_events(batch.rows.sparkSession, table)
+    spark = batch.rows.sparkSession
+    existing = Totals.of_table(spark, table)
+    stored = possible_matches(current_events(spark, table), batch.rows, existing.events, batch.size)
     distinct, inserted = Observation(), Observation()
     unseen = (
-        spread_by_date(flag_stored(batch.first_copies(), possible_matches(stored, batch.rows)))
+        spread_by_date(flag_stored(batch.first_copies(), stored))
         .observe(distinct, row_count("ids"))
         .where(~F.col(IS_STORED))
         .drop(IS_STORED)
-        .observe(inserted, *Totals.aggregates())
+        .observe(inserted, *event_totals())
     )
     write_date_folders(unseen, staged)
-    return Merge(distinct.get["ids"], stored, Totals(**inserted.get))
+    return Merge(distinct.get["ids"], existing, Totals.of(inserted.get))
 
 
 def _quality_report(screening: Screening, merge: Merge) -> QualityReport:
     valid = screening.read - screening.invalid
-    existing = Totals.of(merge.existing)
-    merged = existing + merge.inserted
+    merged = merge.existing + merge.inserted
     return QualityReport(
         records_read=screening.read,
         records_valid=valid,
         records_invalid=screening.invalid,
         records_after_deduplication=merge.distinct_ids,
         duplicates_removed=valid - merge.distinct_ids,
-        records_existing=existing.events,
+        records_existing=merge.existing.events,
         records_inserted=merge.inserted.events,
         records_written=merged.events,
-        total_impressions=int(merged.impressions),
-        total_clicks=int(merged.clicks),
-        total_cost=round(merged.cost, 2),
+        total_impressions=_whole(merged.impressions),
+        total_clicks=_whole(merged.clicks),
+        total_cost=round(merged.cost, 2) if math.isfinite(merged.cost) else None,
         min_event_timestamp=_iso_text(merged.earliest),
         max_event_timestamp=_iso_text(merged.latest),
         generated_at=datetime.now(UTC).isoformat(),
     )
 
 
+def _whole(total: float) -> int | None:
+    return int(total) if total < 2**63 else None
+
+
 def _iso_text(micros: int | None) -> str | None:
     return None if micros is None else (datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)).isoformat()

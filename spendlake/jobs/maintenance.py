@@ -1,33 +1,44 @@
-"""Upkeep of the event table. Late events, corrections and compaction touch only the dates they must."""
+"""Upkeep of the event table. All but adoption and repair touch only the dates they must."""
 
 import math
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.errors import DatasetNotReady
 from spendlake.functions.measures import row_count, sums
 from spendlake.functions.numbers import constant_array
+from spendlake.functions.timestamps import iso_text
 from spendlake.jobs.ingest import RawBatch
-from spendlake.operators.merge import append_by_name, enrich, possible_matches, unseen_events
-from spendlake.operators.validation import require_columns
-from spendlake.operators.versions import PREVIOUS_DATE, corrections
+from spendlake.operators.merge import append_by_name, enrich, keep_first, possible_matches, unseen_events
+from spendlake.operators.validation import STORED_DIALECT, rejected_rows, require_columns, valid_rows
+from spendlake.operators.versions import CHANGE_KIND, PREVIOUS_DATE, corrections
+from spendlake.sources.csv_files import write_csv
 from spendlake.sources.event_table import (
     PARTITION_COLUMN,
+    adding_events,
     current_events,
+    events_with_all_columns,
     files_per_date,
+    is_on,
     read_events,
     replace_table,
+    replacing_dates,
     spread_by_date,
+    table_totals,
     write_date_folders,
 )
-from spendlake.sources.publish import appending, finish_interrupted, replacing_partitions
-from spendlake.workspace import checkpoint, temporary_copy
+from spendlake.sources.location import Location
+from spendlake.sources.publish import finish_interrupted
+from spendlake.workspace import checkpoint, materialize, temporary_copy
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+_WITHDRAWN_MARK = "_withdrawn_batch_"
+
 
 def adopt(spark: SparkSession, table: str) -> None:
     """Rewrite an event table that another tool wrote in this library's types, so that ingest can add to it."""
@@ -35,22 +46,33 @@ def adopt(spark: SparkSession, table: str) -> None:
     replace_table(enrich(require_columns(read_events(spark, table, all_columns=True))), table)
 
 
+def repair(spark: SparkSession, table: str, quarantine: str, order: Sequence[str]) -> None:
+    """Mend a table that edits by hand or other tools have damaged, and renew its saved totals.
+
+    Invalid rows go to the CSV ``quarantine`` first. Each ID then keeps its first valid row by the ``order`` columns,
+    under its own date and with fresh rates.
+    """
+    finish_interrupted(spark, table)
+    events = read_events(spark, table, all_columns=True)
+    rejected = rejected_rows(events, dialect=STORED_DIALECT)
+    write_csv(rejected.withColumn("event_timestamp", iso_text("event_timestamp")), quarantine)
+    replace_table(enrich(keep_first(valid_rows(events, STORED_DIALECT), order)), table)
+
+
 def refresh_dates(batch: RawBatch, table: str) -> DataFrame:
     """Add the batch's unseen events to their dates, and tell how each of those dates changed."""
     spark = batch.rows.sparkSession
-    with appending(spark, table) as staged:
+    with adding_events(spark, table) as staged:
         stored = current_events(spark, table)
         unseen = unseen_events(batch.first_copies(), possible_matches(stored, batch.rows))
         write_date_folders(spread_by_date(unseen), staged)
         # Worked out while the new files still stand apart from the table.
-        return checkpoint(_restatements(stored, spark.read.schema(stored.schema).parquet(str(staged))))
+        return checkpoint(_restatements(table_totals(spark, table), current_events(spark, str(staged))))
 
 
-def _restatements(stored: DataFrame, inserted: DataFrame) -> DataFrame:
+def _restatements(totals: DataFrame, inserted: DataFrame) -> DataFrame:
     gains = inserted.groupBy(PARTITION_COLUMN).agg(row_count("rows_inserted"), F.sum("cost").alias("cost_inserted"))
-    dates = [day for (day,) in gains.select(PARTITION_COLUMN).collect()]
-    restated = stored.where(F.col(PARTITION_COLUMN).isin(dates))
-    before = restated.groupBy(PARTITION_COLUMN).agg(row_count("rows"), *sums("cost"))
+    before = totals.groupBy(PARTITION_COLUMN).agg(F.sum("events").alias("rows"), *sums("cost"))
     rows_before, cost_before = F.coalesce("rows", F.lit(0)), F.coalesce("cost", F.lit(0.0))
     return gains.join(before, PARTITION_COLUMN, "left").select(
         PARTITION_COLUMN,
@@ -63,29 +85,53 @@ def _restatements(stored: DataFrame, inserted: DataFrame) -> DataFrame:
     )
 
 
-def apply_corrections(batch: RawBatch, table: str) -> None:
+def apply_corrections(batch: RawBatch, table: str) -> DataFrame:
     """Let the last valid copy of each event replace the stored one, even if that moves it to another date.
 
-    Changed rows carry ``change_kind``, 'inserted' or 'updated'; it is null for rows never corrected.
+    Returns the ``event_id`` of each event that this run changed, and its ``change_kind``: inserted or updated.
     """
     spark = batch.rows.sparkSession
     finish_interrupted(spark, table)
-    try:
-        stored = read_events(spark, table, all_columns=True)
-    except DatasetNotReady:
-        stored = current_events(spark, table)
+    stored = events_with_all_columns(spark, table)
     corrected = corrections(batch.last_copies(), possible_matches(stored, batch.rows))
     with temporary_copy(corrected, "corrections") as changes:
-        _rewrite_changed_dates(stored, changes, table)
+        if dates := _distinct_dates(changes.select(F.explode(F.array(PARTITION_COLUMN, PREVIOUS_DATE)))):
+            untouched = stored.where(is_on(dates)).join(changes, "event_id", "left_anti")
+            with replacing_dates(spark, table, dates) as staged:
+                revised = append_by_name(untouched, changes.drop(PREVIOUS_DATE, CHANGE_KIND))
+                write_date_folders(spread_by_date(revised), staged)
+        return materialize(changes.select("event_id", F.col(CHANGE_KIND).alias("change_kind")), "changes")
+
+
+def withdraw_batch(loaded: RawBatch, table: str, batch_no: int) -> None:
+    """Leave the table as if one of the ``loaded`` batches had never come. Doing so again changes nothing.
+
+    The events must have been ingested with ``keeps_origin``. Each one that the batch inserted gives way to its ID's
+    first valid row in a later batch, if there is one. The table remembers the withdrawal, so that the batch's rows do
+    not come back when an earlier batch is withdrawn too.
+    """
+    spark, number = loaded.rows.sparkSession, F.col("batch_no")
+    finish_interrupted(spark, table)
+    marks = [name for name in Location.of(spark, table).entries() if name.startswith(_WITHDRAWN_MARK)]
+    gone = [int(mark.removeprefix(_WITHDRAWN_MARK)) for mark in marks]
+    if batch_no in gone or loaded.rows.where(number == batch_no).isEmpty():
+        return
+    stored = events_with_all_columns(spark, table)
+    if "batch_no" not in stored.columns:
+        raise ValueError(f"The events at {table} do not name their batch: ingest with keeps_origin")
+
+    withdrawn = stored.where(number == batch_no).select("event_id", PARTITION_COLUMN)
+    later = loaded.rows.where((number > batch_no) & ~number.isin(gone)).join(withdrawn, "event_id", "left_semi")
+    with temporary_copy(replace(loaded, rows=later, keeps_origin=True).first_copies(), "successors") as successors:
+        dates = _distinct_dates(withdrawn.select(PARTITION_COLUMN).union(successors.select(PARTITION_COLUMN)))
+        staying = stored.where(is_on(dates) & ~number.eqNullSafe(batch_no))
+        with replacing_dates(spark, table, dates) as staged:
+            write_date_folders(spread_by_date(append_by_name(staying, successors)), staged)
+            (staged / f"{_WITHDRAWN_MARK}{batch_no}").write_text("")
 
 
-def _rewrite_changed_dates(stored: DataFrame, changes: DataFrame, table: str) -> None:
-    both_dates = F.explode(F.array_compact(F.array(PARTITION_COLUMN, PREVIOUS_DATE)))
-    dates = [day for (day,) in changes.select(both_dates).distinct().collect()]
-    untouched = stored.where(F.col(PARTITION_COLUMN).isin(dates)).join(changes, "event_id", "left_anti")
-    revised = append_by_name(untouched, changes.drop(PREVIOUS_DATE))
-    with replacing_partitions(stored.sparkSession, table, [f"{PARTITION_COLUMN}={day}" for day in dates]) as staged:
-        write_date_folders(spread_by_date(revised), staged)
+def _distinct_dates(days: DataFrame) -> list[date]:
+    return [day for (day,) in days.dropna().distinct().collect()]
 
 
 def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -97,9 +143,9 @@ def compact(spark: SparkSession, table: str, target_file_bytes: int = TARGET_FIL
     events = read_events(spark, table, all_columns=True)
     before = checkpoint(files_per_date(spark, table))
     sizes = [(day, files, math.ceil(size / target_file_bytes)) for day, files, size in before.collect()]
-    wanted_files = {day: wanted for day, files, wanted in sizes if wanted < files}
+    wanted_files = {day: wanted for day, files, wanted in sizes if day and wanted < files}
     if wanted_files:
-        with replacing_partitions(spark, table) as staged:
+        with replacing_dates(spark, table, wanted_files) as staged:
             write_date_folders(_spread_over_files(events, wanted_files), staged)
     after = files_per_date(spark, table).select(PARTITION_COLUMN, F.col("files").alias("files_after"))
     return before.select(PARTITION_COLUMN, F.col("files").alias("files_before")).join(after, PARTITION_COLUMN)
@@ -111,4 +157,4 @@ def _spread_over_files(events: DataFrame, wanted_files: dict[date, int]) -> Data
     days, starts = constant_array(map(str, wanted_files), "date"), constant_array(first_tasks, "int")
     position = F.array_position(days, F.col(PARTITION_COLUMN)).cast("int")
     task = starts[position - 1] + F.pmod(F.hash("event_id"), starts[position] - starts[position - 1])
-    return events.where(F.array_contains(days, F.col(PARTITION_COLUMN))).repartitionById(first_tasks[-1], task)
+    return events.where(is_on(wanted_files)).repartitionById(first_tasks[-1], task)

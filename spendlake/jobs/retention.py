@@ -13,7 +13,7 @@ from spendlake.operators.feeds import with_notices
 from spendlake.operators.validation import rejected_rows
 from spendlake.scaling.joins import lookup
 from spendlake.sources.csv_files import read_csv, write_csv
-from spendlake.sources.event_table import PARTITION_COLUMN, current_events
+from spendlake.sources.event_table import PARTITION_COLUMN, current_events, replacing_dates
 from spendlake.sources.location import Location
 from spendlake.sources.publish import finish_interrupted, retire_partitions
 from spendlake.workspace import checkpoint
@@ -37,16 +37,27 @@ def write_dated_quarantine(raw: DataFrame, deliveries: DataFrame, path: str) ->
     write_csv(rejected.withColumn(RECEIVED_DATE, utc_date("received_at")), path, RECEIVED_DATE)
 
 
-def expire(spark: SparkSession, table: str, date_column: str, first_kept: date) -> None:
-    """Take the dates before ``first_kept`` out of a table that is partitioned by ``date_column``.
+def expire_events(spark: SparkSession, table: str, first_kept: date) -> None:
+    """Take the dates before ``first_kept`` out of the event table and its saved totals.
 
-    Whole folders move to the retired area, so no file is rewritten. Undated rows stay.
+    Whole folders move to the retired area, so no event is rewritten. Undated rows stay.
     """
-    finish_interrupted(spark, table)
+    if expired := _dates_before(spark, table, PARTITION_COLUMN, first_kept):
+        with replacing_dates(spark, table, expired):
+            pass
+
+
+def expire_quarantine(spark: SparkSession, path: str, first_kept: date) -> None:
+    """The same for a quarantine that ``write_dated_quarantine`` wrote."""
+    expired = _dates_before(spark, path, RECEIVED_DATE, first_kept)
+    retire_partitions(spark, path, [f"{RECEIVED_DATE}={day}" for day in expired])
+
+
+def _dates_before(spark: SparkSession, path: str, date_column: str, first_kept: date) -> list[date]:
+    finish_interrupted(spark, path)
     prefix = f"{date_column}="
-    days = [name.removeprefix(prefix) for name in Location.of(spark, table).entries() if name.startswith(prefix)]
-    expired = [day for day in days if day != _UNDATED and date.fromisoformat(day) < first_kept]
-    retire_partitions(spark, table, [prefix + day for day in expired])
+    names = [name.removeprefix(prefix) for name in Location.of(spark, path).entries() if name.startswith(prefix)]
+    return [day for name in names if name != _UNDATED and (day := date.fromisoformat(name)) < first_kept]
 
 
 def enforce_retention(spark: SparkSession, paths: IngestPaths, policy: RetentionPolicy, as_of: date) -> DataFrame:
@@ -70,8 +81,8 @@ def enforce_retention(spark: SparkSession, paths: IngestPaths, policy: Retention
     for path in (paths.table, paths.quarantine):
         finish_interrupted(spark, path)
     before = checkpoint(census("rows_before"))
-    expire(spark, paths.table, PARTITION_COLUMN, as_of - timedelta(policy.event_days))
-    expire(spark, paths.quarantine, RECEIVED_DATE, as_of - timedelta(policy.quarantine_days))
+    expire_events(spark, paths.table, as_of - timedelta(policy.event_days))
+    expire_quarantine(spark, paths.quarantine, as_of - timedelta(policy.quarantine_days))
     return (
         lookup(before, census("rows_after"), keys, "left")
         .fillna({"rows_after": 0})

@@ -33,7 +33,8 @@ class DailyRollup:
 
     def apply(self, batch_no: int, raw: DataFrame) -> None:
         """Add a batch's unseen events, however late. Applying the same batch again changes nothing."""
-        self._add(batch_no, accept_new_events(raw, batch_no, self._journal, self._stored))
+        if not self._table.has_applied(batch_no):
+            self._add(batch_no, accept_new_events(raw, batch_no, self._journal, self._stored))
 
     def read(self) -> DataFrame:
         """The totals and rates of every date, campaign and channel."""

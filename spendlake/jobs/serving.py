@@ -1,29 +1,62 @@
-"""Answering many small questions about an event table that changes only now and then."""
+"""Answering many small questions about an event table from its saved totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.operators import metrics
+from spendlake.sources.event_table import TOTALS_FOLDER, has_saved_totals, read_events, table_totals
+from spendlake.sources.location import Location
 from spendlake.workspace import checkpoint
 
 
+def served_rows(spark: SparkSession, table: str) -> DataFrame:
+    """What lookups and the summary add up: the saved totals, or the events of a table that has none."""
+    return table_totals(spark, table) if has_saved_totals(spark, table) else read_events(spark, table)
+
+
 class MetricsSnapshot:
-    """The table's sums per campaign and channel, kept in the shared folder for a service to answer from.
+    """Sums per campaign and channel as of one moment, kept in the shared folder.
 
-    The events are scanned once, when the snapshot is taken. A lookup is then a single stage without a
-    shuffle, and gives what ``entity_lookup`` would have given at that moment. Take a new one after ingest.
+    A lookup is a single stage without a shuffle, and gives what ``entity_lookup`` would have given at that moment.
     """
 
     def __init__(self, events: DataFrame):
         self._sums = checkpoint(metrics.placement_sums(events))
-        self._totals = metrics.present_totals(self._sums)
+        self._ranked = metrics.by_spend(metrics.present_totals(self._sums))
 
     def lookup(
         self, *, source: str | None = None, entity_id: str | None = None, limit: int = metrics.DEFAULT_LOOKUP_LIMIT
     ) -> list[dict]:
         """The top matching campaigns and channels by spend, ready to be encoded as JSON."""
-        matching = metrics.filter_events(self._totals, source, entity_id)
-        return [row.asDict() for row in metrics.by_spend(matching, metrics.checked_limit(limit)).collect()]
+        matching = metrics.filter_events(self._ranked, source, entity_id)
+        return [row.asDict() for row in matching.limit(metrics.checked_limit(limit)).collect()]
 
     def summary(self) -> dict:
         """The one-row summary, ready to be encoded as JSON."""
         return metrics.summary(self._sums).first().asDict()
+
+
+class MetricsService:
+    """Lookups and the summary of a table, always as last published, for a long-running process to hold.
+
+    Each call lists the saved totals. Only if a job has changed them is a new snapshot taken, from those totals. A
+    table that another tool wrote has none, so it is read once.
+    """
+
+    def __init__(self, spark: SparkSession, table: str):
+        self._spark, self._table = spark, table
+        self._totals = Location.of(spark, table) / TOTALS_FOLDER
+        self._version: list[str] | None = None
+        self._snapshot: MetricsSnapshot | None = None
+
+    def lookup(
+        self, *, source: str | None = None, entity_id: str | None = None, limit: int = metrics.DEFAULT_LOOKUP_LIMIT
+    ) -> list[dict]:
+        return self._current().lookup(source=source, entity_id=entity_id, limit=limit)
+
+    def summary(self) -> dict:
+        return self._current().summary()
+
+    def _current(self) -> MetricsSnapshot:
+        if (version := self._totals.entries()) != self._version:
+            self._snapshot, self._version = MetricsSnapshot(served_rows(self._spark, self._table)), version
+        return self._snapshot

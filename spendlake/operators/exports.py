@@ -4,23 +4,25 @@ The input has ``export_id``, ``line_no`` and ``line_text``; an export's lowest r
 Headers are matched to records by a join, so one job reads any number of differently laid out files.
 """
 
+import re
 from collections.abc import Iterable, Mapping
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlake.errors import ValidationError
-from spendlake.functions.csv_text import split_fields, without_byte_order_mark
+from spendlake.functions.csv_text import ends_inside_quotes, split_fields, without_byte_order_mark
+from spendlake.functions.measures import row_count
+from spendlake.functions.numbers import constant_array
 from spendlake.functions.text import named, null_if_missing
 from spendlake.scaling.joins import lookup
-from spendlake.schema import DERIVED_FIELDS, EVENT_FIELDS
+from spendlake.schema import EVENT_FIELDS, TABLE_COLUMNS
 from spendlake.workspace import materialize
 
 # Where a raw row came from, and whether it had fewer, as many or more fields than its header.
 EXPORT, LINE_NO, SHAPE = "_export_id", "_line_no", "_shape"
 
-MAX_EXTRA_COLUMNS = 1_000
+# Why an export is refused whole, in the order in which these are tested, and the status of all others.
+EMPTY, UNCLOSED_QUOTE, MISSING_COLUMNS, INGESTED = "empty", "unclosed_quote", "missing_columns", "ingested"
 
 
 def header_records(records: DataFrame) -> DataFrame:
@@ -30,23 +32,34 @@ def header_records(records: DataFrame) -> DataFrame:
         header.alias("header"),
         F.min("line_no").alias("header_line_no"),
         (F.count_if(F.col("line_text") != "") - (header != "").cast("bigint")).alias("data_records"),
+        F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("is_cut_off"),
     )
 
 
-def read_headers(records: DataFrame) -> DataFrame:
-    """Per export: its header ``names``, the ``missing`` and ``extra`` ones, and whether it is ``accepted``."""
-    required = F.lit(list(EVENT_FIELDS))
+def read_headers(records: DataFrame, listing: DataFrame | None = None) -> DataFrame:
+    """Per export: its header ``names``, the ``missing`` and ``extra`` ones, its ``status`` and if it is ``accepted``.
+
+    An empty export has no records, so it is noticed only if a ``listing`` of each ``export_id`` is given.
+    """
+    headers, required = header_records(records), F.lit(list(EVENT_FIELDS))
+    if listing is not None:
+        headers = listing.join(headers, "export_id", "left").fillna({"header": "", "data_records": 0})
+    status = (
+        F.when(F.col("header_line_no").isNull(), EMPTY)
+        .when(F.col("is_cut_off"), UNCLOSED_QUOTE)
+        .when(F.size("missing") > 0, MISSING_COLUMNS)
+        .otherwise(INGESTED)
+    )
     return (
-        header_records(records)
-        .withColumn("names", split_fields(without_byte_order_mark(F.col("header"))))
+        headers.withColumn("names", split_fields(without_byte_order_mark(F.col("header"))))
         .withColumn("missing", F.sort_array(F.array_except(required, "names")))
         .withColumn("extra", F.sort_array(F.array_remove(F.array_except("names", required), "")))
-        .withColumn("accepted", F.size("missing") == 0)
-        .drop("header")
+        .withColumns({"status": status, "accepted": status == INGESTED})
+        .drop("header", "is_cut_off")
     )
 
 
-def header_verdicts(headers: DataFrame) -> DataFrame:
+def header_verdicts(headers: DataFrame, *more_columns: str) -> DataFrame:
     """The result of ``read_headers`` as a flat report."""
     return headers.select(
         "export_id",
@@ -54,30 +67,58 @@ def header_verdicts(headers: DataFrame) -> DataFrame:
         F.array_join("missing", ",").alias("missing_columns"),
         F.array_join("extra", ",").alias("extra_columns"),
         "data_records",
+        *more_columns,
     )
 
 
-def extra_columns(headers: DataFrame) -> dict[str, str]:
-    """The column to use for each extra header name of the accepted exports."""
-    names = headers.where("accepted").select(F.explode("extra")).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(names) > MAX_EXTRA_COLUMNS:
-        raise ValidationError(f"The exports have more than {MAX_EXTRA_COLUMNS} different extra columns")
-    return _column_names(sorted(name for (name,) in names))
+def column_name(header: str) -> str:
+    """The table column for an extra header name. It depends on that name alone, so it is the same in every run.
+
+    Spark ignores case, and working columns start with an underscore. So a caret goes before each capital, a leading
+    underscore and a caret: ``Note`` is stored as ``^Note``. The few letters with irregular case are written in hex.
+    """
+
+    def spelled(place: int, character: str) -> str:
+        lower, upper = character.lower(), character.upper()
+        if character == lower and (len(upper) > 1 or upper.lower() == character):
+            return f"^{character}" if character == "^" or (place, character) == (0, "_") else character
+        return f"^{character}" if lower.upper() == character else f"^({ord(character):x})"
+
+    return "".join(spelled(*entry) for entry in enumerate(header))
+
 
+def header_name(column: str) -> str:
+    """The header name that ``column_name`` stored under this one."""
+    return re.sub(r"\^(?:\(([0-9a-f]+)\)|(.))", lambda mark: mark[2] or chr(int(mark[1], 16)), column)
 
-def _column_names(header_names: Iterable[str]) -> dict[str, str]:
-    """Number the names that Spark, which ignores case, would confuse with another column."""
-    overwritten = (*DERIVED_FIELDS, "rejection_reason")
-    taken = {*EVENT_FIELDS, *overwritten}
-    columns = {}
-    for name in header_names:
-        # Working columns start with an underscore, so no export may bring one that does.
-        column = f"extra{name}" if name.startswith("_") else name
-        if name not in overwritten and column.lower() in taken:
-            column = next(f"{column}_{n}" for n in count(2) if f"{column}_{n}".lower() not in taken)
-        columns[name] = column
-        taken.add(column.lower())
-    return columns
+
+def extra_values(events: DataFrame) -> DataFrame:
+    """One row per event and extra column that has a ``value``, under the ``column_name`` that its header gave it."""
+    extras = [column for column in events.columns if column not in TABLE_COLUMNS]
+    names = constant_array(map(header_name, extras), "string")
+    cells = F.array(*(named(column).cast("string") for column in extras)).cast("array<string>")
+    listed = events.select("event_id", F.inline(F.arrays_zip(names, cells)).alias("column_name", "value"))
+    return listed.where(null_if_missing(F.col("value")).isNotNull())
+
+
+def export_ledger(headers: DataFrame, valid: DataFrame, unseen: DataFrame) -> DataFrame:
+    """What became of each export, given its batch's valid rows and those of them that are new to the table."""
+    export = F.col(EXPORT).alias("export_id")
+    read = F.when(F.col("accepted"), F.col("data_records")).otherwise(0)
+    valid_counts = valid.groupBy(export).agg(row_count("valid"), F.count_distinct("event_id").alias("ids"))
+    return (
+        headers.join(valid_counts, "export_id", "left")
+        .join(unseen.groupBy(export).agg(row_count("records_inserted")), "export_id", "left")
+        .fillna(0, ["valid", "ids", "records_inserted"])
+        .select(
+            "export_id",
+            "status",
+            read.alias("records_read"),
+            (read - F.col("valid")).alias("records_invalid"),
+            (F.col("valid") - F.col("ids")).alias("duplicates_removed"),
+            "records_inserted",
+        )
+    )
 
 
 def split_rows(records: DataFrame, headers: DataFrame, extras: Mapping[str, str]) -> DataFrame:
@@ -86,11 +127,12 @@ def split_rows(records: DataFrame, headers: DataFrame, extras: Mapping[str, str]
     A field is null only if its record ends before it or its export has no such column.
     """
     columns = {**{name: name for name in EVENT_FIELDS}, **extras}
+    wanted = constant_array(columns, "string")
     layouts = headers.where("accepted").select(
         "export_id",
         "header_line_no",
         F.size("names").alias("width"),
-        F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns)).alias("indexes"),
+        F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("indexes"),
     )
     width = F.size("fields")
     shape = F.when(width < F.col("width"), "short").when(width > F.col("width"), "long").otherwise("complete")
@@ -109,7 +151,7 @@ def split_rows(records: DataFrame, headers: DataFrame, extras: Mapping[str, str]
 
 def scan_records(records: DataFrame, extra_names: Iterable[str] = ()) -> DataFrame:
     """All exports as one table of raw text in file order, with missing-value tokens as null."""
-    extras = _column_names(extra_names)
+    extras = {name: column_name(name) for name in extra_names}
     headers = materialize(read_headers(records), "export-headers")
     return split_rows(records, headers, extras).select(
         F.col(EXPORT).alias("export_id"),

@@ -50,16 +50,19 @@ def enrich(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_date": utc_date("event_timestamp"), **row_rates()})
 
 
-def possible_matches(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def possible_matches(
+    stored: DataFrame, batch: DataFrame, stored_rows: int | None = None, batch_rows: int | None = None
+) -> DataFrame:
     """The stored events, without most of those whose ID is not in the batch if that is cheap to tell.
 
     In daily use a batch is tiny beside the table. A Bloom filter of its IDs is then broadcast to the
     table's scan, which spares a shuffle of every stored ID. A larger batch is joined with all of them.
+    Either side is counted only if its number of rows is not given.
     """
-    stored_rows = stored.count()
+    stored_rows = stored.count() if stored_rows is None else stored_rows
     if stored_rows < LARGE_TABLE_ROWS:
         return stored
-    batch_rows = batch.count()
+    batch_rows = batch.count() if batch_rows is None else batch_rows
     if batch_rows > min(MAX_BROADCAST_IDS, stored_rows * _MAX_BATCH_SHARE):
         return stored
     batch_filter = checkpoint(build_id_filter(batch.select("event_id").distinct(), batch_rows))

@@ -29,10 +29,11 @@ def placement_sums(events: DataFrame) -> DataFrame:
     return events.groupBy(*PLACEMENT).agg(*metric_sums())
 
 
-def present_totals(sums: DataFrame) -> DataFrame:
+def present_totals(sums: DataFrame, *more_columns: str) -> DataFrame:
     """Round ``placement_sums`` for display. The rates come from the unrounded sums."""
     return sums.select(
         *PLACEMENT,
+        *more_columns,
         whole_count("impressions").alias("total_impressions"),
         whole_count("clicks").alias("total_clicks"),
         round_money("cost").alias("total_cost"),
@@ -186,6 +187,22 @@ def date_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def placement_profile(events: DataFrame, *extra_counts: str) -> DataFrame:
+    """Rows, unrounded totals, rates and the time range of each campaign and channel, with sums of extra columns."""
+    return (
+        events.groupBy(*PLACEMENT)
+        .agg(
+            row_count("events"),
+            *metric_sums(),
+            ratio(F.sum("clicks"), F.sum("impressions")).alias("ctr"),
+            ratio(F.sum("cost"), F.sum("clicks")).alias("cpc"),
+            *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in extra_counts),
+            F.min("event_timestamp").alias("min_event_timestamp"),
+            F.max("event_timestamp").alias("max_event_timestamp"),
+        )
+    )
+
+
 def date_checksums(events: DataFrame, optional_column: str) -> DataFrame:
     """Figures per date that any rewrite must preserve, with how many rows have the ``optional_column``."""
     return events.groupBy("event_date").agg(

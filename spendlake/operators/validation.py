@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.errors import MissingColumns, ValidationError
+from spendlake.functions.freeform_timestamps import parse_lenient_timestamp
 from spendlake.functions.measures import row_count
 from spendlake.functions.numbers import parse_number
 from spendlake.functions.text import MISSING_TOKENS, is_present, join_labels, null_if_missing
@@ -28,14 +29,21 @@ _PARSED = {name: f"_parsed_{name}" for name in ("event_id", *METRICS, "event_tim
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a feed spells missing values and dates. One that reports on Namibia, say, must leave out "NA"."""
+    """How a feed spells missing values and dates. One that reports on Namibia, say, must leave out "NA".
+
+    With ``lenient_timestamps``, text in none of the date forms gets a second, more tolerant reading.
+    """
 
     missing_tokens: tuple[str, ...] = MISSING_TOKENS
     date_forms: tuple[tuple[str, str], ...] = DATE_FORMS
+    lenient_timestamps: bool = False
 
 
 USUAL_DIALECT = Dialect()
 
+# In a published table only null is missing: "NULL" is an ID like any other.
+STORED_DIALECT = Dialect(missing_tokens=())
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -63,11 +71,14 @@ def _rules() -> tuple[Rule, ...]:
 @cache
 def _parsers(dialect: Dialect) -> dict[str, Column]:
     text = {name: F.col(name).cast("string") for name in EVENT_FIELDS}
+    instant = parse_timestamp(text["event_timestamp"], dialect.date_forms)
+    if dialect.lenient_timestamps:
+        instant = F.coalesce(instant, parse_lenient_timestamp(text["event_timestamp"]))
     return {
         "event_id": F.when(is_present(text["event_id"], dialect.missing_tokens), text["event_id"]),
         **{name: null_if_missing(text[name], dialect.missing_tokens) for name in DIMENSIONS},
         **{name: parse_number(text[name]) for name in METRICS},
-        "event_timestamp": parse_timestamp(text["event_timestamp"], dialect.date_forms),
+        "event_timestamp": instant,
     }
 
 

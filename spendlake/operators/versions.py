@@ -10,7 +10,7 @@ from spendlake.operators.validation import valid_rows
 from spendlake.scaling.groups import OrderedGroups
 from spendlake.schema import EVENT_FIELDS, TABLE_COLUMNS
 
-PREVIOUS_DATE = "_previous_date"
+CHANGE_KIND, PREVIOUS_DATE = "_change_kind", "_previous_date"
 
 _VALUE_FIELDS = tuple(name for name in EVENT_FIELDS if name != "event_id")
 
@@ -59,12 +59,12 @@ def conflicting_resends(raw: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def corrections(last_copies: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows that would change the table, with ``change_kind`` and, for updates, ``PREVIOUS_DATE``.
+    """The rows that would change the table, with ``CHANGE_KIND`` and, for updates, ``PREVIOUS_DATE``.
 
     A correction replaces all nine fields. Extra columns that it does not fill keep their stored values.
     """
     old = F.col("_stored")
-    extras = [name for name in stored.columns if name not in (*TABLE_COLUMNS, "change_kind")]
+    extras = [name for name in stored.columns if name not in TABLE_COLUMNS]
     kept_extras = {
         name: F.coalesce(named(name), old[name]) if name in last_copies.columns else old[name] for name in extras
     }
@@ -75,7 +75,7 @@ def corrections(last_copies: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumns(
             {
                 **kept_extras,
-                "change_kind": F.when(old.isNull(), "inserted").otherwise("updated"),
+                CHANGE_KIND: F.when(old.isNull(), "inserted").otherwise("updated"),
                 PREVIOUS_DATE: old["event_date"],
             }
         )

@@ -11,8 +11,15 @@ from spendlake.jobs.ingest import RawBatch, ingest, write_quarantine
 from spendlake.operators.exports import header_verdicts, read_headers, scan_records
 from spendlake.operators.merge import enrich, in_id_order, merge_events, row_rates
 from spendlake.operators.outcomes import row_outcomes
-from spendlake.operators.validation import strict_verdicts
-from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_backlog, raw_batch, records_from_files
+from spendlake.operators.validation import Dialect, strict_verdicts
+from spendlake.plans.working_copies import (
+    empty_lake,
+    lake_with_history,
+    legacy_batch,
+    raw_backlog,
+    raw_batch,
+    records_from_files,
+)
 from spendlake.scaling.concurrency import side_by_side
 from spendlake.schema import METRICS
 from spendlake.sources.csv_files import read_csv
@@ -38,6 +45,13 @@ def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_events(spark, paths.table, "landing_path")
 
 
+def ingest_lenient_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the event table from uploads with mail-style, spelled-out, twelve-hour and dotted dates, and return it."""
+    paths = empty_lake(spark)
+    ingest(legacy_batch(spark, data_dir, Dialect(lenient_timestamps=True)), paths)
+    return current_events(spark, paths.table)
+
+
 def ingest_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unseen events of the raw rows to the stored ones and return the table, extra columns included."""
     batch = raw_batch(spark, data_dir)

@@ -1,20 +1,30 @@
-"""Late events, corrections, rollups and expiry, each applied to a working copy of the tables."""
+"""Late events, corrections, rollups, repairs and expiry, each applied to a working copy of the tables."""
 
+from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.jobs.backlog import batch_numbers
 from spendlake.jobs.ingest import ingest
-from spendlake.jobs.maintenance import apply_corrections, refresh_dates
-from spendlake.jobs.retention import RetentionPolicy, enforce_retention, write_dated_quarantine
+from spendlake.jobs.maintenance import apply_corrections, compact, refresh_dates, repair, withdraw_batch
+from spendlake.jobs.retention import RetentionPolicy, enforce_retention, expire_events, write_dated_quarantine
 from spendlake.jobs.rollup import DailyRollup
 from spendlake.operators.integrity import integrity_findings
-from spendlake.plans.working_copies import lake_with_history, raw_backlog, raw_batch
-from spendlake.sources.dataset import deliveries, raw_events, stored_events
-from spendlake.sources.event_table import current_events
-from spendlake.workspace import new_work_folder
+from spendlake.operators.metrics import present_totals
+from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_backlog, raw_batch
+from spendlake.schema import PLACEMENT
+from spendlake.sources.dataset import deliveries, published_events, raw_events, stored_events
+from spendlake.sources.event_table import (
+    PARTITION_COLUMN,
+    combined_totals,
+    current_events,
+    spread_by_date,
+    table_totals,
+)
+from spendlake.workspace import materialize, new_work_folder
 
 
 def late_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +37,8 @@ def event_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Treat re-sent events as corrections and return the table, with what happened to each event."""
     batch = raw_batch(spark, data_dir)
     table = lake_with_history(spark, data_dir).table
-    apply_corrections(batch, table)
-    return current_events(spark, table, "change_kind").fillna({"change_kind": "unchanged"})
+    changes = apply_corrections(batch, table)
+    return current_events(spark, table).join(changes, "event_id", "left").fillna({"change_kind": "unchanged"})
 
 
 def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +64,37 @@ def table_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = lake_with_history(spark, data_dir)
     ingest(batch, paths)
     return integrity_findings(current_events(spark, paths.table))
+
+
+def table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend a copy of the damaged published table and return it."""
+    paths = empty_lake(spark)
+    spread_by_date(published_events(spark, data_dir)).write.partitionBy(PARTITION_COLUMN).parquet(paths.table)
+    repair(spark, paths.table, paths.quarantine, order=["row_id"])
+    return current_events(spark, paths.table, row_id="bigint")
+
+
+def batch_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all raw batches, withdraw batch 4 again and return the table, with each event's origin."""
+    loaded = replace(raw_batch(spark, data_dir), order=("batch_no", "arrival_id"), keeps_origin=True)
+    paths = lake_with_history(spark, data_dir)
+    ingest(loaded, paths)
+    withdraw_batch(loaded, paths.table, 4)
+    return current_events(spark, paths.table, batch_no="int", arrival_id="bigint")
+
+
+def served_metrics_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign metrics from the saved totals after each of ingest, correction, compaction and expiry."""
+    batch, paths = raw_batch(spark, data_dir), lake_with_history(spark, data_dir)
+    stages = {
+        "ingest": lambda: ingest(batch, paths),
+        "correct": lambda: apply_corrections(batch, paths.table),
+        "compact": lambda: compact(spark, paths.table),
+        "expire": lambda: expire_events(spark, paths.table, date(2026, 2, 24)),
+    }
+    answers = []
+    for stage, change_table in stages.items():
+        change_table()
+        served = present_totals(table_totals(spark, paths.table).groupBy(*PLACEMENT).agg(*combined_totals()), "events")
+        answers.append(materialize(served.select(F.lit(stage).alias("stage"), "*"), "answers"))
+    return reduce(DataFrame.union, answers)

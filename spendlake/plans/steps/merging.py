@@ -1,20 +1,16 @@
 """Each stage between validation and the report on its own, to inspect what an ingest would publish."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from spendlake.functions.measures import row_count
-from spendlake.functions.numbers import round_money
 from spendlake.functions.timestamps import iso_text
-from spendlake.jobs.csv_ingest import ingest_sample, print_summary
-from spendlake.jobs.ingest import ingest
+from spendlake.jobs.ingest import ingest, preview
 from spendlake.operators.merge import append_by_name, enrich, keep_first, merge_events, unseen_events
-from spendlake.operators.outcomes import row_outcomes
 from spendlake.operators.validation import valid_rows
-from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_batch
+from spendlake.plans.working_copies import lake_with_history, raw_batch
 from spendlake.sources.dataset import raw_events, stored_events
 from spendlake.sources.event_table import read_events
-from spendlake.workspace import new_work_folder
+
+_TABLE_FIGURES = ("total_impressions", "total_clicks", "total_cost", "min_event_timestamp", "max_event_timestamp")
 
 
 def _first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,39 +72,19 @@ def sort_by_event_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return insert_only_merge(spark, data_dir).orderBy("event_id")
 
 
+def quality_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole quality report of an ingest, without running it."""
+    return preview(raw_batch(spark, data_dir), stored_events(spark, data_dir)).to_frame(spark)
+
+
 def run_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts that an ingest would report."""
-    stored = stored_events(spark, data_dir)
-    outcome = F.col("outcome")
-    counts = row_outcomes(raw_events(spark, data_dir), stored).agg(
-        row_count("records_read"),
-        F.count_if(outcome != "rejected").alias("records_valid"),
-        F.count_if(outcome == "rejected").alias("records_invalid"),
-        F.count_if(outcome.isin("insert", "already_stored")).alias("records_after_deduplication"),
-        F.count_if(outcome == "duplicate").alias("duplicates_removed"),
-        F.count_if(outcome == "insert").alias("records_inserted"),
-    )
-    with_existing = counts.withColumn("records_existing", stored.agg(row_count("events")).scalar())
-    return with_existing.withColumn("records_written", F.col("records_existing") + F.col("records_inserted"))
+    return quality_report_preview(spark, data_dir).drop(*_TABLE_FIGURES, "generated_at")
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and time range that an ingest would report. Counts are cut to whole numbers."""
-    return insert_only_merge(spark, data_dir).agg(
-        F.sum("impressions").try_cast("bigint").alias("total_impressions"),
-        F.sum("clicks").try_cast("bigint").alias("total_clicks"),
-        round_money(F.sum("cost")).alias("total_cost"),
-        iso_text(F.min("event_timestamp")).alias("min_event_timestamp"),
-        iso_text(F.max("event_timestamp")).alias("max_event_timestamp"),
-    )
-
-
-def quality_report_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole quality report of an ingest, without running it."""
-    profile = table_profile(spark, data_dir).select(F.struct("*")).scalar()
-    counters = run_counters(spark, data_dir)
-    now = iso_text(F.current_timestamp()).alias("generated_at")
-    return counters.withColumn("profile", profile).select(*counters.columns, "profile.*", now)
+    return quality_report_preview(spark, data_dir).select(*_TABLE_FIGURES)
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +92,3 @@ def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = lake_with_history(spark, data_dir)
     ingest(raw_batch(spark, data_dir), paths)
     return read_events(spark, paths.table, all_columns=True).orderBy("event_id")
-
-
-def end_to_end_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a load the size of the raw backlog: sample events to CSV, ingest, summary."""
-    paths = empty_lake(spark)
-    ingest_sample(spark, new_work_folder(spark, "sample"), paths, raw_events(spark, data_dir).count())
-    return print_summary(spark, paths.table)

@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlake.jobs.ingest import ingest, write_quarantine
 from spendlake.operators.exports import scan_records
 from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_batch, records_from_files
-from spendlake.schema import DIMENSIONS, METRICS
 from spendlake.sources.csv_files import read_csv, write_csv
-from spendlake.sources.dataset import raw_events, stored_events, table_path
+from spendlake.sources.dataset import raw_events, table_path
 from spendlake.sources.event_table import current_events, read_events
 from spendlake.sources.reports import read_reports
-from spendlake.sources.sample_events import sample_events, with_sample_values
 from spendlake.workspace import new_work_folder
 
 
@@ -53,27 +51,3 @@ def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = empty_lake(spark)
     ingest(raw_batch(spark, data_dir), paths)
     return read_reports(spark, paths.report).drop("generated_at")
-
-
-def generate_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many sample events as there are stored ones, for a load test of the same size."""
-    return sample_events(spark, stored_events(spark, data_dir).count())
-
-
-def _stand_ins(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return with_sample_values(raw_events(spark, data_dir), "arrival_id").select("arrival_id", *fields)
-
-
-def stand_in_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sample event ID and campaign for each raw row."""
-    return _stand_ins(spark, data_dir, "event_id", "entity_id")
-
-
-def stand_in_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeatably drawn dimensions and metrics for each raw row."""
-    return _stand_ins(spark, data_dir, *DIMENSIONS, *METRICS)
-
-
-def stand_in_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatably drawn second of the sample month for each raw row, as ISO text."""
-    return _stand_ins(spark, data_dir, "event_timestamp")

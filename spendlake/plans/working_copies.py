@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.jobs.ingest import IngestPaths, RawBatch
 from spendlake.operators.merge import enrich
+from spendlake.operators.validation import USUAL_DIALECT, Dialect
 from spendlake.scaling.concurrency import spread_if_narrow
-from spendlake.sources.dataset import export_lines, raw_events, stored_events
+from spendlake.sources.dataset import export_lines, legacy_uploads, raw_events, stored_events
 from spendlake.sources.event_table import replace_table
 from spendlake.sources.export_archive import rejoin_volumes, restore_exports
 from spendlake.sources.export_files import read_records
@@ -17,6 +18,11 @@ def raw_batch(spark: SparkSession, data_dir: str) -> RawBatch:
     return RawBatch(spread_if_narrow(raw_events(spark, data_dir), "arrival_id"))
 
 
+def legacy_batch(spark: SparkSession, data_dir: str, dialect: Dialect = USUAL_DIALECT) -> RawBatch:
+    """All uploads for the older tool's table as one batch."""
+    return RawBatch(spread_if_narrow(legacy_uploads(spark, data_dir), "arrival_id"), dialect=dialect)
+
+
 def raw_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows in one folder per batch, so that each run reads only its own."""
     raw, folder = raw_batch(spark, data_dir).rows, new_work_folder(spark, "backlog")

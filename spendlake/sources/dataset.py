@@ -1,4 +1,4 @@
-"""The five Parquet tables of a data folder, which the ready-made plans read."""
+"""The Parquet tables of a data folder, which the ready-made plans read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +40,18 @@ def lookup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """A log of requests for campaign metrics. A request can come twice."""
     schema = "request_id bigint, source string, entity_id string, row_limit int"
     return spark.read.schema(schema).parquet(table_path(data_dir, "lookup_requests"))
+
+
+def published_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of a damaged event table, each with its folder as ``event_date``, in order of ``row_id``."""
+    return spark.read.parquet(table_path(data_dir, "published_events"))
+
+
+def legacy_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events from an older tool, with whole counts and ``event_time_ns`` in nanoseconds."""
+    return spark.read.parquet(table_path(data_dir, "legacy_events"))
+
+
+def legacy_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows in order of ``arrival_id``, many with timestamps that only a lenient reading takes."""
+    return spark.read.parquet(table_path(data_dir, "legacy_uploads"))

@@ -1,20 +1,35 @@
-"""The event table: Parquet files in one folder per UTC date."""
+"""The event table: Parquet files in one folder per UTC date, and saved totals beside them.
+
+The totals are sums per date, campaign and channel. Every change goes through this module, which publishes them in
+the same sealed move as the events, so reports and lookups need not read the events at all.
+"""
+
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.errors import DatasetNotReady
-from spendlake.functions.measures import row_count
-from spendlake.functions.numbers import floor_divide
+from spendlake.errors import DatasetNotReady, ForeignTable
+from spendlake.functions.measures import metric_sums, row_count, sums
+from spendlake.functions.numbers import constant_array, floor_divide
 from spendlake.functions.timestamps import parse_timestamp
-from spendlake.schema import DIMENSIONS, METRICS, TABLE_COLUMNS, TABLE_SCHEMA, no_rows
+from spendlake.schema import DIMENSIONS, METRICS, PLACEMENT, TABLE_COLUMNS, TABLE_SCHEMA, no_rows
 from spendlake.sources.location import Location
-from spendlake.sources.publish import replacing
+from spendlake.sources.publish import appending, replacing, replacing_partitions
 
 PARTITION_COLUMN = "event_date"
 DATA_FILES = "*.parquet"
 
+# The totals are ORC files, so that tools which gather all Parquet files below the table do not take them for events.
+TOTALS_FOLDER = "_totals"
+_TOTALS_SCHEMA = """
+    event_date date, entity_id string, source string,
+    events bigint, impressions double, clicks double, cost double, earliest bigint, latest bigint
+"""
+
 _NANOS_PER_MICRO = 1_000
 
 
@@ -25,6 +40,10 @@ def read_events(spark: SparkSession, path: str, all_columns: bool = False) -> Da
     ``all_columns``, every file's footer is read, to find extra columns that only some files have.
     Raises ``DatasetNotReady`` when there are no data files; any other failure is passed on as it is.
     """
+    return _with_table_types(_read_as_written(spark, path, all_columns))
+
+
+def _read_as_written(spark: SparkSession, path: str, all_columns: bool) -> DataFrame:
     location = Location.of(spark, path)
     if not location.matches_anything():
         raise DatasetNotReady(path)
@@ -34,7 +53,7 @@ def read_events(spark: SparkSession, path: str, all_columns: bool = False) -> Da
         "recursiveFileLookup": not _has_only_date_folders(location),
     }
     try:
-        return _with_table_types(spark.read.options(**options).parquet(path))
+        return spark.read.options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise DatasetNotReady(path) from error
@@ -44,13 +63,15 @@ def read_events(spark: SparkSession, path: str, all_columns: bool = False) -> Da
     lenient = spark.newSession()
     lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     schema = lenient.read.options(**options).parquet(path).schema
-    return _with_table_types(spark.read.options(**options).schema(schema).parquet(path))
+    return spark.read.options(**options).schema(schema).parquet(path)
 
 
 def _with_table_types(events: DataFrame) -> DataFrame:
     found = dict(events.dtypes)
     wanted = dict.fromkeys(("event_id", *DIMENSIONS), "string") | dict.fromkeys(METRICS, "double")
     changes = {name: F.col(name).cast(kind) for name, kind in wanted.items() if found.get(name, kind) != kind}
+    if found.get(PARTITION_COLUMN) == "void":
+        changes[PARTITION_COLUMN] = F.lit(None).cast("date")
     if found.get("event_timestamp") == "bigint":
         changes["event_timestamp"] = F.timestamp_micros(floor_divide(F.col("event_timestamp"), _NANOS_PER_MICRO))
     elif found.get("event_timestamp") in ("timestamp_ntz", "string"):
@@ -64,10 +85,19 @@ def _has_only_date_folders(table: Location) -> bool:
     return not any(name.endswith(".parquet") or (table / name).is_folder() for name in others)
 
 
-def current_events(spark: SparkSession, path: str, *extra_text_columns: str) -> DataFrame:
+def current_events(spark: SparkSession, path: str, *extra_text_columns: str, **typed_extras: str) -> DataFrame:
     """A table that this library wrote. No footer is read for the schema, and no table means no rows."""
-    schema = ", ".join([TABLE_SCHEMA, *(f"{name} string" for name in extra_text_columns)])
-    return read_or_empty(spark, path, schema).select(*TABLE_COLUMNS, *extra_text_columns)
+    extras = dict.fromkeys(extra_text_columns, "string") | typed_extras
+    schema = ", ".join([TABLE_SCHEMA, *(f"{name} {kind}" for name, kind in extras.items())])
+    return read_or_empty(spark, path, schema).select(*TABLE_COLUMNS, *extras)
+
+
+def events_with_all_columns(spark: SparkSession, path: str) -> DataFrame:
+    """The table with every extra column that any of its files has; no table means no rows."""
+    try:
+        return read_events(spark, path, all_columns=True)
+    except DatasetNotReady:
+        return no_rows(spark, TABLE_SCHEMA)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -92,6 +122,81 @@ def replace_table(events: DataFrame, path: str) -> None:
     """Publish enriched events as the whole table. They may be derived from the table they replace."""
     with replacing(events.sparkSession, path) as staged:
         write_date_folders(spread_by_date(events), staged)
+        _stage_totals(events.sparkSession, staged)
+
+
+@contextmanager
+def adding_events(spark: SparkSession, path: str) -> Iterator[Location]:
+    """Yield a place for ``write_date_folders``. Its events join the table when the block ends without error."""
+    with appending(spark, path) as staged:
+        require_own_types(spark, path)
+        yield staged
+        if not has_saved_totals(spark, path):
+            _stage_totals(spark, staged, table_totals(spark, path))
+        elif any(name.startswith(f"{PARTITION_COLUMN}=") for name in staged.entries()):
+            _stage_totals(spark, staged)
+
+
+@contextmanager
+def replacing_dates(spark: SparkSession, path: str, dates: Collection[date]) -> Iterator[Location]:
+    """Yield a place for ``write_date_folders``. What is written there, if anything, becomes all of those dates."""
+    with replacing_partitions(spark, path, [f"{PARTITION_COLUMN}={day}" for day in dates]) as staged:
+        require_own_types(spark, path)
+        yield staged
+        _stage_totals(spark, staged, table_totals(spark, path).where(~F.coalesce(is_on(dates), F.lit(False))))
+
+
+def is_on(dates: Collection[date]) -> Column:
+    """A filter for the given dates, with which other date folders are not read."""
+    return F.array_contains(constant_array(map(str, dates), "date"), F.col(PARTITION_COLUMN))
+
+
+def require_own_types(spark: SparkSession, path: str) -> None:
+    """Raise ``ForeignTable`` if files written now would not match those that the table has."""
+    if has_saved_totals(spark, path):
+        return
+    try:
+        found = dict(_read_as_written(spark, path, all_columns=False).drop(PARTITION_COLUMN).dtypes)
+    except DatasetNotReady:
+        return
+    if others := [name for name, kind in no_rows(spark, TABLE_SCHEMA).dtypes if found.get(name, kind) != kind]:
+        raise ForeignTable(path, others)
+
+
+def has_saved_totals(spark: SparkSession, path: str) -> bool:
+    return (Location.of(spark, path) / TOTALS_FOLDER).exists()
+
+
+def table_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Partial ``event_totals`` per date, campaign and channel; each append adds rows of its own.
+
+    A table that has none saved yet is summed from its events.
+    """
+    if has_saved_totals(spark, path):
+        return spark.read.schema(_TOTALS_SCHEMA).orc(f"{path}/{TOTALS_FOLDER}/*.orc")
+    return _daily_totals(current_events(spark, path))
+
+
+def event_totals() -> list[Column]:
+    """The count, metric sums and time range of some events; the range is in microseconds since 1970."""
+    micros = F.unix_micros("event_timestamp")
+    return [row_count("events"), *metric_sums(), F.min(micros).alias("earliest"), F.max(micros).alias("latest")]
+
+
+def combined_totals() -> list[Column]:
+    """The same figures, from rows of ``event_totals``."""
+    return [*sums("events", *METRICS), F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
+
+
+def _daily_totals(events: DataFrame) -> DataFrame:
+    return events.groupBy(PARTITION_COLUMN, *PLACEMENT).agg(*event_totals())
+
+
+def _stage_totals(spark: SparkSession, staged: Location, carried_over: DataFrame | None = None) -> None:
+    totals = _daily_totals(current_events(spark, str(staged)))
+    if carried_over is not None:
+        totals = totals.unionByName(carried_over).groupBy(PARTITION_COLUMN, *PLACEMENT).agg(*combined_totals())
+    totals.write.orc(str(staged / TOTALS_FOLDER))
 
 
 def files_per_date(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Reading CSV export files as numbered records, however large a file is.
 
 A small file is cut into records by the task that reads it. A large file is read in blocks by many tasks,
-and its lines are numbered from the sizes of the blocks. Neither shuffles the text. Only a large file
-with line breaks inside quoted fields does: its blocks first agree on where quotes are open, in the two
+and its lines are numbered from the sizes of the blocks. A compressed file counts as large, since it can unpack
+to any size. Neither way shuffles the text. Only a large file with
+line breaks inside quoted fields does: its blocks first agree on where quotes are open, in the two
 passes of Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
 """
 
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,32 +20,43 @@ from spendlake.functions.csv_text import (
     without_carriage_return,
 )
 from spendlake.functions.measures import row_count
-from spendlake.workspace import materialize
+from spendlake.workspace import Keep, materialize
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _COMPRESSED_NAME = r"\.(?:gz|bz2|zstd?|lz4|snappy|deflate)\z"
-_GROWTH_WHEN_UNPACKED = 16
 _BLOCK = ["export_id", "block"]
 
 
+def list_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The ``export_id`` of one file or all below a folder. Unlike a scan, it includes files of zero bytes."""
+    # The listing spells out an empty host, which a scan's file path leaves out.
+    files = [file.replace(":///", ":/", 1) for file in spark.read.text(path, recursiveFileLookup=True).inputFiles()]
+    return spark.createDataFrame(pa.table({"export_id": pa.array(files, pa.string())}))
+
+
 def read_records(
-    spark: SparkSession, path: str, file_filter: Column | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession,
+    path: str,
+    file_filter: Column | None = None,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+    keep: Keep = partial(materialize, label="export-lines"),
 ) -> DataFrame:
     """The records of one file or all below a folder: ``export_id``, ``line_no`` and ``line_text``.
 
     ``export_id`` is the file's path and ``line_no`` counts its records from 1. Records may end in LF
     or CRLF. ``file_filter`` is a condition on Spark's ``_metadata`` column; other files stay unread.
+    If a file ends inside quotes, so does its last record. Large files are read from copies that ``keep`` makes.
     """
     wanted = F.lit(True) if file_filter is None else file_filter
-    growth = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED_NAME), _GROWTH_WHEN_UNPACKED).otherwise(1)
-    is_small = F.col("_metadata.file_size") * growth <= whole_file_bytes
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
     whole_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(wanted)
     records = _records_of_whole_files(whole_files.where(is_small))
     # Spark applies these conditions to the file listing, so counting the planned tasks reads nothing.
     if whole_files.where(~is_small).rdd.getNumPartitions():
         large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted & ~is_small)
-        records = records.unionByName(_records_of_split_files(large_files))
+        records = records.unionByName(_records_of_split_files(large_files, keep))
     return records.withColumn("line_text", without_carriage_return(F.col("line_text")))
 
 
@@ -52,25 +67,24 @@ def _records_of_whole_files(files: DataFrame) -> DataFrame:
     ).select("export_id", (F.col("index") + 1).cast("bigint").alias("line_no"), "line_text")
 
 
-def _records_of_split_files(files: DataFrame) -> DataFrame:
+def _records_of_split_files(files: DataFrame, keep: Keep) -> DataFrame:
     # Positions depend on how Spark packs blocks into tasks, so they are fixed before they are used.
-    lines = materialize(
+    lines = keep(
         files.select(
             F.col("_metadata.file_path").alias("export_id"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
-        ),
-        "export-lines",
+        )
     )
-    blocks = materialize(_describe_blocks(lines), "export-blocks")
+    blocks = keep(_describe_blocks(lines))
     plain = lines.join(blocks.where("lines_are_records"), _BLOCK).select(
         "export_id", (F.col("position") + F.col("shift")).alias("line_no"), "line_text"
     )
     tangled = blocks.where("NOT lines_are_records")
     if tangled.isEmpty():
         return plain
-    return plain.unionByName(materialize(_join_lines(lines.join(tangled, _BLOCK, "left_semi")), "export-records"))
+    return plain.unionByName(keep(_join_lines(lines.join(tangled, _BLOCK, "left_semi"))))
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
@@ -104,6 +118,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     return (
         tracked.join(_block_starts(tracked), _BLOCK)
         .withColumn("line_no", F.col("records_before") + ended_in_block + 1)
+        .withColumn("begins", F.coalesce(F.lag(ends_record).over(lines_of_block) == 1, ~F.col("starts_open")))
+        # A record that never ends could be most of the file. Its first line is enough to show the open quote.
+        .where((F.col("line_no") <= F.col("records_in_file")) | F.col("begins"))
         .groupBy("export_id", "line_no")
         .agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
     )
@@ -126,7 +143,7 @@ def _quote_state_so_far(pieces: WindowSpec) -> dict[str, Column]:
 
 
 def _block_starts(tracked: DataFrame) -> DataFrame:
-    """For each block, whether it starts inside quotes and how many records of its file end before it."""
+    """For each block, whether it starts inside quotes and how many records of its file end before it and in all."""
     blocks_of_file = Window.partitionBy("export_id").orderBy("block")
     ended = F.when(F.col("starts_open"), F.col("ended_if_open")).otherwise(F.col("ended_if_closed"))
     return (
@@ -140,6 +157,9 @@ def _block_starts(tracked: DataFrame) -> DataFrame:
         .withColumns(_quote_state_so_far(blocks_of_file))
         .withColumn("starts_open", F.lag("opens", default=False).over(blocks_of_file))
         .select(
-            "export_id", "block", "starts_open", (F.sum(ended).over(blocks_of_file) - ended).alias("records_before")
+            *_BLOCK,
+            "starts_open",
+            (F.sum(ended).over(blocks_of_file) - ended).alias("records_before"),
+            F.sum(ended).over(Window.partitionBy("export_id")).alias("records_in_file"),
         )
     )

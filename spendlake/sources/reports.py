@@ -4,17 +4,21 @@ import json
 from dataclasses import asdict, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendlake.schema import no_rows
 from spendlake.sources.location import Location
 from spendlake.sources.publish import replacing
 
-_SPARK_TYPES = {int: "bigint", float: "double", str: "string", str | None: "string"}
+_SPARK_TYPES = {int | None: "bigint", float | None: "double", str | None: "string"}
 
 
 @dataclass(frozen=True)
 class QualityReport:
-    """What a run did with its batch, and the totals and time range of the table that it left."""
+    """What a run did with its batch, and the totals and time range of the table that it left.
+
+    A total that is too large for its type is None.
+    """
 
     records_read: int
     records_valid: int
@@ -24,9 +28,9 @@ class QualityReport:
     records_existing: int
     records_inserted: int
     records_written: int
-    total_impressions: int
-    total_clicks: int
-    total_cost: float
+    total_impressions: int | None
+    total_clicks: int | None
+    total_cost: float | None
     min_event_timestamp: str | None
     max_event_timestamp: str | None
     generated_at: str
@@ -34,6 +38,14 @@ class QualityReport:
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        cells = (F.lit(getattr(self, name)).cast(kind).alias(name) for name, kind in _column_types().items())
+        return spark.range(1, numPartitions=1).select(*cells)
+
+
+def _column_types() -> dict[str, str]:
+    return {field.name: _SPARK_TYPES[field.type | None] for field in fields(QualityReport)}
+
 
 def write_report(spark: SparkSession, report: QualityReport, path: str) -> None:
     """Replace the file at ``path`` with the report."""
@@ -46,7 +58,7 @@ def read_reports(spark: SparkSession, path: str, *folder_columns: str) -> DataFr
 
     ``folder_columns`` declares the columns that subfolder names hold, such as "batch_no int".
     """
-    columns = [f"{field.name} {_SPARK_TYPES[field.type]}" for field in fields(QualityReport)]
+    columns = [f"{name} {kind}" for name, kind in _column_types().items()]
     schema = ", ".join([*columns, *folder_columns])
     if not Location.of(spark, path).exists():
         return no_rows(spark, schema)

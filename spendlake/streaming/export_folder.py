@@ -5,18 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.measures import row_count
-from spendlake.jobs.csv_ingest import export_batch
+from spendlake.jobs.csv_ingest import export_batch, unseen_rows
 from spendlake.jobs.ingest import RawBatch, write_quarantine
-from spendlake.operators.exports import EXPORT, read_headers
-from spendlake.operators.merge import keep_first, possible_matches, unseen_events
+from spendlake.operators.exports import INGESTED, export_ledger, read_headers
 from spendlake.scaling.concurrency import side_by_side
-from spendlake.sources.event_table import current_events, spread_by_date, write_date_folders
+from spendlake.sources.event_table import adding_events, spread_by_date, write_date_folders
 from spendlake.sources.export_files import read_records
-from spendlake.sources.publish import appending
-from spendlake.sources.result_tables import IncrementLog
 from spendlake.streaming.job import StreamJob
-from spendlake.workspace import checkpoint, temporary_copy
+from spendlake.workspace import Keep, scratch_space
 
 _COUNTS = ("records_read", "records_invalid", "duplicates_removed", "records_inserted")
 _LEDGER_SCHEMA = ", ".join(["export_id string", "status string", *(f"{name} bigint" for name in _COUNTS)])
@@ -58,57 +54,37 @@ class ExportFolderIngest(StreamJob):
         self.table = table
         self.quarantine = f"{folder}/quarantine"
         self._identify = identify
-        self._ledger = IncrementLog(spark, f"{folder}/ledger", _LEDGER_SCHEMA)
+        self._ledger = self.log("ledger", _LEDGER_SCHEMA)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        with (
-            temporary_copy(rows, "new-files") as files,
-            temporary_copy(self._identify(self._records_of(files)), "export-records") as records,
-            temporary_copy(read_headers(records), "export-headers") as headers,
-        ):
+        with scratch_space(self.spark, "exports") as keep:
+            records = keep(self._identify(self._records_of(keep(rows), keep)))
+            headers = keep(read_headers(records))
             batch = export_batch(records, headers)
             side_by_side(
                 self.spark,
                 lambda: write_quarantine(batch, f"{self.quarantine}/increment={increment}"),
-                lambda: self._insert(batch, headers, increment),
+                lambda: self._insert(batch, headers, increment, keep),
             )
 
     def result(self) -> DataFrame:
-        return self._ledger.read().drop("increment")
+        status = F.when(F.col("status") == INGESTED, INGESTED).otherwise("refused")
+        return self._ledger.read().drop("increment").withColumn("status", status)
 
-    def _records_of(self, files: DataFrame) -> DataFrame:
+    def _records_of(self, files: DataFrame, keep: Keep) -> DataFrame:
         """The records of the given files. Files outside their range of paths or of times are not opened."""
         ranges = files.agg(*(F.array(F.min(name), F.max(name)) for name in ("export_id", "written"))).first()
         in_range = _file_path().between(*ranges[0]) & _file_time().between(*ranges[1])
-        return read_records(self.spark, self.landing, in_range).join(files, "export_id", "left_semi")
+        return read_records(self.spark, self.landing, in_range, keep=keep).join(files, "export_id", "left_semi")
 
-    def _insert(self, batch: RawBatch, headers: DataFrame, increment: int) -> None:
-        valid = batch.valid_rows()
+    def _insert(self, batch: RawBatch, headers: DataFrame, increment: int, keep: Keep) -> None:
         # The ledger is saved before the events join the table, so a repeated increment keeps its first counts.
-        with appending(self.spark, self.table) as staged:
-            stored = possible_matches(current_events(self.spark, self.table), batch.rows)
-            unseen = checkpoint(unseen_events(keep_first(valid, batch.order), stored))
+        with adding_events(self.spark, self.table) as staged:
+            unseen = keep(unseen_rows(batch, self.table))
+            entries = export_ledger(headers, batch.valid_rows(), unseen)
+            entries = entries.withColumn("export_id", F.col("export_id").cast("string"))
             side_by_side(
                 self.spark,
                 lambda: write_date_folders(spread_by_date(batch.to_events(unseen)), staged),
-                lambda: self._ledger.append_once(increment, _ledger_entries(headers, valid, unseen)),
+                lambda: self._ledger.append_once(increment, entries),
             )
-
-
-def _ledger_entries(headers: DataFrame, valid: DataFrame, unseen: DataFrame) -> DataFrame:
-    export = F.col(EXPORT).alias("export_id")
-    read = F.when(F.col("accepted"), F.col("data_records")).otherwise(0)
-    valid_counts = valid.groupBy(export).agg(row_count("valid"), F.count_distinct("event_id").alias("ids"))
-    return (
-        headers.join(valid_counts, "export_id", "left")
-        .join(unseen.groupBy(export).agg(row_count("records_inserted")), "export_id", "left")
-        .fillna(0, ["valid", "ids", "records_inserted"])
-        .select(
-            F.col("export_id").cast("string"),
-            F.when(F.col("accepted"), "ingested").otherwise("refused").alias("status"),
-            read.alias("records_read"),
-            (read - F.col("valid")).alias("records_invalid"),
-            (F.col("valid") - F.col("ids")).alias("duplicates_removed"),
-            "records_inserted",
-        )
-    )

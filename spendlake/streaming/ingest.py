@@ -1,13 +1,13 @@
 """Continuous ingest of raw rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spendlake.jobs.ingest import RawBatch, staged_ingest
 from spendlake.sources.event_table import current_events
-from spendlake.sources.result_tables import IncrementLog
 from spendlake.streaming.job import StreamJob
 
+_COUNTS = ("records_read", "records_invalid", "records_inserted")
+
 
 class StreamIngest(StreamJob):
     """Add the unseen valid events of a stream of raw rows to the event table, each exactly once.
@@ -20,22 +20,14 @@ class StreamIngest(StreamJob):
         super().__init__(spark, folder)
         self.table = table
         self.quarantine = f"{folder}/quarantine"
-        self.ledger = IncrementLog(
-            spark, f"{folder}/ledger", "records_read bigint, records_invalid bigint, records_inserted bigint"
-        )
+        self.ledger = self.log("ledger", ", ".join(f"{name} bigint" for name in _COUNTS))
 
     def process(self, rows: DataFrame, increment: int) -> None:
         quarantine = f"{self.quarantine}/increment={increment}"
         # The ledger is written before the events join the table. A repeated increment then keeps the
         # counts of its first attempt, and inserts only what that attempt did not get to.
-        with staged_ingest(RawBatch(rows), self.table, quarantine) as (screening, merge):
-            counts = {
-                "records_read": screening.read,
-                "records_invalid": screening.invalid,
-                "records_inserted": merge.inserted.events,
-            }
-            entry = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
-            self.ledger.append_once(increment, self.spark.range(1, numPartitions=1).select(entry))
+        with staged_ingest(RawBatch(rows), self.table, quarantine) as (report, _):
+            self.ledger.append_once(increment, report.to_frame(self.spark).select(*_COUNTS))
 
     def result(self) -> DataFrame:
         return current_events(self.spark, self.table)

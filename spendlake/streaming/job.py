@@ -1,10 +1,13 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from spendlake.sources.result_tables import IncrementLog
+
 
 class StreamJob(ABC):
     """A job that keeps its progress, state and results below one shared ``folder``."""
@@ -14,6 +17,12 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._logs: list[IncrementLog] = []
+
+    def log(self, name: str, schema: str, summed_by: Sequence[str] = ()) -> IncrementLog:
+        """A log in the job's folder, which the job compacts between increments."""
+        self._logs.append(IncrementLog(self.spark, f"{self.folder}/{name}", schema, summed_by))
+        return self._logs[-1]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that runs as a streaming plan."""
@@ -33,7 +42,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._compact_and_process)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
             .start()
@@ -42,3 +51,8 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start(stream).awaitTermination()
+
+    def _compact_and_process(self, rows: DataFrame, increment: int) -> None:
+        for log in self._logs:
+            log.compact(before=increment)
+        self.process(rows, increment)

@@ -7,6 +7,7 @@ Amounts are multiples of a quarter, so that sums are exact and ties are real.
 
 import csv
 import io
+import math
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -59,6 +60,21 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         "export_lines": _table(_export_lines(draw), export_id=pa.int64(), line_no=pa.int64()),
         "deliveries": _table(_deliveries(draw, raw), file_id=pa.int64(), received_at=_INSTANT),
         "lookup_requests": _table(_lookup_requests(draw), request_id=pa.int64(), row_limit=pa.int32()),
+        "published_events": _table(
+            _published_events(draw),
+            row_id=pa.int64(),
+            event_timestamp=_INSTANT,
+            event_date=pa.date32(),
+            **dict.fromkeys((*METRICS, "ctr", "cpc"), pa.float64()),
+        ),
+        "legacy_events": _table(
+            _legacy_events(draw),
+            cost=pa.float64(),
+            **dict.fromkeys(("impressions", "clicks", "event_time_ns", "viewable"), pa.int64()),
+        ),
+        "legacy_uploads": _table(
+            [{name: row[name] for name in ("arrival_id", *EVENT_FIELDS)} for row in raw], arrival_id=pa.int64()
+        ),
     }
     for name, table in tables.items():
         pq.write_table(table.take(draw.sample(range(len(table)), len(table))), folder / f"{name}.parquet")
@@ -90,6 +106,25 @@ def _stored_events(draw: random.Random) -> list[dict]:
     return [{"event_id": event_id, **_values(draw), "creative": draw.choice(_NOTES)} for event_id in ids]
 
 
+def _published_events(draw: random.Random) -> list[dict]:
+    damage = [("cost", -1.0), ("cost", math.inf), ("impressions", math.nan), ("clicks", None), ("clicks", 1e9)]
+    rows = []
+    for row_id in range(400):
+        row = {"row_id": row_id, "event_id": _any_id(draw), **_values(draw), "ctr": draw.random(), "cpc": None}
+        row["event_date"] = draw.choice([row["event_timestamp"].date(), utc("2026-05-01").date(), None])
+        rows.append(row | dict(draw.sample([*damage, ("event_timestamp", None)], draw.choice([0, 0, 0, 1, 2]))))
+    return rows
+
+
+def _legacy_events(draw: random.Random) -> list[dict]:
+    rows = _stored_events(draw)
+    for row in rows:
+        nanos = int(row.pop("event_timestamp").timestamp()) * 10**9 + draw.choice([0, -1, 1_999])
+        row.update(impressions=int(row["impressions"]) << 24, clicks=int(row["clicks"]), event_time_ns=nanos)
+        row["viewable"] = None if row.pop("creative") else 3
+    return rows
+
+
 def _raw_fields(draw: random.Random, event_id: str | None, fault_rate: float = 0.06) -> dict:
     # Few distinct contents per ID, so that copies are often equal and often not.
     values = _values(random.Random(f"{event_id}/{draw.randrange(2)}"))

@@ -15,6 +15,7 @@ from spendlake.schema import EVENT_FIELDS, METRICS, STORED_EVENTS_SCHEMA, no_row
 
 HEADER = ",".join(EVENT_FIELDS)
 TABLES = ("raw_events", "stored_events", "export_lines", "deliveries", "lookup_requests")
+TABLES += ("published_events", "legacy_events", "legacy_uploads")
 
 # Makes small inputs take the paths of large ones: many tasks, no automatic broadcasts, hot keys sliced.
 AS_ON_A_CLUSTER = {
@@ -93,6 +94,21 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plan of every action in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId()
+
+    first = latest() + 1
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        yield plans
+    plans += [store.execution(number).get().physicalPlanDescription() for number in range(first, latest() + 1)]
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in overrides}

@@ -3,6 +3,7 @@
 import json
 
 from spendlake.cli import main
+from tests.support import HEADER
 
 
 def test_demo_then_lookups(spark, tmp_path, paths, capsys):
@@ -20,6 +21,15 @@ def test_demo_then_lookups(spark, tmp_path, paths, capsys):
     assert main(["entities", *table, "--limit", "0"]) == 1
 
 
+def test_a_dialect_can_be_given(spark, tmp_path, paths, capsys):
+    export = tmp_path / "export.csv"
+    export.write_text(f"{HEADER}\na,NA,search,view,NO,100,10,20,13.04.2026\n")
+    outputs = ("--table", paths.table, "--quarantine", paths.quarantine, "--report", paths.report)
+    assert main(["validate", "--input", str(export)]) == 1
+    assert main(["load", "--input", str(export), *outputs, "--lenient-timestamps", "--missing-tokens", ""]) == 0
+    assert json.loads(capsys.readouterr().out)["total_entities"] == 1
+
+
 def test_a_missing_table_ends_with_advice(spark, paths, capsys):
     assert main(["summary", "--table", paths.table]) == 1
     assert "run ingest first" in capsys.readouterr().err

@@ -2,24 +2,27 @@
 
 import gzip
 import random
+import re
 
 import pytest
 
-from spendlake.errors import MissingColumns, ValidationError
+from spendlake.errors import BrokenExport, MissingColumns, ValidationError
 from spendlake.jobs.csv_ingest import ingest_csv, refusals_path, validate_csv
+from spendlake.operators.exports import column_name, extra_values, header_name, read_headers
 from spendlake.operators.validation import Dialect
 from spendlake.sources.csv_files import read_csv, write_csv
 from spendlake.sources.event_table import read_events
 from spendlake.sources.export_archive import rejoin_volumes, restore_exports
 from spendlake.sources.export_files import read_records
-from tests.support import HEADER, files_below, frame, settings, values
+from spendlake.streaming.export_folder import ExportFolderIngest, watch_folder
+from tests.support import HEADER, executed_plans, files_below, frame, settings, values
 
 REST = "spring,search,view,NO,100,10,20,2026-03-02"
 
 
 def landing(tmp_path, **files: str) -> str:
     folder = tmp_path / "landing zone"
-    folder.mkdir()
+    folder.mkdir(parents=True)
     for name, text in files.items():
         (folder / f"{name}.csv").write_bytes(text.encode())
     return str(folder)
@@ -37,7 +40,7 @@ def test_each_file_is_read_by_its_own_header(spark, tmp_path, paths, caplog):
     report = ingest_csv(spark, source, paths)
     assert (report.records_read, report.records_invalid, report.duplicates_removed) == (5, 1, 1)
     table = read_events(spark, paths.table, all_columns=True)
-    assert values(table, "event_id", "entity_id", "country", "cost", "note", "Cost_2") == [
+    assert values(table, "event_id", "entity_id", "country", "cost", "note", "^Cost") == [
         ("001", "spring", "NO", 20, "two\r\nlines", None),
         ("1", 'say "hi", then go', None, 7, None, "dear"),
         ("short", "spring", "NO", 20, None, None),
@@ -74,6 +77,74 @@ def test_strict_headers_fail_the_batch_before_anything_is_written(spark, tmp_pat
     assert not files_below(tmp_path / "lake")
 
 
+def test_empty_and_cut_off_files_are_refused_by_name(spark, tmp_path, paths):
+    cut_off = f'{HEADER}\nb,{REST}\n"c,{REST}\n' + f"d,{REST}\n" * 50
+    source = landing(tmp_path, good=f"{HEADER}\na,{REST}\na,{REST}\n,{REST}\n", empty="", cut=cut_off)
+    assert ingest_csv(spark, source, paths, ledger=str(tmp_path / "ledger")).records_read == 3
+    refused = values(read_csv(spark, refusals_path(paths)), "export_id", "status", "missing_columns")
+    assert [(file.rpartition("/")[2], *why) for file, *why in refused] == [
+        ("cut.csv", "unclosed_quote", None),
+        ("empty.csv", "empty", ",".join(sorted(HEADER.split(",")))),
+    ]
+    ledger = spark.read.parquet(str(tmp_path / "ledger")).drop("export_id")
+    assert values(ledger, *ledger.columns) == [
+        ("empty", 0, 0, 0, 0),
+        ("ingested", 3, 1, 1, 1),
+        ("unclosed_quote", 0, 0, 0, 0),
+    ]
+
+    published = files_below(tmp_path / "lake")
+    for name in ("cut.csv", "empty.csv"):
+        with pytest.raises(BrokenExport, match=name):
+            validate_csv(spark, f"{source}/{name}")
+        with pytest.raises(BrokenExport, match=name):
+            ingest_csv(spark, f"{source}/{name}", paths)
+    assert files_below(tmp_path / "lake") == published
+
+
+def test_a_large_file_that_ends_inside_quotes_is_noticed_without_gathering_its_rest(spark, tmp_path):
+    source = landing(tmp_path, cut=f'{HEADER}\n"two\nlines",{REST}\n"open,{REST}\n' + f"d,{REST}\n" * 50)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        records = read_records(spark, source, whole_file_bytes=0)
+    assert values(records, "line_no", "line_text")[1:] == [(2, f'"two\nlines",{REST}'), (3, f'"open,{REST}')]
+    assert values(read_headers(records), "status") == [("unclosed_quote",)]
+
+
+def test_extra_columns_keep_their_names_over_several_runs(spark, tmp_path, paths):
+    runs = {"a": {"note": "1"}, "b": {"Note": "2", "note": "3"}, "c": {"note_2": "4", "^Note": "5", "_a.b `c`": "6"}}
+    for event_id, extras in runs.items():
+        text = f"{HEADER},{','.join(extras)}\n{event_id},{REST},{','.join(extras.values())}\n"
+        ingest_csv(spark, landing(tmp_path / event_id, export=text), paths)
+    stored = extra_values(read_events(spark, paths.table, all_columns=True))
+    assert values(stored, *stored.columns) == sorted((key, *cell) for key in runs for cell in runs[key].items())
+
+
+def test_column_names_differ_even_ignoring_case_and_can_be_read_back():
+    draw = random.Random(0)
+    headers = {"".join(draw.choices("aAkK\u212a^_(f)ßẞσςΣİ", k=draw.randint(1, 4))) for _ in range(20_000)}
+    assert len({column_name(header).lower() for header in headers}) == len(headers)
+    assert all(header_name(column_name(header)) == header for header in headers)
+
+
+def test_a_file_with_over_a_thousand_extra_columns_is_ingested(spark, tmp_path, paths):
+    extras = ",".join(f"x{number}" for number in range(1_001))
+    source = landing(tmp_path, wide=f"{HEADER},{extras}\na,{REST},{extras}\n", narrow=f"{HEADER}\nb,{REST}\n")
+    ingest_csv(spark, source, paths)
+    stream = ExportFolderIngest(spark, str(tmp_path / "job"), source, str(tmp_path / "streamed"))
+    stream.catch_up(watch_folder(spark, source))
+    for table in (paths.table, stream.table):
+        assert values(read_events(spark, table), "event_id", "x1000") == [("a", "x1000"), ("b", None)]
+
+
+def test_ingest_reads_the_files_once_and_of_the_table_only_ids(spark, tmp_path, paths):
+    ingest_csv(spark, landing(tmp_path / "first", a=f"{HEADER}\na,{REST}\n"), paths)
+    with executed_plans(spark) as plans:
+        ingest_csv(spark, landing(tmp_path, b=f"{HEADER}\nb,{REST}\n"), paths)
+    assert sum("Scan text" in plan for plan in plans) == 1
+    table_scan = rf"\[file:{re.escape(paths.table)}\]\n(?:P.*\n)*ReadSchema: (.*)"
+    assert [schema for plan in plans for schema in set(re.findall(table_scan, plan))] == ["struct<event_id:string>"]
+
+
 def test_files_can_be_validated_strictly(spark, tmp_path):
     source = landing(tmp_path, good=f"{HEADER}\na,{REST}\n", bad=f"{HEADER}\n,{REST}\n")
     validate_csv(spark, f"{source}/good.csv")

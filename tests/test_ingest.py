@@ -1,7 +1,7 @@
 """Ingest from raw rows: what is published, what is reported, and what survives a failure."""
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -9,12 +9,14 @@ import pytest
 
 from spendlake.errors import MissingColumns, NoValidEvents
 from spendlake.jobs import ingest as ingest_module
+from spendlake.jobs.attempts import audited_attempts
 from spendlake.jobs.backlog import backlog_reports, ingest_backlog
-from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest
+from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest, preview
 from spendlake.operators import merge
+from spendlake.operators.validation import Dialect
 from spendlake.sources.csv_files import read_csv
 from spendlake.sources.event_table import read_events
-from tests.support import files_below, raw_frame, values
+from tests.support import event_frame, files_below, raw_frame, utc, values
 
 
 def run(spark, paths, *rows):
@@ -154,3 +156,63 @@ def test_a_backlog_resumes_with_the_first_unfinished_batch(spark, paths, tmp_pat
         (10, 0, 20),
         (11, 1, 40),
     ]
+
+
+def fail(*_):
+    raise OSError("made-up crash")
+
+
+def test_a_backlog_stopped_between_table_and_report_keeps_the_true_counts(spark, paths, tmp_path, monkeypatch):
+    raw, runs = raw_frame(spark, {}, {}, {"batch_no": 2}), str(tmp_path / "runs")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(ingest_module, "write_report", fail)
+        ingest_backlog(raw, paths.table, runs)
+    ingest_backlog(raw, paths.table, runs)
+    assert values(backlog_reports(spark, runs), "records_existing", "records_inserted") == [(0, 2), (2, 1)]
+
+
+def test_a_backlog_stops_at_a_batch_that_would_leave_the_table_empty(spark, paths, tmp_path):
+    with pytest.raises(NoValidEvents):
+        ingest_backlog(raw_frame(spark, {"cost": -1}, {"batch_no": 2}), paths.table, str(tmp_path / "runs"))
+    assert (tmp_path / "runs/quarantine/batch_no=1").exists()
+    assert not Path(paths.table).exists() and not (tmp_path / "runs/reports").exists()
+
+
+def test_attempts_describe_the_table_after_a_failure_and_after_success(spark, paths):
+    class Failing(RawBatch):
+        to_events = fail
+
+    run(spark, paths, {"event_id": "old", "event_timestamp": "2026-01-01"})
+    raw = raw_frame(spark, {}, {})
+    attempts = audited_attempts(spark, [Failing(raw), RawBatch(raw), RawBatch(raw)], paths)
+    assert values(attempts, *attempts.columns) == [
+        (1, "failed", 0, 1, 1, 1, 20),
+        (2, "succeeded", 2, 3, 3, 2, 60),
+        (3, "succeeded", 0, 3, 3, 2, 60),
+    ]
+
+
+def test_the_preview_is_the_report_even_when_totals_overflow(spark, paths):
+    batch = RawBatch(raw_frame(spark, *[{"impressions": "1e308", "cost": "1e308"}] * 2, {"event_id": "r1"}))
+    report = ingest(batch, paths)
+    assert (report.total_impressions, report.total_clicks, report.total_cost) == (None, 20, None)
+    assert replace(preview(batch, event_frame(spark)), generated_at=report.generated_at) == report
+
+
+def test_lenient_timestamps_are_an_option(spark, paths):
+    read_as = {
+        "Mon, 13 Apr 2026 09:05:00 +0200": "2026-04-13T07:05",
+        " APRIL 13, 2026 7:05 am ": "2026-04-13T07:05",
+        "Sunday, 3 May 2026 12:05 AM GMT": "2026-05-03T00:05",
+        "13-Apr-2026 11:59:59 PM -05:30": "2026-04-14T05:29:59",
+        "05.04.2026": "2026-05-04T00:00",
+        "13.04.2026 12:00 PM UTC": "2026-04-13T12:00",
+        "2026.4.3 0:07": "2026-04-03T00:07",
+        "2026-04-13T09:05:00Z": "2026-04-13T09:05",
+    }
+    unreadable = ["30.02.2026", "April 13, 2026 13:05 PM", "13.04.2026 24:00", "1776074400", "7:05 AM", "soon"]
+    raw = raw_frame(spark, *({"event_id": text, "event_timestamp": text} for text in [*read_as, *unreadable]))
+    assert ingest(RawBatch(raw), paths).records_written == 1
+    assert ingest(RawBatch(raw, dialect=Dialect(lenient_timestamps=True)), paths).records_invalid == len(unreadable)
+    stored = dict(values(read_events(spark, paths.table), "event_id", "event_timestamp"))
+    assert stored == {text: utc(instant) for text, instant in read_as.items()}

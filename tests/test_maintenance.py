@@ -8,17 +8,19 @@ import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.errors import ForeignTable
 from spendlake.jobs.ingest import RawBatch, ingest
-from spendlake.jobs.maintenance import adopt, apply_corrections, compact, refresh_dates
-from spendlake.jobs.retention import RECEIVED_DATE, RetentionPolicy, enforce_retention
+from spendlake.jobs.maintenance import adopt, apply_corrections, compact, refresh_dates, repair, withdraw_batch
+from spendlake.jobs.retention import RECEIVED_DATE, RetentionPolicy, enforce_retention, expire_events
 from spendlake.jobs.rollup import DailyRollup
+from spendlake.jobs.serving import MetricsService
 from spendlake.operators.integrity import integrity_findings
 from spendlake.operators.merge import enrich
-from spendlake.operators.metrics import entity_lookup
+from spendlake.operators.metrics import entity_lookup, summary
 from spendlake.plans.maintenance.queries import table_integrity_audit
-from spendlake.sources.csv_files import write_csv
+from spendlake.sources.csv_files import read_csv, write_csv
 from spendlake.sources.event_table import read_events, replace_table
-from tests.support import event_frame, files_below, frame, raw_frame, records, values
+from tests.support import event_frame, executed_plans, files_below, frame, raw_frame, records, values
 
 
 def march(day: int) -> date:
@@ -45,6 +47,10 @@ def test_a_table_written_by_pandas_can_be_queried_adopted_and_extended(spark, pa
     foreign["event_timestamp"] = pd.Series(["2026-03-02 23:30:00.5"], dtype=time_type)
     foreign.to_parquet(paths.table, index=False, partition_cols=["event_date"])
     assert values(entity_lookup(read_events(spark, paths.table), entity_id="7"), "total_clicks") == [(10,)]
+    untouched = files_below(Path(paths.table).parent)
+    with pytest.raises(ForeignTable, match="run adopt first"):
+        ingest(RawBatch(raw_frame(spark, {})), paths)
+    assert files_below(Path(paths.table).parent) == untouched
     adopt(spark, paths.table)
     report = ingest(RawBatch(raw_frame(spark, {"event_id": "old"}, {})), paths)
     assert (report.records_written, report.max_event_timestamp) == (2, "2026-03-02T23:30:00.500000+00:00")
@@ -73,21 +79,24 @@ def test_a_correction_moves_an_event_out_of_its_old_date(spark, table):
         {"event_id": "day1", "cost": -3},
         {"event_id": "day3", "cost": "2E1", "event_timestamp": "3 Mar 2026"},
     ]
-    for _ in range(2):
-        apply_corrections(RawBatch(raw_frame(spark, *resent)), table)
+    for expected_changes in ([("day1", "updated")], []):
+        changes = apply_corrections(RawBatch(raw_frame(spark, *resent)), table)
+        assert values(changes, "event_id", "change_kind") == expected_changes
         corrected = read_events(spark, table, all_columns=True)
-        assert values(corrected, "event_id", "event_date", "source", "cpc", "creative", "change_kind") == [
-            ("day1", march(2), None, 0.2, "blue", "updated"),
-            ("day2", march(2), "search", 2, "blue", None),
-            ("day3", march(3), "search", 2, "blue", None),
+        assert values(corrected, "event_id", "event_date", "source", "cpc", "creative") == [
+            ("day1", march(2), None, 0.2, "blue"),
+            ("day2", march(2), "search", 2, "blue"),
+            ("day3", march(3), "search", 2, "blue"),
         ]
+        assert "change_kind" not in corrected.columns
     assert not Path(table, "event_date=2026-03-01").exists()
     assert files_below(f"{table}/event_date=2026-03-03") == untouched
 
 
 def test_corrections_without_a_table_are_all_inserts(spark, paths):
-    apply_corrections(RawBatch(raw_frame(spark, {"event_id": "a"}, {"event_id": "a", "cost": 2})), paths.table)
-    assert values(read_events(spark, paths.table), "cost", "change_kind") == [(2, "inserted")]
+    batch = RawBatch(raw_frame(spark, {"event_id": "a"}, {"event_id": "a", "cost": 2}))
+    assert values(apply_corrections(batch, paths.table), "change_kind") == [("inserted",)]
+    assert values(read_events(spark, paths.table), "cost") == [(2,)]
 
 
 def test_compaction_keeps_every_row_and_column(spark, table):
@@ -157,3 +166,53 @@ def test_the_audit_finds_each_kind_of_damage(spark):
         "ctr_follows_from_metrics": 0,
         "cpc_follows_from_metrics": 2,
     }
+
+
+def test_served_answers_follow_every_change_without_reading_events(spark, paths, table):
+    service = MetricsService(spark, table)
+    moved = {"event_id": "day3", "source": "video", "cost": 0.25, "event_timestamp": march(1)}
+    for change in (
+        lambda: ingest(RawBatch(raw_frame(spark, {"cost": 7}, {"entity_id": None})), paths),
+        lambda: refresh_dates(RawBatch(raw_frame(spark, {"event_id": "late"})), table),
+        lambda: apply_corrections(RawBatch(raw_frame(spark, moved)), table),
+        lambda: compact(spark, table),
+        lambda: expire_events(spark, table, march(2)),
+    ):
+        change()
+        with executed_plans(spark) as plans:
+            answers = service.lookup(), service.lookup(source="video"), [service.summary()]
+        assert not any("Scan parquet" in plan for plan in plans)
+        events = read_events(spark, table)
+        afresh = entity_lookup(events), entity_lookup(events, source="video"), summary(events)
+        assert answers == tuple(map(records, afresh))
+    report = ingest(RawBatch(raw_frame(spark)), paths)
+    assert (report.records_existing, report.total_cost, report.min_event_timestamp[:10]) == (4, 67, "2026-03-02")
+
+
+def test_withdrawn_batches_give_way_to_later_copies_and_never_return(spark, paths, table):
+    copies = [{"event_id": "a", "batch_no": number, "event_timestamp": march(number + 10)} for number in (1, 2, 3)]
+    rows = raw_frame(spark, *copies, {"event_id": "day1", "batch_no": 1}, {"event_id": "only", "batch_no": 1})
+    loaded = RawBatch(rows, order=("batch_no", "arrival_id"), keeps_origin=True)
+    ingest(loaded, paths)
+    for number in (2, 1):
+        withdraw_batch(loaded, table, number)
+    assert values(read_events(spark, table, all_columns=True), "event_id", "event_date", "batch_no", "creative") == [
+        ("a", march(13), 3, None),
+        *((f"day{day}", march(day), None, "blue") for day in (1, 2, 3)),
+    ]
+    settled = files_below(table)
+    for number in (1, 99):
+        withdraw_batch(loaded, table, number)
+    assert files_below(table) == settled and MetricsService(spark, table).summary()["total_cost"] == 80
+
+
+def test_a_repair_quarantines_bad_rows_and_leaves_nothing_for_the_audit(spark, paths):
+    # Damaged on purpose for the test.
+    copies = [{"event_id": "NULL", "cost": cost, "creative": place} for cost, place in ((-1, "a"), (2, "b"), (3, "c"))]
+    damaged = enrich(event_frame(spark, *copies, {"event_id": " "})).withColumn("event_date", F.lit(None).cast("date"))
+    damaged.withColumn("ctr", F.lit(10.0)).write.partitionBy("event_date").parquet(paths.table)
+    for rejections in (["invalid cost", "missing event_id"], []):
+        repair(spark, paths.table, paths.quarantine, order=["creative"])
+        assert [reason for (reason,) in values(read_csv(spark, paths.quarantine), "rejection_reason")] == rejections
+        assert values(read_events(spark, paths.table), "event_id", "cost", "event_date") == [("NULL", 2, march(2))]
+    assert values(integrity_findings(read_events(spark, paths.table)), "breaking_rows") == [(0,)] * 6

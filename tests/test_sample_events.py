@@ -1,12 +1,9 @@
 """Sample events must be valid, evenly drawn and the same however the work is split."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from spendlake.operators.validation import validate
 from spendlake.plans.ingest.queries import sample_run_summary
-from spendlake.plans.steps import merging, reading
-from spendlake.sources.dataset import raw_events, stored_events
+from spendlake.sources.dataset import stored_events
 from spendlake.sources.sample_events import COUNTRIES, SOURCES, sample_events
 from tests.support import records, settings
 
@@ -33,7 +30,7 @@ def test_only_the_seed_changes_the_events(spark):
 
 
 def test_a_sample_run_summarizes_exactly_the_events_that_were_made(spark, data_dir):
-    made = reading.generate_events(spark, data_dir).toArrow().to_pandas()
+    made = sample_events(spark, stored_events(spark, data_dir).count()).toArrow().to_pandas()
     result = sample_run_summary(spark, data_dir).first()
     assert (result.records_written, result.records_invalid) == (stored_events(spark, data_dir).count(), 0)
     assert (result.total_entities, result.total_sources) == (50, 4)
@@ -41,17 +38,3 @@ def test_a_sample_run_summarizes_exactly_the_events_that_were_made(spark, data_d
     assert result.total_cost == pytest.approx(made.cost.sum(), abs=0.005)
     means = result.total_impressions / len(made), result.overall_ctr, result.overall_cpc
     assert means == pytest.approx((499.5, 0.5, 12.5), rel=5 / len(made) ** 0.5)
-
-
-def test_a_rehearsal_is_as_large_as_the_backlog(spark, data_dir):
-    made = sample_events(spark, raw_events(spark, data_dir).count())
-    assert merging.end_to_end_summary(spark, data_dir).first().total_clicks == made.agg(F.sum("clicks")).first()[0]
-
-
-def test_stand_ins_make_a_valid_event_of_every_raw_row(spark, data_dir):
-    ids, drawn, times = (
-        plan(spark, data_dir) for plan in (reading.stand_in_ids, reading.stand_in_values, reading.stand_in_timestamps)
-    )
-    events = ids.join(drawn, ["arrival_id", "entity_id"]).join(times, "arrival_id")
-    validate(events)
-    assert events.select("event_id").distinct().count() == raw_events(spark, data_dir).count()
