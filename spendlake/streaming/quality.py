@@ -15,8 +15,6 @@ from spendlake.sources.result_tables import ResultTable, key_bucket
 from spendlake.streaming.job import StreamJob
 from spendlake.workspace import cached
 
-_STILL_OPEN = -1
-
 
 class StreamQualityAlerts(StreamJob):
     """Alert on each sliding day of delivery time in which too many of a feed's rows are invalid.
@@ -78,30 +76,31 @@ class StreamQualityAlerts(StreamJob):
 class StreamRepairTracking(StreamJob):
     """Match each rejected row with the first valid copy that follows within ``window`` of delivery time.
 
-    Rows must come in arrival order from one increment to the next, so a match is final and is filed under
-    the increment that made it. Only the unmatched rows are read and rewritten by later increments.
+    Rows must come in arrival order from one increment to the next, so a match is final. Rejections and matches are
+    only ever appended, and an increment looks again only at rejections whose ID it has a valid row for.
     """
 
     def __init__(self, spark: SparkSession, folder: str, deliveries: DataFrame, window: timedelta = REPAIR_WINDOW):
         super().__init__(spark, folder)
         self._deliveries = deliveries
         self._window = window
-        schema = """
-            arrival_id bigint, event_id string, received_at timestamp,
-            repair_arrival_id bigint, hours_to_repair double, matched_in bigint
-        """
-        self._rejections = ResultTable(spark, f"{folder}/rejections", schema, "matched_in")
+        self._rejections = self.log("rejections", "arrival_id bigint, event_id string, received_at timestamp")
+        self._matches = self.log("matches", "arrival_id bigint, repair_arrival_id bigint, hours_to_repair double")
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        if self._rejections.has_applied(increment):
-            return
-        columns = ["arrival_id", "event_id", "received_at", "is_valid"]
-        arrived = with_notices(checked_rows(rows).where(F.col("event_id").isNotNull()), self._deliveries)
-        waiting = self._rejections.read().where(F.col("matched_in") == _STILL_OPEN).withColumn("is_valid", F.lit(False))
-        matched_in = F.when(F.col("repair_arrival_id").isNull(), _STILL_OPEN).otherwise(increment).cast("bigint")
-        with cached(waiting.select(columns).unionByName(arrived.select(columns))) as candidates:
-            matches = first_repairs(candidates, self._window).withColumn("matched_in", matched_in)
-            self._rejections.revise(increment, [_STILL_OPEN], lambda _: matches)
+        noticed = with_notices(checked_rows(rows).where(F.col("event_id").isNotNull()), self._deliveries)
+        with cached(noticed.select("arrival_id", "event_id", "received_at", "is_valid")) as arrived:
+            self._rejections.append_once(increment, arrived.where(~F.col("is_valid")).drop("is_valid"))
+            valid_ids = arrived.where("is_valid").select("event_id").distinct()
+            waiting = (
+                lookup(self._rejections.before(increment), valid_ids, ["event_id"], "left_semi")
+                .join(self._matches.before(increment), "arrival_id", "left_anti")
+                .withColumn("is_valid", F.lit(False))
+            )
+            with cached(waiting.unionByName(arrived)) as candidates:
+                matches = first_repairs(candidates, self._window).dropna(subset="repair_arrival_id")
+                self._matches.append_once(increment, matches.drop("event_id", "received_at"))
 
     def result(self) -> DataFrame:
-        return self._rejections.read().drop("received_at", "matched_in")
+        rejections = self._rejections.read().select("arrival_id", "event_id")
+        return rejections.join(self._matches.read().drop("increment"), "arrival_id", "left")

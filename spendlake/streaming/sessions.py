@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendlake.functions.numbers import constant_array
 from spendlake.functions.timestamps import utc_date, week_start
 from spendlake.operators.sessions import SESSION_GAP, merge_spells, short_spells
 from spendlake.sources.result_tables import ResultTable
@@ -21,7 +22,7 @@ class StreamSessions(StreamJob):
 
     Spark's ``session_window`` would need a watermark that drops late events, and would send all events of
     a dominant campaign to one task. Here sessions are filed under the week in which their gap runs out,
-    and an increment reopens only the weeks from its earliest event on.
+    and an increment rewrites only the weeks of its own spells and of sessions that reach into those.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = SESSION_GAP):
@@ -32,15 +33,26 @@ class StreamSessions(StreamJob):
     def process(self, rows: DataFrame, increment: int) -> None:
         if self._sessions.has_applied(increment):
             return
-        (first_week,) = rows.agg(week_start(utc_date(F.min("event_timestamp")))).first()
-        reopened = self._sessions.partitions_of(self._sessions.read().where(F.col("closing_week") >= first_week))
-        closes_at = F.timestamp_micros(F.unix_micros("session_end") + self._gap // timedelta(microseconds=1))
+        gap = self._gap // timedelta(microseconds=1)
+        weeks = rows.select(_week("event_timestamp"), _week("event_timestamp", gap)).distinct().collect()
+        event_weeks = constant_array({str(week) for week, _ in weeks}, "date")
+        opening, closing = _week("session_start", -gap), F.col("closing_week")
+        reached = (
+            self._sessions.read()
+            .where(closing >= F.array_min(event_weeks))
+            .where(F.exists(event_weeks, lambda week: week.between(opening, closing)))
+        )
+        reopened = {*self._sessions.partitions_of(reached), *(week for _, week in weeks)}
 
         def with_new_events(sessions: DataFrame) -> DataFrame:
             spells = sessions.drop("closing_week").unionByName(short_spells(rows, self._gap))
-            return merge_spells(spells, self._gap).withColumn("closing_week", week_start(utc_date(closes_at)))
+            return merge_spells(spells, self._gap).withColumn("closing_week", _week("session_end", gap))
 
         self._sessions.revise(increment, reopened, with_new_events)
 
     def result(self) -> DataFrame:
         return self._sessions.read().drop("closing_week")
+
+
+def _week(instant: str, micros_later: int = 0) -> Column:
+    return week_start(utc_date(F.timestamp_micros(F.unix_micros(instant) + micros_later)))

@@ -3,41 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.measures import rates
+from spendlake.functions.measures import rates, sums
 from spendlake.functions.timestamps import hour_start, utc_date
 from spendlake.jobs.accepted_events import accept_new_events
-from spendlake.operators.metrics import present_totals
+from spendlake.operators.metrics import placement_sums, present_totals
 from spendlake.operators.milestones import reached_milestones
 from spendlake.operators.trends import with_campaign
 from spendlake.schema import METRICS, PLACEMENT
-from spendlake.sources.result_tables import IncrementLog, ResultTable, key_bucket
+from spendlake.sources.result_tables import ResultTable
 from spendlake.streaming.job import StreamJob
 
-CAMPAIGN_BUCKETS = 8
-
 _METRIC_COLUMNS = "impressions double, clicks double, cost double"
 
 
 class StreamEntityMetrics(StreamJob):
-    """Totals and rates per campaign and channel, starting from those of the ``stored`` events."""
+    """Totals and rates per campaign and channel, starting from those of the ``stored`` events.
+
+    An increment appends only its own sums; they are added up when read, and when the log is compacted.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame, buckets: int = CAMPAIGN_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, stored: DataFrame):
         super().__init__(spark, folder)
         self._stored = stored
-        self._bucket = key_bucket("entity_id", buckets).alias("bucket")
-        schema = f"entity_id string, source string, {_METRIC_COLUMNS}, bucket int"
-        self._totals = ResultTable(spark, f"{folder}/totals", schema, "bucket")
+        schema = f"entity_id string, source string, {_METRIC_COLUMNS}"
+        self._opening_sums, self._sums = self.log("opening-sums", schema), self.log("sums", schema, PLACEMENT)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        self._add("stored", self._stored)
-        self._add(increment, accept_new_events(rows, increment, f"{self.folder}/accepted", self._stored))
+        events = accept_new_events(rows, increment, f"{self.folder}/accepted", self._stored)
+        self._sums.append_once(increment, placement_sums(events))
 
     def result(self) -> DataFrame:
-        self._add("stored", self._stored)
-        return present_totals(self._totals.read())
-
-    def _add(self, increment: int | str, events: DataFrame) -> None:
-        self._totals.add_to_totals(increment, events.select(self._bucket, *PLACEMENT, *METRICS), PLACEMENT)
+        opening = self._opening_sums.append_once(0, placement_sums(self._stored))
+        return present_totals(placement_sums(opening.unionByName(self._sums.read().drop("increment"))))
 
 
 class StreamHourlyMetrics(StreamJob):
@@ -65,24 +62,18 @@ class StreamHourlyMetrics(StreamJob):
 class StreamSpendMilestones(StreamJob):
     """One notification for each power of ten, from 100, that a campaign's accepted spend reaches."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = CAMPAIGN_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._bucket = key_bucket("entity_id", buckets).alias("bucket")
-        self._spend = ResultTable(spark, f"{folder}/spend", "entity_id string, cost double, bucket int", "bucket")
-        self._notifications = IncrementLog(
-            spark,
-            f"{folder}/notifications",
-            "entity_id string, milestone bigint, arrival_id bigint, event_id string, running_cost double",
-        )
+        self._spend = self.log("spend", "entity_id string, cost double", ["entity_id"])
+        schema = "entity_id string, milestone bigint, arrival_id bigint, event_id string, running_cost double"
+        self._notifications = self.log("notifications", schema)
 
     def process(self, rows: DataFrame, increment: int) -> None:
-        if self._spend.has_applied(increment):
-            return
         events = with_campaign(accept_new_events(rows, increment, f"{self.folder}/accepted"))
-        # Notifications go first, while the spend table still holds the figures from before this increment.
-        reached = reached_milestones(events, self._spend.read())
+        spent = self._spend.append_once(increment, events.groupBy("entity_id").agg(*sums("cost")))
+        earlier = self._spend.before(increment).join(spent, "entity_id", "left_semi")
+        reached = reached_milestones(events, earlier.groupBy("entity_id").agg(*sums("cost")))
         self._notifications.append_once(increment, reached.join(self.result(), ["entity_id", "milestone"], "left_anti"))
-        self._spend.add_to_totals(increment, events.select(self._bucket, "entity_id", "cost"), ["entity_id"])
 
     def result(self) -> DataFrame:
         return self._notifications.read().drop("increment")

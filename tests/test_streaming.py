@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 
 from spendlake.plans.statements import statement
 from spendlake.plans.streams import queries as streams
+from spendlake.sources import result_tables
 from spendlake.sources.csv_files import read_csv
 from spendlake.sources.event_table import read_events
 from spendlake.sources.location import Location
 from spendlake.streaming.export_folder import ExportFolderIngest, watch_folder
 from spendlake.streaming.ingest import StreamIngest
 from spendlake.streaming.job import StreamJob
-from spendlake.streaming.quality import StreamQualityAlerts
+from spendlake.streaming.quality import StreamQualityAlerts, StreamRepairTracking
 from spendlake.streaming.replay import replay_rows
 from spendlake.streaming.sessions import StreamSessions
 from spendlake.streaming.totals import StreamSpendMilestones
-from tests.support import HEADER, assert_same_rows, event_frame, frame, raw_frame, run_sql, utc, values
+from tests.support import HEADER, assert_same_rows, event_frame, files_below, frame, raw_frame, run_sql, utc, values
 
 
 def feed(job: StreamJob, landing: Path, rows) -> None:
@@ -103,6 +104,36 @@ def test_a_late_event_joins_two_sessions_across_a_week_boundary(spark, tmp_path)
     )
 
 
+def test_one_old_event_leaves_the_files_of_other_weeks_alone(spark, tmp_path):
+    job = StreamSessions(spark, str(tmp_path / "job"))
+    feed(job, tmp_path / "landing", event_frame(spark, {}, {"event_timestamp": "2026-04-01"}))
+    before = files_below(tmp_path / "job/sessions")
+    feed(job, tmp_path / "landing", event_frame(spark, {"event_timestamp": "2000-01-01"}))
+    assert before.items() < files_below(tmp_path / "job/sessions").items() and job.result().count() == 3
+
+
+def test_a_repair_counts_for_exactly_a_week_and_open_rejections_are_not_rewritten(spark, tmp_path):
+    times = {1: "2026-04-01T00:00", 2: "2026-04-08T00:00", 3: "2026-04-08T00:00:00.000001"}
+    notices = [(file_id, None, utc(time)) for file_id, time in times.items()]
+    notices = frame(spark, notices, "file_id bigint, feed string, received_at timestamp")
+    job = StreamRepairTracking(spark, str(tmp_path / "job"), notices)
+    feed(job, tmp_path / "landing", raw_frame(spark, *[{"cost": -1}] * 3))
+    before = files_below(tmp_path / "job/rejections")
+    repairs = [{"arrival_id": 10 + number, "event_id": f"r{number}", "file_id": 1 + number} for number in (1, 2)]
+    feed(job, tmp_path / "landing", raw_frame(spark, *repairs))
+    assert values(job.result(), "event_id", "hours_to_repair") == [("r1", 168), ("r2", None), ("r3", None)]
+    assert before.items() < files_below(tmp_path / "job/rejections").items()
+
+
+def test_journals_are_compacted_and_still_know_every_id(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(result_tables, "MAX_LOG_FOLDERS", 2)
+    job = StreamSpendMilestones(spark, str(tmp_path / "job"))
+    for number, event_id in enumerate("abac"):
+        feed(job, tmp_path / "landing", raw_frame(spark, {"arrival_id": number, "event_id": event_id, "cost": 40}))
+    assert values(job.result(), "milestone", "event_id", "running_cost") == [(100, "c", 120)]
+    assert [len(list(tmp_path.glob(f"job/{log}/increment=*"))) for log in ("accepted", "spend")] == [2, 2]
+
+
 def test_an_alert_is_withdrawn_when_good_rows_follow(spark, tmp_path):
     notices = frame(
         spark, [(1, None, utc("2026-04-13T07:00"))] * 2, "file_id bigint, feed string, received_at timestamp"
