@@ -18,7 +18,10 @@ _SHINGLES_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class ShingleBags:
-    """The distinct shingles of some texts, ordered by text and hash. Each text's weights add up to 1."""
+    """The distinct shingles of some texts, ordered by text and hash. Each text's weights add up to 1.
+
+    A shingle that occurs n times weighs 1 + ln n, so that one much repeated line cannot stand for a whole text.
+    """
 
     owner: np.ndarray
     hashes: np.ndarray
@@ -33,8 +36,9 @@ class ShingleBags:
         for start, end in pairwise(bounds.tolist()):
             hashes[start:end].sort()
         distinct = np.flatnonzero(starts_run(owner, hashes))
-        counts, owner = np.diff(distinct, append=len(owner)), owner[distinct]
-        return cls(owner, hashes[distinct], counts / np.diff(bounds)[owner], np.searchsorted(owner, every_text))
+        weights, owner = 1 + np.log(np.diff(distinct, append=len(owner))), owner[distinct]
+        weights /= np.bincount(owner, weights)[owner]
+        return cls(owner, hashes[distinct], weights, np.searchsorted(owner, every_text))
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
