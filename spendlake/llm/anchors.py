@@ -14,7 +14,7 @@ import numpy as np
 from spendlake.llm.arrays import hash_ranges, starts_run
 from spendlake.llm.texts import Texts
 
-MAX_WINDOW = 1 << 15
+MAX_WINDOW = 2048
 
 # A chunk's places fit in the low half of a 32-bit word, below 16 bits of rank.
 _CHUNK_BYTES = 1 << 16
