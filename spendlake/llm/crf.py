@@ -17,7 +17,7 @@ OUTSIDE = 0
 
 _STEPS = 400
 _BATCH_SEQUENCES = 64
-_LEARNING_RATE = 0.08
+_LEARNING_RATE = 0.15
 _WEIGHT_DECAY = 1e-4
 
 
@@ -52,7 +52,8 @@ class LinearChain:
         model = cls(np.zeros(shape), np.zeros((shape[1], shape[1])))
         optimiser, random = Adam([model.weights, model.transitions], _LEARNING_RATE), np.random.default_rng(0)
         starts = bounds_of(lengths)[:-1]
-        for _ in range(_STEPS if len(lengths) else 0):
+        for step in range(_STEPS if len(lengths) else 0):
+            optimiser.learning_rate = _LEARNING_RATE * (1 - step / _STEPS)
             chosen = random.integers(len(lengths), size=_BATCH_SEQUENCES)
             gradients = zip(model.gradients(features, labels, starts[chosen], lengths[chosen]), optimiser.parameters)
             optimiser.descend([gradient / _BATCH_SEQUENCES + _WEIGHT_DECAY * values for gradient, values in gradients])

@@ -21,12 +21,12 @@ class Adam:
     def __init__(self, parameters: list[np.ndarray], learning_rate: float) -> None:
         self.parameters = parameters
         self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
-        self._learning_rate = learning_rate
+        self.learning_rate = learning_rate
         self._steps = 0
 
     def descend(self, gradients: list[np.ndarray]) -> None:
         self._steps += 1
-        rate = self._learning_rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = self.learning_rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for (values, mean, square), gradient in zip(self._state, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)

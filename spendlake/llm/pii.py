@@ -14,7 +14,7 @@ from spendlake.llm.texts import per_text, strings
 
 
 def _digits(text: str) -> list[int]:
-    return [int(character) for character in text if character.isdigit()]
+    return [int(character) for character in text if character.isdecimal()]
 
 
 def _is_card_number(digits: list[int]) -> bool:
@@ -52,6 +52,9 @@ PATTERNS = (
 )
 PATTERN_KINDS = tuple(detector.kind for detector in PATTERNS)
 
+# The tagger's kind for card numbers, which the pattern misses next to other digits. They must pass the same check.
+ACCOUNT = "account"
+
 
 @dataclass(frozen=True)
 class PiiScanner:
@@ -78,7 +81,8 @@ class PiiScanner:
             for index, match in detector.matches(column, texts):
                 matched[index].append(Span(detector.kind, *match.span()))
         for index, span in self.tagger.tag(texts):
-            tagged[index].append(span)
+            if span.kind != ACCOUNT or _is_card_number(_digits(texts[index][span.start : span.end])):
+                tagged[index].append(span)
         return [in_order(sure + _not_covered(more, sure), kinds) for sure, more in zip(matched, tagged)]
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendlake.llm.spans import SPAN_LIST, Span
 
-# In the forms below, # is a digit, ~ a word, ^ a capitalised word, * a word in capitals and ` one capital.
+# In the forms below, # is a digit, ~ a word, ^ a capitalised word, * a word in capitals, ` one capital
+# and § any jumble of characters, which stands for all the shapes that the table lacks.
 _VALUES = {
     "name": ("^ ^", "^ ^", "^ ^", "^ `. ^", "^ ^-^", "^ van ^"),
     "surname": ("^", "^", "^-^", "^ ^"),
@@ -21,14 +22,16 @@ _VALUES = {
     "digits": ("###-####", "#### #######", "### ### ####", "## ## ## ## ##", "##########"),
     "email": ("~@~.~", "~.~@~.~", "~.##@~#.~.~", "~ [at] ~ [dot] ~", "~.~ (at) ~ (dot) ~", "~[at]~.~"),
     "street": ("# ^ Street", "## ^ Road", "### ^ Avenue", "#### ^ ^ Drive", "## ^ Lane", "### ^ St", "## rue ^"),
+    "card": ("#" * 16, "#" * 16, "#" * 15, "#### #### #### ####", "####-####-####-####"),
     "ssn": ("###-##-####",),
     "number": ("`########", "#########", "``#######", "``######`"),
     "date": ("##/##/####", "####-##-##", "##.##.####", "# ^ ####", "## ^ ####", "^ ##, ####"),
 }
 _KINDS = {
     "name": ("name", "surname"),
-    "contact": ("phone", "digits", "email"),
+    "contact": ("phone", "phone", "digits", "email"),
     "address": ("street",),
+    "account": ("card",),
     "identity": ("ssn", "number"),
     "birthdate": ("date",),
 }
@@ -39,6 +42,7 @@ _CUES = {
     "digits": ("phone:", "Tel.", "Tel:", "mobile:", "fax:", "call"),
     "email": ("", "", "email:", "write to"),
     "street": ("", "", "lives at", "Address:", "ship to"),
+    "card": ("", "", "", "card", "Visa"),
     "ssn": ("", "SSN:", "social security number"),
     "number": ("passport", "passport number", "SSN", "licence number", "Passport:"),
     "date": ("born", "born on", "DOB:", "date of birth:", "geboren am"),
@@ -48,9 +52,10 @@ _DECOYS = (
     *("^ ^", "^ ^ ^", "^ ^ ^ ^ ^ ^", "the * ^ ^ ^,", "by ^ ^", "is ^ ^", "at ^", "to ^ ^", "on ^", "* *-* #.#."),
     *("*", "* * *", "*!! *!! *!!", "~ | ^ | ~", "~&&& ^$$$", "^. ^. ^", "`. ^ ^", "^, ^", "^-^", "~: ^ ^"),
     *('~ = "~##~"', "~%%% ~.&&& St", "~ ~. St", "^ st", "^ ^ st", "~.~", "~.~ ~.~", "`, ~", "` ~", "^ `"),
+    *("§", "§", "§ ^", "^ §", "§ §", "§ § §", "§ § § § §", "§ § § § § § § § §", "§ § § § § § § § § § § §"),
     *("#", "##", "###", "####", "## ~", "### ^", "# ^ ^", "## ## ##", "### ### ####", "#,###.##", "$##.##", "(####)"),
     *("on ##/##/####", "####-##-##", "##.##.####", "on ## ^ ####", "^ ##, ####", "####-####", "##:##", "###-####"),
-    *("version #.#.#", "###.##.###.##", "order number #########", "################", "#### #### #### ####"),
+    *("version #.#.#", "###.##.###.##", "order number #########", "#.###.###.#", "##.##.##.###"),
     *("ISBN ###-#-##-######-#", "``#######", "##########", "~=#~##~#", "*#*##*", "https://~.~/~", "(c) #### ^ ^"),
 )
 _SMALL_WORDS = ("the", "of", "and", "to", "is", "at", "on", "by", "in", "me", "my", "am", "was", "number")
@@ -69,15 +74,15 @@ def _sentence(draws: random.Random) -> tuple[str, list[Span]]:
         if draws.random() < 0.65:
             text += _decoy(draws)
         else:
-            kind = draws.choice(list(_KINDS))
-            form = draws.choice(_KINDS[kind])
+            kind, form = draws.choice([(kind, form) for kind, forms in _KINDS.items() for form in forms])
             cue = draws.choice(_CUES[form])
             text += f"{draws.choice([cue, cue[:1].upper() + cue[1:]])} ".lstrip()
             value = _filled(draws.choice(_VALUES[form]), draws)
             spans.append(Span(kind, len(text), len(text) + len(value)))
             text += value
         ending = draws.choice(["", "", ",", "."])
-        text += f"{ending} {_filled('^' if ending == '.' else '~', draws)} {_filler(draws)}"
+        is_list = draws.random() < 0.25
+        text += " " if is_list else f"{ending} {_filled('^' if ending == '.' else '~', draws)} {_filler(draws)}"
     end = spans[-1].end if spans and draws.random() < 0.2 else len(text)
     return text[:end].rstrip(), spans
 
@@ -93,15 +98,19 @@ def _decoy(draws: random.Random) -> str:
 
 
 def _filler(draws: random.Random) -> str:
-    forms = ("~", "~", "~", "~,", "~. ^", draws.choice(_SMALL_WORDS), draws.choice(_SMALL_WORDS) + ". ^")
+    small = draws.choice(_SMALL_WORDS)
+    sentences = f"{draws.choice([small, small.capitalize()])}. {draws.choice(['^', '^. ^', '^. ^. ^', '^ ^'])}"
+    forms = ("~", "~", "~", "~,", "~. ^", small, sentences)
     return "".join(f"{_filled(draws.choice(forms), draws)} " for _ in range(draws.randint(0, 3)))
 
 
 def _filled(form: str, draws: random.Random) -> str:
     def drawn(slot: re.Match) -> str:
+        if slot[0] == "§":
+            return "".join(draws.choices(string.punctuation + "aaaAA99", k=draws.randint(3, 8)))
         if slot[0] in "#`":
             return draws.choice(string.digits if slot[0] == "#" else string.ascii_uppercase)
         word = "".join(draws.choices(string.ascii_lowercase, k=draws.randint(4, 8)))
         return {"~": word, "^": word.capitalize(), "*": word.upper()}[slot[0]]
 
-    return re.sub(r"[#`~^*]", drawn, form)
+    return re.sub(r"[#`~^*§]", drawn, form)

@@ -92,7 +92,7 @@ def test_masking_of_handwritten_sentences(spark, scanner):
         "😀 Ask Dr. Émilie Varga about it.": "😀 Ask Dr. [NAME] about it.",
         "Jo lives at 42 Larch Road, and was born on 03/04/1980.": "Jo lives at [ADDRESS], and was born on [BIRTHDATE].",
         "Try (555) 010-4477 or jo [at] mail [dot] test\nToday": "Try [CONTACT] or [CONTACT]\nToday",
-        "call +1 (555) 010-4477 20260413090500": "call [CONTACT] 20260413090500",
+        "use +1 (555) 010-4477 4111111111111111 or 4111111111111112": "use [CONTACT] [ACCOUNT] or 4111111111111112",
         "SSN: 078-05-1120": "SSN: [IDENTITY]",
         "mail jo@mail.test or +1 (555) 010-4477 from 10.0.0.1": "mail [EMAIL] or [PHONE] from [IP]",
     }
