@@ -95,7 +95,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Ingest the exports that have appeared in a folder since the last run."""
-    job = ExportFolderIngest(spark, options.state, options.input, options.table)
+    job = ExportFolderIngest(spark, options.state, options.input, options.table, dialect=_dialect(options))
     job.start(watch_folder(spark, options.input), options.every).awaitTermination()
 
 
@@ -148,7 +148,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], tuple[str,
     "validate": (_validate, ("--input", *_DIALECT)),
     "ingest": (_ingest, _INGEST),
     "load": (_load, _INGEST),
-    "watch": (_watch, ("--input", "--table", "--state", "--every")),
+    "watch": (_watch, ("--input", "--table", "--state", "--every", *_DIALECT)),
     "summary": (_summary, ("--table",)),
     "entities": (_entities, ("--table", "--source", "--entity-id", "--limit", "--dates")),
     "adopt": (_adopt, ("--table",)),

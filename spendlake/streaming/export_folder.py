@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from spendlake.jobs.csv_ingest import export_batch, unseen_rows
 from spendlake.jobs.ingest import RawBatch, write_quarantine
 from spendlake.operators.exports import INGESTED, export_ledger, read_headers
+from spendlake.operators.validation import USUAL_DIALECT, Dialect
 from spendlake.scaling.concurrency import side_by_side
 from spendlake.sources.event_table import adding_events, spread_by_date, write_date_folders
 from spendlake.sources.export_files import read_records
@@ -48,19 +49,21 @@ class ExportFolderIngest(StreamJob):
         landing: str,
         table: str,
         identify: Callable[[DataFrame], DataFrame] = lambda records: records,
+        dialect: Dialect = USUAL_DIALECT,
     ):
         super().__init__(spark, folder)
         self.landing = landing
         self.table = table
         self.quarantine = f"{folder}/quarantine"
         self._identify = identify
+        self._dialect = dialect
         self._ledger = self.log("ledger", _LEDGER_SCHEMA)
 
     def process(self, rows: DataFrame, increment: int) -> None:
         with scratch_space(self.spark, "exports") as keep:
             records = keep(self._identify(self._records_of(keep(rows), keep)))
             headers = keep(read_headers(records))
-            batch = export_batch(records, headers)
+            batch = export_batch(records, headers, self._dialect)
             side_by_side(
                 self.spark,
                 lambda: write_quarantine(batch, f"{self.quarantine}/increment={increment}"),
