@@ -115,10 +115,11 @@ def test_fixed_patterns_match_their_plain_definitions(spark, scanner):
     assert values(listed, "doc_id", "spans") == expected and all(kind in str(expected) for kind in PATTERN_KINDS)
 
 
-def test_in_the_given_documents_the_tagger_adds_only_phone_numbers(spark, training_dir, scanner):
+def test_in_the_given_documents_the_tagger_adds_only_phone_and_card_numbers(spark, training_dir, scanner):
     added = F.inline(of_kinds("found", *scanner.tagger.kinds))
     spans = documents(spark, training_dir).withColumn("found", scanner.spans()).select("text", added).collect()
-    assert [text[start:end] for text, _, start, end in spans if not re.search(r"\d{3}-\d{4}", text[start:end])] == []
+    added_texts = [text[start:end] for text, _, start, end in spans]
+    assert added_texts and all(re.search(r"\d{3}-\d{4}|\A\d{16}\Z", text) for text in added_texts)
 
 
 def test_odd_rows(spark, odd_docs, no_docs, scanner):
