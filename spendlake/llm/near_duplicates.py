@@ -5,7 +5,8 @@
    pivot, and all buckets with the same pivot form one *fan*.
 3. A fan is verified in blocks of bounded size, each with the pivot. A block returns only the links of a spanning
    forest, never its pairs. This settles every fan that fits one block, in time linear in the number of members.
-4. In a larger fan, the members left outside its main class then meet all its other blocks, so no candidate is lost.
+4. In larger fans, members with too many shingles of their own are ruled out by counting. Those that are still left
+   outside their fan's main class then meet all its other blocks, so no candidate is lost.
 """
 
 from dataclasses import dataclass
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import as_lists, mix
 from spendlake.llm.frames import attach, freeing_shuffles, unused_name
+from spendlake.llm.private_shingles import settled_documents
 from spendlake.llm.probminhash import ShingleBags
 from spendlake.llm.texts import SHINGLE_WORDS, Texts, per_text, text_or_empty
 from spendlake.scaling.components import connected_components
@@ -74,7 +76,7 @@ class NearDuplicates:
         with freeing_shuffles(docs.sparkSession), scratch_space(docs.sparkSession, "near-duplicates") as keep:
             sketches = keep(self._sketches(texts))
             firsts = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
-            copies = lookup(sketches, firsts.where(F.col("copies") > 1), ["digest"]).select("doc_id", "first")
+            copies = keep(lookup(sketches, firsts.where(F.col("copies") > 1), ["digest"]).select("doc_id", "first"))
             distinct = sketches.groupBy("digest", "load", "buckets").agg(F.min("doc_id").alias("doc_id"))
             members = keep(_fan_members(distinct, keep))
 
@@ -83,11 +85,21 @@ class NearDuplicates:
             links = self._verified_links(_seats_beside_pivot(members), texts).union(copies)
             classes = connected_components(links, keep)
 
-            late_seats = keep(_seats_for_outsiders(members, classes, keep))
-            if not late_seats.isEmpty():
-                classes = connected_components(self._verified_links(late_seats, texts).union(classes), keep)
+            crowded = members.where(F.col("blocks") > 1)
+            if not crowded.isEmpty():
+                seats = _seats_for_outsiders(self._unsettled(crowded, classes, texts, keep))
+                classes = connected_components(self._verified_links(seats, texts).union(classes), keep)
             return materialize(classes, "duplicate-classes")
 
+    def _unsettled(self, members: DataFrame, classes: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
+        """Those members, with their ``class_id`` so far, that could still be linked to another class."""
+        classed = members.join(classes, F.col("doc_id") == F.col("node"), "left")
+        classed = keep(classed.select("pivot", "doc_id", "load", F.coalesce("root", "doc_id").alias("class_id")))
+        docs = classed.groupBy("doc_id", "class_id").agg(F.max("load").alias("load"))
+        (blocks,) = docs.agg(_blocks_for(F.sum("load"))).first()
+        settled = settled_documents(docs.join(texts, "doc_id"), self.shingle_words, self.threshold - _ROUNDING, blocks)
+        return keep(classed.join(settled, "doc_id", "left_anti"))
+
     def _sketches(self, texts: DataFrame) -> DataFrame:
         """Each text's digest, its buckets, and its ``load``: the millionths of a block that it fills."""
         buckets = partial(_buckets, shingle_words=self.shingle_words, bands=self.bands, registers=self.band_registers)
@@ -160,13 +172,11 @@ def _seats_beside_pivot(members: DataFrame) -> DataFrame:
     return seats.withColumn("class_id", F.col("doc_id"))
 
 
-def _seats_for_outsiders(members: DataFrame, classes: DataFrame, keep: Keep) -> DataFrame:
+def _seats_for_outsiders(crowded: DataFrame) -> DataFrame:
     """For fans of several blocks, one tile for each block of outsiders with each other block.
 
     The fan is dealt anew: outsiders into its first blocks, and its main class into the rest.
     """
-    crowded = members.where(F.col("blocks") > 1).join(classes, F.col("doc_id") == F.col("node"), "left")
-    crowded = keep(crowded.select("pivot", "doc_id", "load", F.coalesce("root", "doc_id").alias("class_id")))
     fans = (
         crowded.groupBy("pivot", "class_id")
         .agg(F.sum("load").alias("load"))
