@@ -89,7 +89,8 @@ def frequent_words(docs: DataFrame, count: int = 30_000) -> list[str]:
         # In a small corpus, a leaked password must not become a dictionary word by occurring once or twice.
         .where(F.col("uses") > 2)
     )
-    return [row.word for row in counted.orderBy(F.desc("uses"), "word").limit(count).collect()]
+    # Unlike ``collect``, this merges the tasks' top lists on an executor.
+    return counted.orderBy(F.desc("uses"), "word").limit(count).toArrow()["word"].to_pylist()
 
 
 @dataclass(frozen=True)
