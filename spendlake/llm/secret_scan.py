@@ -5,7 +5,9 @@ Looser cues catch those, but also placeholders and ordinary words. The guess cos
 own frequent words as its dictionary, so it works in any language that the corpus has.
 """
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -55,6 +57,8 @@ WELL_KNOWN_WORDS = (
     *("love", "spring", "summer", "autumn", "winter"),
 )
 
+_STRETCH_CHARS = 1024
+
 _FINDINGS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "bits": pa.float64(), "parts": pa.string()})
 )
@@ -135,5 +139,11 @@ class SecretScanner:
         return [in_order(findings, (*PATTERN_KINDS, CREDENTIAL)) for findings in found]
 
     def _rated(self, kind: str, span: tuple[int, int], value: str) -> Finding:
-        segments = cheapest_segmentation(value, self.word_ranks)
-        return Finding(kind, *span, guess_bits(segments), "+".join(segment.kind for segment in segments))
+        """A very long value is segmented a stretch at a time, and a repeated stretch costs only its count."""
+        stretches = Counter(value[start : start + _STRETCH_CHARS] for start in range(0, len(value), _STRETCH_CHARS))
+        bits, parts = 0.0, []
+        for stretch, count in stretches.items():
+            segments = cheapest_segmentation(stretch, self.word_ranks)
+            bits += guess_bits(segments) + math.log2(count)
+            parts += (segment.kind for segment in segments)
+        return Finding(kind, *span, bits, "+".join(parts))

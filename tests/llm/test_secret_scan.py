@@ -84,5 +84,5 @@ def test_the_dictionary_has_the_corpus_words_by_frequency(spark):
 def test_odd_rows(spark, odd_docs, no_docs):
     assert odd_docs.where(~SCANNER.redact().eqNullSafe(odd_docs.text)).isEmpty()
     assert frequent_words(no_docs) == [] and no_docs.select(SCANNER.findings()).collect() == []
-    long = corpus(spark, f"{prose(200_000)} token = '{'3fa9' * 10_000}' end")
+    long = corpus(spark, f"{prose(200_000)} token = '{'3fa9' * 1_000_000}' end")
     assert long.select(SCANNER.redact()).first()[0].endswith(" [ASSIGN]' end")
