@@ -54,18 +54,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def scratch_space(spark: SparkSession, label: str) -> Iterator[Keep]:
     """A ``materialize`` whose copies last for the length of a block. Their folder is removed afterwards."""
-    own_folder, numbers = new_work_folder(spark, label), count()
-    try:
-        yield lambda rows: written_to(rows, f"{own_folder}/{next(numbers)}")
-    finally:
-        Location.of(spark, own_folder).delete()
+    numbers = count()
+    with _temporary_folder(spark, label) as folder:
+        yield lambda rows: written_to(rows, f"{folder}/{next(numbers)}")
 
 
 @contextmanager
 def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """One copy in a ``scratch_space`` of its own."""
-    with scratch_space(rows.sparkSession, label) as keep:
-        yield keep(rows)
+    """``materialize`` for the length of a block. The folder made for it is removed afterwards."""
+    with _temporary_folder(rows.sparkSession, label) as folder:
+        yield written_to(rows, folder)
+
+
+@contextmanager
+def _temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    own_folder = new_work_folder(spark, label)
+    try:
+        yield own_folder
+    finally:
+        Location.of(spark, own_folder).delete()
 
 
 def written_to(rows: DataFrame, folder: str) -> DataFrame:
