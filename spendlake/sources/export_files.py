@@ -2,9 +2,9 @@
 
 A small file is cut into records by the task that reads it. A large file is read in blocks by many tasks,
 and its lines are numbered from the sizes of the blocks. A compressed file counts as large, since it can unpack
-to any size. Neither way shuffles the text. Only a large file with
-line breaks inside quoted fields does: its blocks first agree on where quotes are open, in the two
-passes of Ge et al., "Speculative Distributed CSV Data Parsing for Big Data Analytics" (2019).
+to any size. Neither way shuffles the text. Only a large file with line breaks inside quoted fields does: its
+blocks first agree on where quotes are open, in the two passes of Ge et al., "Speculative Distributed CSV Data
+Parsing for Big Data Analytics" (2019).
 """
 
 from functools import partial
