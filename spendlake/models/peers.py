@@ -136,11 +136,9 @@ def _search_at_home(placed: DataFrame, cells: Cells, shards: np.ndarray, count:
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         home = shard["cell"].iloc[0]
         found = best_matches(shard, shard, count)
-        visits = (
-            cells.that_could_exceed(point, home, similarities.min() + tolerance)
-            for point, similarities in zip(fold(shard), found["similarities"])
-        )
-        return found.assign(visits=[visit[(visit != home) | (shards[home] > 1)] for visit in visits])
+        to_visit = cells.that_could_exceed(fold(shard), home, np.stack(found["similarities"]).min(axis=1) + tolerance)
+        to_visit[:, home] &= shards[home] > 1
+        return found.assign(visits=np.split(np.nonzero(to_visit)[1], np.cumsum(to_visit.sum(axis=1))[:-1]))
 
     schema = f"{_PROFILE}, cell int, shard int, {_MATCHES}, visits array<int>"
     return placed.withColumn("shard", _own_shard(shards)).groupBy("cell", "shard").applyInPandas(search, schema)

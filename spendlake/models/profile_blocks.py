@@ -12,6 +12,9 @@ from pyspark import cloudpickle
 
 FOLDED_AXES = 256
 
+_POINTS_AT_ONCE = 256
+_BOXES_AT_ONCE = 4_096
+
 # Tasks get these few functions with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -56,11 +59,21 @@ class Cells:
     low: np.ndarray
     high: np.ndarray
 
-    def that_could_exceed(self, point: np.ndarray, home: int, cosine: float) -> np.ndarray:
-        """The cells that neither their border with the point's ``home`` cell nor their box rules out."""
-        closeness = self.pivots @ point
+    def that_could_exceed(self, points: np.ndarray, home: int, cosines: np.ndarray) -> np.ndarray:
+        """Per point of the ``home`` cell, which cells neither their border with it nor their box rules out."""
         spacing = np.sqrt(np.maximum(2 - 2 * self.pivots @ self.pivots[home], 1e-12))
-        to_border = np.clip((closeness[home] - closeness) / spacing, 0, 1)
-        near = np.flatnonzero(np.sqrt(1 - to_border**2) > cosine)
-        to_box = point - np.clip(point, self.low[near], self.high[near])
-        return near[1 - (to_box**2).sum(axis=1) / 2 > cosine]
+        possible = np.zeros((len(points), len(self.pivots)), bool)
+        for rows in _runs(len(points), _POINTS_AT_ONCE):
+            closeness = points[rows] @ self.pivots.T
+            to_border = np.clip((closeness[:, [home]] - closeness) / spacing, 0, 1)
+            possible[rows] = np.sqrt(1 - to_border**2) > cosines[rows, None]
+        pairs = np.flatnonzero(possible)
+        for run in _runs(len(pairs), _BOXES_AT_ONCE):
+            point, cell = np.unravel_index(pairs[run], possible.shape)
+            to_box = points[point] - np.clip(points[point], self.low[cell], self.high[cell])
+            possible[point, cell] = 1 - (to_box**2).sum(axis=1) / 2 > cosines[point]
+        return possible
+
+
+def _runs(length: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, length, size)]
