@@ -1,28 +1,66 @@
-"""A journal of the events that incremental totals have counted, so that none is counted twice."""
+"""A journal of the events that incremental totals have counted, so that none is counted twice.
+
+The latest increments lie in the journal whole. Of older ones, and of the stored events, only the IDs are kept, in a
+few indexes, so that an increment does not read all that came before it.
+"""
+
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from spendlake.operators.merge import keep_first, possible_matches, unseen_events
 from spendlake.operators.validation import valid_rows
 from spendlake.schema import METRICS, PLACEMENT
-from spendlake.sources.result_tables import IncrementLog
+from spendlake.sources.id_index import IdIndex
+from spendlake.sources.location import Location
+from spendlake.sources.publish import replacing_partitions
+from spendlake.sources.result_tables import IncrementLog, worth_merging
 
 _SCHEMA = """
     event_id string, arrival_id bigint, entity_id string, source string,
     impressions double, clicks double, cost double, event_timestamp timestamp
 """
 
+# The underscore hides an index from readers of the journal's own rows.
+_INDEX_PREFIX = "_index-"
+
 
 def accept_new_events(raw: DataFrame, increment: int, journal_path: str, stored: DataFrame | None = None) -> DataFrame:
     """The first valid copy of each ID that is neither ``stored`` nor accepted in another increment.
 
     The answer is saved before it is used, so a repeated increment gets the same events again. IDs are
     remembered for good, in a table rather than in streaming state, because a re-send can be of any age.
+    ``stored`` is read only the first time.
     """
     journal = IncrementLog(raw.sparkSession, journal_path, _SCHEMA)
-    journal.compact(before=increment)
-    known = journal.read().select("event_id")
-    if stored is not None:
-        known = known.unionByName(stored.select("event_id"))
+    _index_old_increments(journal, before=increment)
+    indexes = _indexes(journal) + ([] if stored is None else [_stored_index(journal, stored)])
+    known = reduce(DataFrame.union, (index.candidates(raw) for index in indexes), journal.read().select("event_id"))
     valid = valid_rows(raw).select("event_id", "arrival_id", *PLACEMENT, *METRICS, "event_timestamp")
     return journal.append_once(increment, unseen_events(keep_first(valid), possible_matches(known, raw)))
+
+
+def _indexes(journal: IncrementLog) -> list[IdIndex]:
+    folder = Location.of(journal.spark, journal.path)
+    return [IdIndex(journal.spark, folder / name) for name in folder.entries() if name.startswith(_INDEX_PREFIX)]
+
+
+def _stored_index(journal: IncrementLog, stored: DataFrame) -> IdIndex:
+    folder = Location.of(journal.spark, journal.path) / "_stored"
+    if not folder.exists():
+        with replacing_partitions(journal.spark, journal.path) as staged:
+            IdIndex.write(stored, staged / folder.name)
+    return IdIndex(journal.spark, folder)
+
+
+def _index_old_increments(journal: IncrementLog, before: int) -> None:
+    """Once finished increments have piled up, replace them and the smaller indexes by one index, in one swap."""
+    if not (piled_up := journal.piled_up(before)):
+        return
+    small = worth_merging([*piled_up, *(index.folder for index in _indexes(journal))])
+    absorbed = [folder for folder in small if folder.name.startswith(_INDEX_PREFIX)]
+    recent = journal.spark.read.schema("event_id string").parquet(*map(str, piled_up))
+    ids = reduce(DataFrame.union, (IdIndex(journal.spark, folder).ids() for folder in absorbed), recent)
+    with replacing_partitions(journal.spark, journal.path, [folder.name for folder in piled_up + absorbed]) as staged:
+        IdIndex.write(ids, staged / f"{_INDEX_PREFIX}{uuid4().hex}")

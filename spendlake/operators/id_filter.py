@@ -16,6 +16,8 @@ _IDS_PER_BLOCK = 32
 _WORDS = tuple(f"_word_{index}" for index in range(8))
 _BITS_TO_PICK_A_BIT = 6
 
+FILTER_SCHEMA = ", ".join(f"{name} bigint" for name in ("_block", *_WORDS, "_blocks"))
+
 
 def _hashes(blocks: Column) -> dict[str, Column]:
     event_id = F.col("event_id").cast("string")
@@ -38,10 +40,19 @@ def build_id_filter(unique_ids: DataFrame, capacity: int | None = None) -> DataF
 
 def screen_ids(rows: DataFrame, id_filter: DataFrame) -> DataFrame:
     """Add ``maybe_stored``. False always means that the filter lacks the ID; true calls for an exact check."""
+    return _probed(rows, id_filter, "left")
+
+
+def suspects(rows: DataFrame, id_filter: DataFrame) -> DataFrame:
+    """The rows whose ID the filter may hold. As an inner join, it lets Spark broadcast whichever side is small."""
+    return _probed(rows, id_filter, "inner").where("maybe_stored").drop("maybe_stored")
+
+
+def _probed(rows: DataFrame, id_filter: DataFrame, how: str) -> DataFrame:
     all_bits_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
     return (
         rows.withColumns(_hashes(id_filter.agg(F.max("_blocks")).scalar()))
-        .join(id_filter, "_block", "left")
+        .join(id_filter, "_block", how)
         .withColumn("maybe_stored", F.coalesce(all_bits_set, F.lit(False)))
         .drop("_picks", *id_filter.columns)
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from spendlake.functions.numbers import safe_divide
 from spendlake.functions.timestamps import utc_date
-from spendlake.operators.id_filter import build_id_filter, screen_ids
+from spendlake.operators.id_filter import build_id_filter, suspects
 from spendlake.scaling.ranking import sorted_with_position, top_per_group
 from spendlake.workspace import checkpoint
 
@@ -66,7 +66,7 @@ def possible_matches(
     if batch_rows > min(MAX_BROADCAST_IDS, stored_rows * _MAX_BATCH_SHARE):
         return stored
     batch_filter = checkpoint(build_id_filter(batch.select("event_id").distinct(), batch_rows))
-    return screen_ids(stored, F.broadcast(batch_filter)).where("maybe_stored").drop("maybe_stored")
+    return suspects(stored, F.broadcast(batch_filter))
 
 
 def _ids_of(stored: DataFrame) -> DataFrame:

@@ -28,6 +28,14 @@ def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def worth_merging(folders: Sequence[Location]) -> list[Location]:
+    """The folders, in their order, without those that outweigh all smaller ones together. Two always remain."""
+    by_size = sorted((folder.size(), place) for place, folder in enumerate(folders))
+    while len(by_size) > 2 and by_size[-1][0] > sum(size for size, _ in by_size[:-1]):
+        by_size.pop()
+    return [folders[place] for place in sorted(place for _, place in by_size)]
+
+
 @dataclass(frozen=True)
 class IncrementLog:
     """An append-only Parquet table. Each increment adds a folder, and small folders are merged as they pile up.
@@ -58,26 +66,26 @@ class IncrementLog:
                 rows.write.parquet(str(staged))
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def compact(self, before: int) -> None:
-        """Merge folders of the increments before the given one, which must be final. Call it before reading."""
+    def piled_up(self, before: int) -> list[Location]:
+        """The folders of the increments before the given one, in order, if they are due for merging; else none."""
         finish_interrupted(self.spark, self.path)
         log = Location.of(self.spark, self.path)
         numbers = [int(name.removeprefix("increment=")) for name in log.entries() if name.startswith("increment=")]
-        folders = {number: log / f"increment={number}" for number in numbers if number < before}
-        if len(folders) < MAX_LOG_FOLDERS:
-            return
-        by_size = sorted((folder.size(), number) for number, folder in folders.items())
-        while len(by_size) > 2 and by_size[-1][0] > sum(size for size, _ in by_size[:-1]):
-            del folders[by_size.pop()[1]]
+        folders = [log / f"increment={number}" for number in sorted(numbers) if number < before]
+        return folders if len(folders) >= MAX_LOG_FOLDERS else []
 
+    def compact(self, before: int) -> None:
+        """Merge folders of the increments before the given one, which must be final. Call it before reading."""
+        if not (folders := worth_merging(self.piled_up(before))):
+            return
         reader = self.spark.read.schema(f"{self.schema}, _merged_from bigint, increment bigint")
-        rows = reader.option("basePath", str(log)).parquet(*map(str, folders.values()))
+        rows = reader.option("basePath", self.path).parquet(*map(str, folders))
         rows = rows.withColumn("_merged_from", F.coalesce("_merged_from", "increment")).drop("increment")
         if self.summed_by:
             amounts = rows.drop(*self.summed_by, "_merged_from").columns
             rows = rows.groupBy(*self.summed_by).agg(*sums(*amounts), F.max("_merged_from").alias("_merged_from"))
-        with replacing_partitions(self.spark, self.path, [folder.name for folder in folders.values()]) as staged:
-            rows.hint("rebalance").write.parquet(str(staged / folders[max(folders)].name))
+        with replacing_partitions(self.spark, self.path, [folder.name for folder in folders]) as staged:
+            rows.hint("rebalance").write.parquet(str(staged / folders[-1].name))
 
 
 @dataclass(frozen=True)

@@ -59,12 +59,8 @@ def event_frame(spark: SparkSession, *rows: Mapping[str, object]) -> DataFrame:
     filled = []
     for number, row in enumerate(rows, start=1):
         values = {"event_id": f"s{number}", **_USUAL_VALUES, **row}
-        typed = {name: float(values[name]) for name in METRICS} | {
-            "event_timestamp": utc(
-                str(values["event_timestamp"])
-            )
-        }
-        filled.append(values | typed)
+        typed = {name: float(values[name]) for name in METRICS}
+        filled.append(values | typed | {"event_timestamp": utc(str(values["event_timestamp"]))})
     return frame(spark, filled, STORED_EVENTS_SCHEMA)
 
 

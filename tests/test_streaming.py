@@ -132,6 +132,7 @@ def test_journals_are_compacted_and_still_know_every_id(spark, tmp_path, monkeyp
         feed(job, tmp_path / "landing", raw_frame(spark, {"arrival_id": number, "event_id": event_id, "cost": 40}))
     assert values(job.result(), "milestone", "event_id", "running_cost") == [(100, "c", 120)]
     assert [len(list(tmp_path.glob(f"job/{log}/increment=*"))) for log in ("accepted", "spend")] == [2, 2]
+    assert len(list(tmp_path.glob("job/accepted/_index-*"))) == 1
 
 
 def test_an_alert_is_withdrawn_when_good_rows_follow(spark, tmp_path):
