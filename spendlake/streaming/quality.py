@@ -1,17 +1,19 @@
 """Watching the quality of a stream of raw rows: alerts per feed, and repairs of rejected rows."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlake.functions.measures import row_count
+from spendlake.functions.measures import sums
 from spendlake.functions.timestamps import utc_date
 from spendlake.operators.feeds import with_notices
 from spendlake.operators.repairs import REPAIR_WINDOW, first_repairs
 from spendlake.operators.validation import checked_rows
 from spendlake.scaling.joins import lookup
-from spendlake.sources.result_tables import ResultTable, key_bucket
+from spendlake.sources.result_tables import ResultTable
 from spendlake.streaming.job import StreamJob
 from spendlake.workspace import cached
 
@@ -32,11 +34,9 @@ class StreamQualityAlerts(StreamJob):
         deliveries: DataFrame,
         min_rows: int = 20,
         max_invalid_share: float = 0.1,
-        tasks_per_file: int = 16,
     ):
         super().__init__(spark, folder)
         self._deliveries = deliveries
-        self._tasks_per_file = tasks_per_file
         self._is_alarming = (F.col("records_read") >= min_rows) & (F.col("invalid_share") > max_invalid_share)
         schema = """
             feed string, window_start timestamp,
@@ -45,15 +45,12 @@ class StreamQualityAlerts(StreamJob):
         self._alerts = ResultTable(spark, f"{folder}/alerts", schema, "month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        # Spark does not split skewed joins in a stateful query, so a huge file is salted by hand.
-        salts = F.explode(F.sequence(F.lit(0), F.lit(self._tasks_per_file - 1)))
-        notices = self._deliveries.select("file_id", "feed", "received_at").distinct().withColumn("salt", salts)
+        notices = self._deliveries.select("file_id", "feed", "received_at").distinct()
         return (
-            checked_rows(stream)
-            .withColumn("salt", key_bucket("arrival_id", self._tasks_per_file))
-            .join(notices, ["file_id", "salt"])
+            _file_counts_per_task(stream)
+            .join(notices, "file_id")
             .groupBy("feed", F.window("received_at", "24 hours", "6 hours"))
-            .agg(row_count("records_read"), F.count_if(~F.col("is_valid")).alias("records_invalid"))
+            .agg(*sums("records_read", "records_invalid"))
             .select("feed", F.col("window.start").alias("window_start"), "records_read", "records_invalid")
             .withColumn("invalid_share", F.col("records_invalid") / F.col("records_read"))
             .withColumn("month", F.trunc(utc_date("window_start"), "month"))
@@ -73,6 +70,26 @@ class StreamQualityAlerts(StreamJob):
         return self._alerts.read().drop("month")
 
 
+def _file_counts_per_task(raw: DataFrame) -> DataFrame:
+    """How many rows of each file a task read and found invalid, so that a file of any size is one row per task.
+
+    In a stateful query, Spark neither splits a skewed join nor allows a second aggregation in front of it.
+    """
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        totals = [(name, "sum") for name in rows.column_names[1:]]
+        return rows.group_by("file_id", use_threads=False).aggregate(totals).rename_columns(rows.column_names)
+
+    def count_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [add_up(pa.table(batch)) for batch in batches]:
+            yield from add_up(pa.concat_tables(parts)).to_batches()
+
+    marks = checked_rows(raw).select(
+        "file_id", F.lit(1).alias("records_read"), (~F.col("is_valid")).cast("int").alias("records_invalid")
+    )
+    return marks.mapInArrow(count_files, "file_id bigint, records_read bigint, records_invalid bigint")
+
+
 class StreamRepairTracking(StreamJob):
     """Match each rejected row with the first valid copy that follows within ``window`` of delivery time.
 
