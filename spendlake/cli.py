@@ -95,7 +95,7 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Ingest the exports that have appeared in a folder since the last run."""
-    job = ExportFolderIngest(spark, options.state, options.input, options.table, dialect=_dialect(options))
+    job = ExportFolderIngest(spark, options.state, options.table, dialect=_dialect(options))
     job.start(watch_folder(spark, options.input), options.every).awaitTermination()
 
 

@@ -32,7 +32,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_export_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the exports as they appear in a watched folder and return the ledger of files."""
     landing = new_work_folder(spark, "landing")
-    job = ExportFolderIngest(spark, _job_folder(spark), landing, empty_lake(spark).table, identify=rejoin_volumes)
+    job = ExportFolderIngest(spark, _job_folder(spark), empty_lake(spark).table, identify=rejoin_volumes)
     ledger = replay_exports(job, export_lines(spark, data_dir), landing)
     return ledger.withColumn("export_id", F.col("export_id").cast("bigint"))
 

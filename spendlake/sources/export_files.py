@@ -37,25 +37,22 @@ def list_exports(spark: SparkSession, path: str) -> DataFrame:
 
 def read_records(
     spark: SparkSession,
-    path: str,
-    file_filter: Column | None = None,
+    path: str | list[str],
     whole_file_bytes: int = WHOLE_FILE_BYTES,
     keep: Keep = partial(materialize, label="export-lines"),
 ) -> DataFrame:
-    """The records of one file or all below a folder: ``export_id``, ``line_no`` and ``line_text``.
+    """The records of the given files, or of all below a folder: ``export_id``, ``line_no`` and ``line_text``.
 
-    ``export_id`` is the file's path and ``line_no`` counts its records from 1. Records may end in LF
-    or CRLF. ``file_filter`` is a condition on Spark's ``_metadata`` column; other files stay unread.
+    ``export_id`` is the file's path and ``line_no`` counts its records from 1. Records may end in LF or CRLF.
     If a file ends inside quotes, so does its last record. Large files are read from copies that ``keep`` makes.
     """
-    wanted = F.lit(True) if file_filter is None else file_filter
     is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
     is_small = (F.col("_metadata.file_size") <= whole_file_bytes) & ~is_compressed
-    whole_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(wanted)
+    whole_files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     records = _records_of_whole_files(whole_files.where(is_small))
     # Spark applies these conditions to the file listing, so counting the planned tasks reads nothing.
     if whole_files.where(~is_small).rdd.getNumPartitions():
-        large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(wanted & ~is_small)
+        large_files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(~is_small)
         records = records.unionByName(_records_of_split_files(large_files, keep))
     return records.withColumn("line_text", without_carriage_return(F.col("line_text")))
 

@@ -1,8 +1,10 @@
 """Continuous ingest of the CSV exports that appear in a landing folder."""
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.jobs.csv_ingest import export_batch, unseen_rows
@@ -24,15 +26,12 @@ def watch_folder(spark: SparkSession, landing: str) -> DataFrame:
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     # By default Spark would skip a file that is dated a week before the newest one, as a restored export can be.
     files = spark.readStream.load(landing, "binaryFile", schema, recursiveFileLookup=True, maxFileAge="36500d")
-    return files.select(_file_path().alias("export_id"), _file_time().alias("written"))
+    return files.select(F.col("_metadata.file_path").alias("export_id"))
 
 
-def _file_path() -> Column:
-    return F.col("_metadata.file_path")
-
-
-def _file_time() -> Column:
-    return F.unix_micros("_metadata.file_modification_time")
+def _literal_path(url: str) -> str:
+    """A file's URL as a path in which no character is taken for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
 
 
 class ExportFolderIngest(StreamJob):
@@ -46,13 +45,11 @@ class ExportFolderIngest(StreamJob):
         self,
         spark: SparkSession,
         folder: str,
-        landing: str,
         table: str,
         identify: Callable[[DataFrame], DataFrame] = lambda records: records,
         dialect: Dialect = USUAL_DIALECT,
     ):
         super().__init__(spark, folder)
-        self.landing = landing
         self.table = table
         self.quarantine = f"{folder}/quarantine"
         self._identify = identify
@@ -60,8 +57,10 @@ class ExportFolderIngest(StreamJob):
         self._ledger = self.log("ledger", _LEDGER_SCHEMA)
 
     def process(self, rows: DataFrame, increment: int) -> None:
+        # One name per new file, which Spark's file source holds already. Earlier files are not even listed again.
+        files = [_literal_path(url) for (url,) in rows.collect()]
         with scratch_space(self.spark, "exports") as keep:
-            records = keep(self._identify(self._records_of(keep(rows), keep)))
+            records = keep(self._identify(read_records(self.spark, files, keep=keep)))
             headers = keep(read_headers(records))
             batch = export_batch(records, headers, self._dialect)
             side_by_side(
@@ -74,12 +73,6 @@ class ExportFolderIngest(StreamJob):
         status = F.when(F.col("status") == INGESTED, INGESTED).otherwise("refused")
         return self._ledger.read().drop("increment").withColumn("status", status)
 
-    def _records_of(self, files: DataFrame, keep: Keep) -> DataFrame:
-        """The records of the given files. Files outside their range of paths or of times are not opened."""
-        ranges = files.agg(*(F.array(F.min(name), F.max(name)) for name in ("export_id", "written"))).first()
-        in_range = _file_path().between(*ranges[0]) & _file_time().between(*ranges[1])
-        return read_records(self.spark, self.landing, in_range, keep=keep).join(files, "export_id", "left_semi")
-
     def _insert(self, batch: RawBatch, headers: DataFrame, increment: int, keep: Keep) -> None:
         # The ledger is saved before the events join the table, so a repeated increment keeps its first counts.
         with adding_events(self.spark, self.table) as staged:

@@ -130,7 +130,7 @@ def test_a_file_with_over_a_thousand_extra_columns_is_ingested(spark, tmp_path,
     extras = ",".join(f"x{number}" for number in range(1_001))
     source = landing(tmp_path, wide=f"{HEADER},{extras}\na,{REST},{extras}\n", narrow=f"{HEADER}\nb,{REST}\n")
     ingest_csv(spark, source, paths)
-    stream = ExportFolderIngest(spark, str(tmp_path / "job"), source, str(tmp_path / "streamed"))
+    stream = ExportFolderIngest(spark, str(tmp_path / "job"), str(tmp_path / "streamed"))
     stream.catch_up(watch_folder(spark, source))
     for table in (paths.table, stream.table):
         assert values(read_events(spark, table), "event_id", "x1000") == [("a", "x1000"), ("b", None)]

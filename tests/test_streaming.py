@@ -75,7 +75,7 @@ def test_a_watched_folder_ingests_each_file_once_however_old(spark, tmp_path, pa
     landing = tmp_path / "landing zone"
     landing.mkdir()
     row = "{},spring,search,view,NO,100,10,20,2026-03-02\n".format
-    job = ExportFolderIngest(spark, str(tmp_path / "job"), str(landing), paths.table)
+    job = ExportFolderIngest(spark, str(tmp_path / "job"), paths.table)
     for name, text in {
         "c.csv": "not,an,export\n",
         "b.csv": f"{HEADER}\n{row(1)}{row(1)}",
@@ -94,6 +94,17 @@ def test_a_watched_folder_ingests_each_file_once_however_old(spark, tmp_path, pa
     assert values(read_events(spark, paths.table), "event_id") == [("1",), ("2",)]
 
 
+def test_a_watched_folder_takes_names_literally_and_outlasts_an_empty_file(spark, tmp_path, paths):
+    landing, job = tmp_path / "landing", ExportFolderIngest(spark, str(tmp_path / "job"), paths.table)
+    landing.mkdir()
+    (landing / "empty.csv").touch()
+    for names in ([], ["a.csv"], ["[a].csv", "*.csv", "{a}?.csv", "100%20+é#.csv"]):
+        for name in names:
+            (landing / name).write_text(f"{HEADER}\n{name},spring,search,view,NO,100,10,20,2026-03-02\n")
+        job.catch_up(watch_folder(spark, str(landing)))
+    assert values(job.result(), "records_read", "records_inserted") == [(1, 1)] * 5
+
+
 def test_a_late_event_joins_two_sessions_across_a_week_boundary(spark, tmp_path):
     job = StreamSessions(spark, str(tmp_path / "job"))
     for times, sessions in ((["03-01T23:20", "03-02T00:20"], 2), (["03-01T23:50"], 1), (["03-02T00:50:00.000001"], 2)):
