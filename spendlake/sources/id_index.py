@@ -20,7 +20,8 @@ _ID_SCHEMA = "event_id string"
 class IdIndex:
     """IDs in sorted Parquet buckets of about ``IDS_PER_BUCKET``, with a Bloom filter of them all in front.
 
-    A search reads the filter, at two bytes per ID, and then only the buckets of those IDs that pass it.
+    A search reads the filter, at two bytes per ID, and then only the buckets of those IDs that pass it. A single
+    bucket is quicker to read than to rule out, and so gets no filter.
     """
 
     spark: SparkSession
@@ -34,7 +35,8 @@ class IdIndex:
         ids = events.select("event_id", key_bucket("event_id", buckets).alias("bucket"))
         ordered = ids.repartition("bucket").sortWithinPartitions("bucket", "event_id")
         ordered.write.partitionBy("bucket").parquet(str(folder / "ids"))
-        build_id_filter(ids, size).write.parquet(str(folder / "filter"))
+        if buckets > 1:
+            build_id_filter(ids, size).write.parquet(str(folder / "filter"))
         (folder / "buckets").write_text(str(buckets))
         return cls(events.sparkSession, folder)
 
@@ -44,9 +46,10 @@ class IdIndex:
 
     def candidates(self, batch: DataFrame) -> DataFrame:
         """Every indexed ``event_id`` that the batch has too, and the others of their buckets."""
+        if (buckets := int((self.folder / "buckets").read_text())) == 1:
+            return self.ids()
         id_filter = self.spark.read.schema(FILTER_SCHEMA).parquet(str(self.folder / "filter"))
-        bucket = key_bucket("event_id", int((self.folder / "buckets").read_text()))
-        hit = suspects(batch.select("event_id"), id_filter).select(bucket).distinct().collect()
+        hit = suspects(batch.select("event_id"), id_filter).select(key_bucket("event_id", buckets)).distinct().collect()
         folders = (self.folder / f"ids/bucket={number}" for (number,) in hit)
         return self._read([folder for folder in folders if folder.exists()])
 

@@ -40,6 +40,7 @@ def test_an_index_of_nothing_finds_nothing(spark, tmp_path):
 
 
 def test_ids_stay_known_through_merges_and_the_stored_ones_are_indexed_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(id_index, "IDS_PER_BUCKET", 1)
     monkeypatch.setattr(result_tables, "MAX_LOG_FOLDERS", 2)
     journal, stored = tmp_path / "journal", event_frame(spark, {"event_id": "s"})
     assert accepted(spark, journal, 0, "as", stored) == "a"
