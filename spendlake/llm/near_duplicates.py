@@ -5,8 +5,8 @@
    pivot, and all buckets with the same pivot form one *fan*.
 3. A fan is verified in blocks of bounded size, each with the pivot. A block returns only the links of a spanning
    forest, never its pairs. This settles every fan that fits one block, in time linear in the number of members.
-4. In larger fans, members with too many shingles of their own are ruled out by counting. Those that are still left
-   outside their fan's main class then meet all its other blocks, so no candidate is lost.
+4. In larger fans, counting each member's private shingles puts a ceiling on its similarity to the others. Members
+   outside their fan's main class then meet every block that the ceiling leaves open, so no candidate is lost.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import as_lists, mix
 from spendlake.llm.frames import attach, freeing_shuffles, unused_name
-from spendlake.llm.private_shingles import settled_documents
+from spendlake.llm.private_shingles import overlaps, similarity_ceiling, widest_overlap
 from spendlake.llm.probminhash import ShingleBags
 from spendlake.llm.texts import SHINGLE_WORDS, Texts, per_text, text_or_empty
 from spendlake.scaling.components import connected_components
@@ -29,6 +29,7 @@ from spendlake.workspace import Keep, materialize, scratch_space
 
 _ROUNDING = 1e-9
 _FULL_BLOCK = 1_000_000
+_OVERLAP_LEVELS = 100
 
 
 @dataclass(frozen=True)
@@ -70,6 +71,10 @@ class NearDuplicates:
         once = top_per_group(kept.where(has_id), ["doc_id"], ["text"], 1, column).drop(column)
         return once.union(kept.where(~has_id))
 
+    @property
+    def _enough(self) -> float:
+        return self.threshold - _ROUNDING
+
     def _classes(self, docs: DataFrame) -> DataFrame:
         """``node`` and ``root`` for every document that does not name its class."""
         texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).dropna(subset="doc_id")
@@ -87,18 +92,18 @@ class NearDuplicates:
 
             crowded = members.where(F.col("blocks") > 1)
             if not crowded.isEmpty():
-                seats = _seats_for_outsiders(self._unsettled(crowded, classes, texts, keep))
+                seats = _seats_for_outsiders(self._unsettled(crowded, classes, texts, keep), self._enough)
                 classes = connected_components(self._verified_links(seats, texts).union(classes), keep)
             return materialize(classes, "duplicate-classes")
 
     def _unsettled(self, members: DataFrame, classes: DataFrame, texts: DataFrame, keep: Keep) -> DataFrame:
-        """Those members, with their ``class_id`` so far, that could still be linked to another class."""
+        """Those members that could still be linked to another class, with their ``class_id`` and ``overlap``."""
         classed = members.join(classes, F.col("doc_id") == F.col("node"), "left")
         classed = keep(classed.select("pivot", "doc_id", "load", F.coalesce("root", "doc_id").alias("class_id")))
         docs = classed.groupBy("doc_id", "class_id").agg(F.max("load").alias("load"))
         (blocks,) = docs.agg(_blocks_for(F.sum("load"))).first()
-        settled = settled_documents(docs.join(texts, "doc_id"), self.shingle_words, self.threshold - _ROUNDING, blocks)
-        return keep(classed.join(settled, "doc_id", "left_anti"))
+        shared = overlaps(docs.join(texts, "doc_id"), self.shingle_words, blocks)
+        return keep(classed.join(shared.where(F.col("overlap.weight") >= self._enough), "doc_id"))
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
         """Each text's digest, its buckets, and its ``load``: the millionths of a block that it fills."""
@@ -113,7 +118,7 @@ class NearDuplicates:
 
     def _verified_links(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         """Links between classes, enough to connect all near duplicates that are seated at the same ``tile``."""
-        shingle_words, enough = self.shingle_words, self.threshold - _ROUNDING
+        shingle_words, enough = self.shingle_words, self._enough
 
         def spanning_links(tile: pa.Table) -> pa.Table:
             bags = ShingleBags.of(Texts.of(tile["text"]), shingle_words)
@@ -149,8 +154,8 @@ def _blocks_for(load: Column) -> Column:
     return F.ceil(load / _FULL_BLOCK)
 
 
-def _block_among(blocks: Column | str) -> Column:
-    return F.pmod(F.xxhash64("pivot", "doc_id"), blocks)
+def _dealt_among(places: Column | str) -> Column:
+    return F.pmod(F.xxhash64("pivot", "doc_id"), places)
 
 
 def _fan_members(distinct: DataFrame, keep: Keep) -> DataFrame:
@@ -167,35 +172,56 @@ def _fan_members(distinct: DataFrame, keep: Keep) -> DataFrame:
 
 def _seats_beside_pivot(members: DataFrame) -> DataFrame:
     """One tile per block, with a seat for the pivot too."""
-    tile = F.xxhash64("pivot", _block_among("blocks"))
+    tile = F.xxhash64("pivot", _dealt_among("blocks"))
     seats = members.select(tile.alias("tile"), F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
     return seats.withColumn("class_id", F.col("doc_id"))
 
 
-def _seats_for_outsiders(crowded: DataFrame) -> DataFrame:
-    """For fans of several blocks, one tile for each block of outsiders with each other block.
+def _seats_for_outsiders(crowded: DataFrame, enough: float) -> DataFrame:
+    """For fans of several blocks, the tiles where a block of outsiders meets another block, or itself.
 
-    The fan is dealt anew: outsiders into its first blocks, and its main class into the rest.
+    A member sits only at tiles with a cohort that it could be similar enough to. The main class never meets itself.
     """
-    fans = (
-        crowded.groupBy("pivot", "class_id")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("pivot")
-        .agg(
-            F.max_by("class_id", F.struct("load", "class_id")).alias("main_class"),
-            _blocks_for(F.max("load")).alias("inner"),
-            _blocks_for(F.sum("load") - F.max("load")).alias("outer"),
-        )
-        .where(F.col("outer") > 0)
-    )
-    is_inside = F.col("class_id") == F.col("main_class")
-    block = F.when(is_inside, F.col("outer") + _block_among("inner")).otherwise(_block_among("outer"))
-    blocks_to_meet = F.when(is_inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner"))
+    class_loads = crowded.groupBy("pivot", "class_id").agg(F.sum("load").alias("load"))
+    mains = class_loads.groupBy("pivot").agg(F.max_by("class_id", F.struct("load", "class_id")).alias("main_class"))
+    inside, level = F.col("class_id") == F.col("main_class"), F.floor(F.col("overlap.weight") * _OVERLAP_LEVELS)
+    members = lookup(crowded, mains, ["pivot"]).withColumns({"inside": inside, "level": level})
+
+    def could_link(cohort: Column) -> Column:
+        return ~(inside & cohort["inside"]) & (similarity_ceiling(F.col("overlap"), cohort["overlap"]) >= enough)
+
+    def blocks_of(cohort: Column) -> Column:
+        return F.sequence(_block_at(cohort, F.lit(0)), _block_at(cohort, cohort["load"] - 1))
+
+    own = F.filter("cohorts", lambda cohort: (cohort["inside"] == inside) & (cohort["level"] == level))[0]
+    partners = F.array_distinct(F.flatten(F.transform(F.filter("cohorts", could_link), blocks_of)))
     tile = F.xxhash64("pivot", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
-        lookup(crowded, fans, ["pivot"])
-        .withColumn("block", block)
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
-        .where(F.col("block") != F.col("partner"))
+        lookup(members, _cohorts(members), ["pivot"])
+        .withColumn("own", own)
+        .withColumn("block", _block_at(F.col("own"), _dealt_among("own.load")))
+        .withColumn("partner", F.explode(partners))
         .select(tile.alias("tile"), "doc_id", "class_id")
     )
+
+
+def _cohorts(members: DataFrame) -> DataFrame:
+    """The ``cohorts`` of each fan with outsiders: at most one per level of overlap, inside its main class and outside.
+
+    The cohorts of either side lie end to end from their ``start``, so small ones share a block.
+    """
+    start = F.sum("load").over(Window.partitionBy("pivot", "inside").orderBy("level")) - F.col("load")
+    return (
+        members.groupBy("pivot", "inside", "level")
+        .agg(F.sum("load").alias("load"), widest_overlap(F.col("overlap")).alias("overlap"))
+        .withColumn("start", start)
+        .groupBy("pivot")
+        .agg(F.collect_list(F.struct("inside", "level", "start", "load", "overlap")).alias("cohorts"))
+        .where(F.array_contains("cohorts.inside", False))
+    )
+
+
+def _block_at(cohort: Column, place: Column) -> Column:
+    """The block that a place in a cohort's load falls in. Those of the main class have negative numbers."""
+    block = F.floor((cohort["start"] + place) / _FULL_BLOCK)
+    return F.when(cohort["inside"], -1 - block).otherwise(block)

@@ -1,20 +1,21 @@
-"""Ruling out documents that cannot be similar to any document of another class, without comparing them.
+"""Ruling out links between classes of documents by counting, without comparing their texts.
 
-Probability Jaccard similarity is at most the weight that a text puts on the shingles that it shares. So a text with
-enough weight on *private* shingles, which no other class has, is settled. That clears the crowds of otherwise
-unrelated documents that a common passage draws together.
+A shingle is *private* if no other class has it. If two texts put the weights a and b on the shingles that they have
+in common, their probability Jaccard similarity is at most 1 / (1/a + 1/b - 1), and private shingles limit both a and
+b. That clears the crowds that a common passage draws together, and pages that fill in one template differently.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlake.functions.numbers import safe_divide
 from spendlake.llm.arrays import starts_run
 from spendlake.llm.probminhash import ShingleBags
-from spendlake.llm.texts import Texts, slices
+from spendlake.llm.texts import Texts, per_text, slices
 
 # One document's use of one shingle. A weight of NaN marks a shingle that is not private.
 _USE = np.dtype([("shingle", "u8"), ("class_id", "i8"), ("doc_id", "i8"), ("weight", "f8")])
@@ -22,10 +23,13 @@ _USE = np.dtype([("shingle", "u8"), ("class_id", "i8"), ("doc_id", "i8"), ("weig
 # A shingle that a task sees more often is sent on as one such mark. That can only rule out fewer documents.
 _MAX_USES_SENT = 8
 
+_OVERLAP_FIELDS = ("weight", "shingles", "lightest", "surplus")
 
-def settled_documents(texts: DataFrame, shingle_words: int, threshold: float, parts: int) -> DataFrame:
-    """The ``doc_id`` of rows that stay below ``threshold`` with every ``text`` of another ``class_id``.
 
+def overlaps(texts: DataFrame, shingle_words: int, parts: int) -> DataFrame:
+    """Each ``doc_id`` with its ``overlap``: the most that its ``text`` can share with one of another ``class_id``.
+
+    That is so many ``shingles`` of so much ``weight``. Any n of them weigh at most ``surplus + n * lightest``.
     Shingles are dealt by hash into so many ``parts``, each of which is held in memory.
     """
 
@@ -38,16 +42,47 @@ def settled_documents(texts: DataFrame, shingle_words: int, threshold: float, pa
                 packed = [piece.tobytes() for piece in np.split(uses, firsts[1:])]
                 yield pa.record_batch({"part": part[firsts].view(np.int64), "uses": packed})
 
-    def private_weights(part: pa.Table) -> pa.Table:
+    def private_totals(part: pa.Table) -> pa.Table:
         uses = _condensed(np.frombuffer(b"".join(part["uses"].to_pylist()), _USE), np.inf)
         private = uses[~np.isnan(uses["weight"])]
-        doc_ids, owner = np.unique(private["doc_id"], return_inverse=True)
-        return pa.table({"doc_id": doc_ids, "weight": -np.bincount(owner, private["weight"]).astype(float)})
+        doc_ids, owner, shingles = np.unique(private["doc_id"], return_inverse=True, return_counts=True)
+        weight = np.bincount(owner, private["weight"]).astype(float)
+        return pa.table({"doc_id": doc_ids, "weight": -weight, "shingles": -shingles})
+
+    def totals(column: pa.Array) -> pa.Array:
+        bags = ShingleBags.of(Texts.of(column), shingle_words)
+        shingles, lightest = np.diff(bags.bounds), np.minimum.reduceat(bags.weights, bags.bounds[:-1])
+        fields = [np.ones(len(bags)), shingles, lightest, 1 - shingles * lightest]
+        return pa.StructArray.from_arrays(fields, _OVERLAP_FIELDS)
 
+    whole = per_text(totals, "weight double, shingles bigint, lightest double, surplus double", "text")
     dealt = texts.mapInArrow(deal_uses, "part bigint, uses binary")
-    deductions = dealt.groupBy("part").applyInArrow(private_weights, "doc_id bigint, weight double")
-    shared = deductions.union(texts.select("doc_id", F.lit(1.0))).groupBy("doc_id").agg(F.sum("weight").alias("weight"))
-    return shared.where(F.col("weight") < threshold).select("doc_id")
+    deductions = dealt.groupBy("part").applyInArrow(private_totals, "doc_id bigint, weight double, shingles bigint")
+    overlap = F.struct(
+        F.least(F.sum("weight"), F.lit(1.0)).alias("weight"),
+        F.sum("shingles").alias("shingles"),
+        F.max("lightest").alias("lightest"),
+        F.max("surplus").alias("surplus"),
+    )
+    return (
+        texts.select("doc_id", whole.alias("whole"))
+        .select("doc_id", "whole.*")
+        .unionByName(deductions, allowMissingColumns=True)
+        .groupBy("doc_id")
+        .agg(overlap.alias("overlap"))
+    )
+
+
+def widest_overlap(overlap: Column) -> Column:
+    """An aggregate that can stand for each overlap of its group in ``similarity_ceiling``."""
+    return F.struct(*(F.max(overlap[field]).alias(field) for field in _OVERLAP_FIELDS))
+
+
+def similarity_ceiling(one: Column, other: Column) -> Column:
+    """The highest similarity that two documents of different classes can have, given their overlaps."""
+    common = F.least(one["shingles"], other["shingles"])
+    a, b = (F.least(side["weight"], side["surplus"] + common * side["lightest"]) for side in (one, other))
+    return safe_divide(a * b, a + b - a * b)
 
 
 def _uses(docs: pa.RecordBatch, shingle_words: int) -> np.ndarray:

@@ -1,6 +1,7 @@
 """ProbMinHash and near-duplicate classes, against the definition applied to all pairs."""
 
 import math
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlake.llm.near_duplicates import NearDuplicates
-from spendlake.llm.private_shingles import settled_documents
+from spendlake.llm.private_shingles import overlaps, similarity_ceiling
 from spendlake.llm.probminhash import ShingleBags
 from spendlake.llm.texts import Texts
 from tests.llm.support import LONG_ID, REPEATED_ID, assert_extras_untouched, corpus, edited, prose, shingles
@@ -73,7 +74,37 @@ def test_documents_that_share_only_a_passage_are_ruled_out_by_counting(spark):
     twins = [f"{footer} {prose(100, 'twin')}{ending}" for ending in ("", " again")]
     texts = [*twins, footer, f"{footer} and little more", *(f"{footer} {prose(40, n)}" for n in range(30))]
     classed = corpus(spark, *texts).withColumn("class_id", F.greatest("doc_id", F.lit(1))).repartition(6)
-    assert values(settled_documents(classed, 5, 0.8, parts=3), "doc_id") == [(n,) for n in (0, 1, *range(4, 34))]
+    settled = overlaps(classed, 5, parts=3).where(F.col("overlap.weight") < 0.8)
+    assert values(settled, "doc_id") == [(n,) for n in (0, 1, *range(4, 34))]
+
+
+def test_counting_never_puts_a_ceiling_below_the_similarity(spark):
+    draw = random.Random(0)
+    words = [draw.choices("abcdefgh", k=draw.randint(1, 30)) + [f"own{n}"] * draw.randint(0, 3) for n in range(40)]
+    classed = corpus(spark, *map(" ".join, words)).withColumn("class_id", F.col("doc_id"))
+    counted = dict(overlaps(classed, 1, parts=2).collect())
+    pairs = [
+        (counted[one], counted[other], float(probability_jaccard(Counter(words[one]), Counter(words[other]))))
+        for one, other in combinations(range(len(words)), 2)
+    ]
+    ceiling = similarity_ceiling(F.col("one"), F.col("other"))
+    assert spark.createDataFrame(pairs, ["one", "other", "true"]).where(ceiling < F.col("true") - 1e-9).isEmpty()
+
+
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    template, seat_counts, verified_links = prose(200, "template"), [], NearDuplicates._verified_links
+
+    def counting_seats(self, seats, texts):
+        seat_counts.append(seats.count())
+        return verified_links(self, seats, texts)
+
+    monkeypatch.setattr(NearDuplicates, "_verified_links", counting_seats)
+    pages = [f"{template} {prose(30 + number % 10, number)}" for number in range(400)]
+    twins = [f"{page} again" for page in pages[:4]]
+    found = NearDuplicates(block_rows=8).with_classes(corpus(spark, *pages, *twins))
+    assert values(found, "doc_id", "class_id") == [(number, number % 400) for number in range(404)]
+    beside_pivots, among_themselves = seat_counts
+    assert among_themselves <= 2 * beside_pivots
 
 
 def test_the_threshold_itself_links(spark):
