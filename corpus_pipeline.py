@@ -1,22 +1,28 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage
 before it kept. All but the last return the columns that they were given, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlake.llm.corpus import documents, training_labels
 from spendlake.llm.mixing import Mixture
 from spendlake.llm.near_duplicates import NearDuplicates
-from spendlake.llm.packing import pack
+from spendlake.llm.packing import pack, pack_texts
 from spendlake.llm.pii import PiiScanner
 from spendlake.llm.pii_examples import starter_examples
 from spendlake.llm.quality_classifier import QualityClassifier
 from spendlake.llm.queries import BUDGET_SHARE
 from spendlake.llm.span_tagger import SpanTagger
 from spendlake.llm.tokens import Tokenizer
+from spendlake.session import build_session
+from spendlake.sources.location import Location
+from spendlake.sources.result_tables import save_table
 from spendlake.workspace import materialize, scratch_space
 
 
@@ -65,3 +71,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in preparing:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
+
+
+def build_training_set(spark: SparkSession, data_dir: str, output: str, resume: bool = False) -> DataFrame:
+    """Save each stage's documents below ``output``, then the token arrays as ``sequences``, and return those.
+
+    A table appears only once it is complete. With ``resume``, a run that was cut off goes on after the last table
+    that it saved; the data folder must not have changed. Without it, an ``output`` that exists is refused.
+    """
+    if not resume and Location.of(spark, output).exists():
+        raise FileExistsError(f"{output} exists: resume that run, or name a new folder")
+    tokenizer = Tokenizer.load(spark)
+    rows = documents(spark, data_dir)
+    for name, stage in [*STAGES[:-1], ("sequences", lambda _, docs, __: pack_texts(docs, tokenizer))]:
+        path = f"{output}/{name}"
+        is_saved = Location.of(spark, path).exists()
+        rows = spark.read.parquet(path) if is_saved else save_table(stage(spark, rows, data_dir), path)
+    return rows
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Build a training set from the command line, and print how many rows each of its tables has."""
+    parser = ArgumentParser(description="Filter, deduplicate, mask, mix and pack a corpus into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for each stage's documents and for the sequences")
+    parser.add_argument("--resume", action="store_true", help="go on with a run that was cut off")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session()
+    try:
+        sequences = build_training_set(spark, options.data_dir, options.output, options.resume)
+    except FileExistsError as error:
+        parser.error(str(error))
+    for name, _ in STAGES[:-1]:
+        print(f"{name}: {spark.read.parquet(f'{options.output}/{name}').count()} documents")
+    print(f"packing: {sequences.count()} sequences")
+
+
+if __name__ == "__main__":
+    main()

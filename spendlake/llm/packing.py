@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from spendlake.llm.arrays import ragged_range
 from spendlake.llm.frames import count_or_zero
+from spendlake.llm.tokens import Tokenizer
 from spendlake.scaling.joins import lookup
 from spendlake.workspace import materialize
 
@@ -129,17 +130,19 @@ def _packed(lots: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     )
 
 
-def fill_sequences(placements: DataFrame, tokenized: DataFrame, padding: int) -> DataFrame:
+def fill_sequences(placements: DataFrame, tokenized: DataFrame, padding: int, listed_id: str = "doc_id") -> DataFrame:
     """Build the sequences that ``pack`` planned, from each document's ``doc_id`` and ``tokens``, one row per ID.
 
     Returns ``sequence_id``, its ``tokens`` padded to its length, and the ``doc_ids`` and ``piece_lengths`` of its
-    pieces in order, from which attention masks follow.
+    pieces in order, from which attention masks follow. ``doc_ids`` holds the column ``listed_id`` of ``tokenized``.
     """
-    piece = F.struct(
-        "sequence_offset", "doc_id", F.slice("tokens", F.col("doc_offset") + 1, F.col("piece_tokens")).alias("tokens")
+    contents = tokenized.select(
+        "doc_id", F.size("tokens").alias("n_tokens"), F.col(listed_id).alias("listed_id"), "tokens"
     )
+    tokens = F.slice("tokens", F.col("doc_offset") + 1, F.col("piece_tokens"))
+    piece = F.struct("sequence_offset", "listed_id", tokens.alias("tokens"))
     sequences = (
-        lookup(placements.where(F.col("piece_tokens") > 0), tokenized.select("doc_id", "tokens"), ["doc_id"])
+        lookup(placements.where(F.col("piece_tokens") > 0), contents, ["doc_id", "n_tokens"])
         .groupBy("sequence_id", "sequence_length")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("piece_tokens").alias("used"))
     )
@@ -147,6 +150,21 @@ def fill_sequences(placements: DataFrame, tokenized: DataFrame, padding: int) ->
     return sequences.select(
         "sequence_id",
         F.concat(F.flatten("pieces.tokens"), filler).alias("tokens"),
-        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.listed_id").alias("doc_ids"),
         F.transform("pieces.tokens", lambda tokens: F.size(tokens)).alias("piece_lengths"),
     )
+
+
+def pack_texts(docs: DataFrame, tokenizer: Tokenizer, costs: Mapping[int, float] | None = None) -> DataFrame:
+    """Tokenize every row once, ``pack`` the tokens and return them as ``fill_sequences`` does, padded by end-of-text.
+
+    A repeated row is packed each time, and rows may share an ID or have none. A null or empty text is one end-of-text
+    token. Other columns are ignored, and an empty table gives no sequences.
+    """
+    # An ID alone need not name one text, so rows are told apart by a hash of both and by their token count.
+    keyed = docs.select(
+        F.col("doc_id").alias("given_id"), F.xxhash64("doc_id", "text").alias("doc_id"), tokenizer.ids().alias("tokens")
+    )
+    tokenized = materialize(keyed.withColumn("n_tokens", F.size("tokens")), "tokens")
+    contents = tokenized.dropDuplicates(["doc_id", "n_tokens"])
+    return fill_sequences(pack(tokenized, costs), contents, tokenizer.end_of_text, listed_id="given_id")

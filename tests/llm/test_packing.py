@@ -2,13 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
-from spendlake.llm.packing import best_fit, fill_sequences, pack
+from spendlake.llm.packing import best_fit, fill_sequences, pack, pack_texts
 from spendlake.llm.tokens import Tokenizer
-from tests.llm.support import corpus, prose
+from tests.llm.support import corpus, documents_frame, odd_rows, prose
 from tests.support import frame, records
 
 SIZES = "doc_id bigint, n_tokens bigint"
@@ -71,3 +72,20 @@ def test_odd_rows(spark, no_docs):
     assert pack(no_docs.withColumn("n_tokens", F.lit(1))).isEmpty()
     with pytest.raises(ValueError, match="at least one sequence length"):
         pack(no_docs, {})
+
+
+def test_packed_texts_hold_every_piece_of_odd_rows(spark, no_docs):
+    tokenizer, costs = Tokenizer.load(spark), {64: 80, 4096: 4096}
+    rows = [*odd_rows(), (4, "two", None, None, None), (None, "two", None, None, None)]
+    expected, found = Counter(), Counter()
+    for doc_id, text, *_ in rows:
+        tokens = tokenizer.encode(text or "")
+        expected.update((doc_id, tuple(tokens[start : start + 4096])) for start in range(0, len(tokens), 4096))
+    for sequence in records(pack_texts(documents_frame(spark, rows), tokenizer, costs)):
+        assert len(sequence["tokens"]) in costs
+        tokens = iter(sequence["tokens"])
+        for doc_id, length in zip(sequence["doc_ids"], sequence["piece_lengths"], strict=True):
+            found[doc_id, tuple(islice(tokens, length))] += 1
+        assert set(tokens) <= {tokenizer.end_of_text}
+    assert found == expected
+    assert pack_texts(no_docs, tokenizer).isEmpty()

@@ -1,10 +1,12 @@
 """The stages from documents to packed sequences, one after another."""
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from spendlake.llm.corpus import documents
+from spendlake.llm.tokens import Tokenizer
 from spendlake.sources.dataset import table_path
 from spendlake.workspace import materialize
 from tests.llm.support import assert_extras_untouched
@@ -45,3 +47,28 @@ def test_every_stage_takes_odd_rows(spark, odd_docs, data_dir):
 
 def test_an_empty_table_stays_empty(spark, no_docs, data_dir):
     assert all(result.isEmpty() for result in outputs(spark, no_docs, data_dir))
+
+
+def test_a_run_that_was_cut_off_goes_on_after_its_last_table(spark, data_dir, tmp_path, monkeypatch, capsys):
+    def failing(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error("cut off").cast("string"))
+
+    def break_stages(*broken: str) -> None:
+        replaced = [(name, failing if name in broken else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", replaced)
+
+    stages, output = corpus_pipeline.STAGES, str(tmp_path / "training")
+    break_stages("pii")
+    with pytest.raises(Exception, match="cut off"):
+        corpus_pipeline.build_training_set(spark, data_dir, output)
+    with pytest.raises(FileExistsError, match="resume"):
+        corpus_pipeline.build_training_set(spark, data_dir, output)
+
+    break_stages("quality_classifier", "near_dedup")
+    corpus_pipeline.main([data_dir, output, "--resume"], spark)
+    mixed, sequences = (spark.read.parquet(f"{output}/{name}") for name in ("mixing", "sequences"))
+    pieces = sequences.select(F.inline(F.arrays_zip("doc_ids", "piece_lengths")).alias("doc_id", "tokens"))
+    wanted = mixed.select("doc_id", Tokenizer.load(spark).count().alias("tokens"))
+    packed, drawn = (dict(rows.groupBy("doc_id").sum("tokens").collect()) for rows in (pieces, wanted))
+    assert packed == drawn != {}
+    assert f"packing: {sequences.count()} sequences" in capsys.readouterr().out
