@@ -119,3 +119,19 @@ def test_odd_rows(odd_docs, no_docs):
     assert values(kept, "doc_id") == [(-8,), (1,), (4,), (LONG_ID,), (REPEATED_ID,), (None,)]
     assert_extras_untouched(kept)
     assert NearDuplicates().with_classes(no_docs).isEmpty()
+
+
+def test_links_between_the_blocks_of_one_fan_are_found(spark, monkeypatch):
+    sketches = NearDuplicates._sketches
+
+    def in_one_bucket(self, texts):
+        return sketches(self, texts).withColumn("buckets", F.array(F.lit(0)))
+
+    monkeypatch.setattr(NearDuplicates, "_sketches", in_one_bucket)
+    template = prose(90, "template") + " la di" * 6
+    texts = [f"{edited(template, number % 4, number)} {prose(number % 25, number)}" for number in range(90)]
+    texts += [edited(text, 1, "twin") for text in texts[3::8]]
+    # The last text becomes the pivot, and links to nothing.
+    texts.append(prose(90, "stranger"))
+    found = NearDuplicates(block_rows=5).with_classes(corpus(spark, *texts))
+    assert values(found, "doc_id", "class_id") == brute_force_classes(texts)
