@@ -13,7 +13,15 @@ from spendlake.functions.measures import row_count, sums
 from spendlake.functions.numbers import constant_array
 from spendlake.functions.timestamps import iso_text
 from spendlake.jobs.ingest import RawBatch
-from spendlake.operators.merge import append_by_name, enrich, keep_first, possible_matches, unseen_events
+from spendlake.operators.merge import (
+    append_by_name,
+    enrich,
+    keep_first,
+    possible_matches,
+    row_rates,
+    split_by_ids,
+    unseen_events,
+)
 from spendlake.operators.validation import STORED_DIALECT, rejected_rows, require_columns, valid_rows
 from spendlake.operators.versions import CHANGE_KIND, PREVIOUS_DATE, corrections
 from spendlake.sources.csv_files import write_csv
@@ -93,12 +101,15 @@ def apply_corrections(batch: RawBatch, table: str) -> DataFrame:
     spark = batch.rows.sparkSession
     finish_interrupted(spark, table)
     stored = events_with_all_columns(spark, table)
-    corrected = corrections(batch.last_copies(), possible_matches(stored, batch.rows))
+    maybe_resent, _ = split_by_ids(stored, batch.rows)
+    corrected = corrections(batch.last_copies(), maybe_resent).drop(*row_rates())
     with temporary_copy(corrected, "corrections") as changes:
         if dates := _distinct_dates(changes.select(F.explode(F.array(PARTITION_COLUMN, PREVIOUS_DATE)))):
-            untouched = stored.where(is_on(dates)).join(changes, "event_id", "left_anti")
+            updated = changes.where(F.col(CHANGE_KIND) == "updated")
+            maybe_updated, others = split_by_ids(stored.where(is_on(dates)), updated)
+            untouched = unseen_events(maybe_updated, updated).unionByName(others)
             with replacing_dates(spark, table, dates) as staged:
-                revised = append_by_name(untouched, changes.drop(PREVIOUS_DATE, CHANGE_KIND))
+                revised = append_by_name(untouched, changes.drop(PREVIOUS_DATE, CHANGE_KIND).withColumns(row_rates()))
                 write_date_folders(spread_by_date(revised), staged)
         return materialize(changes.select("event_id", F.col(CHANGE_KIND).alias("change_kind")), "changes")
 

@@ -30,29 +30,33 @@ def _bits() -> dict[str, Column]:
 
 
 def build_id_filter(unique_ids: DataFrame, capacity: int | None = None) -> DataFrame:
-    """The filter, sized for ``capacity`` IDs or for as many as there are. Only hashes are shuffled."""
+    """The filter, sized for ``capacity`` IDs or for as many as there are.
+
+    Only hashes are shuffled, each once per task, so repeats do no harm if the capacity is given.
+    """
     ids = unique_ids.count() if capacity is None else capacity
     blocks = F.lit(max(1, math.ceil(ids / _IDS_PER_BLOCK))).cast("bigint")
     words = [F.bit_or(bit).alias(word) for word, bit in _bits().items()]
-    hashed = unique_ids.withColumns(_hashes(blocks)).repartition("_block")
+    gathered = unique_ids.withColumns(_hashes(blocks)).groupBy("_block").agg(F.collect_set("_picks").alias("_picks"))
+    hashed = gathered.withColumn("_picks", F.explode("_picks"))
     return hashed.groupBy("_block").agg(*words).withColumn("_blocks", blocks)
 
 
-def screen_ids(rows: DataFrame, id_filter: DataFrame) -> DataFrame:
-    """Add ``maybe_stored``. False always means that the filter lacks the ID; true calls for an exact check."""
-    return _probed(rows, id_filter, "left")
+def screen_ids(rows: DataFrame, id_filter: DataFrame, verdict: str = "maybe_stored") -> DataFrame:
+    """Add the ``verdict``. False always means that the filter lacks the ID; true calls for an exact check."""
+    return _probed(rows, id_filter, "left", verdict)
 
 
 def suspects(rows: DataFrame, id_filter: DataFrame) -> DataFrame:
     """The rows whose ID the filter may hold. As an inner join, it lets Spark broadcast whichever side is small."""
-    return _probed(rows, id_filter, "inner").where("maybe_stored").drop("maybe_stored")
+    return _probed(rows, id_filter, "inner", "maybe_stored").where("maybe_stored").drop("maybe_stored")
 
 
-def _probed(rows: DataFrame, id_filter: DataFrame, how: str) -> DataFrame:
+def _probed(rows: DataFrame, id_filter: DataFrame, how: str, verdict: str) -> DataFrame:
     all_bits_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
     return (
         rows.withColumns(_hashes(id_filter.agg(F.max("_blocks")).scalar()))
         .join(id_filter, "_block", how)
-        .withColumn("maybe_stored", F.coalesce(all_bits_set, F.lit(False)))
+        .withColumn(verdict, F.coalesce(all_bits_set, F.lit(False)))
         .drop("_picks", *id_filter.columns)
     )

@@ -4,18 +4,20 @@ Event IDs are immutable and compared exactly: the first valid copy of an ID wins
 wins over every later copy, whatever its date.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.numbers import safe_divide
 from spendlake.functions.timestamps import utc_date
-from spendlake.operators.id_filter import build_id_filter, suspects
+from spendlake.operators.id_filter import build_id_filter, screen_ids, suspects
 from spendlake.scaling.ranking import sorted_with_position, top_per_group
+from spendlake.schema import METRICS
 from spendlake.workspace import checkpoint
 
 IS_STORED = "_is_stored"
+_MAYBE = "_maybe_listed"
 
 # However long the IDs are, a broadcast filter takes about 3 bytes for each: 300 MB at this bound.
 MAX_BROADCAST_IDS = 100_000_000
@@ -24,6 +26,11 @@ MAX_BROADCAST_IDS = 100_000_000
 LARGE_TABLE_ROWS = 500_000
 _MAX_BATCH_SHARE = 0.1
 
+# A filter that splits a table takes twice the IDs it is sized for, and then lets about 3% of the others pass.
+# It stops growing at about 100 MB.
+_SPLIT_FILTER_LOAD = 2
+_MAX_SPLIT_FILTER_CAPACITY = 32_000_000
+
 
 def keep_first(valid: DataFrame, order: Sequence[Column | str] = ("arrival_id",)) -> DataFrame:
     """The first row of each event ID. Copies are thinned out in every task before the shuffle."""
@@ -50,6 +57,34 @@ def enrich(events: DataFrame) -> DataFrame:
     return events.withColumns({"event_date": utc_date("event_timestamp"), **row_rates()})
 
 
+def shuffle_without_rates(events: DataFrame, shuffle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The same as ``shuffle(events)``, but the rates, which hardly compress, are worked out again afterwards.
+
+    A rate that does not follow from its row's metrics travels with the row and stays as it is.
+    """
+    rates = row_rates()
+    if not {(name, "double") for name in (*METRICS, *rates)} <= set(events.dtypes):
+        return shuffle(events)
+    # The array tells a rate that is null from one that was left out.
+    deviating = {name: F.when(~F.col(name).eqNullSafe(rate), F.array(name)) for name, rate in rates.items()}
+    restored = {name: F.when(F.col(name).isNull(), rate).otherwise(F.col(name)[0]) for name, rate in rates.items()}
+    return shuffle(events.withColumns(deviating)).withColumns(restored)
+
+
+def split_by_ids(events: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The events whose ID may be among ``ids``, and those whose ID is surely not. No event is shuffled.
+
+    Only the first part needs an exact join. For a join of whole rows, that pays up to as many IDs as there are
+    events. With more IDs, or with few events, all are in the first part.
+    """
+    rows = events.count()
+    if rows < LARGE_TABLE_ROWS or (id_count := ids.count()) > min(MAX_BROADCAST_IDS, rows):
+        return events, events.limit(0)
+    capacity = min(id_count // _SPLIT_FILTER_LOAD, _MAX_SPLIT_FILTER_CAPACITY)
+    screened = screen_ids(events, F.broadcast(checkpoint(build_id_filter(ids.select("event_id"), capacity))), _MAYBE)
+    return screened.where(F.col(_MAYBE)).drop(_MAYBE), screened.where(~F.col(_MAYBE)).drop(_MAYBE)
+
+
 def possible_matches(
     stored: DataFrame, batch: DataFrame, stored_rows: int | None = None, batch_rows: int | None = None
 ) -> DataFrame:

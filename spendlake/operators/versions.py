@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlake.functions.text import join_labels, named
-from spendlake.operators.merge import possible_matches
+from spendlake.operators.merge import possible_matches, row_rates, shuffle_without_rates, split_by_ids
 from spendlake.operators.outcomes import copies_by_id
 from spendlake.operators.validation import valid_rows
 from spendlake.scaling.groups import OrderedGroups
@@ -69,8 +69,9 @@ def corrections(last_copies: DataFrame, stored: DataFrame) -> DataFrame:
         name: F.coalesce(named(name), old[name]) if name in last_copies.columns else old[name] for name in extras
     }
     old_values = F.struct(*(old[name].alias(name) for name in _VALUE_FIELDS))
+    stored_rows = stored.drop(*row_rates()).select("event_id", F.struct("*").alias("_stored"))
     return (
-        last_copies.join(stored.select("event_id", F.struct("*").alias("_stored")), "event_id", "left")
+        last_copies.join(stored_rows, "event_id", "left")
         .where(old.isNull() | ~F.struct(*_VALUE_FIELDS).eqNullSafe(old_values))
         .withColumns(
             {
@@ -81,3 +82,10 @@ def corrections(last_copies: DataFrame, stored: DataFrame) -> DataFrame:
         )
         .drop("_stored")
     )
+
+
+def with_change_kind(events: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add each event's ``change_kind`` from ``changes``; it is 'unchanged' for an ID that they do not list."""
+    maybe_changed, others = split_by_ids(events, changes)
+    labelled = shuffle_without_rates(maybe_changed, lambda rows: rows.join(changes, "event_id", "left"))
+    return labelled.unionByName(others, allowMissingColumns=True).fillna({"change_kind": "unchanged"})

@@ -14,6 +14,7 @@ from spendlake.jobs.retention import RetentionPolicy, enforce_retention, expire_
 from spendlake.jobs.rollup import DailyRollup
 from spendlake.operators.integrity import integrity_findings
 from spendlake.operators.metrics import present_totals
+from spendlake.operators.versions import with_change_kind
 from spendlake.plans.working_copies import empty_lake, lake_with_history, raw_backlog, raw_batch
 from spendlake.schema import PLACEMENT
 from spendlake.sources.dataset import deliveries, published_events, raw_events, stored_events
@@ -38,7 +39,7 @@ def event_corrections_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = raw_batch(spark, data_dir)
     table = lake_with_history(spark, data_dir).table
     changes = apply_corrections(batch, table)
-    return current_events(spark, table).join(changes, "event_id", "left").fillna({"change_kind": "unchanged"})
+    return with_change_kind(current_events(spark, table), changes)
 
 
 def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

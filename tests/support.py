@@ -4,6 +4,8 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -40,6 +42,11 @@ _USUAL_VALUES = {
 }
 
 
+class Shuffle(NamedTuple):
+    rows: int
+    size: int
+
+
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -105,6 +112,28 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [store.execution(number).get().physicalPlanDescription() for number in range(first, latest() + 1)]
 
 
+@contextmanager
+def shuffles(spark: SparkSession) -> Iterator[list[Shuffle]]:
+    """A list that, after the block, holds what each stage in it wrote to a shuffle."""
+    context, written = spark.sparkContext._jsc.sc(), []
+
+    def next_stage() -> int:
+        group = uuid4().hex
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+        spark.range(1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds)
+
+    first = next_stage()
+    yield written
+    for number in range(first, next_stage()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            written.append(Shuffle(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()))
+
+
 @contextmanager
 def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in overrides}
