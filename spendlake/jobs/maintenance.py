@@ -1,9 +1,10 @@
 """Upkeep of the event table. All but adoption and repair touch only the dates they must."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,32 +20,45 @@ from spendlake.operators.merge import (
     keep_first,
     possible_matches,
     row_rates,
+    shuffle_without_rates,
     split_by_ids,
     unseen_events,
 )
 from spendlake.operators.validation import STORED_DIALECT, rejected_rows, require_columns, valid_rows
 from spendlake.operators.versions import CHANGE_KIND, PREVIOUS_DATE, corrections
+from spendlake.scaling.concurrency import side_by_side
 from spendlake.sources.csv_files import write_csv
 from spendlake.sources.event_table import (
     PARTITION_COLUMN,
     adding_events,
     current_events,
+    date_folder,
     events_with_all_columns,
     files_per_date,
     is_on,
     read_events,
+    read_or_empty,
     replace_table,
     replacing_dates,
     spread_by_date,
     table_totals,
     write_date_folders,
+    write_one_date,
 )
 from spendlake.sources.location import Location
 from spendlake.sources.publish import finish_interrupted
-from spendlake.workspace import checkpoint, materialize, temporary_copy
+from spendlake.workspace import checkpoint, materialize, temporary_copy, temporary_days
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
+# A date within these bounds is corrected by one task, without a shuffle of its events. Lighter dates share a job,
+# and heavier ones are split over tasks.
+MIN_PATCH_ROWS = 20_000
+MAX_PATCH_BYTES = 128 * 1024 * 1024
+_MAX_PATCH_EDITS = 1_000_000
+_MAX_PATCHES_AT_ONCE = 128
+
+_EDITED_DATE = "_edited_date"
 _WITHDRAWN_MARK = "_withdrawn_batch_"
 
 
@@ -104,16 +118,60 @@ def apply_corrections(batch: RawBatch, table: str) -> DataFrame:
     maybe_resent, _ = split_by_ids(stored, batch.rows)
     corrected = corrections(batch.last_copies(), maybe_resent).drop(*row_rates())
     with temporary_copy(corrected, "corrections") as changes:
-        if dates := _distinct_dates(changes.select(F.explode(F.array(PARTITION_COLUMN, PREVIOUS_DATE)))):
-            updated = changes.where(F.col(CHANGE_KIND) == "updated")
-            maybe_updated, others = split_by_ids(stored.where(is_on(dates)), updated)
-            untouched = unseen_events(maybe_updated, updated).unionByName(others)
-            with replacing_dates(spark, table, dates) as staged:
-                revised = append_by_name(untouched, changes.drop(PREVIOUS_DATE, CHANGE_KIND).withColumns(row_rates()))
-                write_date_folders(spread_by_date(revised), staged)
+        edits = changes.withColumn(_EDITED_DATE, F.explode(F.array_distinct(F.array(PARTITION_COLUMN, PREVIOUS_DATE))))
+        if edit_counts := dict(edits.groupBy(_EDITED_DATE).count().dropna().collect()):
+            folder = Location.of(spark, table)
+            patched = _dates_to_patch(stored, folder, edit_counts)
+            with replacing_dates(spark, table, edit_counts) as staged:
+                if others := sorted(edit_counts.keys() - patched):
+                    write_date_folders(spread_by_date(_revised_dates(stored, changes, others)), staged)
+                if patched:
+                    _patch_dates(stored, edits, patched, folder, staged)
         return materialize(changes.select("event_id", F.col(CHANGE_KIND).alias("change_kind")), "changes")
 
 
+def _new_versions(changes: DataFrame) -> DataFrame:
+    return changes.drop(PREVIOUS_DATE, CHANGE_KIND).withColumns(row_rates())
+
+
+def _revised_dates(stored: DataFrame, changes: DataFrame, dates: Collection[date]) -> DataFrame:
+    """All events that the given dates hold after the changes."""
+    updated = changes.where(F.col(CHANGE_KIND) == "updated")
+    maybe_updated, others = split_by_ids(stored.where(is_on(dates)), updated)
+    untouched = unseen_events(maybe_updated, updated).unionByName(others)
+    return append_by_name(untouched, _new_versions(changes.where(is_on(dates))))
+
+
+def _dates_to_patch(stored: DataFrame, table: Location, edit_counts: dict[date, int]) -> set[date]:
+    """The dates that have fewer edits than events, are worth a job of their own and fit one task."""
+    return {
+        day
+        for day, rows in stored.where(is_on(edit_counts)).groupBy(PARTITION_COLUMN).count().collect()
+        if rows >= MIN_PATCH_ROWS and edit_counts[day] < min(rows, _MAX_PATCH_EDITS)
+        if (folder := date_folder(table, day)).exists() and folder.size() <= MAX_PATCH_BYTES
+    }
+
+
+def _patch_dates(
+    stored: DataFrame, edits: DataFrame, dates: Collection[date], table: Location, staged: Location
+) -> None:
+    """Rewrite each date as one file, in a task that reads its old files and its edits. Only edits are shuffled."""
+    spark, schema = stored.sparkSession, stored.drop(PARTITION_COLUMN).schema
+    with temporary_days(edits.where(is_on(dates, _EDITED_DATE)), _EDITED_DATE, "edits") as edits_of:
+
+        def patch(day: date) -> None:
+            old, own = read_or_empty(spark, str(date_folder(table, day)), schema), edits_of(day)
+            marks = own.select("event_id", CHANGE_KIND).coalesce(1).hint("shuffle_hash")
+            # Spark would move an anti join below the coalesce, and then shuffle both sides after all.
+            marked = old.coalesce(1).join(marks, "event_id", "left")
+            untouched = marked.where(F.col(CHANGE_KIND).isNull()).drop(CHANGE_KIND)
+            arriving = _new_versions(own.where(F.col(PARTITION_COLUMN).cast("string") == str(day)))
+            write_one_date(append_by_name(untouched, arriving).coalesce(1), staged, day)
+
+        at_once = min(2 * spark.sparkContext.defaultParallelism, _MAX_PATCHES_AT_ONCE)
+        side_by_side(spark, *(partial(patch, day) for day in sorted(dates)), at_once=at_once)
+
+
 def withdraw_batch(loaded: RawBatch, table: str, batch_no: int) -> None:
     """Leave the table as if one of the ``loaded`` batches had never come. Doing so again changes nothing.
 
@@ -168,4 +226,5 @@ def _spread_over_files(events: DataFrame, wanted_files: dict[date, int]) -> Data
     days, starts = constant_array(map(str, wanted_files), "date"), constant_array(first_tasks, "int")
     position = F.array_position(days, F.col(PARTITION_COLUMN)).cast("int")
     task = starts[position - 1] + F.pmod(F.hash("event_id"), starts[position] - starts[position - 1])
-    return events.where(is_on(wanted_files)).repartitionById(first_tasks[-1], task)
+    chosen = events.where(is_on(wanted_files))
+    return shuffle_without_rates(chosen, lambda rows: rows.repartitionById(first_tasks[-1], task))

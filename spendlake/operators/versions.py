@@ -69,7 +69,8 @@ def corrections(last_copies: DataFrame, stored: DataFrame) -> DataFrame:
         name: F.coalesce(named(name), old[name]) if name in last_copies.columns else old[name] for name in extras
     }
     old_values = F.struct(*(old[name].alias(name) for name in _VALUE_FIELDS))
-    stored_rows = stored.drop(*row_rates()).select("event_id", F.struct("*").alias("_stored"))
+    needed = [named(name) for name in stored.columns if name not in ("event_id", *row_rates())]
+    stored_rows = stored.select("event_id", F.struct(*needed).alias("_stored"))
     return (
         last_copies.join(stored_rows, "event_id", "left")
         .where(old.isNull() | ~F.struct(*_VALUE_FIELDS).eqNullSafe(old_values))

@@ -8,13 +8,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
-def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions at the same time, so that one fills the cores that another leaves idle.
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run the actions together, or ``at_once`` of them, so that one fills the cores that another leaves idle.
 
     They keep the caller's job group and tags. All have ended by the time this returns their results, or
     raises the error of the first that failed.
     """
-    with ThreadPoolExecutor(len(actions)) as threads:
+    with ThreadPoolExecutor(at_once or len(actions)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

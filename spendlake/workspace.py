@@ -6,6 +6,7 @@ Checkpoints and working copies go below the folder named by ``spark.checkpoint.d
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date
 from itertools import count
 from uuid import uuid4
 
@@ -66,6 +67,15 @@ def temporary_copy(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         yield written_to(rows, folder)
 
 
+@contextmanager
+def temporary_days(rows: DataFrame, date_column: str, label: str) -> Iterator[Callable[[date], DataFrame]]:
+    """A ``temporary_copy`` with a folder per date. Yields a function that reads one, without the ``date_column``."""
+    spark, schema = rows.sparkSession, rows.drop(date_column).schema
+    with _temporary_folder(spark, label) as folder:
+        rows.hint("rebalance", date_column).write.partitionBy(date_column).parquet(folder)
+        yield lambda day: spark.read.schema(schema).parquet(f"{folder}/{date_column}={day}")
+
+
 @contextmanager
 def _temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     own_folder = new_work_folder(spark, label)
