@@ -37,12 +37,14 @@ def audited_attempts(spark: SparkSession, batches: Iterable[RawBatch], paths: In
 
 
 def _describe(events: DataFrame, attempt: int, outcome: str, rows_before: int) -> DataFrame:
+    # Counted apart, so that the IDs are shuffled without the partial sums of all the other figures.
+    distinct_ids = events.agg(F.count_distinct("event_id")).first()[0]
     return events.agg(
         F.lit(attempt).alias("attempt"),
         F.lit(outcome).alias("outcome"),
         (F.count("*") - rows_before).alias("records_inserted"),
         row_count("table_rows"),
-        F.count_distinct("event_id").alias("distinct_ids"),
+        F.lit(distinct_ids).cast("bigint").alias("distinct_ids"),
         F.count_distinct("event_date").alias("event_dates"),
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("cost"),
     )

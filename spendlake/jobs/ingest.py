@@ -11,7 +11,7 @@ import json
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import astuple, dataclass
+from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime, timedelta
 from itertools import permutations
 from pathlib import PurePosixPath
@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 
 from spendlake.errors import NoValidEvents
 from spendlake.functions.measures import row_count
-from spendlake.operators.merge import IS_STORED, enrich, flag_stored, keep_first, possible_matches, unseen_events
+from spendlake.operators.merge import (
+    IS_STORED,
+    enrich,
+    flag_stored,
+    keep_first,
+    possible_matches,
+    split_by_ids,
+    unseen_events,
+)
 from spendlake.operators.validation import (
     USUAL_DIALECT,
     Dialect,
@@ -45,6 +53,10 @@ from spendlake.sources.event_table import (
 from spendlake.sources.location import Location
 from spendlake.sources.publish import finish_interrupted
 from spendlake.sources.reports import QualityReport, write_report
+from spendlake.workspace import temporary_copy
+
+# From this size on, a first pass over the IDs of a batch costs less than the shuffle of whole rows that it spares.
+LARGE_BATCH_ROWS = 500_000
 
 _RECEIPTS_FOLDER = "_receipts"
 
@@ -216,17 +228,45 @@ def write_quarantine(batch: RawBatch, path: str) -> Screening:
 def _stage_unseen(batch: RawBatch, table: str, staged: Location) -> Merge:
     spark = batch.rows.sparkSession
     existing = Totals.of_table(spark, table)
-    stored = possible_matches(current_events(spark, table), batch.rows, existing.events, batch.size)
-    distinct, inserted = Observation(), Observation()
-    unseen = (
-        spread_by_date(flag_stored(batch.first_copies(), stored))
-        .observe(distinct, row_count("ids"))
-        .where(~F.col(IS_STORED))
-        .drop(IS_STORED)
-        .observe(inserted, *event_totals())
+    size = batch.rows.count() if batch.size is None else batch.size
+    stored = possible_matches(current_events(spark, table), batch.rows, existing.events, size)
+    stage = _stage_ids_first if size >= LARGE_BATCH_ROWS else _stage_in_one_pass
+    distinct_ids, inserted = stage(batch, stored, staged)
+    return Merge(distinct_ids, existing, inserted)
+
+
+def _stage_in_one_pass(batch: RawBatch, stored: DataFrame, staged: Location) -> tuple[int, Totals]:
+    """Stage the unseen events. Returns the number of distinct valid IDs and the totals of what was staged."""
+    distinct = Observation()
+    flagged = spread_by_date(flag_stored(batch.first_copies(), stored)).observe(distinct, row_count("ids"))
+    inserted = _write_and_total(flagged.where(~F.col(IS_STORED)).drop(IS_STORED), staged)
+    return distinct.get["ids"], inserted
+
+
+def _stage_ids_first(batch: RawBatch, stored: DataFrame, staged: Location) -> tuple[int, Totals]:
+    """The same, after a pass that shuffles bare IDs to find those that are stored or come more than once.
+
+    Only their rows are shuffled by ID; all others go straight to their dates. A rerun shuffles no whole row.
+    """
+    counts, is_stored = Observation(), F.col(IS_STORED)
+    contested_ids = (
+        flag_stored(batch.valid_rows().groupBy("event_id").agg(row_count("copies")), stored)
+        .observe(counts, row_count("ids"), F.count_if(~is_stored).alias("unseen"))
+        .where(is_stored | (F.col("copies") > 1))
+        .drop("copies")
     )
-    write_date_folders(unseen, staged)
-    return Merge(distinct.get["ids"], existing, Totals.of(inserted.get))
+    with temporary_copy(contested_ids, "contested") as contested:
+        rows = batch.rows if counts.get["unseen"] else batch.rows.limit(0)
+        rivals, only_copies = (replace(batch, rows=part).valid_rows() for part in split_by_ids(rows, contested))
+        winners = unseen_events(keep_first(rivals, batch.order), contested.where(is_stored))
+        unseen = batch.to_events(winners.unionByName(only_copies))
+        return counts.get["ids"], _write_and_total(spread_by_date(unseen), staged)
+
+
+def _write_and_total(spread: DataFrame, staged: Location) -> Totals:
+    written = Observation()
+    write_date_folders(spread.observe(written, *event_totals()), staged)
+    return Totals.of(written.get)
 
 
 def _quality_report(screening: Screening, merge: Merge) -> QualityReport:

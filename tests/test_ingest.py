@@ -4,6 +4,7 @@ import json
 from dataclasses import asdict, replace
 from datetime import UTC, date, datetime
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -14,9 +15,12 @@ from spendlake.jobs.backlog import backlog_reports, ingest_backlog
 from spendlake.jobs.ingest import IngestPaths, RawBatch, ingest, preview
 from spendlake.operators import merge
 from spendlake.operators.validation import Dialect
+from spendlake.plans.ingest.queries import ingest_csv_exports
+from spendlake.plans.statements import statement
 from spendlake.sources.csv_files import read_csv
 from spendlake.sources.event_table import read_events
-from tests.support import event_frame, files_below, raw_frame, utc, values
+from tests.awkward_tables import write_awkward_tables
+from tests.support import assert_same_rows, event_frame, files_below, raw_frame, records, run_sql, shuffles, utc, values
 
 
 def run(spark, paths, *rows):
@@ -216,3 +220,38 @@ def test_lenient_timestamps_are_an_option(spark, paths):
     assert ingest(RawBatch(raw, dialect=Dialect(lenient_timestamps=True)), paths).records_invalid == len(unreadable)
     stored = dict(values(read_events(spark, paths.table), "event_id", "event_timestamp"))
     assert stored == {text: utc(instant) for text, instant in read_as.items()}
+
+
+def treat_batches_as_large(monkeypatch):
+    monkeypatch.setattr(ingest_module, "LARGE_BATCH_ROWS", 1)
+    monkeypatch.setattr(merge, "LARGE_TABLE_ROWS", 1)
+
+
+def test_a_large_batch_is_shuffled_whole_once_and_its_rerun_not_at_all(spark, paths, monkeypatch):
+    treat_batches_as_large(monkeypatch)
+    # Made-up paths of random digits, which a shuffle cannot compress.
+    landing_paths = [Random(seed).randbytes(500).hex() for seed in range(500)]
+    for inserted, most_copies in ((500, 1.5), (0, 0.2)):
+        with shuffles(spark) as written:
+            report = run(spark, paths, *({"landing_path": path} for path in landing_paths))
+        assert (report.records_after_deduplication, report.records_inserted) == (500, inserted)
+        assert sum(shuffle.size for shuffle in written) < most_copies * sum(map(len, landing_paths))
+
+
+def test_a_large_batch_gives_the_same_table_and_report_as_a_small_one(spark, tmp_path, monkeypatch):
+    mixed = [{"event_id": f"r{number % 40}", "cost": number % 7 - 1} for number in range(60)] + [{"event_id": None}]
+
+    def outcome(name):
+        paths = IngestPaths.under(str(tmp_path / name))
+        reports = [replace(run(spark, paths, *rows), generated_at="") for rows in ([{}] * 5, mixed, [{"cost": -1}])]
+        return reports, records(read_events(spark, paths.table), "event_id")
+
+    expected = outcome("small")
+    treat_batches_as_large(monkeypatch)
+    assert outcome("large") == expected
+
+
+def test_a_large_batch_of_csv_exports_gives_the_right_table(spark, tmp_path, monkeypatch):
+    treat_batches_as_large(monkeypatch)
+    tables = write_awkward_tables(tmp_path)
+    assert_same_rows(ingest_csv_exports(spark, tables).toArrow(), run_sql(tables, statement("ingest_csv_exports")))
