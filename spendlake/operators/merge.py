@@ -126,9 +126,15 @@ def append_by_name(stored: DataFrame, additions: DataFrame) -> DataFrame:
     return stored.unionByName(additions, allowMissingColumns=True)
 
 
-def merge_events(stored: DataFrame, first_copies: DataFrame) -> DataFrame:
-    """The stored events plus the unseen ones. Merging the same events again changes nothing."""
-    return append_by_name(stored, unseen_events(first_copies, stored))
+def merge_events(
+    stored: DataFrame, first_copies: DataFrame, spread_unseen: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """The stored events plus the unseen ones. Merging the same events again changes nothing.
+
+    ``spread_unseen`` lays the unseen events out for writing, while the stored ones stay in the tasks that read them.
+    """
+    unseen = unseen_events(first_copies, stored)
+    return append_by_name(stored, unseen if spread_unseen is None else spread_unseen(unseen))
 
 
 def in_id_order(events: DataFrame) -> DataFrame:
